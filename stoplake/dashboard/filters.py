@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stoplake.operators.frames import union_all
-from stoplake.operators.paging import PageRequest
+from stoplake.operators.paging import DEFAULT_PAGE_SIZE, PageRequest
 
 # The columns with a value filter, in the order in which their option lists cascade, and where a saved state keeps each.
 SAVED_LISTS = {
@@ -73,7 +73,7 @@ class FilterState:
             saved.end_date,
             {column: saved[name] or () for column, name in SAVED_LISTS.items()},
             saved.shown_columns or (),
-            PageRequest(saved.page_number, saved.page_size),
+            PageRequest(saved.page_number or 1, saved.page_size or DEFAULT_PAGE_SIZE),
         )
 
     def tests(self, column: str) -> bool:

@@ -12,6 +12,9 @@ Format = Literal["csv", "parquet"]
 # RFC 4180: a header, and quotes escaped by doubling, which leaves the backslash an ordinary character.
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 
+# Part files of this many rows, some 200 MB, can be read back with one task each.
+CSV_ROWS_PER_FILE = 500_000
+
 
 def csv_reader(spark: SparkSession) -> DataFrameReader:
     """A reader for headed CSV whose quoted fields may hold line breaks. It takes one task per file."""
@@ -22,6 +25,7 @@ def write_csv(frame: DataFrame, path: str) -> None:
     """Replace the folder ``path`` by headed CSV part files. Null is an empty field; outer white space survives."""
     frame.write.mode("overwrite").options(
         **_DIALECT,
+        maxRecordsPerFile=CSV_ROWS_PER_FILE,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         # Unquoted, a lone empty field would be a blank line, which readers skip.

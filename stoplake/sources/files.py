@@ -17,6 +17,14 @@ def require(spark: SparkSession, path: str, what: str, advice: str = "") -> None
         raise FileNotFoundError(f"{what} not found at {path}. {advice}".strip())
 
 
+def has_file_over(spark: SparkSession, path: str, limit: int) -> bool:
+    """Whether any file that matches ``path``, or lies in a folder that does, has more than ``limit`` bytes."""
+    system, target = _resolve(spark, path)
+    if system.exists(target) and system.getContentSummary(target).getLength() <= limit:
+        return False
+    return not spark.read.format("binaryFile").load(path).select("length").where(f"length > {limit}").isEmpty()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, with its scheme."""
     system, target = _resolve(spark, path)

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stoplake.functions import text
 from stoplake.functions.quoting import literals
-from stoplake.operators.frames import aggregate
 from stoplake.schema import RAW_COLUMNS, REQUIRED_COLUMNS
 from stoplake.sources import files
-from stoplake.sources.csv_records import read_records
+from stoplake.sources.csv_records import first_records, read_records
 from stoplake.workspace import materialize
 
 _KNOWN = f"array({literals(RAW_COLUMNS)})"
@@ -73,7 +72,7 @@ class RawExports:
 
 
 def _layouts(records: DataFrame) -> DataFrame:
-    headers = aggregate(records, ["path"], "min(position) AS header_position", "min_by(fields, position) AS headers")
+    headers = first_records(records)
     named = headers.selectExpr("*", f"transform(headers, header -> {text.column_name('header')}) AS names")
     return named.selectExpr(
         "*",

@@ -35,7 +35,14 @@ def handoff_stops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved dashboard selections."""
-    return _read(spark, data_dir, "filter_states", FILTER_STATE_SCHEMA)
+    return read_filter_states(spark, f"{data_dir}/filter_states.parquet")
+
+
+def read_filter_states(spark: SparkSession, path: str) -> DataFrame:
+    """Saved dashboard selections from Parquet or, if the path ends in ``.json`` or ``.jsonl``, from JSON lines."""
+    files.require(spark, path, "Filter states")
+    reader = spark.read.schema(FILTER_STATE_SCHEMA)
+    return reader.json(path, mode="FAILFAST") if path.endswith((".json", ".jsonl")) else reader.parquet(path)
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
