@@ -69,7 +69,7 @@ def value_rules(config: CleanConfig = DEFAULT_CONFIG) -> dict[str, str]:
         },
     }
     if config.missing_as_text:
-        rules |= {name: text.with_default(rules[name], word) for name, word in _MISSING_WORDS.items()}
+        rules |= {name: f"IF({name} IS NULL, '{word}', {rules[name]})" for name, word in _MISSING_WORDS.items()}
     return rules
 
 

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from stoplake.functions.quoting import literal
 from stoplake.operators.counting import largest_first, not_null, top_per_group
 from stoplake.operators.frames import aggregate
 
@@ -33,9 +34,19 @@ def top_crosstab(
     )
 
 
-def widen(cells: DataFrame, row: str, column: str, by: Sequence[str] = ()) -> DataFrame:
-    """The wide form of ``top_crosstab``: one row per ``row`` value and one column per label, both sorted."""
-    return cells.groupBy(*by, row).pivot(column).sum("total").fillna(0).orderBy(*by, row)
+def widen(cells: DataFrame, row: str, column: str) -> DataFrame:
+    """The wide form of one ``top_crosstab`` matrix: one row per ``row`` value and one column per label, both sorted.
+
+    Column names ignore case and cannot be empty, so a label gets trailing underscores until it is usable.
+    """
+    labels = sorted(label for (label,) in cells.select(column).distinct().collect())
+    names = [row]
+    for name in labels:
+        while not name or name.lower() in map(str.lower, names):
+            name += "_"
+        names.append(name)
+    totals = (f"sum(IF({column} = {literal(label)}, total, 0))" for label in labels)
+    return (aggregate(cells, [row], *totals) if labels else cells.select(row)).toDF(*names).orderBy(row)
 
 
 def _leaders(pair_counts: DataFrame, side: str, n: int, by: Sequence[str]) -> DataFrame:

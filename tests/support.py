@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -28,7 +29,10 @@ def local_session(scratch: Path) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+            # Tests run thousands of tiny jobs, for which the JVM's quick compiler alone is fastest.
+            "spark.driver.extraJavaOptions": (
+                f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}"
+            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
@@ -39,6 +43,28 @@ def local_session(scratch: Path) -> SparkSession:
     return spark
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the duration."""
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+class Interrupted(Exception):
+    """Stands for the application being stopped."""
+
+
+def interrupt(*_arguments, **_options):
+    """A stand-in for any step, which stops the job there."""
+    raise Interrupted
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
