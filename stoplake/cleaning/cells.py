@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -33,3 +33,8 @@ def null_missing(cells: DataFrame, columns: Collection[str] | None = None) -> Da
     if columns is None:
         columns = [name for name, kind in cells.dtypes if kind == "string"]
     return with_expressions(cells, {name: text.null_if_missing(identifier(name)) for name in columns})
+
+
+def apply_rules(cells: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    """Replace each column that has a rule by that rule's SQL. Rules for absent columns are skipped."""
+    return with_expressions(cells, {name: rules[name] for name in cells.columns if name in rules})

@@ -4,13 +4,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from stoplake.cleaning.cells import canonical_name, normalize_names, null_missing
+from stoplake.cleaning.cells import apply_rules, canonical_name, normalize_names
 from stoplake.functions import parsing, text
 from stoplake.functions.quoting import identifier
-from stoplake.operators.frames import with_expressions
 from stoplake.schema import COORDINATE_TYPE, FLAGS, STOP_TYPES, TEXT_WIDTHS, WAREHOUSE_TYPES
 
+_STRIPPED_NUMBERS = {name: text.strip(name) for name, kind in STOP_TYPES.items() if kind in ("double", "tinyint", "smallint")}
+
+# Missing tokens need a rule only in text columns; anywhere else they are unreadable, and so null already.
 _TYPE_RULES = {
+    **{name: text.null_if_missing(name) for name, kind in STOP_TYPES.items() if kind == "string"},
     "date_of_stop": parsing.iso_date("date_of_stop"),
     "latitude": parsing.finite_number("latitude"),
     "longitude": parsing.finite_number("longitude"),
@@ -69,5 +72,5 @@ def _convert(cells: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     known = conform(cells)
     if not known.columns:
         raise ValueError(f"The delivery has none of the stop columns; found {cells.columns}.")
-    as_text = known.selectExpr(*(f"CAST({name} AS string) AS {name}" for name in known.columns))
-    return with_expressions(null_missing(as_text), {name: rules[name] for name in known.columns if name in rules})
+    as_text = apply_rules(known, {name: f"string({name})" for name, kind in known.dtypes if kind != "string"})
+    return apply_rules(apply_rules(as_text, _STRIPPED_NUMBERS), rules)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from stoplake.cleaning.cells import canonical_name
-from stoplake.cleaning.raw import DEFAULT_CONFIG, STATE_COLUMNS, CleanConfig, clean_values, prepare, value_rules
+from stoplake.cleaning.raw import DEFAULT_CONFIG, STATE_COLUMNS, CleanConfig, clean_values, prepare
 from stoplake.functions.measures import commonest
 from stoplake.functions.quoting import identifier, literal, literals
 from stoplake.operators.counting import count_by
@@ -53,15 +53,18 @@ def loss_profile(raw: DataFrame, config: CleanConfig = DEFAULT_CONFIG) -> DataFr
 
     Only rejected texts become grouping keys, so the shuffle stays small however varied the valid values are.
     """
-    rules = value_rules(config)
     checked = {header: canonical_name(header) for header in raw.columns if canonical_name(header) in VALIDATED_COLUMNS}
-    judged = prepare(raw).selectExpr(
-        *(f"{name} IS NULL AS missing_{name}" for name in checked.values()),
-        *(f"IF({rules[name]} IS NULL, {name}, NULL) AS rejected_{name}" for name in checked.values()),
-    )
-    verdicts = ", ".join(f"{literal(header)}, missing_{name}, rejected_{name}" for header, name in checked.items())
-    cells = judged.selectExpr(f"stack({len(checked)}, {verdicts}) AS (column_name, is_missing, reject)")
-    counts = count_by(cells, *cells.columns, keep_nulls=True)
+    names = list(checked.values())
+    both = clean_values(prepare(raw).selectExpr(*names, *(f"{name} AS given_{name}" for name in names)), config)
+    verdicts = [
+        *(f"given_{name} IS NULL AS missing_{name}" for name in names),
+        *(f"IF({name} IS NULL, given_{name}, NULL) AS rejected_{name}" for name in names),
+    ]
+    # Most rows share one of a few patterns of verdicts, so patterns are counted before they are split by column.
+    patterns = aggregate(both, verdicts, "count(*) AS total")
+    per_column = ", ".join(f"{literal(header)}, missing_{name}, rejected_{name}" for header, name in checked.items())
+    cells = patterns.selectExpr(f"stack({len(checked)}, {per_column}) AS (column_name, is_missing, reject)", "total")
+    counts = aggregate(cells, ["column_name", "is_missing", "reject"], "sum(total) AS total")
     every_column = raw.sparkSession.sql(f"SELECT explode(array({literals(checked)})) AS column_name, 0L AS total")
     return aggregate(
         union_all([counts, every_column]),

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from stoplake.cleaning import aliases
-from stoplake.cleaning.cells import normalize_names, null_missing
+from stoplake.cleaning.cells import apply_rules, normalize_names, null_missing
 from stoplake.functions import parsing, text, times
 from stoplake.functions.quoting import identifier
 from stoplake.operators.counting import count_by
@@ -18,6 +18,14 @@ STRIPPED_COLUMNS = ("charge", "article")
 SEARCH_COLUMNS = ("search_disposition", "search_outcome", "search_type")
 STATE_COLUMNS = ("state", "driver_state", "dl_state")
 
+# The first step for each column: no padding, and a standard case.
+_TIDYING = {
+    **{name: text.strip(name) for name in ("time_of_stop", "latitude", "longitude", "vehicle_year")},
+    **{name: text.strip(name) for name in (*STRIPPED_COLUMNS, *SEARCH_COLUMNS)},
+    **{name: text.upper(name) for name in (*UPPER_CASE_COLUMNS, *STATE_COLUMNS, "make", "color", "race", "gender")},
+    **{name: text.title(name) for name in TITLE_CASE_COLUMNS},
+}
+
 # The words that stand for lost text in datasets cleaned with ``missing_as_text``.
 _MISSING_WORDS = {
     **dict.fromkeys((*UPPER_CASE_COLUMNS, "make", "color"), "NAN"),
@@ -45,34 +53,6 @@ class CleanConfig:
 DEFAULT_CONFIG = CleanConfig()
 
 
-def value_rules(config: CleanConfig = DEFAULT_CONFIG) -> dict[str, str]:
-    """The cleaning expression of every column that has one, over canonical names with missing tokens nulled."""
-    vehicle_year = parsing.bounded_number("vehicle_year", config.min_vehicle_year, config.max_year)
-    rules = {
-        "date_of_stop": parsing.export_date("date_of_stop", config.max_year, config.extra_date_formats),
-        "time_of_stop": parsing.clock_time("time_of_stop"),
-        "latitude": parsing.bounded_number("latitude", *LATITUDE_RANGE),
-        "longitude": parsing.bounded_number("longitude", *LONGITUDE_RANGE),
-        "vehicle_year": f"CAST(floor({vehicle_year} + 0.5) AS smallint)",
-        "make": text.recode(text.upper("make"), aliases.MAKE_ALIASES),
-        "color": text.recode(text.null_if_in(text.upper("color"), aliases.UNKNOWN_COLORS), aliases.COLOR_ALIASES),
-        "race": text.null_if_in(text.upper("race"), aliases.UNKNOWN_RACES),
-        "gender": text.restrict(text.upper("gender"), ("M", "F"), UNKNOWN),
-        **{name: parsing.flag(name, aliases.YES, aliases.NO) for name in FLAGS},
-        **{name: text.of_length(text.upper(name), 2) for name in STATE_COLUMNS},
-        **{name: text.upper(name) for name in UPPER_CASE_COLUMNS},
-        **{name: text.title(name) for name in TITLE_CASE_COLUMNS},
-        **{name: text.strip(name) for name in STRIPPED_COLUMNS},
-        **{
-            name: text.with_default(text.null_if_in(text.strip(name), ("", "nan")), NOT_APPLICABLE)
-            for name in SEARCH_COLUMNS
-        },
-    }
-    if config.missing_as_text:
-        rules |= {name: f"IF({name} IS NULL, '{word}', {rules[name]})" for name, word in _MISSING_WORDS.items()}
-    return rules
-
-
 def clean(raw: DataFrame, config: CleanConfig = DEFAULT_CONFIG) -> DataFrame:
     """The cleaned, typed form of a raw export given as text cells.
 
@@ -101,8 +81,8 @@ def clean_values(cells: DataFrame, config: CleanConfig = DEFAULT_CONFIG) -> Data
 
     ``geolocation`` only repeats the coordinates and is dropped. This is a projection, so it also works on streams.
     """
-    rules = {name: rule for name, rule in value_rules(config).items() if name in cells.columns}
-    return with_time_features(with_expressions(cells.drop("geolocation"), rules))
+    tidied = apply_rules(cells.drop("geolocation"), _TIDYING)
+    return with_time_features(apply_rules(tidied, _value_rules(config)))
 
 
 def with_time_features(stops: DataFrame) -> DataFrame:
@@ -129,3 +109,25 @@ def clean_file_rows(rows: DataFrame, config: CleanConfig = DEFAULT_CONFIG) -> Da
     defaulted = ("gender", *SEARCH_COLUMNS, *(_MISSING_WORDS if config.missing_as_text else ()))
     unless_absent = {name: f"IF(array_contains(absent_columns, '{name}'), NULL, {name})" for name in defaulted}
     return with_expressions(clean_values(distinct, config), unless_absent).drop("unknown_values", "absent_columns")
+
+
+def _value_rules(config: CleanConfig) -> dict[str, str]:
+    """The second step: what the tidied text of each column means."""
+    vehicle_year = parsing.bounded_number("vehicle_year", config.min_vehicle_year, config.max_year)
+    rules = {
+        "date_of_stop": parsing.export_date("date_of_stop", config.max_year, config.extra_date_formats),
+        "time_of_stop": parsing.clock_time("time_of_stop"),
+        "latitude": parsing.bounded_number("latitude", *LATITUDE_RANGE),
+        "longitude": parsing.bounded_number("longitude", *LONGITUDE_RANGE),
+        "vehicle_year": f"CAST(floor({vehicle_year} + 0.5) AS smallint)",
+        "make": text.recode("make", aliases.MAKE_ALIASES),
+        "color": text.recode(text.null_if_in("color", aliases.UNKNOWN_COLORS), aliases.COLOR_ALIASES),
+        "race": text.null_if_in("race", aliases.UNKNOWN_RACES),
+        "gender": text.restrict("gender", ("M", "F"), UNKNOWN),
+        **{name: parsing.flag(name, aliases.YES, aliases.NO) for name in FLAGS},
+        **{name: text.of_length(name, 2) for name in STATE_COLUMNS},
+        **{name: text.with_default(text.null_if_in(name, ("", "nan")), NOT_APPLICABLE) for name in SEARCH_COLUMNS},
+    }
+    if config.missing_as_text:
+        rules |= {name: f"IF({name} IS NULL, '{word}', {rules.get(name, name)})" for name, word in _MISSING_WORDS.items()}
+    return rules

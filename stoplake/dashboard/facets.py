@@ -43,16 +43,18 @@ def options(stops: DataFrame, filters: FilterSet) -> DataFrame:
 
 def _value_counts(stops: DataFrame, filters: FilterSet, facets: list[str]) -> DataFrame:
     """Count the values of all facets in one scan, each under the mask of the tests that come before it."""
+    date, *cascade = TESTED_COLUMNS[: max(map(TESTED_COLUMNS.index, facets)) + 1]
+    combinations = count_by(stops.withColumn("in_range", filters.mask([date])), "in_range", *cascade, keep_nulls=True)
     entries = [
         F.struct(
             F.lit(facet).alias("facet"),
-            filters.mask(TESTED_COLUMNS[: TESTED_COLUMNS.index(facet)]).alias("mask"),
+            filters.mask(cascade[: cascade.index(facet)]).bitwiseAND(F.expr("in_range")).alias("mask"),
             F.expr(f"{facet} AS value"),
         )
         for facet in facets
     ]
-    by_mask = count_by(stops.select(F.inline(F.array(*entries))), "facet", "mask", "value")
-    return aggregate(filters.expand(by_mask), ["filter_id", "facet", "value"], "sum(total) AS total")
+    per_facet = not_null(combinations.select(F.inline(F.array(*entries)), "total"), "value")
+    return aggregate(filters.expand(per_facet), ["filter_id", "facet", "value"], "sum(total) AS total")
 
 
 def _leading(makes: DataFrame) -> DataFrame:

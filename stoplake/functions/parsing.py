@@ -1,31 +1,37 @@
-"""Typed values from dirty text. Whatever cannot be read is null, in any time zone and with ANSI mode on or off."""
+"""Typed values from dirty text. Whatever cannot be read is null, in any time zone and with ANSI mode on or off.
 
-from collections.abc import Iterable
+Numbers and clock times must be stripped first, in a projection of their own: these rules read their text several
+times, and Spark would otherwise strip it each time.
+"""
+
+from collections.abc import Iterable, Sequence
 
 from stoplake.functions.quoting import literal
-from stoplake.functions.text import lower, strip
+from stoplake.functions.text import lower
 
 # Spark's casts also accept forms such as '41d' and '2020-1', so every cast sits behind a pattern.
 _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_PLAIN_NUMBER = r"\A-?\d{1,9}(?:\.\d{1,20})?\z"
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _MONTH_FIRST_DATE = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4})\z"
 _LOOSE_CLOCK = r"\A(?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d\z"
 
 
-def flag(text: str, yes: Iterable[str], no: Iterable[str]) -> str:
+def flag(text: str, yes: Sequence[str], no: Sequence[str]) -> str:
     """True or false for the given lower-case spellings, whatever their case and padding."""
-    entries = [f"{literal(word)}, true" for word in yes] + [f"{literal(word)}, false" for word in no]
-    return f"try_element_at(map({', '.join(entries)}), {lower(text)})"
+    place = f"find_in_set({lower(text)}, {literal(','.join([*no, *yes]))})"
+    # Nearly every flag is the first spelling of no, capitalised, which needs no stripping or lookup.
+    return f"(nullif(IF({text} = {literal(no[0].title())}, 1, {place}), 0) > {len(no)})"
 
 
 def bounded_number(text: str, low: float, high: float) -> str:
     """A decimal number from ``low`` to ``high``, ends included, as a double."""
-    return f"IF({_number(text)} BETWEEN {low} AND {high}, {_cast(text, 'double')}, NULL)"
+    return f"IF({_number(text)} BETWEEN {low} AND {high}, try_cast({text} AS double), NULL)"
 
 
 def finite_number(text: str) -> str:
     """Any decimal number that a double can hold."""
-    return f"IF(abs({_number(text)}) < double('inf'), {_cast(text, 'double')}, NULL)"
+    return f"IF(abs({_number(text)}) < double('inf'), try_cast({text} AS double), NULL)"
 
 
 def exact_number(text: str, decimal_type: str) -> str:
@@ -33,8 +39,8 @@ def exact_number(text: str, decimal_type: str) -> str:
     # Extreme exponents are settled as doubles, since expanding them as decimals takes unbounded time.
     size = f"abs({_number(text)})"
     return (
-        f"CASE WHEN {size} BETWEEN 1e-40 AND 1e38 THEN {_cast(text, decimal_type)} "
-        f"WHEN {size} < 1e-40 THEN CAST(0 AS {decimal_type}) END"
+        f"CASE WHEN {text} RLIKE r'{_PLAIN_NUMBER}' OR abs(log10({size})) <= 40 THEN try_cast({text} AS {decimal_type}) "
+        f"WHEN {size} < 1 THEN CAST(0 AS {decimal_type}) END"
     )
 
 
@@ -63,7 +69,7 @@ def export_date(text: str, max_year: int, extra_formats: Iterable[str] = ()) ->
 
 def clock_time(text: str) -> str:
     """``HH:mm:ss`` from a 24-hour time that may be unpadded or written with dots."""
-    clock = f"replace({strip(text)}, '.', ':')"
+    clock = f"replace({text}, '.', ':')"
     padded = rf"IF(length({clock}) = 8, {clock}, regexp_replace({clock}, r'\b\d\b', '0$0'))"
     return f"IF({clock} RLIKE r'{_LOOSE_CLOCK}', {padded}, NULL)"
 
@@ -74,8 +80,4 @@ def embedded_time(text: str) -> str:
 
 
 def _number(text: str) -> str:
-    return f"IF({strip(text)} RLIKE r'{_NUMBER}', {_cast(text, 'double')}, NULL)"
-
-
-def _cast(text: str, kind: str) -> str:
-    return f"try_cast({strip(text)} AS {kind})"
+    return f"IF({text} RLIKE r'{_NUMBER}', try_cast({text} AS double), NULL)"

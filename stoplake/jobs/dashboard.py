@@ -63,7 +63,7 @@ def export_filters(stops: DataFrame, saved_filters: DataFrame, folder: str) -> D
 
 def _with_dashboard_columns(stops: DataFrame) -> DataFrame:
     absent = {name: f"CAST(NULL AS {kind})" for name, kind in STOP_TYPES.items() if name not in stops.columns}
-    complete = with_expressions(stops, absent) if absent else stops
+    complete = with_expressions(stops, absent)
     if "id" in complete.columns:
         return complete
     return with_row_ids(complete, order_by=("date_of_stop", "time_of_stop", "seq_id", "charge"))

@@ -14,7 +14,7 @@ from stoplake.functions.quoting import identifier
 
 def with_expressions(frame: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Replace or add columns, each given as SQL text, in one projection."""
-    return frame.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
+    return frame.withColumns({name: F.expr(sql) for name, sql in expressions.items()}) if expressions else frame
 
 
 def aggregate(frame: DataFrame, by: Iterable[str], *measures: str) -> DataFrame:

@@ -12,7 +12,7 @@ from stoplake.operators.frames import local_frame
 DEFAULT_PAGE_SIZE = 50
 
 # How many rows beyond a page may be sorted at each of its ends, and how finely one counting scan divides the keys.
-SORT_LIMIT = 200_000
+SORT_LIMIT = 15_000
 _BUCKET_BITS = 12
 
 
