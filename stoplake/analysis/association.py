@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stoplake.dashboard.filters import SAVED_LISTS
-from stoplake.functions.measures import count_set
-from stoplake.functions.quoting import literals
+from stoplake.functions.measures import count_set, sums
 from stoplake.operators.counting import count_by
-from stoplake.operators.frames import aggregate, union_all
+from stoplake.operators.frames import local_frame, union_all
 from stoplake.reports.exploratory import HEADLINE_FLAGS
 from stoplake.workspace import materialize
 
@@ -21,29 +20,27 @@ def violation_type_association(rows: DataFrame, dimensions: Sequence[str] = DIME
 
     Empty cells are never built: together they contribute the expected count that the filled cells leave over.
     """
-    stacked = rows.unpivot("violation_type", list(dimensions), "dimension", "level")
-    cells = materialize(count_by(stacked, "dimension", "level", "violation_type", total="observed"), "cells")
-    levels = aggregate(cells, ["dimension", "level"], "sum(observed) AS level_total")
-    types = aggregate(cells, ["dimension", "violation_type"], "sum(observed) AS type_total").selectExpr(
-        "*", "sum(type_total) OVER (PARTITION BY dimension) AS total", "count(*) OVER (PARTITION BY dimension) AS types"
-    )
-    filled = cells.join(types, ["dimension", "violation_type"]).join(levels, ["dimension", "level"])
-    expected = "(double(level_total) * type_total / total)"
-    every_dimension = rows.sparkSession.sql(f"SELECT explode(array({literals(dimensions)})) AS dimension")
-    tables = aggregate(
-        union_all([filled, every_dimension]),
-        ["dimension"],
-        "coalesce(max(total), 0) AS total",
-        "count(DISTINCT level) AS levels",
-        "coalesce(max(types), 0) AS types",
-        f"sum(pow(observed - {expected}, 2) / {expected}) AS filled_part",
-        "sum(CAST(level_total AS decimal(18,0)) * CAST(type_total AS decimal(18,0))) AS covered",
+    total = F.col("total")
+    expected = F.col("level_total").cast("double") * F.col("type_total") / total
+    every_dimension = local_frame(rows.sparkSession, zip(dimensions), "dimension string")
+    tables = (
+        union_all([_filled_cells(rows, dimensions), every_dimension])
+        .groupBy("dimension")
+        .agg(
+            F.zeroifnull(F.max("total")).alias("total"),
+            F.count_distinct("level").alias("levels"),
+            F.zeroifnull(F.max("types")).alias("types"),
+            F.sum((F.col("observed") - expected) ** 2 / expected).alias("filled_part"),
+            F.sum(_exact_product("level_total", "type_total")).alias("covered"),
+        )
     )
-    empty_part = "double(CAST(total AS decimal(18,0)) * CAST(total AS decimal(18,0)) - covered) / total"
-    tested = tables.selectExpr(
-        "dimension", "total", "levels", "types", f"IF(least(levels, types) > 1, filled_part + {empty_part}, NULL) AS chi_square"
+    empty_part = (_exact_product("total", "total") - F.col("covered")).cast("double") / total
+    freedom = F.least("levels", "types") - 1
+    return (
+        tables.withColumn("chi_square", F.when(freedom > 0, F.col("filled_part") + empty_part))
+        .withColumn("cramers_v", F.sqrt(F.try_divide("chi_square", total * freedom)))
+        .drop("filled_part", "covered")
     )
-    return tested.selectExpr("*", "sqrt(try_divide(chi_square, total * (least(levels, types) - 1))) AS cramers_v")
 
 
 def filter_cube(rows: DataFrame, dimensions: Sequence[str] = tuple(SAVED_LISTS)) -> DataFrame:
@@ -51,13 +48,30 @@ def filter_cube(rows: DataFrame, dimensions: Sequence[str] = tuple(SAVED_LISTS))
 
     Rows are counted at the finest grain first, so that only those counts, not the rows, are repeated for each subset.
     """
-    flags = (f"{count_set(flag)} AS {name}" for name, flag in HEADLINE_FLAGS.items())
-    finest = aggregate(rows, dimensions, "count(*) AS total", *flags)
+    flags = (count_set(flag).alias(name) for name, flag in HEADLINE_FLAGS.items())
+    finest = rows.groupBy(*dimensions).agg(F.count("*").alias("total"), *flags)
     # Adaptive execution would merge the few finest counts into one task, just before they multiply.
     spread = finest.repartition(rows.sparkSession.sparkContext.defaultParallelism, *dimensions)
-    subset = ", ".join(f"IF(grouping({name}) = 0, '{name}', NULL)" for name in dimensions)
+    subset = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in dimensions))
     measures = ("total", *HEADLINE_FLAGS)
-    cube = spread.cube(*dimensions).agg(
-        F.expr(f"concat_ws(',', {subset}) AS grouped_by"), *(F.expr(f"sum({name}) AS {name}") for name in measures)
+    cube = spread.cube(*dimensions).agg(subset.alias("grouped_by"), *sums(*measures))
+    return cube.select("grouped_by", *dimensions, *measures)
+
+
+def _filled_cells(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """The non-empty cells of every dimension's table of levels by types, each with its margins."""
+    stacked = rows.unpivot("violation_type", list(dimensions), "dimension", "level")
+    cells = materialize(count_by(stacked, "dimension", "level", "violation_type", total="observed"), "cells")
+    table = Window.partitionBy("dimension")
+    levels = cells.groupBy("dimension", "level").agg(F.sum("observed").alias("level_total"))
+    types = (
+        cells.groupBy("dimension", "violation_type")
+        .agg(F.sum("observed").alias("type_total"))
+        .withColumns({"total": F.sum("type_total").over(table), "types": F.count("*").over(table)})
     )
-    return cube.selectExpr("grouped_by", *dimensions, *measures)
+    return cells.join(types, ["dimension", "violation_type"]).join(levels, ["dimension", "level"])
+
+
+def _exact_product(left: str, right: str) -> Column:
+    """The product of two counts, which can exceed 64 bits."""
+    return F.col(left).cast("decimal(18,0)") * F.col(right).cast("decimal(18,0)")

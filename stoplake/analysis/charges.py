@@ -6,8 +6,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stoplake.operators.counting import not_null
-from stoplake.operators.frames import aggregate, local_frame
+from stoplake.operators.counting import count_by
+from stoplake.operators.frames import local_frame, not_null
 from stoplake.workspace import materialize
 
 
@@ -17,19 +17,21 @@ def co_charged_pairs(rows: DataFrame) -> DataFrame:
     Stops with the same charges are counted together first, so pairs are listed once per distinct combination and
     their number depends on the list of charges, not on how many rows or stops there are.
     """
-    combinations = materialize(aggregate(_charges_per_stop(rows), ["charges"], "count(*) AS stops"), "charge-sets")
-    singles = aggregate(combinations.selectExpr("explode(charges) AS charge", "stops"), ["charge"], "sum(stops)")
-    pairs = combinations.selectExpr("*", "posexplode(charges) AS (index, charge_a)").selectExpr(
-        "charge_a", "explode(slice(charges, index + 2, size(charges))) AS charge_b", "stops"
-    )
+    combinations = materialize(count_by(_charges_per_stop(rows), "charges", total="stops"), "charge-sets")
+    members = combinations.select("*", F.posexplode("charges").alias("index", "charge_a"))
+    singles = members.groupBy("charge_a").agg(F.sum("stops").alias("stops_a"))
+
+    later_charges = F.slice("charges", F.col("index") + 2, F.size("charges"))
+    pairs = members.withColumn("charge_b", F.explode(later_charges))
     counted = (
-        aggregate(pairs, ["charge_a", "charge_b"], "sum(stops) AS together")
-        .join(singles.toDF("charge_a", "stops_a"), "charge_a")
+        pairs.groupBy("charge_a", "charge_b")
+        .agg(F.sum("stops").alias("together"))
+        .join(singles, "charge_a")
         .join(singles.toDF("charge_b", "stops_b"), "charge_b")
-        .withColumn("all_stops", combinations.agg(F.sum("stops")).scalar())
     )
-    lift = "double(together) * all_stops / (double(stops_a) * stops_b) AS lift"
-    return counted.selectExpr("charge_a", "charge_b", "together", "stops_a", "stops_b", lift)
+    all_stops = combinations.agg(F.sum("stops")).scalar()
+    lift = F.col("together").cast("double") * all_stops / (F.col("stops_a").cast("double") * F.col("stops_b"))
+    return counted.select("charge_a", "charge_b", "together", "stops_a", "stops_b", lift.alias("lift"))
 
 
 def frequent_charge_sets(rows: DataFrame, min_stops: int = 5, one_in: int = 2000) -> DataFrame:
@@ -40,15 +42,19 @@ def frequent_charge_sets(rows: DataFrame, min_stops: int = 5, one_in: int = 2000
     if needed > all_stops:
         found = local_frame(rows.sparkSession, [], "items array<string>, freq bigint")
     else:
-        # FP-growth rounds support times stops up; half a stop less keeps that exact in floating point.
+        # FP-growth takes the ceiling of support times stops; half a stop less keeps that exact in floating point.
         partitions = rows.sparkSession.sparkContext.defaultParallelism
         miner = FPGrowth(itemsCol="charges", minSupport=(needed - 0.5) / all_stops, numPartitions=partitions)
         found = miner.fit(baskets).freqItemsets
-    return found.selectExpr(
-        "sort_array(items) AS charges", "size(items) AS set_size", "freq AS stops", f"freq / {all_stops}L AS support"
+    return found.select(
+        F.sort_array("items").alias("charges"),
+        F.size("items").alias("set_size"),
+        F.col("freq").alias("stops"),
+        (F.col("freq") / all_stops).alias("support"),
     )
 
 
 def _charges_per_stop(rows: DataFrame) -> DataFrame:
     """Each stop's distinct charges. Tasks drop repeats before the shuffle, so a stop's size is that of its set."""
-    return aggregate(not_null(rows, "seq_id", "charge"), ["seq_id"], "sort_array(collect_set(charge)) AS charges")
+    charges = F.sort_array(F.collect_set("charge")).alias("charges")
+    return not_null(rows, "seq_id", "charge").groupBy("seq_id").agg(charges)

@@ -1,14 +1,15 @@
 """Free-text locations that mean the same place."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stoplake.functions import text
 from stoplake.functions.folding import fold
 from stoplake.functions.geo import grid_cell, is_placed
-from stoplake.functions.measures import commonest, count_set
+from stoplake.functions.measures import commonest, count_set, sums
 from stoplake.operators.components import with_components
-from stoplake.operators.counting import not_null
-from stoplake.operators.frames import aggregate
+from stoplake.operators.counting import count_by
+from stoplake.operators.frames import not_null
 from stoplake.operators.medians import median_positions
 from stoplake.operators.proximity import within_reach
 from stoplake.operators.similarity import one_edit_links
@@ -35,16 +36,19 @@ _SLIP_CELLS_PER_DEGREE = 1000
 
 
 def intersection_counts(rows: DataFrame) -> DataFrame:
-    """Rows and accidents per junction, whatever the case, the separator and the order of its two roads."""
-    halves = f"split({text.squeeze('upper(location)')}, '[/@&]| AT ', 2) AS halves"
-    roads = _location_counts(rows).selectExpr("*", halves)
-    roads = roads.selectExpr("*", "trim(halves[0]) AS first", "trim(get(halves, 1)) AS second")
-    return aggregate(
-        roads.where("first != '' AND second != ''"),
-        ["least(first, second) AS road_a", "greatest(first, second) AS road_b"],
-        "sum(total) AS total",
-        "sum(accidents) AS accidents",
-        "count(*) AS spellings",
+    """Rows and accidents per junction, whatever the case, the separator and the order of its two roads.
+
+    Each distinct location text is taken apart once, however many rows have it.
+    """
+    halves = F.split(text.squeeze(F.upper("location")), "[/@&]| AT ", 2)
+    roads = F.sort_array(F.array_remove(F.transform(halves, lambda half: F.trim(half)), ""))
+    spellings = _location_counts(rows).withColumn("roads", roads)
+    # Texts that name no junction are dropped last, since Spark would move an earlier filter down to the single rows.
+    junctions = spellings.groupBy(F.when(F.size("roads") == 2, F.col("roads")).alias("pair")).agg(
+        *sums("total", "accidents"), F.count_if(F.size("roads") == 2).alias("spellings")
+    )
+    return junctions.where(F.col("spellings") > 0).select(
+        F.get("pair", 0).alias("road_a"), F.get("pair", 1).alias("road_b"), "total", "accidents", "spellings"
     )
 
 
@@ -57,30 +61,25 @@ def resolve_locations(rows: DataFrame) -> DataFrame:
     """
     spellings = materialize(_with_wording(_location_counts(rows)), "spellings")
     points = rows.where(is_placed()).join(spellings.select("location", "wording"), "location")
-    wordings = aggregate(spellings, ["wording"], "sum(total) AS weight")
-    wordings = materialize(wordings.join(median_positions(points, "wording"), "wording", "left"), "wordings")
-
-    located = not_null(wordings, "latitude")
-    members = with_components(wordings, "wording", _slip_links(located).union(_bare_road_links(located)))
-    members = materialize(spellings.join(members, "wording"), "place-members")
-    places = aggregate(
-        members,
-        ["component"],
-        f"{commonest('location', 'total')} AS place",
-        "count(*) AS place_spellings",
-        "sum(total) AS place_total",
-        "sum(accidents) AS place_accidents",
-        "max_by(struct(latitude, longitude), struct(points, wording)) AS position",
+    located = materialize(median_positions(points, "wording"), "located-wordings")
+
+    links = _slip_links(located).union(_bare_road_links(located))
+    members = materialize(with_components(spellings.join(located, "wording", "left"), "wording", links), "places")
+    places = members.groupBy("component").agg(
+        commonest("location").alias("place"),
+        F.count("*").alias("place_spellings"),
+        F.sum("total").alias("place_total"),
+        F.sum("accidents").alias("place_accidents"),
+        F.max_by(F.struct("latitude", "longitude"), F.struct("points", "wording")).alias("position"),
     )
-    return (
-        members.select("location", "total", "component")
-        .join(places, "component")
-        .selectExpr("* EXCEPT (component, position)", "position.*")
+    return members.join(places, "component").select(
+        "location", "total", "place", "place_spellings", "place_total", "place_accidents", "position.*"
     )
 
 
 def _location_counts(rows: DataFrame) -> DataFrame:
-    return aggregate(not_null(rows, "location"), ["location"], "count(*) AS total", f"{count_set('accident')} AS accidents")
+    by_location = not_null(rows, "location").groupBy("location")
+    return by_location.agg(F.count("*").alias("total"), count_set("accident").alias("accidents"))
 
 
 def _with_wording(spellings: DataFrame) -> DataFrame:
@@ -88,32 +87,33 @@ def _with_wording(spellings: DataFrame) -> DataFrame:
 
     What follows a comma or a line break in a road's name is a remark. A text that names no road stands for itself.
     """
-    named = r"split(regexp_replace(folded, r'[,\r\n][^/@&]*', ''), r'(?U)[/@&]|\s(?:at|and)\s')"
-    words = r"regexp_extract_all(replace(road, '\'', ''), r'[\p{L}\p{N}]+', 0)"
-    road = f"array_join(transform({words}, word -> {text.recode('word', SHORT_FORMS)}), ' ')"
-    roads = f"sort_array(array_distinct(array_remove(transform({named}, road -> {road}), '')))"
-    worded = spellings.withColumn("folded", fold("location")).selectExpr("*", f"array_join({roads}, '/') AS roads")
-    return worded.selectExpr("* EXCEPT (folded, roads)", "IF(roads = '', folded, roads) AS wording")
+
+    def standard_name(road: Column) -> Column:
+        words = text.matches(F.replace(road, F.lit("'")), r"[\p{L}\p{N}]+")
+        return F.array_join(F.transform(words, lambda word: text.recode(word, SHORT_FORMS)), " ")
+
+    named = F.split(F.regexp_replace("folded", r"[,\r\n][^/@&]*", ""), r"(?U)[/@&]|\s(?:at|and)\s")
+    roads = F.sort_array(F.array_distinct(F.array_remove(F.transform(named, standard_name), "")))
+    wording = F.coalesce(F.nullif(F.array_join(roads, "/"), F.lit("")), "folded")
+    return spellings.withColumn("folded", fold("location")).withColumn("wording", wording).drop("folded")
 
 
 def _slip_links(located: DataFrame) -> DataFrame:
     """Each wording enters the four two-by-two blocks of cells around it, so neighbours always share a block."""
     north, east = (grid_cell(axis, _SLIP_CELLS_PER_DEGREE) for axis in ("latitude", "longitude"))
-    numbers = r"regexp_extract_all(wording, r'\w*\d\w*', 0)"
-    blocks = ", ".join(f"xxhash64({north} + {up}, {east} + {right}, numbers)" for up in (0, 1) for right in (0, 1))
-    entered = located.selectExpr("*", f"{numbers} AS numbers").selectExpr("wording", f"explode(array({blocks})) AS block")
-    shared_blocks = aggregate(entered, ["block"], "count(*) AS wordings").where("wordings > 1")
+    blocks = (F.xxhash64(north + up, east + right, "numbers") for up in (0, 1) for right in (0, 1))
+    numbered = located.withColumn("numbers", text.matches(F.col("wording"), r"\w*\d\w*"))
+    entered = numbered.select("wording", F.explode(F.array(*blocks)).alias("block"))
+    shared_blocks = count_by(entered, "block").where(F.col("total") > 1)
     return one_edit_links(entered.join(shared_blocks, "block", "left_semi"), "wording", "wording", within=["block"])
 
 
 def _bare_road_links(located: DataFrame) -> DataFrame:
-    is_exact = r"wording RLIKE r'/|^\d+ '"
-    bare = located.where(f"NOT {is_exact}").selectExpr("wording", "latitude", "longitude")
-    exact = located.where(is_exact).selectExpr(
-        "wording AS target",
-        "latitude AS center_lat",
-        "longitude AS center_lon",
-        r"explode(split(regexp_replace(wording, r'^\d+ ', ''), '/')) AS road",
-    )
-    on_the_road = within_reach(bare, exact, SAME_PLACE_METRES).where("wording = road")
-    return aggregate(on_the_road, ["wording"], "min_by(target, struct(distance, target))")
+    """Link each wording that names just a road to the nearest junction or address on that road."""
+    house_number = r"^\d+ "
+    is_exact = F.col("wording").rlike(f"/|{house_number}")
+    roads = F.split(F.regexp_replace("wording", house_number, ""), "/")
+    exact = located.where(is_exact).select("wording", "latitude", "longitude", F.explode(roads))
+    exact = exact.toDF("target", "center_lat", "center_lon", "wording")
+    on_the_road = within_reach(located.where(~is_exact), exact, SAME_PLACE_METRES, "wording")
+    return on_the_road.groupBy("wording").agg(F.min_by("target", F.struct("distance", "target")))

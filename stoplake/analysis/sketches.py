@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stoplake.functions.quoting import literal
-from stoplake.operators.counting import not_null
-from stoplake.operators.frames import aggregate, aggregate_sets
+from stoplake.functions.constants import array_of
+from stoplake.functions.measures import sums
+from stoplake.operators.counting import aggregate_sets, count_by, with_group_value
+from stoplake.operators.frames import not_null
 
 # 2^14 registers give a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -15,60 +16,57 @@ HLL_PRECISION = 14
 QUANTILE_ACCURACY = 2000
 
 AGE_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
+
 _LEVELS = {"agency_year": ("sub_agency", "year_of_stop"), "agency": ("sub_agency",), "all": ()}
+_SKETCHED = {"stops": "seq_id", "locations": "location"}
 
 
 def activity_sketches(rows: DataFrame) -> DataFrame:
     """Per sub-agency and year: the row count, and mergeable HyperLogLog sketches of the stops and the locations."""
     # Hashing first keeps rows narrow if the aggregation has to sort, and lets empty text count, which sketches ignore.
-    hashed = rows.selectExpr(
-        "sub_agency", "year_of_stop", *(f"nvl2({name}, xxhash64({name}), NULL) AS {name}" for name in ("seq_id", "location"))
-    )
-    return aggregate(
-        hashed,
-        _LEVELS["agency_year"],
-        "count(*) AS total",
-        f"hll_sketch_agg(seq_id, {HLL_PRECISION}) AS stops",
-        f"hll_sketch_agg(location, {HLL_PRECISION}) AS locations",
-    )
+    hashes = {name: F.when(F.isnotnull(column), F.xxhash64(column)) for name, column in _SKETCHED.items()}
+    sketches = (F.hll_sketch_agg(name, HLL_PRECISION).alias(name) for name in _SKETCHED)
+    return rows.withColumns(hashes).groupBy(*_LEVELS["agency_year"]).agg(F.count("*").alias("total"), *sketches)
 
 
 def distinct_activity(sketches: DataFrame) -> DataFrame:
-    """Estimated distinct stops and locations per sub-agency and year, per sub-agency and overall, from sketches alone."""
-    merged = aggregate_sets(
-        sketches,
-        list(_LEVELS.values()),
-        "sum(total) AS total",
-        *(f"hll_sketch_estimate(hll_union_agg({name})) AS {name}" for name in ("stops", "locations")),
-    )
-    return merged.selectExpr(f"elt(set_no + 1, {', '.join(map(literal, _LEVELS))}) AS level", "* EXCEPT (set_no)")
+    """Estimated distinct stops and locations per sub-agency and year, per sub-agency and overall, from sketches."""
+    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _SKETCHED)
+    merged = aggregate_sets(sketches, list(_LEVELS.values()), *sums("total"), *estimates)
+    level = F.get(array_of(_LEVELS), "set_no")
+    return merged.select(level.alias("level"), *_LEVELS["agency_year"], "total", *_SKETCHED)
 
 
 def vehicle_age_quantiles(rows: DataFrame) -> DataFrame:
     """For each make, estimated percentiles of the vehicles' age in years on the day of the stop."""
-    age = "year(date_of_stop) - vehicle_year + (dayofyear(date_of_stop) - 1) / 366 AS age"
-    ages = not_null(rows, "make", "vehicle_year", "date_of_stop").selectExpr("make", age)
-    fractions = ", ".join(map(str, AGE_QUANTILES.values()))
-    makes = aggregate(ages, ["make"], "count(*) AS total", f"percentile_approx(age, array({fractions}), {QUANTILE_ACCURACY}) AS ages")
-    return makes.selectExpr("make", "total", *(f"ages[{index}] AS {name}" for index, name in enumerate(AGE_QUANTILES)))
+    age = F.year("date_of_stop") - F.col("vehicle_year") + (F.dayofyear("date_of_stop") - 1) / 366
+    percentiles = F.percentile_approx("age", list(AGE_QUANTILES.values()), QUANTILE_ACCURACY)
+    return (
+        not_null(rows, "make", "vehicle_year", "date_of_stop")
+        .withColumn("age", age)
+        .groupBy("make")
+        .agg(F.count("*").alias("total"), percentiles.alias("ages"))
+        .select("make", "total", *(F.get("ages", index).alias(name) for index, name in enumerate(AGE_QUANTILES)))
+    )
 
 
-def frequent_labels(rows: DataFrame, columns: Sequence[str] = ("location", "description"), one_in: int = 500) -> DataFrame:
+def frequent_labels(
+    rows: DataFrame, columns: Sequence[str] = ("location", "description"), one_in: int = 500
+) -> DataFrame:
     """The values that make up at least one in ``one_in`` of a column's non-null values.
 
     A first scan keeps ``2 * one_in`` Misra-Gries counters per column, which cannot miss such a value. A second counts
     just those candidates, so the ``estimate`` is in fact exact and no false candidate is reported.
     """
     summary = rows.freqItems(list(columns), support=1 / (2 * one_in)).toDF(*columns)
-    candidates = summary.unpivot([], list(columns), "column_name", "labels").selectExpr(
-        "column_name", "explode(labels) AS value", "true AS is_candidate"
+    candidates = (
+        summary.unpivot([], list(columns), "column_name", "labels")
+        .select("column_name", F.explode("labels").alias("value"))
+        .withColumn("label", F.col("value"))
     )
     values = not_null(rows.unpivot([], list(columns), "column_name", "value"), "value")
     # All other values are counted under the null label, which yields the column's total in the same scan.
-    counts = aggregate(
-        values.join(F.broadcast(candidates), ["column_name", "value"], "left"),
-        ["column_name", "IF(is_candidate, value, NULL) AS label"],
-        "count(*) AS estimate",
-    )
-    shares = counts.selectExpr("*", "sum(estimate) OVER (PARTITION BY column_name) AS all_values")
-    return shares.where(f"label IS NOT NULL AND estimate * {one_in} >= all_values").drop("all_values")
+    labelled = values.join(F.broadcast(candidates), ["column_name", "value"], "left")
+    counts = count_by(labelled, "column_name", "label", total="estimate", keep_nulls=True)
+    shares = with_group_value(counts, ["column_name"], "all_values", F.sum("estimate"))
+    return not_null(shares, "label").where(F.col("estimate") * one_in >= F.col("all_values")).drop("all_values")

@@ -1,14 +1,13 @@
 """Labels that are written in several ways: find the variants, and count them together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stoplake.functions.constants import array_of
 from stoplake.functions.folding import fold
-from stoplake.functions.measures import commonest
-from stoplake.functions.quoting import literal, literals
+from stoplake.functions.measures import commonest, sums
 from stoplake.operators.components import with_components
 from stoplake.operators.counting import count_by, largest_first
-from stoplake.operators.frames import aggregate
 from stoplake.operators.similarity import one_edit_links
 from stoplake.schema import NOT_APPLICABLE
 from stoplake.workspace import materialize
@@ -25,38 +24,40 @@ def folded_label_counts(rows: DataFrame) -> DataFrame:
 
     Each group is shown under its commonest spelling. Only distinct spellings are folded, not rows.
     """
-    spellings = count_by(rows.unpivot([], list(FOLDED_COLUMNS), "column_name", "spelling"), "column_name", "spelling")
-    groups = aggregate(
-        spellings.withColumn("folded", fold("spelling")),
-        ["column_name", "folded"],
-        f"{commonest('spelling', 'total')} AS label",
-        "sum(total) AS total",
-        "count(*) AS spellings",
+    labels = rows.unpivot([], list(FOLDED_COLUMNS), "column_name", "spelling")
+    no_search = (F.col("column_name") == "search_outcome") & (F.col("folded") == NOT_APPLICABLE.lower())
+    # The counts are stored first, or Spark would move the filter, and with it the folding, down to the single rows.
+    return (
+        materialize(count_by(labels, "column_name", "spelling"), "label-counts")
+        .withColumn("folded", fold("spelling"))
+        .where(~no_search)
+        .groupBy("column_name", "folded")
+        .agg(commonest("spelling").alias("label"), *sums("total"), F.count("*").alias("spellings"))
     )
-    return groups.where(f"column_name != 'search_outcome' OR folded != {literal(NOT_APPLICABLE.lower())}")
 
 
 def make_alias_candidates(rows: DataFrame, common: int = 30, max_edits: int = 2) -> DataFrame:
     """Rare makes within ``max_edits`` of one of the ``common`` commonest: proposals for the alias list."""
     counts = materialize(count_by(rows, "make"), "make-counts")
     leaders = [row.make for row in counts.orderBy(*largest_first("total", "make")).limit(common).collect()]
-    known = f"CAST(array({literals(leaders)}) AS array<string>)"
-    option = "named_struct('distance', levenshtein(make, name), 'rank', rank, 'suggested', name)"
-    compared = counts.selectExpr("*", f"array_min(transform({known}, (name, rank) -> {option})) AS nearest")
-    close = compared.where(f"nearest.distance BETWEEN 1 AND {max_edits}")
-    return close.selectExpr("make", "total", "nearest.suggested", "nearest.distance")
+
+    def suggestion(leader: Column, rank: Column) -> Column:
+        distance = F.levenshtein("make", leader)
+        return F.struct(distance.alias("distance"), rank.alias("rank"), leader.alias("suggested"))
+
+    return (
+        counts.withColumn("nearest", F.array_min(F.transform(array_of(leaders), suggestion)))
+        .select("make", "total", "nearest.suggested", "nearest.distance")
+        .where(F.col("distance").between(1, max_edits))
+    )
 
 
 def make_spelling_groups(rows: DataFrame) -> DataFrame:
     """Every make with its group: the makes that chains of single typing slips join, named by the commonest."""
     counts = materialize(count_by(rows, "make"), "make-counts")
-    links = one_edit_links(counts.where(f"length(make) >= {MIN_LINKED_LENGTH}"), key="make", text="make")
+    links = one_edit_links(counts.where(F.length("make") >= MIN_LINKED_LENGTH), key="make", text="make")
     members = with_components(counts, "make", links)
-    groups = aggregate(
-        members,
-        ["component"],
-        f"{commonest('make', 'total')} AS group_make",
-        "count(*) AS group_size",
-        "sum(total) AS group_total",
+    groups = members.groupBy("component").agg(
+        commonest("make").alias("group_make"), F.count("*").alias("group_size"), F.sum("total").alias("group_total")
     )
     return members.join(groups, "component").drop("component")

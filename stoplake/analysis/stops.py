@@ -1,26 +1,24 @@
 """Stops, as opposed to the charge rows that the warehouse holds. Rows without a stop key belong to no stop."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import functions as F
 
 from stoplake.functions.measures import is_set
-from stoplake.operators.counting import not_null
-from stoplake.operators.frames import aggregate
+from stoplake.operators.frames import not_null
 
 
 def roll_up(rows: DataFrame) -> DataFrame:
     """One record per stop: date and place from its first row, its distinct charges, and what came of it."""
-    stops = aggregate(
-        not_null(rows, "seq_id"),
-        ["seq_id"],
-        "min(id) AS first_id",
-        "min_by(struct(date_of_stop, sub_agency, location), id) AS first_row",
-        "count(*) AS row_count",
-        "sort_array(collect_set(charge)) AS charges",
-        "bool_or(violation_type <=> 'Citation') AS cited",
-        f"bool_or({is_set('accident')}) AS accident",
-        f"bool_or({is_set('search_conducted')}) AS searched",
+    stops = _by_stop(rows).agg(
+        F.min("id").alias("first_id"),
+        F.min_by(F.struct("date_of_stop", "sub_agency", "location"), "id").alias("first_row"),
+        F.count("*").alias("row_count"),
+        F.sort_array(F.collect_set("charge")).alias("charges"),
+        F.bool_or(F.col("violation_type").eqNullSafe("Citation")).alias("cited"),
+        F.bool_or(is_set("accident")).alias("accident"),
+        F.bool_or(is_set("search_conducted")).alias("searched"),
     )
-    return stops.selectExpr("seq_id", "first_id", "first_row.*", "row_count", "charges", "cited", "accident", "searched")
+    return stops.select("seq_id", "first_id", "first_row.*", "row_count", "charges", "cited", "accident", "searched")
 
 
 def search_rates_by_race(rows: DataFrame) -> DataFrame:
@@ -28,24 +26,27 @@ def search_rates_by_race(rows: DataFrame) -> DataFrame:
 
     ``rate_ratio`` compares the search rate with that of all the sub-agency's stops.
     """
-    stops = aggregate(
-        not_null(rows, "seq_id"),
-        ["seq_id"],
-        "min_by(struct(sub_agency, race), id) AS first_row",
-        f"bool_or({is_set('search_conducted')}) AS searched",
-        "bool_or(lower(search_outcome) = 'arrest') AS arrested",
+    stops = _by_stop(rows).agg(
+        F.min_by(F.struct("sub_agency", "race"), "id").alias("first_row"),
+        F.bool_or(is_set("search_conducted")).alias("searched"),
+        F.bool_or(F.lower("search_outcome") == "arrest").alias("arrested"),
     )
-    groups = aggregate(
-        stops.selectExpr("first_row.*", "searched", "arrested"),
-        ["sub_agency", "race"],
-        "count(*) AS stops",
-        "count_if(searched) AS searches",
-        "count_if(searched AND arrested) AS arrests",
+    groups = stops.groupBy("first_row.sub_agency", "first_row.race").agg(
+        F.count("*").alias("stops"),
+        F.count_if("searched").alias("searches"),
+        F.count_if(F.col("searched") & F.col("arrested")).alias("arrests"),
     )
-    agency_rate = "sum(searches) OVER (PARTITION BY sub_agency) / sum(stops) OVER (PARTITION BY sub_agency)"
-    return groups.selectExpr(
-        "*",
-        "searches / stops AS search_rate",
-        "try_divide(arrests, searches) AS arrest_rate",
-        f"try_divide(searches / stops, {agency_rate}) AS rate_ratio",
+    agency = Window.partitionBy("sub_agency")
+    search_rate = F.col("searches") / F.col("stops")
+    agency_rate = F.sum("searches").over(agency) / F.sum("stops").over(agency)
+    return groups.withColumns(
+        {
+            "search_rate": search_rate,
+            "arrest_rate": F.try_divide("arrests", "searches"),
+            "rate_ratio": F.try_divide(search_rate, agency_rate),
+        }
     )
+
+
+def _by_stop(rows: DataFrame) -> GroupedData:
+    return not_null(rows, "seq_id").groupBy("seq_id")

@@ -7,10 +7,9 @@ unless it is a variant of a more frequent one, and every other wording joins the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stoplake.functions.measures import commonest
+from stoplake.functions.measures import commonest, sums
 from stoplake.functions.text import consonant_outline
 from stoplake.operators.counting import count_by, largest_first, with_group_value, with_share
-from stoplake.operators.frames import aggregate
 from stoplake.operators.similarity import trigram_overlaps
 from stoplake.workspace import materialize
 
@@ -19,8 +18,8 @@ FREQUENT_ONE_IN = 2000
 VARIANT_OVERLAP = 0.8
 MEMBER_OVERLAP = 0.6
 
-# The share of the shorter text's trigrams that the other has too. Very short texts would match anything by chance.
-_OVERLAP = "IF(wording = prototype, 1, shared / greatest(least(size, prototype_size), 6))"
+# Overlaps are taken out of at least this many trigrams, since very short texts would match anything by chance.
+_MIN_TRIGRAMS = 6
 
 
 def description_themes(rows: DataFrame) -> DataFrame:
@@ -28,34 +27,43 @@ def description_themes(rows: DataFrame) -> DataFrame:
 
     A wording that resembles no theme is a theme of its own, so no row is left out.
     """
-    descriptions = count_by(rows, "description").selectExpr("*", f"{consonant_outline('description')} AS outline")
-    descriptions = materialize(descriptions.selectExpr("*", "md5(outline) AS wording"), "descriptions")
-    wordings = materialize(aggregate(descriptions, ["wording", "outline"], "sum(total) AS total"), "wordings")
-
-    overlaps = trigram_overlaps(wordings, _founders(wordings), "wording", "outline")
-    close = overlaps.selectExpr("*", f"{_OVERLAP} AS overlap").where(f"overlap >= {MEMBER_OVERLAP}")
-    nearest = aggregate(close, ["wording"], "max_by(prototype, struct(overlap, shared, prototype)) AS founder")
-    members = descriptions.join(nearest, "wording", "left").selectExpr(
-        "description", "total", "coalesce(founder, wording) AS founder"
+    descriptions = count_by(rows, "description").withColumn("outline", consonant_outline(F.col("description")))
+    descriptions = materialize(descriptions.withColumn("wording", F.md5("outline")), "descriptions")
+    wordings = materialize(descriptions.groupBy("wording", "outline").agg(*sums("total")), "wordings")
+
+    nearest = (
+        _overlapping(wordings, _founders(wordings), MEMBER_OVERLAP)
+        .groupBy("wording")
+        .agg(F.max_by("prototype", F.struct("overlap", "shared", "prototype")).alias("founder"))
     )
-    members = materialize(members, "theme-members")
-    names = materialize(aggregate(members, ["founder"], f"{commonest('description', 'total')} AS theme"), "theme-names")
+    members = descriptions.join(nearest, "wording", "left").withColumn("founder", F.coalesce("founder", "wording"))
+    members = materialize(members.select("description", "total", "founder"), "theme-members")
+    names = materialize(members.groupBy("founder").agg(commonest("description").alias("theme")), "theme-names")
     return members.join(names, "founder").drop("founder")
 
 
 def theme_ranking(rows: DataFrame) -> DataFrame:
     """Violations per theme, most first. ``exact_total`` is what a ranking of exact descriptions would have shown."""
-    themes = aggregate(
-        description_themes(rows), ["theme"], "sum(total) AS total", "max(total) AS exact_total", "count(*) AS spellings"
-    )
+    by_theme = description_themes(rows).groupBy("theme")
+    themes = by_theme.agg(*sums("total"), F.max("total").alias("exact_total"), F.count("*").alias("spellings"))
     return with_share(themes).orderBy(*largest_first("total", "theme"))
 
 
 def _founders(wordings: DataFrame) -> DataFrame:
-    frequent = with_group_value(wordings, [], "all_rows", F.sum("total")).where(f"total * {FREQUENT_ONE_IN} >= all_rows")
-    frequent = materialize(frequent.selectExpr("*", "struct(-total, length(outline), wording) AS rank"), "frequent")
-    ranked = frequent.selectExpr("rank AS wording", "outline")
-    variants = trigram_overlaps(ranked, ranked, "wording", "outline").where(
-        f"prototype < wording AND {_OVERLAP} >= {VARIANT_OVERLAP}"
-    )
-    return materialize(frequent.join(variants.selectExpr("wording AS rank"), "rank", "left_anti"), "founders")
+    """The frequent wordings that are not variants of one that ranks before them."""
+    counted = with_group_value(wordings, [], "all_rows", F.sum("total"))
+    frequent = counted.where(F.col("total") * FREQUENT_ONE_IN >= F.col("all_rows"))
+    rank = F.struct(F.negative("total").alias("rarity"), F.length("outline").alias("length"), "wording")
+    frequent = materialize(frequent.withColumn("rank", rank), "frequent-wordings")
+
+    ranked = frequent.select(F.col("rank").alias("wording"), "outline")
+    variants = _overlapping(ranked, ranked, VARIANT_OVERLAP).where(F.col("prototype") < F.col("wording"))
+    return materialize(frequent.join(variants.select(F.col("wording").alias("rank")), "rank", "left_anti"), "founders")
+
+
+def _overlapping(wordings: DataFrame, prototypes: DataFrame, least: float) -> DataFrame:
+    """Pairs whose ``overlap``, the share of the shorter text's trigrams that the other has too, reaches ``least``."""
+    out_of = F.greatest(F.least("size", "prototype_size"), F.lit(_MIN_TRIGRAMS))
+    overlap = F.when(F.col("wording") == F.col("prototype"), 1).otherwise(F.col("shared") / out_of)
+    pairs = trigram_overlaps(wordings, prototypes, "wording", "outline")
+    return pairs.withColumn("overlap", overlap).where(F.col("overlap") >= least)

@@ -1,18 +1,19 @@
 """Counts over time. Rows are reduced to days or months first, so every window is bounded by the calendar."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from stoplake.functions.measures import count_set, is_set
-from stoplake.operators.counting import largest_first, not_null, top_per_group
-from stoplake.operators.frames import aggregate
+from stoplake.operators.counting import count_by, largest_first, top_per_group
+from stoplake.operators.frames import not_null
 
 AVERAGE_DAYS = 7
 BASELINE_DAYS = 28
 SPIKE_DEVIATIONS = 3
 
-_DAY_NO = "unix_date(date_of_stop) AS day_no"
-_MONTH_NO = "year(date_of_stop) * 12 + month(date_of_stop) - 1 AS month_no"
-
 
 def daily_spikes(rows: DataFrame) -> DataFrame:
     """Each sub-agency's gap-free daily series, with a 7-day average and a mark on unusually busy days.
@@ -20,108 +21,122 @@ def daily_spikes(rows: DataFrame) -> DataFrame:
     A day is a spike if it exceeds the mean of the 28 days before by more than three standard deviations. The test is
     squared and multiplied out, so that it is made on whole numbers.
     """
-    series = "PARTITION BY sub_agency ORDER BY day_no"
-    days = aggregate(not_null(rows, "sub_agency", "date_of_stop"), ["sub_agency", _DAY_NO], "count(*) AS total")
-    gap_free = (
-        days.selectExpr("*", f"coalesce(lead(day_no) OVER ({series}) - 1, day_no) AS until")
-        .selectExpr("sub_agency", "total", "posexplode(sequence(day_no, until)) AS (gap, day_no)")
-        .selectExpr("sub_agency", "day_no", "IF(gap = 0, total, 0) AS total")
-    )
-    earlier = f"{series} ROWS BETWEEN {BASELINE_DAYS} PRECEDING AND 1 PRECEDING"
-    sums = gap_free.selectExpr(
-        "*",
-        f"row_number() OVER ({series}) AS place",
-        f"sum(total) OVER ({series} ROWS {AVERAGE_DAYS - 1} PRECEDING) AS recent",
-        f"sum(total) OVER ({earlier}) AS before",
-        f"sum({_squared('total')}) OVER ({earlier}) AS squares",
-    )
-    excess = f"({BASELINE_DAYS} * total - before)"
-    spread = f"({BASELINE_DAYS} * squares - {_squared('before')})"
-    return sums.selectExpr(
-        "sub_agency",
-        "date_from_unix_date(day_no) AS date_of_stop",
-        "total",
-        f"IF(place >= {AVERAGE_DAYS}, recent / {AVERAGE_DAYS}, NULL) AS avg_7d",
-        f"IF(place > {BASELINE_DAYS}, before / {BASELINE_DAYS}, NULL) AS baseline",
-        f"IF(place > {BASELINE_DAYS}, {excess} > 0 AND {_squared(excess)} > {SPIKE_DEVIATIONS**2} * {spread}, NULL) AS spike",
+    series = Window.partitionBy("sub_agency").orderBy("date_of_stop")
+    recent, earlier = series.rowsBetween(1 - AVERAGE_DAYS, 0), series.rowsBetween(-BASELINE_DAYS, -1)
+    total, place = F.col("total"), F.row_number().over(series)
+
+    earlier_sum = F.sum(total).over(earlier)
+    excess = BASELINE_DAYS * total - earlier_sum
+    spread = BASELINE_DAYS * F.sum(_squared(total)).over(earlier) - _squared(earlier_sum)
+    is_spike = (excess > 0) & (_squared(excess) > SPIKE_DEVIATIONS**2 * spread)
+    return _without_gaps(count_by(rows, "sub_agency", "date_of_stop")).withColumns(
+        {
+            "avg_7d": F.when(place >= AVERAGE_DAYS, F.sum(total).over(recent) / AVERAGE_DAYS),
+            "baseline": F.when(place > BASELINE_DAYS, earlier_sum / BASELINE_DAYS),
+            "spike": F.when(place > BASELINE_DAYS, is_spike),
+        }
     )
 
 
 def year_over_year(rows: DataFrame) -> DataFrame:
     """Monthly counts per sub-agency and violation type, against the year before and summed through the year."""
-    months = aggregate(not_null(rows, "date_of_stop"), ["sub_agency", "violation_type", _MONTH_NO], "count(*) AS total")
-    group = "PARTITION BY sub_agency, violation_type"
-    compared = months.selectExpr(
-        "*", f"coalesce(sum(total) OVER ({group} ORDER BY month_no RANGE BETWEEN 12 PRECEDING AND 12 PRECEDING), 0) AS prior"
-    )
-    return compared.selectExpr(
-        "sub_agency",
-        "violation_type",
-        f"{_month_start('month_no')} AS month_start",
-        "total",
-        "prior AS prior_total",
-        "try_divide(100 * (total - prior), prior) AS change_pct",
-        f"sum(total) OVER ({group}, floor(month_no / 12) ORDER BY month_no) AS year_to_date",
+    group = ("sub_agency", "violation_type")
+    months = count_by(_with_month_start(rows), *group, "month_start", keep_nulls=True)
+    year_before = Window.partitionBy(*group).orderBy(_month_number()).rangeBetween(-12, -12)
+    year_so_far = Window.partitionBy(*group, F.year("month_start")).orderBy("month_start")
+    total, prior = F.col("total"), F.col("prior_total")
+    return (
+        months.withColumn("prior_total", F.zeroifnull(F.sum(total).over(year_before)))
+        .withColumn("change_pct", F.try_divide(100 * (total - prior), prior))
+        .withColumn("year_to_date", F.sum(total).over(year_so_far))
     )
 
 
 def peak_hour_windows(rows: DataFrame, hours: int = 3) -> DataFrame:
     """For each location, the consecutive clock hours with the most rows. A window may wrap past midnight."""
-    timed = rows.where("location IS NOT NULL AND stop_hour BETWEEN 0 AND 23")
-    by_hour = aggregate(timed, ["location"], "count(*) AS total", *(f"count_if(stop_hour = {h}) AS h{h}" for h in range(24)))
-    windows = ", ".join(" + ".join(f"h{(start + step) % 24}" for step in range(hours)) for start in range(24))
-    return by_hour.selectExpr("location", "total", f"array({windows}) AS windows").selectExpr(
+    hour, clock = F.col("stop_hour"), range(24)
+    by_hour = (
+        not_null(rows, "location")
+        .where(hour.between(0, 23))
+        .groupBy("location")
+        .agg(F.count("*").alias("total"), *(F.count_if(hour == h).alias(f"at_{h}") for h in clock))
+    )
+    counts = [by_hour[f"at_{h}"] for h in clock]
+    windows = F.array(*(reduce(add, (counts * 2)[start : start + hours]) for start in clock))
+    busiest = F.array_max("windows")
+    return by_hour.withColumn("windows", windows).select(
         "location",
-        "int(array_position(windows, array_max(windows))) - 1 AS start_hour",
-        "array_max(windows) AS window_total",
+        (F.array_position("windows", busiest) - 1).cast("int").alias("start_hour"),
+        busiest.alias("window_total"),
         "total",
-        "array_max(windows) / total AS share",
+        (busiest / F.col("total")).alias("share"),
     )
 
 
 def persistent_hotspots(rows: DataFrame, n: int = 15) -> DataFrame:
     """Locations that are ever among a month's ``n`` busiest: how often, how high, and their longest run of months."""
-    months = aggregate(not_null(rows, "location", "date_of_stop"), ["location", _MONTH_NO], "count(*) AS total")
-    hot = top_per_group(months, ["month_no"], largest_first("total", "location"), n)
+    months = count_by(_with_month_start(rows), "location", "month_start")
+    hot = top_per_group(months, ["month_start"], largest_first("total", "location"), n)
     # Along a run of consecutive months, the month number and the row number rise together.
-    in_runs = hot.selectExpr("*", "month_no - row_number() OVER (PARTITION BY location ORDER BY month_no) AS run")
-    runs = aggregate(in_runs, ["location", "run"], "count(*) AS months", "min(month_no) AS start", "min(position) AS best")
-    return aggregate(
-        runs,
-        ["location"],
-        "int(sum(months)) AS hot_months",
-        "min(best) AS best_rank",
-        "int(max(months)) AS longest_streak",
-        f"{_month_start('min_by(start, struct(-months, start))')} AS streak_start",
+    run = _month_number() - F.row_number().over(Window.partitionBy("location").orderBy("month_start"))
+    runs = (
+        hot.withColumn("run", run)
+        .groupBy("location", "run")
+        .agg(F.count("*").alias("months"), F.min("month_start").alias("start"), F.min("position").alias("best"))
+    )
+    return runs.groupBy("location").agg(
+        F.sum("months").cast("int").alias("hot_months"),
+        F.min("best").alias("best_rank"),
+        F.max("months").cast("int").alias("longest_streak"),
+        F.min_by("start", F.struct(F.negative("months"), "start")).alias("streak_start"),
     )
 
 
 def enforcement_around_fatalities(rows: DataFrame, days: int = 30) -> DataFrame:
     """For each location and date with a fatal row: the rows and accidents there in the ``days`` before and after."""
     dated = not_null(rows, "location", "date_of_stop")
-    daily = aggregate(
-        dated,
-        ["location", _DAY_NO],
-        "count(*) AS total",
-        f"{count_set('accident')} AS accidents",
-        f"{count_set('fatal')} AS fatal_rows",
-    )
     fatal_places = dated.where(is_set("fatal")).select("location").distinct()
-    periods = {"before": f"{days} PRECEDING AND 1 PRECEDING", "after": f"1 FOLLOWING AND {days} FOLLOWING"}
-    sums = (
-        f"coalesce(sum({measure}) OVER (PARTITION BY location ORDER BY day_no RANGE BETWEEN {frame}), 0) AS {name}_{side}"
-        for name, measure in (("rows", "total"), ("accidents", "accidents"))
-        for side, frame in periods.items()
+    daily = dated.groupBy("location", "date_of_stop").agg(
+        count_set("fatal").alias("fatal_rows"), F.count("*").alias("rows"), count_set("accident").alias("accidents")
+    )
+    calendar = Window.partitionBy("location").orderBy("day_number")
+    periods = {"before": calendar.rangeBetween(-days, -1), "after": calendar.rangeBetween(1, days)}
+    around = (
+        F.zeroifnull(F.sum(measure).over(period)).alias(f"{measure}_{side}")
+        for measure in ("rows", "accidents")
+        for side, period in periods.items()
+    )
+    return (
+        daily.join(fatal_places, "location", "left_semi")
+        .withColumn("day_number", F.unix_date("date_of_stop"))
+        .select("location", "date_of_stop", "fatal_rows", *around)
+        .where(F.col("fatal_rows") > 0)
     )
-    around = daily.join(fatal_places, "location", "left_semi").selectExpr(
-        "location", "date_from_unix_date(day_no) AS date_of_stop", "fatal_rows", *sums
+
+
+def _without_gaps(days: DataFrame) -> DataFrame:
+    """Follow each of a sub-agency's days by a zero for every day up to its next one."""
+    next_day = F.lead("date_of_stop").over(Window.partitionBy("sub_agency").orderBy("date_of_stop"))
+    offset = F.col("offset")
+    return (
+        days.withColumn("empty_days", F.zeroifnull(F.datediff(next_day, "date_of_stop") - 1))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), "empty_days")))
+        .select(
+            "sub_agency",
+            F.date_add("date_of_stop", offset).alias("date_of_stop"),
+            F.when(offset == 0, F.col("total")).otherwise(0).alias("total"),
+        )
     )
-    return around.where("fatal_rows > 0")
 
 
-def _squared(count: str) -> str:
-    return f"(CAST({count} AS decimal(16,0)) * CAST({count} AS decimal(16,0)))"
+def _with_month_start(rows: DataFrame) -> DataFrame:
+    return not_null(rows, "date_of_stop").withColumn("month_start", F.trunc("date_of_stop", "month"))
+
+
+def _month_number() -> Column:
+    return F.year("month_start") * 12 + F.month("month_start")
 
 
-def _month_start(month_no: str) -> str:
-    return f"make_date(int(floor({month_no} / 12)), pmod({month_no}, 12) + 1, 1)"
+def _squared(count: Column) -> Column:
+    exact = count.cast("decimal(16,0)")
+    return exact * exact

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stoplake.functions.geo import is_placed, map_cell, mercator_x, mercator_y
-from stoplake.functions.measures import count_set, is_set
+from stoplake.functions.geo import degrees, is_placed, map_cell, mercator_x, mercator_y
+from stoplake.functions.measures import count_set, is_set, quotient, sums
 from stoplake.operators.components import with_components
-from stoplake.operators.counting import largest_first, not_null, ranked_counts, top_per_group, with_group_value
-from stoplake.operators.frames import aggregate
+from stoplake.operators.counting import largest_first, ranked_counts, top_per_group, with_group_value
+from stoplake.operators.frames import not_null
 from stoplake.operators.geometric_median import geometric_medians
 from stoplake.operators.medians import median_positions
 from stoplake.operators.proximity import within_reach
@@ -19,6 +19,9 @@ ZOOM_LEVELS = (10, 11, 12, 13)
 CELLS_PER_TILE = 32
 CLUSTER_CELLS_PER_DEGREE = 200
 
+# Map cells are numbered row by row, in rows of this length.
+_ROW_LENGTH = 1 << 32
+
 
 def heat_map_tiles(rows: DataFrame, zooms: Sequence[int] = ZOOM_LEVELS) -> DataFrame:
     """Counts of all points in the 8-pixel cells of web map tiles, with an ``intensity`` from 0 to 1 per zoom level.
@@ -27,53 +30,53 @@ def heat_map_tiles(rows: DataFrame, zooms: Sequence[int] = ZOOM_LEVELS) -> DataF
     """
     finest = max(zooms)
     world = CELLS_PER_TILE << finest
-    cell = [f"{mercator_x('longitude', world)} AS x", f"{mercator_y('latitude', world)} AS y"]
-    fine = aggregate(rows.where(is_placed()), cell, "count(*) AS total")
-    cells = aggregate(
-        fine.selectExpr("*", f"explode(array({', '.join(map(str, zooms))})) AS zoom"),
-        ["zoom", f"shiftright(x, {finest} - zoom) AS cell_x", f"shiftright(y, {finest} - zoom) AS cell_y"],
-        "sum(total) AS total",
+    fine_cells = (
+        rows.where(is_placed())
+        .groupBy(mercator_x("longitude", world).alias("x"), mercator_y("latitude", world).alias("y"))
+        .agg(F.count("*").alias("total"))
+    )
+    width = F.pow(2.0, finest - F.col("zoom"))
+    cells = (
+        fine_cells.withColumn("zoom", F.explode(F.lit(list(zooms))))
+        .groupBy("zoom", *(F.floor(F.col(axis) / width).cast("int").alias(f"cell_{axis}") for axis in "xy"))
+        .agg(*sums("total"))
     )
-    one_per_zoom = F.broadcast(aggregate(cells, ["zoom"], "max(total) AS highest"))
-    return cells.join(one_per_zoom, "zoom").selectExpr(
+    one_per_zoom = F.broadcast(cells.groupBy("zoom").agg(F.max("total").alias("highest")))
+    return cells.join(one_per_zoom, "zoom").select(
         "zoom",
         "cell_x",
         "cell_y",
-        f"int(cell_x div {CELLS_PER_TILE}) AS tile_x",
-        f"int(cell_y div {CELLS_PER_TILE}) AS tile_y",
+        *(quotient(F.col(f"cell_{axis}"), CELLS_PER_TILE).cast("int").alias(f"tile_{axis}") for axis in "xy"),
         "total",
-        "total / highest AS intensity",
+        (F.col("total") / F.col("highest")).alias("intensity"),
     )
 
 
 def accident_clusters(rows: DataFrame, cells_per_degree: int = CLUSTER_CELLS_PER_DEGREE) -> DataFrame:
     """The map cells with more accidents than the mean occupied cell, joined into clusters where they touch."""
-    accidents = rows.where(f"{is_set('accident')} AND {is_placed()}")
-    cells = aggregate(accidents, map_cell(cells_per_degree), "count(*) AS accidents")
-    # A whole number exceeds the mean exactly when it exceeds the mean rounded down.
-    dense = with_group_value(cells, [], "usual", F.expr("sum(accidents) div nullif(count(*), 0)")).where("accidents > usual")
-    row_width = 1 << 32
-    dense = materialize(dense.selectExpr("*", f"lat_cell * {row_width} + lon_cell AS cell"), "dense-cells")
-
-    later_neighbours = f"explode(array(cell + 1, cell + {row_width - 1}, cell + {row_width}, cell + {row_width + 1}))"
-    touching = dense.selectExpr("cell AS origin", f"{later_neighbours} AS cell").join(dense, "cell", "left_semi")
-    members = with_components(dense, "cell", touching)
-    clusters = aggregate(
-        members,
-        ["component"],
-        "min(struct(lat_cell, lon_cell)) AS least",
-        "count(*) AS cluster_cells",
-        "sum(accidents) AS cluster_accidents",
-    )
-    return members.join(clusters, "component").selectExpr(
-        "lat_cell",
-        "lon_cell",
-        "accidents",
-        "least.lat_cell AS cluster_lat_cell",
-        "least.lon_cell AS cluster_lon_cell",
-        "cluster_cells",
-        "cluster_accidents",
+    accidents = rows.where(is_set("accident") & is_placed())
+    cells = accidents.groupBy(*map_cell(cells_per_degree)).agg(F.count("*").alias("accidents"))
+    # A whole number exceeds the mean exactly when it exceeds the mean without its fraction.
+    dense = (
+        with_group_value(cells, [], "usual", quotient(F.sum("accidents"), F.count("*")))
+        .where(F.col("accidents") > F.col("usual"))
+        .withColumn("cell", F.col("lat_cell") * _ROW_LENGTH + F.col("lon_cell"))
     )
+    dense = materialize(dense, "dense-cells")
+
+    later_neighbours = (F.col("cell") + step for step in (1, _ROW_LENGTH - 1, _ROW_LENGTH, _ROW_LENGTH + 1))
+    neighbours = dense.select(F.col("cell").alias("origin"), F.explode(F.array(*later_neighbours)).alias("cell"))
+    members = with_components(dense, "cell", neighbours.join(dense, "cell", "left_semi"))
+
+    least_cell = F.min(F.struct("lat_cell", "lon_cell"))
+    figures = {
+        "cluster_lat_cell": least_cell["lat_cell"],
+        "cluster_lon_cell": least_cell["lon_cell"],
+        "cluster_cells": F.count("*"),
+        "cluster_accidents": F.sum("accidents"),
+    }
+    clusters = members.groupBy("component").agg(*(figure.alias(name) for name, figure in figures.items()))
+    return members.join(clusters, "component").select("lat_cell", "lon_cell", "accidents", *figures)
 
 
 def risk_zone_surroundings(rows: DataFrame, n: int = 20, radius_metres: float = 500) -> DataFrame:
@@ -81,35 +84,34 @@ def risk_zone_surroundings(rows: DataFrame, n: int = 20, radius_metres: float =
     points = rows.where(is_placed())
     accidents = points.where(is_set("accident"))
     worst = F.broadcast(ranked_counts(accidents, "location", n))
-    zones = median_positions(accidents.join(worst, "location", "left_semi"), "location").selectExpr(
-        "location AS zone", "double(latitude) AS center_lat", "double(longitude) AS center_lon"
-    )
-    zones = materialize(zones, "zones")
-    counts = aggregate(
-        within_reach(points, zones, radius_metres),
-        ["zone"],
-        "count(*) AS nearby_rows",
-        f"{count_set('accident')} AS nearby_accidents",
-        "count(DISTINCT location) AS nearby_locations",
-    )
-    figures = (f"coalesce({name}, 0) AS {name}" for name in ("nearby_rows", "nearby_accidents", "nearby_locations"))
-    return zones.join(counts, "zone", "left").selectExpr("zone AS location", "center_lat", "center_lon", *figures)
+    medians = median_positions(accidents.join(worst, "location", "left_semi"), "location")
+    zones = medians.select("location", degrees("latitude"), degrees("longitude"))
+    zones = materialize(zones.toDF("zone", "center_lat", "center_lon"), "zones")
+
+    figures = {
+        "nearby_rows": F.count("*"),
+        "nearby_accidents": count_set("accident"),
+        "nearby_locations": F.count_distinct("location"),
+    }
+    nearby = within_reach(points, zones, radius_metres)
+    counts = nearby.groupBy("zone").agg(*(figure.alias(name) for name, figure in figures.items()))
+    return zones.join(counts, "zone", "left").fillna(0, list(figures)).withColumnRenamed("zone", "location")
 
 
 def fill_missing_coordinates(rows: DataFrame) -> DataFrame:
     """The rows that cannot be put on the map, each at the median position of its location's other rows, if any."""
-    unplaced = rows.where(f"NOT coalesce({is_placed()}, false)").select("id", "location")
+    unplaced = rows.where(~is_placed().eqNullSafe(True)).select("id", "location")
     wanted = materialize(not_null(unplaced, "location").select("location").distinct(), "unplaced-locations")
     donors = rows.where(is_placed()).join(wanted, "location", "left_semi")
     typical = materialize(median_positions(donors, "location"), "typical-positions")
-    return unplaced.join(typical, "location", "left").selectExpr(
-        "id", "location", "latitude", "longitude", "coalesce(points, 0) AS donors"
+    return unplaced.join(typical, "location", "left").select(
+        "id", "location", "latitude", "longitude", F.zeroifnull("points").alias("donors")
     )
 
 
 def location_medians(rows: DataFrame) -> DataFrame:
     """Each location's geometric median, in plain degrees, which unlike the mean ignores stray coordinates."""
-    return geometric_medians(not_null(rows.where(is_placed()), "location"), "location", "latitude", "longitude")
+    return geometric_medians(rows.where(is_placed()), "location", "latitude", "longitude")
 
 
 def location_accident_risk(rows: DataFrame, n: int = 20, z: float = 1.96) -> DataFrame:
@@ -117,14 +119,14 @@ def location_accident_risk(rows: DataFrame, n: int = 20, z: float = 1.96) -> Dat
 
     ``risk`` is the Wilson lower bound of the accident rate, so that a place with two rows cannot lead by chance.
     """
-    places = aggregate(
-        not_null(rows, "sub_agency", "location"),
-        ["sub_agency", "location"],
-        "count(*) AS total",
-        f"{count_set('accident')} AS accidents",
+    total = F.col("total").cast("double")
+    rate = F.col("accidents") / total
+    margin = z * F.sqrt(rate * (1 - rate) / total + z * z / (4 * total * total))
+    places = (
+        not_null(rows, "sub_agency", "location")
+        .groupBy("sub_agency", "location")
+        .agg(F.count("*").alias("total"), count_set("accident").alias("accidents"))
+        .where(F.col("accidents") > 0)
+        .withColumn("risk", (rate + z * z / (2 * total) - margin) / (1 + z * z / total))
     )
-    rate, z2 = "(accidents / total)", f"{z * z}D"
-    margin = f"{z}D * sqrt({rate} * (1 - {rate}) / total + {z2} / (4D * total * total))"
-    risk = f"({rate} + {z2} / (2 * total) - {margin}) / (1 + {z2} / total) AS risk"
-    scored = places.where("accidents > 0").selectExpr("*", risk)
-    return top_per_group(scored, ["sub_agency"], largest_first("risk", "location"), n)
+    return top_per_group(places, ["sub_agency"], largest_first("risk", "location"), n)

@@ -76,3 +76,6 @@ UNKNOWN_RACES = ("", "NAN", "U", "UNKNOWN")
 # Lower-case spellings of yes and no in raw exports.
 YES = ("yes", "y", "true", "1")
 NO = ("no", "n", "false", "0")
+
+# Stripped values of a search field that say there is nothing to record.
+BLANK_SEARCH_RESULTS = ("", "nan")

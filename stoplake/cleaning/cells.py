@@ -2,15 +2,16 @@
 
 import re
 from collections import Counter
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from stoplake.functions import text
 from stoplake.functions.quoting import identifier
-from stoplake.operators.frames import with_expressions
 from stoplake.schema import SECOND_SPELLINGS
 
+type Rule = Callable[[Column], Column]
+
 
 def canonical_name(header: str) -> str:
     """The canonical name for one column; ``functions.text.column_name`` does the same for headers held in rows."""
@@ -32,9 +33,9 @@ def null_missing(cells: DataFrame, columns: Collection[str] | None = None) -> Da
     """Turn missing tokens such as ``N/A`` into null, in ``columns`` or else in every text column."""
     if columns is None:
         columns = [name for name, kind in cells.dtypes if kind == "string"]
-    return with_expressions(cells, {name: text.null_if_missing(identifier(name)) for name in columns})
+    return apply_rules(cells, dict.fromkeys(columns, text.null_if_missing))
 
 
-def apply_rules(cells: DataFrame, rules: Mapping[str, str]) -> DataFrame:
-    """Replace each column that has a rule by that rule's SQL. Rules for absent columns are skipped."""
-    return with_expressions(cells, {name: rules[name] for name in cells.columns if name in rules})
+def apply_rules(cells: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
+    """Pass each column through its rule, in one projection. Rules for absent columns are skipped."""
+    return cells.withColumns({name: rules[name](cells[identifier(name)]) for name in cells.columns if name in rules})

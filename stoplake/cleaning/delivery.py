@@ -1,39 +1,44 @@
 """Cleaned data that comes back as text: restore its types, or encode it for the warehouse."""
 
 from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from stoplake.cleaning.cells import apply_rules, canonical_name, normalize_names
+from stoplake.cleaning.cells import Rule, apply_rules, canonical_name, normalize_names
 from stoplake.functions import parsing, text
-from stoplake.functions.quoting import identifier
-from stoplake.schema import COORDINATE_TYPE, FLAGS, STOP_TYPES, TEXT_WIDTHS, WAREHOUSE_TYPES
+from stoplake.operators.frames import with_absent_as_null
+from stoplake.schema import COORDINATE_TYPE, FLAGS, STOP_TYPES, WAREHOUSE_TYPES
+
+_COORDINATES = ("latitude", "longitude")
+_INTEGER_TYPES = {name: kind for name, kind in STOP_TYPES.items() if kind in ("tinyint", "smallint")}
+
+
+def _flag(cell: Column) -> Column:
+    return parsing.flag(cell, yes=("true", "1"), no=("false", "0"))
 
-_STRIPPED_NUMBERS = {name: text.strip(name) for name, kind in STOP_TYPES.items() if kind in ("double", "tinyint", "smallint")}
 
 # Missing tokens need a rule only in text columns; anywhere else they are unreadable, and so null already.
-_TYPE_RULES = {
-    **{name: text.null_if_missing(name) for name, kind in STOP_TYPES.items() if kind == "string"},
-    "date_of_stop": parsing.iso_date("date_of_stop"),
-    "latitude": parsing.finite_number("latitude"),
-    "longitude": parsing.finite_number("longitude"),
-    **{name: parsing.flag(name, yes=("true", "1"), no=("false", "0")) for name in FLAGS},
-    **{name: parsing.whole_number(name, kind) for name, kind in STOP_TYPES.items() if kind in ("tinyint", "smallint")},
+_TYPE_RULES: dict[str, Rule] = {
+    **{name: text.null_if_missing for name, kind in STOP_TYPES.items() if kind == "string"},
+    **{name: partial(parsing.whole_number, integer_type=kind) for name, kind in _INTEGER_TYPES.items()},
+    **dict.fromkeys(_COORDINATES, parsing.finite_number),
+    **dict.fromkeys(FLAGS, _flag),
+    "date_of_stop": parsing.iso_date,
 }
 
-_WAREHOUSE_RULES = {
+_WAREHOUSE_RULES: dict[str, Rule] = {
     **_TYPE_RULES,
-    "time_of_stop": parsing.embedded_time("time_of_stop"),
-    "latitude": parsing.exact_number("latitude", COORDINATE_TYPE),
-    "longitude": parsing.exact_number("longitude", COORDINATE_TYPE),
-    **{name: f"CAST({_TYPE_RULES[name]} AS tinyint)" for name in FLAGS},
+    **dict.fromkeys(_COORDINATES, partial(parsing.exact_number, decimal_type=COORDINATE_TYPE)),
+    **dict.fromkeys(FLAGS, lambda cell: _flag(cell).cast("tinyint")),
+    "time_of_stop": parsing.embedded_time,
 }
 
 
 def conform(cells: DataFrame) -> DataFrame:
     """Rename second spellings, drop unknown columns and put the rest in the standard order."""
-    known = normalize_names(cells.selectExpr(*(identifier(c) for c in cells.columns if canonical_name(c) in STOP_TYPES)))
-    return known.selectExpr(*(name for name in STOP_TYPES if name in known.columns))
+    known = normalize_names(cells.drop(*(name for name in cells.columns if canonical_name(name) not in STOP_TYPES)))
+    return known.select(*(name for name in STOP_TYPES if name in known.columns))
 
 
 def restore_types(cells: DataFrame) -> DataFrame:
@@ -46,31 +51,13 @@ def encode_for_warehouse(cells: DataFrame) -> DataFrame:
 
     Coordinates are rounded from their text, not from a double, so that halves go the way they were written.
     """
-    encoded = _convert(cells, _WAREHOUSE_RULES)
-    return encoded.selectExpr(
-        *(name if name in encoded.columns else f"CAST(NULL AS {WAREHOUSE_TYPES[name]}) AS {name}" for name in STOP_TYPES)
-    )
-
-
-def with_oversize_values(rows: DataFrame) -> DataFrame:
-    """Add ``oversize``: the row's texts that are too long for their relational column; empty if the row fits."""
-    checks = []
-    for column in rows.columns:
-        name, value = canonical_name(column), identifier(column)
-        if width := TEXT_WIDTHS.get(name):
-            finding = (
-                f"named_struct('column_name', '{name}', 'value', {value}, "
-                f"'value_length', length({value}), 'max_length', {width})"
-            )
-            too_long = f"octet_length({value}) > {width} AND length({text.null_if_missing(value)}) > {width}"
-            checks.append(f"IF({too_long}, {finding}, NULL)")
-    nothing = "CAST(NULL AS struct<column_name: string, value: string, value_length: int, max_length: int>)"
-    return rows.selectExpr("*", f"array_compact(array({', '.join(checks or [nothing])})) AS oversize")
-
-
-def _convert(cells: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    return with_absent_as_null(_convert(cells, _WAREHOUSE_RULES), WAREHOUSE_TYPES).select(*STOP_TYPES)
+
+
+def _convert(cells: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     known = conform(cells)
     if not known.columns:
         raise ValueError(f"The delivery has none of the stop columns; found {cells.columns}.")
-    as_text = apply_rules(known, {name: f"string({name})" for name, kind in known.dtypes if kind != "string"})
-    return apply_rules(apply_rules(as_text, _STRIPPED_NUMBERS), rules)
+    as_text = known.withColumns({name: known[name].cast("string") for name, kind in known.dtypes if kind != "string"})
+    stripped = apply_rules(as_text, dict.fromkeys((*_COORDINATES, *_INTEGER_TYPES), text.strip))
+    return apply_rules(stripped, rules)

@@ -3,13 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stoplake.cleaning.cells import canonical_name
+from stoplake.cleaning.cells import canonical_name, null_missing
 from stoplake.cleaning.raw import DEFAULT_CONFIG, STATE_COLUMNS, CleanConfig, clean_values, prepare
-from stoplake.functions.measures import commonest
-from stoplake.functions.quoting import identifier, literal, literals
-from stoplake.operators.counting import count_by
-from stoplake.operators.frames import aggregate, union_all
+from stoplake.functions.constants import array_of
+from stoplake.functions.measures import commonest, sum_or_zero, sums
+from stoplake.functions.quoting import identifier
+from stoplake.operators.duplicates import with_copy_counts
+from stoplake.operators.frames import local_frame, union_all
 from stoplake.schema import FLAGS, REQUIRED_COLUMNS
 
 # Columns whose rule can turn a given value into null.
@@ -18,14 +20,17 @@ VALIDATED_COLUMNS = (*REQUIRED_COLUMNS, "vehicle_year", *STATE_COLUMNS, "race",
 
 def null_profile(frame: DataFrame, n: int = 15, columns: Sequence[str] | None = None) -> DataFrame:
     """The ``n`` columns with the most nulls, most first, from a single scan."""
-    entries = ", ".join(
-        f"named_struct('rank', count({identifier(name)}) - count(*), 'name', {literal(name)})"
-        for name in columns or frame.columns
+    columns = columns or frame.columns
+    counts = frame.agg(
+        F.count("*").alias("rows"),
+        F.array(*(F.count(identifier(name)) for name in columns)).alias("filled"),
+        array_of(columns).alias("column_name"),
     )
-    return (
-        frame.selectExpr(f"slice(sort_array(array({entries})), 1, {n}) AS ranked")
-        .selectExpr("posexplode(ranked) AS (index, entry)")
-        .selectExpr("entry.name AS column_name", "-entry.rank AS null_count", "index + 1 AS position")
+    emptiest = F.slice(F.sort_array(F.arrays_zip("filled", "column_name")), 1, n)
+    return counts.select("rows", F.posexplode(emptiest).alias("index", "entry")).select(
+        "entry.column_name",
+        (F.col("rows") - F.col("entry.filled")).alias("null_count"),
+        (F.col("index") + 1).alias("position"),
     )
 
 
@@ -34,17 +39,18 @@ def audit(raw: DataFrame, config: CleanConfig = DEFAULT_CONFIG) -> DataFrame:
 
     ``repeats_left`` counts the repeats that only cleaning reveals, and that it keeps.
     """
-    cells = prepare(raw)
-    cleaned = clean_values(count_by(cells, *map(identifier, cells.columns), total="_copies", keep_nulls=True), config)
+    cleaned = clean_values(with_copy_counts(prepare(raw), "_copies"), config)
     columns_out = [identifier(name) for name in cleaned.columns if name != "_copies"]
-    groups = aggregate(cleaned, columns_out, "sum(_copies) AS _came", "count(*) AS _stayed")
-    return groups.selectExpr(
-        "coalesce(sum(_came), 0) AS rows_in",
-        f"{len(raw.columns)} AS cols_in",
-        "coalesce(sum(_came - _stayed), 0) AS duplicates_dropped",
-        "coalesce(sum(_stayed), 0) AS rows_out",
-        f"{len(columns_out)} AS cols_out",
-        "coalesce(sum(_stayed - 1), 0) AS repeats_left",
+    packed = cleaned.select(F.struct(*columns_out).alias("row"), "_copies")
+    groups = packed.groupBy("row").agg(F.sum("_copies").alias("came"), F.count("*").alias("stayed"))
+    rows_in, rows_out = sum_or_zero("came"), sum_or_zero("stayed")
+    return groups.agg(
+        rows_in.alias("rows_in"),
+        F.lit(len(raw.columns)).alias("cols_in"),
+        (rows_in - rows_out).alias("duplicates_dropped"),
+        rows_out.alias("rows_out"),
+        F.lit(len(columns_out)).alias("cols_out"),
+        (rows_out - F.count("*")).alias("repeats_left"),
     )
 
 
@@ -53,24 +59,29 @@ def loss_profile(raw: DataFrame, config: CleanConfig = DEFAULT_CONFIG) -> DataFr
 
     Only rejected texts become grouping keys, so the shuffle stays small however varied the valid values are.
     """
-    checked = {header: canonical_name(header) for header in raw.columns if canonical_name(header) in VALIDATED_COLUMNS}
-    names = list(checked.values())
-    both = clean_values(prepare(raw).selectExpr(*names, *(f"{name} AS given_{name}" for name in names)), config)
-    verdicts = [
-        *(f"given_{name} IS NULL AS missing_{name}" for name in names),
-        *(f"IF({name} IS NULL, given_{name}, NULL) AS rejected_{name}" for name in names),
-    ]
-    # Most rows share one of a few patterns of verdicts, so patterns are counted before they are split by column.
-    patterns = aggregate(both, verdicts, "count(*) AS total")
-    per_column = ", ".join(f"{literal(header)}, missing_{name}, rejected_{name}" for header, name in checked.items())
-    cells = patterns.selectExpr(f"stack({len(checked)}, {per_column}) AS (column_name, is_missing, reject)", "total")
-    counts = aggregate(cells, ["column_name", "is_missing", "reject"], "sum(total) AS total")
-    every_column = raw.sparkSession.sql(f"SELECT explode(array({literals(checked)})) AS column_name, 0L AS total")
-    return aggregate(
-        union_all([counts, every_column]),
-        ["column_name"],
-        "sum(IF(is_missing, total, 0)) AS missing",
-        "sum(IF(reject IS NOT NULL, total, 0)) AS rejected",
-        "sum(IF(NOT is_missing AND reject IS NULL, total, 0)) AS kept",
-        f"{commonest('reject', 'total')} AS top_rejected",
+    headers = [header for header in raw.columns if canonical_name(header) in VALIDATED_COLUMNS]
+    names = [canonical_name(header) for header in headers]
+    cells = null_missing(raw.select(*map(identifier, headers)).toDF(*names))
+    both = clean_values(cells.withColumns({f"given_{name}": cells[name] for name in names}), config)
+
+    # A cell's loss is null if it is kept, empty if it was missing, and else the rejected text, which is never empty.
+    missing = F.lit("")
+    losses = F.array(*(F.when(F.isnull(name), F.coalesce(f"given_{name}", missing)) for name in names))
+    # Most rows share one of a few patterns of losses, so patterns are counted before they are split by column.
+    patterns = both.groupBy(losses.alias("losses")).agg(F.count("*").alias("total"))
+    per_column = F.explode(F.map_from_arrays(array_of(headers), "losses")).alias("column_name", "loss")
+    counts = patterns.select(per_column, "total").groupBy("column_name", "loss").agg(*sums("total"))
+
+    every_column = local_frame(raw.sparkSession, zip(headers), "column_name string")
+    loss, total = F.col("loss"), F.col("total")
+    return (
+        union_all([counts, every_column])
+        .withColumn("reject", F.nullif(loss, missing))
+        .groupBy("column_name")
+        .agg(
+            sum_or_zero(F.when(loss == missing, total)).alias("missing"),
+            sum_or_zero(F.when(loss != missing, total)).alias("rejected"),
+            sum_or_zero(F.when(loss.isNull(), total)).alias("kept"),
+            commonest("reject").alias("top_rejected"),
+        )
     )

@@ -2,14 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stoplake.cleaning import aliases
-from stoplake.cleaning.cells import apply_rules, normalize_names, null_missing
+from stoplake.cleaning.cells import Rule, apply_rules, normalize_names, null_missing
 from stoplake.functions import parsing, text, times
-from stoplake.functions.quoting import identifier
-from stoplake.operators.counting import count_by
-from stoplake.operators.frames import with_expressions
+from stoplake.operators.duplicates import distinct_rows, with_copy_counts
 from stoplake.schema import FLAGS, LATITUDE_RANGE, LONGITUDE_RANGE, NOT_APPLICABLE, REQUIRED_COLUMNS, UNKNOWN
 
 UPPER_CASE_COLUMNS = ("agency", "sub_agency", "model")
@@ -19,11 +18,11 @@ SEARCH_COLUMNS = ("search_disposition", "search_outcome", "search_type")
 STATE_COLUMNS = ("state", "driver_state", "dl_state")
 
 # The first step for each column: no padding, and a standard case.
-_TIDYING = {
-    **{name: text.strip(name) for name in ("time_of_stop", "latitude", "longitude", "vehicle_year")},
-    **{name: text.strip(name) for name in (*STRIPPED_COLUMNS, *SEARCH_COLUMNS)},
-    **{name: text.upper(name) for name in (*UPPER_CASE_COLUMNS, *STATE_COLUMNS, "make", "color", "race", "gender")},
-    **{name: text.title(name) for name in TITLE_CASE_COLUMNS},
+_TIDYING: dict[str, Rule] = {
+    **dict.fromkeys(("time_of_stop", "latitude", "longitude", "vehicle_year"), text.strip),
+    **dict.fromkeys((*STRIPPED_COLUMNS, *SEARCH_COLUMNS), text.strip),
+    **dict.fromkeys((*UPPER_CASE_COLUMNS, *STATE_COLUMNS, "make", "color", "race", "gender"), text.upper),
+    **dict.fromkeys(TITLE_CASE_COLUMNS, text.title),
 }
 
 # The words that stand for lost text in datasets cleaned with ``missing_as_text``.
@@ -56,10 +55,10 @@ DEFAULT_CONFIG = CleanConfig()
 def clean(raw: DataFrame, config: CleanConfig = DEFAULT_CONFIG) -> DataFrame:
     """The cleaned, typed form of a raw export given as text cells.
 
-    Repeats go first, so rows that become equal only through cleaning all stay. Removing them is the only shuffle,
-    and each task drops its own repeats before it. Unknown columns pass through.
+    Repeats go first, so rows that become equal only through cleaning all stay. Removing them is the only shuffle.
+    Unknown columns pass through.
     """
-    return clean_values(prepare(raw).distinct(), config)
+    return clean_values(distinct_rows(prepare(raw)), config)
 
 
 def prepare(raw: DataFrame) -> DataFrame:
@@ -73,7 +72,7 @@ def prepare(raw: DataFrame) -> DataFrame:
 
 def count_copies(raw: DataFrame) -> DataFrame:
     """Every distinct raw row, with missing tokens nulled, and the number of ``copies`` that came."""
-    return count_by(null_missing(raw), *map(identifier, raw.columns), total="copies", keep_nulls=True)
+    return with_copy_counts(null_missing(raw))
 
 
 def clean_values(cells: DataFrame, config: CleanConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -82,6 +81,8 @@ def clean_values(cells: DataFrame, config: CleanConfig = DEFAULT_CONFIG) -> Data
     ``geolocation`` only repeats the coordinates and is dropped. This is a projection, so it also works on streams.
     """
     tidied = apply_rules(cells.drop("geolocation"), _TIDYING)
+    if config.missing_as_text:
+        tidied = tidied.fillna({name: word for name, word in _MISSING_WORDS.items() if name in tidied.columns})
     return with_time_features(apply_rules(tidied, _value_rules(config)))
 
 
@@ -89,15 +90,16 @@ def with_time_features(stops: DataFrame) -> DataFrame:
     """Add hour and part of the day from a cleaned time, and weekday, month and year from a cleaned date."""
     features = {}
     if "time_of_stop" in stops.columns:
-        hour = times.hour_of("time_of_stop")
+        hour = times.hour_of(stops["time_of_stop"])
         features |= {"stop_hour": hour, "time_of_day": times.time_of_day(hour)}
     if "date_of_stop" in stops.columns:
+        date = stops["date_of_stop"]
         features |= {
-            "day_of_week": times.weekday_name("date_of_stop"),
-            "month": "CAST(month(date_of_stop) AS tinyint)",
-            "year_of_stop": "CAST(year(date_of_stop) AS smallint)",
+            "day_of_week": times.weekday_name(date),
+            "month": F.month(date).cast("tinyint"),
+            "year_of_stop": F.year(date).cast("smallint"),
         }
-    return with_expressions(stops, features)
+    return stops.withColumns(features)
 
 
 def clean_file_rows(rows: DataFrame, config: CleanConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -105,29 +107,32 @@ def clean_file_rows(rows: DataFrame, config: CleanConfig = DEFAULT_CONFIG) -> Da
 
     Repeats count only within a file, and a column that a file lacks stays null instead of getting a default.
     """
-    distinct = count_by(rows, *rows.columns, total="copies", keep_nulls=True)
+    cleaned = clean_values(with_copy_counts(rows), config)
     defaulted = ("gender", *SEARCH_COLUMNS, *(_MISSING_WORDS if config.missing_as_text else ()))
-    unless_absent = {name: f"IF(array_contains(absent_columns, '{name}'), NULL, {name})" for name in defaulted}
-    return with_expressions(clean_values(distinct, config), unless_absent).drop("unknown_values", "absent_columns")
+    unless_absent = {name: F.when(~F.array_contains("absent_columns", name), cleaned[name]) for name in defaulted}
+    return cleaned.withColumns(unless_absent).drop("unknown_values", "absent_columns")
 
 
-def _value_rules(config: CleanConfig) -> dict[str, str]:
+def _value_rules(config: CleanConfig) -> dict[str, Rule]:
     """The second step: what the tidied text of each column means."""
-    vehicle_year = parsing.bounded_number("vehicle_year", config.min_vehicle_year, config.max_year)
-    rules = {
-        "date_of_stop": parsing.export_date("date_of_stop", config.max_year, config.extra_date_formats),
-        "time_of_stop": parsing.clock_time("time_of_stop"),
-        "latitude": parsing.bounded_number("latitude", *LATITUDE_RANGE),
-        "longitude": parsing.bounded_number("longitude", *LONGITUDE_RANGE),
-        "vehicle_year": f"CAST(floor({vehicle_year} + 0.5) AS smallint)",
-        "make": text.recode("make", aliases.MAKE_ALIASES),
-        "color": text.recode(text.null_if_in("color", aliases.UNKNOWN_COLORS), aliases.COLOR_ALIASES),
-        "race": text.null_if_in("race", aliases.UNKNOWN_RACES),
-        "gender": text.restrict("gender", ("M", "F"), UNKNOWN),
-        **{name: parsing.flag(name, aliases.YES, aliases.NO) for name in FLAGS},
-        **{name: text.of_length(name, 2) for name in STATE_COLUMNS},
-        **{name: text.with_default(text.null_if_in(name, ("", "nan")), NOT_APPLICABLE) for name in SEARCH_COLUMNS},
+
+    def vehicle_year(cell: Column) -> Column:
+        return F.floor(parsing.bounded_number(cell, config.min_vehicle_year, config.max_year) + 0.5).cast("smallint")
+
+    def search_result(cell: Column) -> Column:
+        return F.coalesce(text.null_if_in(cell, aliases.BLANK_SEARCH_RESULTS), F.lit(NOT_APPLICABLE))
+
+    return {
+        "date_of_stop": lambda cell: parsing.export_date(cell, config.max_year, config.extra_date_formats),
+        "time_of_stop": parsing.clock_time,
+        "latitude": lambda cell: parsing.bounded_number(cell, *LATITUDE_RANGE),
+        "longitude": lambda cell: parsing.bounded_number(cell, *LONGITUDE_RANGE),
+        "vehicle_year": vehicle_year,
+        "make": lambda cell: text.recode(cell, aliases.MAKE_ALIASES),
+        "color": lambda cell: text.recode(text.null_if_in(cell, aliases.UNKNOWN_COLORS), aliases.COLOR_ALIASES),
+        "race": lambda cell: text.null_if_in(cell, aliases.UNKNOWN_RACES),
+        "gender": lambda cell: text.restrict(cell, ("M", "F"), UNKNOWN),
+        **dict.fromkeys(FLAGS, lambda cell: parsing.flag(cell, aliases.YES, aliases.NO)),
+        **dict.fromkeys(STATE_COLUMNS, lambda cell: text.of_length(cell, 2)),
+        **dict.fromkeys(SEARCH_COLUMNS, search_result),
     }
-    if config.missing_as_text:
-        rules |= {name: f"IF({name} IS NULL, '{word}', {rules.get(name, name)})" for name, word in _MISSING_WORDS.items()}
-    return rules

@@ -4,13 +4,15 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stoplake.dashboard.filters import FilterSet
-from stoplake.functions.measures import count_set
-from stoplake.operators.frames import aggregate, aggregate_sets
+from stoplake.functions.measures import count_set, sums
+from stoplake.operators.counting import aggregate_sets
+from stoplake.operators.frames import union_all
 from stoplake.workspace import materialize
 
-Split = tuple[str, ...]
+type Split = tuple[str, ...]
 
 
 @dataclass(frozen=True)
@@ -31,21 +33,21 @@ class Breakdowns:
         by_mask = aggregate_sets(
             filters.with_mask(stops),
             [("mask", *split) for split in splits],
-            "count(*) AS total",
-            *(f"{count_set(flag)} AS {flag}" for flag in flags),
+            F.count("*").alias("total"),
+            *(count_set(flag).alias(flag) for flag in flags),
         )
-        keys = ["filter_id", "set_no", *dict.fromkeys(column for split in splits for column in split)]
-        by_filter = aggregate(filters.expand(by_mask), keys, *(f"sum({name}) AS {name}" for name in ("total", *flags)))
+        columns = dict.fromkeys(column for split in splits for column in split)
+        by_filter = filters.expand(by_mask).groupBy("filter_id", "set_no", *columns).agg(*sums("total", *flags))
         return cls(filters, splits, flags, materialize(by_filter, "breakdowns"))
 
     def by(self, *split: str) -> DataFrame:
         """``filter_id``, the split's columns, ``total`` and one count per flag, named like the flag."""
-        rows = self.counts.where(f"set_no = {self.splits.index(split)}")
-        return rows.selectExpr("filter_id", *split, "total", *self.flags)
+        rows = self.counts.where(F.col("set_no") == self.splits.index(split))
+        return rows.select("filter_id", *split, "total", *self.flags)
 
     def padded(self, *split: str) -> DataFrame:
         """``by`` with an extra all-null row per filter, so that an aggregate also lists filters without matches."""
-        return self.by(*split).unionByName(self.filters.ids(self.counts.sparkSession), allowMissingColumns=True)
+        return union_all([self.by(*split), self.filters.ids(self.counts.sparkSession)])
 
 
 @dataclass(frozen=True)

@@ -2,10 +2,12 @@
 
 from collections import defaultdict
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import DecimalType, StructField
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from stoplake.dashboard.filters import FilterSet, matching_rows
+from stoplake.functions.constants import array_of
 from stoplake.functions.quoting import identifier
 from stoplake.operators.paging import pages
 
@@ -14,19 +16,22 @@ def explorer_pages(stops: DataFrame, filters: FilterSet) -> DataFrame:
     """Each filter's requested page in ``id`` order. ``cells`` holds the filter's shown columns as text."""
     layouts = defaultdict(list)
     for state in filters.states:
-        cells = ", ".join(_as_text(stops.schema[name]) for name in state.columns_in(stops.columns))
-        layouts[cells].append(f"{state.filter_id}L")
-    choices = [f"IF(filter_id IN ({', '.join(ids)}), array({cells}), NULL)" for cells, ids in layouts.items() if cells]
-    shown = f"coalesce({', '.join([*choices, 'CAST(array() AS array<string>)'])})"
+        if columns := state.columns_in(stops.columns):
+            layouts[tuple(columns)].append(state.filter_id)
 
     requests = {state.filter_id: state.page for state in filters.states}
     rows = pages(matching_rows(stops, filters), "filter_id", "id", requests)
-    return rows.selectExpr("filter_id", "row_no", "id", "page", "total_pages", "total_rows", f"{shown} AS cells")
+    choices = [
+        F.when(rows["filter_id"].isin(filter_ids), F.array(*(_as_text(rows, name) for name in columns)))
+        for columns, filter_ids in layouts.items()
+    ]
+    cells = F.coalesce(*choices, array_of([]))
+    return rows.select("filter_id", "row_no", "id", "page", "total_pages", "total_rows", cells.alias("cells"))
 
 
-def _as_text(column: StructField) -> str:
-    name = identifier(column.name)
-    if isinstance(column.dataType, DecimalType):
+def _as_text(rows: DataFrame, name: str) -> Column:
+    value, kind = rows[identifier(name)], rows.schema[name].dataType
+    if isinstance(kind, DecimalType):
         # A cast would write zero as 0E-7 unless ANSI mode is on.
-        return f"replace(format_number({name}, {column.dataType.scale}), ',', '')"
-    return f"string({name})"
+        return F.replace(F.format_number(value, kind.scale), F.lit(","))
+    return value.cast("string")

@@ -1,12 +1,15 @@
 """The options that each filter control offers. They cascade: a list reflects only the controls before it."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stoplake.dashboard.filters import TESTED_COLUMNS, FilterSet
-from stoplake.functions.quoting import literals
-from stoplake.operators.counting import count_by, largest_first, not_null, top_per_group
-from stoplake.operators.frames import aggregate, union_all
+from stoplake.functions.constants import array_of
+from stoplake.functions.measures import sums
+from stoplake.operators.counting import count_by, largest_first, top_per_group, with_position
+from stoplake.operators.frames import not_null, union_all
 from stoplake.schema import DAY_PARTS
 from stoplake.workspace import materialize
 
@@ -16,45 +19,46 @@ MAKES_OFFERED = 30
 
 def date_bounds(stops: DataFrame) -> DataFrame:
     """The earliest and the latest date, between which a range can be chosen."""
-    return stops.selectExpr("min(date_of_stop) AS min_date", "max(date_of_stop) AS max_date")
+    return stops.agg(F.min("date_of_stop").alias("min_date"), F.max("date_of_stop").alias("max_date"))
 
 
 def top_makes(stops: DataFrame, filters: FilterSet) -> DataFrame:
     """The commonest makes under each filter's earlier tests, with their counts."""
-    return _leading(_value_counts(stops, filters, ["make"])).selectExpr("filter_id", "position", "value AS make", "total")
+    makes = _leading(_value_counts(stops, filters, ["make"]))
+    return makes.select("filter_id", "position", F.col("value").alias("make"), "total")
 
 
 def options(stops: DataFrame, filters: FilterSet) -> DataFrame:
     """One row per filter, ``facet`` and ``position``, with the ``value`` offered there."""
     counts = materialize(_value_counts(stops, filters, [*LISTED_IN_FULL, "make"]), "facet-counts")
-    alphabetical = F.row_number().over(Window.partitionBy("filter_id", "facet").orderBy("value"))
-    listed = counts.where("facet != 'make'").withColumn("position", alphabetical)
+    is_make = F.col("facet") == "make"
+    alphabetical = with_position(counts.where(~is_make), ["filter_id", "facet"], ["value"])
+    offered = union_all([alphabetical, _leading(counts.where(is_make)), _same_for_all(stops, filters)])
+    return offered.select("filter_id", "facet", "position", "value")
+
 
-    fixed_lists = f"map('date', array(string(min_date), string(max_date)), 'time_of_day', array({literals(DAY_PARTS)}))"
-    same_for_all = (
+def _same_for_all(stops: DataFrame, filters: FilterSet) -> DataFrame:
+    """The date bounds and the parts of the day, which no selection narrows."""
+    bounds = F.array("min_date", "max_date").cast("array<string>")
+    lists = F.create_map(F.lit("date"), bounds, F.lit("time_of_day"), array_of(DAY_PARTS))
+    return (
         date_bounds(stops)
-        .selectExpr(f"explode({fixed_lists}) AS (facet, choices)")
-        .selectExpr("facet", "posexplode(choices) AS (index, value)")
-        .selectExpr(f"explode({filters.id_array}) AS filter_id", "facet", "index + 1 AS position", "value")
+        .select(F.explode(lists).alias("facet", "choices"))
+        .select("facet", F.posexplode("choices").alias("index", "value"))
+        .where(F.isnotnull("value"))
+        .withColumn("position", F.col("index") + 1)
+        .withColumn("filter_id", F.explode(filters.id_array))
     )
-    offered = union_all([listed, _leading(counts.where("facet = 'make'")), not_null(same_for_all, "value")])
-    return offered.selectExpr("filter_id", "facet", "position", "value")
 
 
-def _value_counts(stops: DataFrame, filters: FilterSet, facets: list[str]) -> DataFrame:
+def _value_counts(stops: DataFrame, filters: FilterSet, facets: Sequence[str]) -> DataFrame:
     """Count the values of all facets in one scan, each under the mask of the tests that come before it."""
-    date, *cascade = TESTED_COLUMNS[: max(map(TESTED_COLUMNS.index, facets)) + 1]
-    combinations = count_by(stops.withColumn("in_range", filters.mask([date])), "in_range", *cascade, keep_nulls=True)
-    entries = [
-        F.struct(
-            F.lit(facet).alias("facet"),
-            filters.mask(cascade[: cascade.index(facet)]).bitwiseAND(F.expr("in_range")).alias("mask"),
-            F.expr(f"{facet} AS value"),
-        )
-        for facet in facets
-    ]
-    per_facet = not_null(combinations.select(F.inline(F.array(*entries)), "total"), "value")
-    return aggregate(filters.expand(per_facet), ["filter_id", "facet", "value"], "sum(total) AS total")
+    masks = {facet: filters.mask(TESTED_COLUMNS[: TESTED_COLUMNS.index(facet)]) for facet in facets}
+    entries = (F.struct(masks[facet].alias("mask"), stops[facet].alias("value")).alias(facet) for facet in facets)
+    stacked = stops.select(*entries).unpivot([], list(facets), "facet", "entry").select("facet", "entry.*")
+    by_mask = count_by(stacked, "facet", "mask", "value", keep_nulls=True)
+    counts = filters.expand(not_null(by_mask, "value"))
+    return counts.groupBy("filter_id", "facet", "value").agg(*sums("total"))
 
 
 def _leading(makes: DataFrame) -> DataFrame:

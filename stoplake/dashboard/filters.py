@@ -5,12 +5,13 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property, reduce
-from itertools import batched, chain
+from itertools import batched
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from stoplake.functions.times import day
 from stoplake.operators.frames import union_all
 from stoplake.operators.paging import DEFAULT_PAGE_SIZE, PageRequest
 
@@ -97,7 +98,7 @@ class FilterState:
 
     def _test(self, column: str) -> Column:
         if column == "date_of_stop":
-            return F.expr(_between(self.start_date, self.end_date))
+            return _between(self.start_date, self.end_date)
         return F.col(column).isin(self.allowed(column))
 
 
@@ -117,17 +118,17 @@ class FilterSet:
 
     def ids(self, spark: SparkSession) -> DataFrame:
         """One ``filter_id`` row per filter, for results that must list filters without matches too."""
-        return spark.sql(f"SELECT explode({self.id_array}) AS filter_id")
+        return spark.range(1, numPartitions=1).select(F.explode(self.id_array).alias("filter_id"))
 
-    @property
-    def id_array(self) -> str:
-        """SQL for the array of filter ids, in bit order."""
-        return f"CAST(array({', '.join(f'{state.filter_id}L' for state in self.states)}) AS array<bigint>)"
+    @cached_property
+    def id_array(self) -> Column:
+        """The array of filter ids, in bit order."""
+        return F.lit([state.filter_id for state in self.states]).cast("array<bigint>")
 
     def mask(self, columns: Sequence[str]) -> Column:
         """The bits of the filters whose tests a row passes, counting only the tests on ``columns``."""
         passes = [bits for column, bits in self._passes.items() if column in columns]
-        return reduce(lambda left, right: left.bitwiseAND(right), passes, F.expr(f"{(1 << len(self.states)) - 1}L"))
+        return reduce(lambda left, right: left.bitwiseAND(right), passes, F.lit(self._all_bits).cast("bigint"))
 
     def with_mask(self, stops: DataFrame) -> DataFrame:
         """Add ``mask``, leaving out at the scan the rows that no filter could match."""
@@ -135,8 +136,12 @@ class FilterSet:
 
     def expand(self, masked: DataFrame) -> DataFrame:
         """Replace ``mask`` by ``filter_id``, repeating each row for every filter in its mask."""
-        bits = masked.selectExpr(f"posexplode({self.id_array}) AS (bit, filter_id)", "*")
-        return bits.where("getbit(mask, bit) = 1").drop("mask", "bit")
+        bits = masked.select(F.posexplode(self.id_array).alias("bit", "filter_id"), "*")
+        return bits.where(F.getbit("mask", "bit") == 1).drop("mask", "bit")
+
+    @property
+    def _all_bits(self) -> int:
+        return (1 << len(self.states)) - 1
 
     @cached_property
     def _passes(self) -> dict[str, Column]:
@@ -145,9 +150,8 @@ class FilterSet:
         for column in TESTED_COLUMNS:
             testing = {1 << bit: state for bit, state in enumerate(self.states) if state.tests(column)}
             if testing:
-                untested = (1 << len(self.states)) - 1 - sum(testing)
-                lookup = _date_bits if column == "date_of_stop" else _value_bits
-                passes[column] = lookup(column, testing, untested)
+                passed = _date_bits(testing) if column == "date_of_stop" else _value_bits(column, testing)
+                passes[column] = passed.bitwiseOR(self._all_bits - sum(testing))
         return passes
 
     @cached_property
@@ -165,6 +169,9 @@ class FilterSet:
         return FilterState(start_date=start, end_date=end, values=values)
 
 
+type PerFilterTable = Callable[[DataFrame, FilterSet], DataFrame]
+
+
 def matching_rows(stops: DataFrame, filters: FilterSet) -> DataFrame:
     """One row per filter and row that it matches."""
     return filters.expand(filters.with_mask(stops))
@@ -177,29 +184,35 @@ def filter_sets(saved: DataFrame) -> Iterator[FilterSet]:
     return (FilterSet(tuple(map(FilterState.from_row, rows))) for rows in batches)
 
 
-def for_all_filters(stops: DataFrame, saved: DataFrame, build: Callable[[DataFrame, FilterSet], DataFrame]) -> DataFrame:
+def for_all_filters(stops: DataFrame, saved: DataFrame, build: PerFilterTable) -> DataFrame:
     """A per-filter table for every saved selection, however many there are."""
     return union_all(build(stops, filters) for filters in filter_sets(saved))
 
 
-def _date_bits(column: str, testing: Mapping[int, FilterState], untested: int) -> Column:
+def _date_bits(testing: Mapping[int, FilterState]) -> Column:
+    """The bits of the filters whose date range holds a row's date."""
     ranges = defaultdict(int)
     for bit, state in testing.items():
-        ranges[_between(state.start_date, state.end_date, column)] |= bit
-    return F.expr(" | ".join([f"{untested}L", *(f"IF({test}, {bits}L, 0L)" for test, bits in ranges.items())]))
+        ranges[state.start_date, state.end_date] |= bit
+    in_range = (F.when(_between(*dates), bits).otherwise(0) for dates, bits in ranges.items())
+    return reduce(lambda left, right: left.bitwiseOR(right), in_range)
 
 
-def _value_bits(column: str, testing: Mapping[int, FilterState], untested: int) -> Column:
-    accepted = defaultdict(lambda: untested)
+def _value_bits(column: str, testing: Mapping[int, FilterState]) -> Column:
+    """The bits of the filters whose list holds a row's value. Values that pass the same filters share one test."""
+    bits_of, values_of = defaultdict(int), defaultdict(list)
     for bit, state in testing.items():
         for value in state.allowed(column):
-            accepted[value] |= bit
-    otherwise = F.expr(f"{untested}L")
-    if not accepted:
-        return otherwise
-    lookup = F.create_map(*map(F.lit, chain.from_iterable(accepted.items())))
-    return F.coalesce(F.try_element_at(lookup, column), otherwise)
+            bits_of[value] |= bit
+    for value, bits in bits_of.items():
+        values_of[bits].append(value)
+
+    tested = F.col(column)
+    lookup = F.when(tested.isNull(), 0)
+    for bits, values in values_of.items():
+        lookup = lookup.when(tested.isin(values), bits)
+    return lookup.otherwise(0)
 
 
-def _between(start: date, end: date, column: str = "date_of_stop") -> str:
-    return f"{column} BETWEEN DATE'{start.isoformat()}' AND DATE'{end.isoformat()}'"
+def _between(start: date, end: date) -> Column:
+    return F.col("date_of_stop").between(day(start), day(end))

@@ -1,10 +1,12 @@
 """The map tab: a sample of points to plot, where to centre the map, and a density grid of all points."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stoplake.dashboard.filters import FilterSet, matching_rows
-from stoplake.functions.geo import is_placed, map_cell
-from stoplake.operators.frames import aggregate, union_all
+from stoplake.functions.geo import degrees, is_placed, map_cell
+from stoplake.functions.measures import sums
+from stoplake.operators.frames import union_all
 from stoplake.operators.sampling import sample_per_group
 
 SAMPLE_SIZE = 15_000
@@ -19,25 +21,23 @@ def placed(stops: DataFrame) -> DataFrame:
 
 def point_sample(stops: DataFrame, filters: FilterSet, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:
     """Up to ``n`` of each filter's points, drawn by ``id``, with the ``population`` that they stand for."""
-    points = matching_rows(placed(stops), filters).selectExpr("filter_id", "id", "latitude", "longitude")
-    return sample_per_group(points, ["filter_id"], "id", n, seed).selectExpr(
-        "filter_id", "id", "double(latitude) AS latitude", "double(longitude) AS longitude", "population"
-    )
+    sample = sample_per_group(matching_rows(placed(stops), filters), ["filter_id"], "id", n, seed)
+    return sample.select("filter_id", "id", degrees("latitude"), degrees("longitude"), "population")
 
 
 def centers(sample: DataFrame, filters: FilterSet) -> DataFrame:
     """Each filter's mean position in a ``point_sample``, with the numbers of sampled and eligible points."""
-    return aggregate(
-        union_all([sample, filters.ids(sample.sparkSession)]),
-        ["filter_id"],
-        "avg(latitude) AS center_lat",
-        "avg(longitude) AS center_lon",
-        "count(id) AS sampled",
-        "coalesce(max(population), 0) AS eligible",
+    padded = union_all([sample, filters.ids(sample.sparkSession)])
+    return padded.groupBy("filter_id").agg(
+        F.avg("latitude").alias("center_lat"),
+        F.avg("longitude").alias("center_lon"),
+        F.count("id").alias("sampled"),
+        F.zeroifnull(F.max("population")).alias("eligible"),
     )
 
 
 def density_grid(stops: DataFrame, filters: FilterSet, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
     """Each filter's number of points in every occupied map cell."""
-    by_mask = aggregate(filters.with_mask(placed(stops)), ["mask", *map_cell(cells_per_degree)], "count(*) AS total")
-    return aggregate(filters.expand(by_mask), ["filter_id", "lat_cell", "lon_cell"], "sum(total) AS total")
+    masked = filters.with_mask(placed(stops))
+    by_mask = masked.groupBy("mask", *map_cell(cells_per_degree)).agg(F.count("*").alias("total"))
+    return filters.expand(by_mask).groupBy("filter_id", "lat_cell", "lon_cell").agg(*sums("total"))

@@ -2,16 +2,16 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stoplake.dashboard.breakdowns import Breakdowns, CountedTable
-from stoplake.functions.measures import flag_label, percent
-from stoplake.functions.quoting import literal, literals
+from stoplake.functions.constants import array_of, map_of
+from stoplake.functions.measures import flag_label, percent, sum_or_zero, sums
 from stoplake.functions.times import month_name
-from stoplake.operators.counting import largest_first, not_null, top_per_group, with_share
+from stoplake.operators.counting import counts_by_label, largest_first, top_per_group, with_position, with_share
 from stoplake.operators.crosstab import top_crosstab, widen
-from stoplake.operators.frames import aggregate, union_all
+from stoplake.operators.frames import not_null, union_all
 from stoplake.operators.histogram import histogram
 from stoplake.reports.exploratory import HEADLINE_FLAGS, HISTOGRAM_BINS, SEVERITY_LABELS, headline_figures
 from stoplake.schema import TIMES_OF_DAY, WEEKDAYS
@@ -33,44 +33,42 @@ def _overview(counts: Breakdowns) -> DataFrame:
         _panel(counts, "descriptions", "description"),
     ]
     ranked = with_share(_leaders(union_all(panels), {"types": 10, "type_share": 6, "descriptions": 15}), _PANEL)
-    return _ranking_columns(ranked, pct="IF(panel = 'type_share', pct, NULL)")
+    return _ranking_columns(ranked, pct=F.when(F.col("panel") == "type_share", F.col("pct")))
 
 
 def _temporal(counts: Breakdowns) -> DataFrame:
     """Rows by hour, part of the day, weekday, month and date, each in its natural order."""
 
-    def series(panel: str, column: str, label: str, order: str) -> DataFrame:
-        rows = counts.by(column).selectExpr(
-            "filter_id", f"'{panel}' AS panel", f"string({label}) AS label", f"bigint({order}) AS place", "total"
-        )
-        return not_null(rows, "label", "place")
+    def series(panel: str, column: str, place: Column, label: Column | None = None) -> DataFrame:
+        label = F.col(column).cast("string") if label is None else label
+        rows = counts.by(column).select("filter_id", F.lit(panel), label, place, "total")
+        return not_null(rows.toDF(*_PANEL, "label", "place", "total"), "label", "place")
 
-    part_of_day = f"nullif(array_position(array({literals(TIMES_OF_DAY)}), time_of_day), 0)"
-    weekdays = {day: f"IF(day_of_week = {literal(day)}, total, 0)" for day in WEEKDAYS}
-    panels = union_all(
-        [
-            series("hour", "stop_hour", label="stop_hour", order="stop_hour"),
-            series("time_of_day", "time_of_day", label="time_of_day", order=part_of_day),
-            _fixed_panel(counts.padded("day_of_week"), "weekday", weekdays),
-            series("month", "month", label=month_name("month"), order="month"),
-            series("date", "date_of_stop", label="date_of_stop", order="unix_date(date_of_stop)"),
-        ]
-    )
-    position = F.row_number().over(Window.partitionBy(*_PANEL).orderBy("place"))
-    return panels.select(*_PANEL, "label", position.alias("position"), "total")
+    part_of_day = F.nullifzero(F.array_position(array_of(TIMES_OF_DAY), F.col("time_of_day")))
+    weekday, month, total = F.col("day_of_week"), F.col("month"), F.col("total")
+    panels = [
+        series("hour", "stop_hour", place=F.col("stop_hour")),
+        series("time_of_day", "time_of_day", place=part_of_day),
+        _fixed_panel(counts.padded("day_of_week"), "weekday", {day: F.when(weekday == day, total) for day in WEEKDAYS}),
+        series("month", "month", place=month, label=month_name(month)),
+        series("date", "date_of_stop", place=F.unix_date("date_of_stop")),
+    ]
+    return with_position(union_all(panels), _PANEL, ["place"]).select(*_PANEL, "label", "position", "total")
 
 
 def _demographics(counts: Breakdowns) -> DataFrame:
     """The leading races, every gender's share, and the accident rates of men and women."""
+
+    def ranked(panel: str, rows: DataFrame) -> DataFrame:
+        return with_position(rows.withColumn("panel", F.lit(panel)), _FILTER, largest_first("total", "label"))
+
     genders = with_share(not_null(counts.by("gender"), "gender"), _FILTER).withColumnRenamed("gender", "label")
-    position = F.row_number().over(Window.partitionBy(*_FILTER).orderBy(*largest_first("total", "label")))
-    shares = genders.withColumns({"panel": F.lit("gender"), "position": position})
-    rates = genders.where("label IN ('M', 'F')").withColumns({"panel": F.lit("accident_rate"), "position": position})
+    men_and_women = genders.where(F.col("label").isin("M", "F"))
     return union_all(
         [
-            _ranking_columns(_leaders(_panel(counts, "race", "race"), {"race": 10}), pct="double(NULL)"),
-            _ranking_columns(shares, pct="pct"),
-            _ranking_columns(rates, pct=percent("accident", "total")),
+            _ranking_columns(_leaders(_panel(counts, "race", "race"), {"race": 10}), pct=F.lit(None)),
+            _ranking_columns(ranked("gender", genders), pct=F.col("pct")),
+            _ranking_columns(ranked("accident_rate", men_and_women), pct=percent(F.col("accident"), F.col("total"))),
         ]
     )
 
@@ -88,7 +86,7 @@ def _vehicles(counts: Breakdowns) -> DataFrame:
         _panel(counts, "accident_makes", "make", measure="accident"),
     ]
     ranked = with_share(_leaders(union_all(panels), {"makes": 15, "vehicle_types": 10, "accident_makes": 10}), _PANEL)
-    return _ranking_columns(ranked, pct="IF(panel = 'vehicle_types', pct, NULL)")
+    return _ranking_columns(ranked, pct=F.when(F.col("panel") == "vehicle_types", F.col("pct")))
 
 
 def _vehicle_years(counts: Breakdowns) -> DataFrame:
@@ -98,25 +96,21 @@ def _vehicle_years(counts: Breakdowns) -> DataFrame:
 
 def _severity(counts: Breakdowns) -> DataFrame:
     """Severity flags, contribution to accidents, alcohol cases by hour, and outcomes by sub-agency."""
-    flags = {label: flag for flag, label in SEVERITY_LABELS.items()}
+    flags = {label: F.col(flag) for flag, label in SEVERITY_LABELS.items()}
     indicators = _fixed_panel(counts.padded("contributed_to_accident"), "indicators", flags)
 
-    answers = ["filter_id", "'contributed' AS panel", f"{flag_label('contributed_to_accident')} AS label"]
-    contributed = with_share(aggregate(counts.by("contributed_to_accident"), answers, "sum(total) AS total"), _FILTER)
-
-    agencies = not_null(counts.by("sub_agency"), "sub_agency")
-    worst_agencies = top_per_group(agencies, _FILTER, largest_first("accident", "sub_agency"), 15).selectExpr(
-        "filter_id",
-        "'sub_agencies' AS panel",
-        "sub_agency AS label",
-        "total",
-        "accident AS accidents",
-        "fatal AS fatalities",
-        "personal_injury AS injuries",
-    )
+    answer = flag_label("contributed_to_accident").alias("label")
+    answers = counts.by("contributed_to_accident").groupBy("filter_id", answer).agg(*sums("total"))
+    contributed = with_share(answers, _FILTER).withColumn("panel", F.lit("contributed"))
+
     alcohol = _panel(counts, "alcohol_by_hour", "stop_hour", measure="alcohol")
-    panels = union_all([indicators, contributed, alcohol, worst_agencies])
-    return panels.selectExpr(*_PANEL, "label", "total", "pct", "accidents", "fatalities", "injuries")
+
+    shown_as = {"sub_agency": "label", "accident": "accidents", "fatal": "fatalities", "personal_injury": "injuries"}
+    agencies = not_null(counts.by("sub_agency"), "sub_agency").withColumnsRenamed(shown_as)
+    worst_agencies = top_per_group(agencies, _FILTER, largest_first("accidents", "label"), 15)
+
+    panels = union_all([indicators, contributed, alcohol, worst_agencies.withColumn("panel", F.lit("sub_agencies"))])
+    return panels.select(*_PANEL, "label", "total", "pct", "accidents", "fatalities", "injuries")
 
 
 def race_by_type_matrix(cells: DataFrame) -> DataFrame:
@@ -126,25 +120,28 @@ def race_by_type_matrix(cells: DataFrame) -> DataFrame:
 
 def _panel(counts: Breakdowns, name: str, column: str, measure: str = "total") -> DataFrame:
     """The non-null values of ``column`` that ``measure`` counts at all, as the labels of one panel."""
-    counted = counts.by(column).where(f"{column} IS NOT NULL AND {measure} > 0")
-    return counted.selectExpr("filter_id", f"'{name}' AS panel", f"string({column}) AS label", f"{measure} AS total")
+    counted = not_null(counts.by(column), column).where(F.col(measure) > 0)
+    label = F.col(column).cast("string")
+    return counted.select("filter_id", F.lit(name), label, measure).toDF(*_PANEL, "label", "total")
 
 
-def _fixed_panel(padded: DataFrame, name: str, amounts: Mapping[str, str]) -> DataFrame:
+def _fixed_panel(padded: DataFrame, name: str, amounts: Mapping[str, Column]) -> DataFrame:
     """A panel that always has the same labels, each with the sum of its amount and its ``place`` in the list."""
-    totals = ", ".join(f"{literal(label)}, coalesce(sum({amount}), 0)" for label, amount in amounts.items())
-    return aggregate(padded, _FILTER, f"map({totals}) AS totals").selectExpr(
-        "filter_id", f"'{name}' AS panel", "posexplode(totals) AS (place, label, total)"
+    totals = counts_by_label({label: sum_or_zero(amount) for label, amount in amounts.items()})
+    return (
+        padded.groupBy("filter_id")
+        .agg(totals.alias("totals"))
+        .select("filter_id", F.lit(name).alias("panel"), F.posexplode("totals").alias("place", "label", "total"))
     )
 
 
 def _leaders(panels: DataFrame, limits: Mapping[str, int]) -> DataFrame:
     ranked = top_per_group(panels, _PANEL, largest_first("total", "label"), max(limits.values()))
-    return ranked.where(" OR ".join(f"panel = '{name}' AND position <= {n}" for name, n in limits.items()))
+    return ranked.where(F.col("position") <= map_of(limits)[F.col("panel")])
 
 
-def _ranking_columns(ranked: DataFrame, pct: str) -> DataFrame:
-    return ranked.selectExpr(*_PANEL, "label", "position", "total", f"{pct} AS pct")
+def _ranking_columns(ranked: DataFrame, pct: Column) -> DataFrame:
+    return ranked.select(*_PANEL, "label", "position", "total", pct.alias("pct"))
 
 
 HEADLINE = CountedTable(_headline, (("sub_agency",),), tuple(HEADLINE_FLAGS.values()))

@@ -1,6 +1 @@
-"""Scalar and aggregate expressions, all made of Spark's built-in functions.
-
-Each function takes and returns Spark SQL text, so that one rule serves ``selectExpr``, ``F.expr`` and a view
-definition alike. Text also reaches the JVM in a single call; building the same 47-column projection from ``Column``
-objects takes thousands of calls and several seconds.
-"""
+"""Scalar and aggregate column expressions. All but accent folding are made of Spark's built-in functions."""

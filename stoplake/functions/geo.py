@@ -1,40 +1,51 @@
 """Positions, map cells and distances."""
 
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from stoplake.schema import COORDINATE_TYPE, LATITUDE_RANGE, LONGITUDE_RANGE
 
 EARTH_RADIUS_METRES = 6_371_000
 
 
-def is_placed(latitude: str = "latitude", longitude: str = "longitude") -> str:
-    """Whether both coordinates are plausible; null if that cannot be told because one is null."""
-    (south, north), (west, east) = LATITUDE_RANGE, LONGITUDE_RANGE
-    return f"({latitude} BETWEEN {south} AND {north} AND {longitude} BETWEEN {west} AND {east})"
+def is_placed() -> Column:
+    """Whether both of a row's coordinates are plausible; null if that cannot be told because one is null."""
+    return F.col("latitude").between(*LATITUDE_RANGE) & F.col("longitude").between(*LONGITUDE_RANGE)
+
+
+def degrees(coordinate: str) -> Column:
+    """A coordinate as a double, under its own name."""
+    return F.col(coordinate).cast("double").alias(coordinate)
 
 
-def grid_cell(coordinate: str, cells_per_degree: int) -> str:
+def grid_cell(coordinate: str, cells_per_degree: int) -> Column:
     """The cell number along one axis. Decimal arithmetic keeps points on a cell's edge in the right cell."""
-    return f"CAST(floor(CAST({coordinate} AS {COORDINATE_TYPE}) * {cells_per_degree}) AS int)"
+    return F.floor(F.col(coordinate).cast(COORDINATE_TYPE) * cells_per_degree).cast("int")
 
 
-def map_cell(cells_per_degree: int) -> list[str]:
+def map_cell(cells_per_degree: int) -> list[Column]:
     """The ``lat_cell`` and ``lon_cell`` of a row's position."""
-    axes = {"lat_cell": "latitude", "lon_cell": "longitude"}
-    return [f"{grid_cell(axis, cells_per_degree)} AS {name}" for name, axis in axes.items()]
+    return [
+        grid_cell("latitude", cells_per_degree).alias("lat_cell"),
+        grid_cell("longitude", cells_per_degree).alias("lon_cell"),
+    ]
 
 
-def mercator_x(longitude: str, world_cells: int) -> str:
+def mercator_x(longitude: str, world_cells: int) -> Column:
     """The Web Mercator column in a world that is ``world_cells`` wide."""
-    return f"CAST(floor({world_cells} * (double({longitude}) + 180) / 360) AS int)"
+    return F.floor(world_cells * (degrees(longitude) + 180) / 360).cast("int")
 
 
-def mercator_y(latitude: str, world_cells: int) -> str:
+def mercator_y(latitude: str, world_cells: int) -> Column:
     """The Web Mercator row, counted from the north."""
-    angle = f"radians({latitude})"
-    return f"CAST(floor({world_cells} * (1 - ln(tan({angle}) + 1 / cos({angle})) / pi()) / 2) AS int)"
+    angle = F.radians(latitude)
+    return F.floor(world_cells * (1 - F.ln(F.tan(angle) + 1 / F.cos(angle)) / math.pi) / 2).cast("int")
 
 
-def distance_metres(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
+def distance_metres(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
     """The great-circle distance between two positions, by the haversine formula."""
-    north_south = f"pow(sin(radians({lat_a} - {lat_b}) / 2), 2)"
-    east_west = f"cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lon_a} - {lon_b}) / 2), 2)"
-    return f"({2 * EARTH_RADIUS_METRES} * asin(sqrt({north_south} + {east_west})))"
+    north_south = F.sin(F.radians(lat_a - lat_b) / 2) ** 2
+    east_west = F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * F.sin(F.radians(lon_a - lon_b) / 2) ** 2
+    return 2 * EARTH_RADIUS_METRES * F.asin(F.sqrt(north_south + east_west))

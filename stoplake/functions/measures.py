@@ -1,42 +1,62 @@
 """Aggregates and ratios for reports. A flag may be a boolean (cleaned data) or 1/0 (the warehouse)."""
 
+from decimal import Decimal
 
-def is_set(flag: str) -> str:
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def is_set(flag: str) -> Column:
     """Whether the flag is true or 1. The cast is optimised away, so the test reaches the Parquet scan."""
-    return f"(CAST({flag} AS int) = 1)"
+    return F.col(flag).cast("int") == 1
+
+
+def flag_label(flag: str) -> Column:
+    """A flag as the chart label ``true``, ``false`` or, if not recorded, ``nan``."""
+    value = F.col(flag).cast("int")
+    return F.when(value == 1, "true").when(value == 0, "false").otherwise("nan")
 
 
-def count_set(flag: str) -> str:
+def count_set(flag: str) -> Column:
     """The number of rows with the flag set; 0 if there are none."""
-    return f"count_if({is_set(flag)})"
+    return F.count_if(is_set(flag))
 
 
-def sum_set(flag: str) -> str:
+def sum_set(flag: str) -> Column:
     """The number of rows with the flag set; null if the flag was never recorded, which is not the same as 0."""
-    return f"sum(CAST({is_set(flag)} AS int))"
+    return F.sum(is_set(flag).cast("int"))
 
 
-def flag_label(flag: str) -> str:
-    """A flag as the chart label ``true``, ``false`` or, if not recorded, ``nan``."""
-    return f"CASE CAST({flag} AS int) WHEN 1 THEN 'true' WHEN 0 THEN 'false' ELSE 'nan' END"
+def sum_or_zero(amount: Column | str) -> Column:
+    """The sum; 0 if there is nothing to add."""
+    return F.zeroifnull(F.sum(amount))
+
+
+def sums(*columns: str) -> list[Column]:
+    """The sum of each column under its own name, to roll counts up to a coarser grain."""
+    return [F.sum(column).alias(column) for column in columns]
 
 
-def commonest(value: str, weight: str) -> str:
+def commonest(value: str, weight: str = "total") -> Column:
     """Over rows that already hold one count per value: the non-null value with most weight, the lowest on a tie."""
-    return f"min(IF({value} IS NULL, NULL, named_struct('rank', -{weight}, 'value', {value}))).value"
+    return F.min(F.when(F.isnotnull(value), F.struct(F.negative(weight), value)))[value]
+
+
+def quotient(dividend: Column, divisor: Column | int) -> Column:
+    """Division of exact numbers with the fraction cut off; null if the divisor is 0."""
+    return F.call_function("div", dividend, F.nullifzero(F.lit(divisor)))
 
 
-def rounded_ratio(numerator: str, denominator: str, decimals: int) -> str:
+def rounded_ratio(numerator: Column, denominator: Column, decimals: int) -> Column:
     """A ratio of exact numbers, rounded half away from zero without floating-point error; null over 0.
 
     The denominator must not be negative.
     """
     scale = 10**decimals
-    doubled = f"abs({numerator}) * {2 * scale}BD"
-    units = f"(({doubled} + {denominator}) div nullif(2 * {denominator}, 0))"
-    return f"(IF({numerator} < 0, -1, 1) * {units} / {scale}D)"
+    units = quotient(F.abs(numerator) * Decimal(2 * scale) + denominator, 2 * denominator)
+    return F.when(numerator < 0, -units).otherwise(units) / scale
 
 
-def percent(part: str, whole: str) -> str:
+def percent(part: Column, whole: Column) -> Column:
     """``part`` as a percentage of ``whole``, rounded half up to two decimals: 1 of 32 is 3.13."""
-    return rounded_ratio(f"(100 * {part})", whole, 2)
+    return rounded_ratio(100 * part, whole, 2)

@@ -4,10 +4,16 @@ Numbers and clock times must be stripped first, in a projection of their own: th
 times, and Spark would otherwise strip it each time.
 """
 
+import math
 from collections.abc import Iterable, Sequence
+from datetime import date
 
-from stoplake.functions.quoting import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from stoplake.functions.constants import map_of
 from stoplake.functions.text import lower
+from stoplake.functions.times import day
 
 # Spark's casts also accept forms such as '41d' and '2020-1', so every cast sits behind a pattern.
 _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
@@ -17,67 +23,63 @@ _MONTH_FIRST_DATE = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4})\z"
 _LOOSE_CLOCK = r"\A(?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d\z"
 
 
-def flag(text: str, yes: Sequence[str], no: Sequence[str]) -> str:
+def flag(text: Column, yes: Sequence[str], no: Sequence[str]) -> Column:
     """True or false for the given lower-case spellings, whatever their case and padding."""
-    place = f"find_in_set({lower(text)}, {literal(','.join([*no, *yes]))})"
+    meanings = map_of(dict.fromkeys(yes, True) | dict.fromkeys(no, False))
     # Nearly every flag is the first spelling of no, capitalised, which needs no stripping or lookup.
-    return f"(nullif(IF({text} = {literal(no[0].title())}, 1, {place}), 0) > {len(no)})"
+    return F.when(text == no[0].title(), False).otherwise(F.try_element_at(meanings, lower(text)))
 
 
-def bounded_number(text: str, low: float, high: float) -> str:
+def bounded_number(text: Column, low: float, high: float) -> Column:
     """A decimal number from ``low`` to ``high``, ends included, as a double."""
-    return f"IF({_number(text)} BETWEEN {low} AND {high}, try_cast({text} AS double), NULL)"
+    number = text.try_cast("double")
+    return F.when(text.rlike(_NUMBER) & number.between(low, high), number)
 
 
-def finite_number(text: str) -> str:
+def finite_number(text: Column) -> Column:
     """Any decimal number that a double can hold."""
-    return f"IF(abs({_number(text)}) < double('inf'), try_cast({text} AS double), NULL)"
+    number = text.try_cast("double")
+    return F.when(text.rlike(_NUMBER) & (F.abs(number) < math.inf), number)
 
 
-def exact_number(text: str, decimal_type: str) -> str:
+def exact_number(text: Column, decimal_type: str) -> Column:
     """The number as written, rounded half away from zero to ``decimal_type``; null if it does not fit."""
     # Extreme exponents are settled as doubles, since expanding them as decimals takes unbounded time.
-    size = f"abs({_number(text)})"
-    return (
-        f"CASE WHEN {text} RLIKE r'{_PLAIN_NUMBER}' OR abs(log10({size})) <= 40 THEN try_cast({text} AS {decimal_type}) "
-        f"WHEN {size} < 1 THEN CAST(0 AS {decimal_type}) END"
-    )
+    size = F.when(text.rlike(_NUMBER), F.abs(text.try_cast("double")))
+    is_moderate = text.rlike(_PLAIN_NUMBER) | (F.abs(F.log10(size)) <= 40)
+    return F.when(is_moderate, text).when(size < 1, "0").try_cast(decimal_type)
 
 
-def whole_number(text: str, integer_type: str) -> str:
+def whole_number(text: Column, integer_type: str) -> Column:
     """The number rounded half away from zero (``2015.0`` is 2015); null if it does not fit ``integer_type``."""
-    return f"try_cast({exact_number(text, 'decimal(18,0)')} AS {integer_type})"
+    return exact_number(text, "decimal(18,0)").try_cast(integer_type)
 
 
-def iso_date(text: str) -> str:
+def iso_date(text: Column) -> Column:
     """A valid date written exactly as ``yyyy-MM-dd``."""
-    return f"IF({text} RLIKE r'{_ISO_DATE}', try_cast({text} AS date), NULL)"
+    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
-def export_date(text: str, max_year: int, extra_formats: Iterable[str] = ()) -> str:
+def export_date(text: Column, max_year: int, extra_formats: Iterable[str] = ()) -> Column:
     """A date up to ``max_year``, written month/day/year, as ISO, or in one of the extra Spark date patterns."""
-    reordered = f"regexp_replace({text}, r'{_MONTH_FIRST_DATE}', '$3-$1-$2')"
-    readings = [
-        f"IF({text} RLIKE r'{_MONTH_FIRST_DATE}', try_cast({reordered} AS date), NULL)",
+    year_first = F.regexp_replace(text, _MONTH_FIRST_DATE, "$3-$1-$2")
+    parsed = F.coalesce(
+        F.when(text.rlike(_MONTH_FIRST_DATE), year_first.try_cast("date")),
         iso_date(text),
-        *(f"try_to_date({text}, {literal(pattern)})" for pattern in extra_formats),
-    ]
+        *(F.try_to_date(text, pattern) for pattern in extra_formats),
+    )
     # Clamping to the first day that is too late reads the text only once.
-    too_late = f"make_date({max_year + 1}, 1, 1)"
-    return f"nullif(least(coalesce({', '.join(readings)}), {too_late}), {too_late})"
+    too_late = day(date(max_year + 1, 1, 1))
+    return F.nullif(F.least(parsed, too_late), too_late)
 
 
-def clock_time(text: str) -> str:
+def clock_time(text: Column) -> Column:
     """``HH:mm:ss`` from a 24-hour time that may be unpadded or written with dots."""
-    clock = f"replace({text}, '.', ':')"
-    padded = rf"IF(length({clock}) = 8, {clock}, regexp_replace({clock}, r'\b\d\b', '0$0'))"
-    return f"IF({clock} RLIKE r'{_LOOSE_CLOCK}', {padded}, NULL)"
+    clock = F.replace(text, F.lit("."), F.lit(":"))
+    padded = F.when(F.length(clock) == len("HH:mm:ss"), clock).otherwise(F.regexp_replace(clock, r"\b\d\b", "0$0"))
+    return F.when(clock.rlike(_LOOSE_CLOCK), padded)
 
 
-def embedded_time(text: str) -> str:
+def embedded_time(text: Column) -> Column:
     """The first ``dd:dd:dd`` anywhere in the text, as in ``0 days 07:05:00``."""
-    return rf"nullif(regexp_extract({text}, r'\d\d:\d\d:\d\d', 0), '')"
-
-
-def _number(text: str) -> str:
-    return f"IF({text} RLIKE r'{_NUMBER}', try_cast({text} AS double), NULL)"
+    return F.regexp_substr(text, F.lit(r"\d\d:\d\d:\d\d"))

@@ -1,6 +1,4 @@
-"""Safe spelling of names and constants inside SQL text."""
-
-from collections.abc import Iterable
+"""Safe spelling of names and constants wherever Spark parses them: in column references and in DDL."""
 
 # A dollar sign is escaped because Spark would substitute ${...} even inside a string.
 _ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
@@ -14,8 +12,3 @@ def identifier(name: str) -> str:
 def literal(text: str) -> str:
     """A string constant."""
     return f"'{text.translate(_ESCAPES)}'"
-
-
-def literals(texts: Iterable[str]) -> str:
-    """Comma-separated string constants, for ``IN (...)`` or ``array(...)``."""
-    return ", ".join(map(literal, texts))

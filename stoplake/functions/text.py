@@ -1,9 +1,11 @@
 """White space, case and vocabulary rules for text. Null gives null unless a function says otherwise."""
 
 from collections.abc import Iterable, Mapping
-from itertools import chain
 
-from stoplake.functions.quoting import literal, literals
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from stoplake.functions.constants import array_of, map_of
 from stoplake.schema import MISSING_TOKENS, SECOND_SPELLINGS
 
 # Every character with the Unicode White_Space property.
@@ -15,78 +17,80 @@ WHITE_SPACE = (
 _WORD_BREAKS = r"[^ A-Za-z\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]+"
 
 
-def strip(text: str) -> str:
+def strip(text: Column) -> Column:
     """Remove leading and trailing white space of any kind; ``trim`` alone removes only spaces."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def upper(text: str) -> str:
+def upper(text: Column) -> Column:
     """Strip and upper-case."""
-    return f"upper({strip(text)})"
+    return F.upper(strip(text))
 
 
-def lower(text: str) -> str:
+def lower(text: Column) -> Column:
     """Strip and lower-case."""
-    return f"lower({strip(text)})"
+    return F.lower(strip(text))
 
 
-def title(text: str) -> str:
+def title(text: Column) -> Column:
     """Strip and title-case. A word starts after anything but a cased letter: ``1ST ST/MAIN`` gives ``1St St/Main``."""
     # initcap starts words only after a space, so every other word break gets a marked space for the duration.
-    marked = f"regexp_replace({strip(text)}, r'{_WORD_BREAKS}', '$0| ')"
-    return f"replace(initcap({marked}), '| ', '')"
+    marked = F.regexp_replace(strip(text), _WORD_BREAKS, "$0| ")
+    return F.replace(F.initcap(marked), F.lit("| "))
 
 
-def squeeze(text: str) -> str:
+def squeeze(text: Column) -> Column:
     """Turn every run of white space into one space."""
-    return rf"regexp_replace({text}, r'(?U)\s+', ' ')"
+    return F.regexp_replace(text, r"(?U)\s+", " ")
 
 
-def null_if_in(text: str, values: Iterable[str]) -> str:
+def null_if_in(text: Column, values: Iterable[str]) -> Column:
     """Null where the text is one of ``values``."""
-    return f"IF({text} IN ({literals(values)}), NULL, {text})"
+    return F.when(~F.array_contains(array_of(values), text), text)
 
 
-def null_if_missing(text: str) -> str:
+def null_if_missing(text: Column) -> Column:
     """Null where a CSV cell is one of the tokens that mean "no value"."""
     return null_if_in(text, MISSING_TOKENS)
 
 
-def with_default(text: str, default: str) -> str:
-    """``default`` in place of null."""
-    return f"coalesce({text}, {literal(default)})"
-
-
-def restrict(text: str, allowed: Iterable[str], other: str) -> str:
+def restrict(text: Column, allowed: Iterable[str], other: str) -> Column:
     """Keep allowed values; everything else, null included, becomes ``other``."""
-    return f"IF({text} IN ({literals(allowed)}), {text}, {literal(other)})"
+    return F.when(text.isin(*allowed), text).otherwise(other)
 
 
-def of_length(text: str, length: int) -> str:
+def of_length(text: Column, length: int) -> Column:
     """Null unless the text has exactly ``length`` code points."""
-    return f"IF(length({text}) = {length}, {text}, NULL)"
+    return F.when(F.length(text) == length, text)
 
 
-def recode(text: str, aliases: Mapping[str, str]) -> str:
+def recode(text: Column, aliases: Mapping[str, str]) -> Column:
     """Replace whole values that are aliases; other values pass through."""
-    return f"coalesce(try_element_at(map({literals(chain.from_iterable(aliases.items()))}), {text}), {text})"
+    return F.coalesce(F.try_element_at(map_of(aliases), text), text)
 
 
-def column_name(header: str) -> str:
+def column_name(header: Column) -> Column:
     """The canonical column name for a header field: ``Vehicle / Type`` gives ``vehicle_type``."""
-    joined = rf"regexp_replace({lower(header)}, r'(?U)[\s/]+', '_')"
-    return recode(f"regexp_replace({joined}, '[^a-z0-9_]', '')", SECOND_SPELLINGS)
+    joined = F.regexp_replace(lower(header), r"(?U)[\s/]+", "_")
+    return recode(F.regexp_replace(joined, "[^a-z0-9_]", ""), SECOND_SPELLINGS)
+
+
+def matches(text: Column, pattern: str, group: int = 0) -> Column:
+    """Every match of ``pattern`` in the text, or one of its groups, as an array."""
+    return F.regexp_extract_all(text, F.lit(pattern), group)
 
 
-def consonant_outline(text: str) -> str:
+def consonant_outline(text: Column) -> Column:
     """The words without case, digits, punctuation, inner vowels and doubled letters.
 
     Full and hastily written forms often share one outline: ``Rolled Past`` and ``RLLD PAST`` both give ``rld pst``.
     """
-    words = rf"trim(regexp_replace(replace(lower({text}), '\'', ''), r'\P{{L}}+', ' '))"
-    return rf"regexp_replace(regexp_replace({words}, '(?<=[^ ])[aeiou]+', ''), r'(.)\1++', '$1')"
+    words = F.trim(F.regexp_replace(F.replace(F.lower(text), F.lit("'")), r"\P{L}+", " "))
+    consonants = F.regexp_replace(words, "(?<=[^ ])[aeiou]+", "")
+    return F.regexp_replace(consonants, r"(.)\1++", "$1")
 
 
-def trigrams(text: str) -> str:
+def trigrams(text: Column) -> Column:
     """The distinct runs of three characters in the text, with a space added at both ends."""
-    return f"array_distinct(regexp_extract_all(concat(' ', {text}, ' '), '(?s)(?=(...))', 1))"
+    space = F.lit(" ")
+    return F.array_distinct(matches(F.concat(space, text, space), "(?s)(?=(...))", 1))

@@ -1,39 +1,49 @@
 """Calendar and clock features of a stop. Stops carry local wall-clock time, so no time zone applies."""
 
-from stoplake.functions.quoting import literal, literals
+import datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from stoplake.functions.constants import array_of
 from stoplake.schema import MONTHS, UNKNOWN, WEEKDAYS
 
 _CLOCK = r"\A(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
 
-def hour_of(clock: str) -> str:
+def day(value: datetime.date) -> Column:
+    """A constant date. Unlike ``lit``, this does not pass through the JVM's time zone and legacy calendar."""
+    return F.to_date(F.lit(value.isoformat()))
+
+
+def hour_of(clock: Column) -> Column:
     """The hour of a valid ``HH:mm:ss`` text."""
-    return f"CAST(substring({clock}, 1, 2) AS tinyint)"
+    return F.substring(clock, 1, 2).cast("tinyint")
 
 
-def time_of_day(hour: str) -> str:
+def time_of_day(hour: Column) -> Column:
     """The part of the day that an hour falls in; ``Unknown`` for null."""
     return (
-        f"CASE WHEN {hour} IS NULL THEN {literal(UNKNOWN)} "
-        f"WHEN {hour} BETWEEN 5 AND 11 THEN 'Morning' "
-        f"WHEN {hour} BETWEEN 12 AND 16 THEN 'Afternoon' "
-        f"WHEN {hour} BETWEEN 17 AND 20 THEN 'Evening' "
-        "ELSE 'Night' END"
+        F.when(hour.isNull(), UNKNOWN)
+        .when(hour.between(5, 11), "Morning")
+        .when(hour.between(12, 16), "Afternoon")
+        .when(hour.between(17, 20), "Evening")
+        .otherwise("Night")
     )
 
 
-def weekday_name(date: str) -> str:
+def weekday_name(date: Column) -> Column:
     """The full English name of a date's weekday."""
-    return f"get(array({literals(WEEKDAYS)}), weekday({date}))"
+    return F.get(array_of(WEEKDAYS), F.weekday(date))
 
 
-def month_name(month: str) -> str:
+def month_name(month: Column) -> Column:
     """``Jan`` to ``Dec`` for 1 to 12; null for other numbers."""
-    return f"get(array({literals(MONTHS)}), {month} - 1)"
+    return F.get(array_of(MONTHS), month - 1)
 
 
-def moment(date: str, clock: str) -> str:
+def moment(date: Column, clock: Column) -> Column:
     """A date at an ``HH:mm:ss`` time, as a timestamp without zone; null if the time is not valid."""
-    hours, minutes, seconds = (f"CAST(substring({clock}, {start}, 2) AS int)" for start in (1, 4, 7))
-    since_midnight = f"make_dt_interval(0, {hours}, {minutes}, {seconds})"
-    return f"IF({clock} RLIKE r'{_CLOCK}', CAST({date} AS timestamp_ntz) + {since_midnight}, NULL)"
+    hours, minutes, seconds = (F.substring(clock, start, 2).cast("int") for start in (1, 4, 7))
+    since_midnight = F.make_dt_interval(hours=hours, mins=minutes, secs=seconds)
+    return F.when(clock.rlike(_CLOCK), date.cast("timestamp_ntz") + since_midnight)

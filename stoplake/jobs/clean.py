@@ -4,14 +4,16 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stoplake.cleaning.profiling import null_profile
 from stoplake.cleaning.raw import DEFAULT_CONFIG, CleanConfig, clean, clean_file_rows
 from stoplake.concurrency import map_concurrently
+from stoplake.functions.measures import sum_or_zero
 from stoplake.operators.frames import union_all
 from stoplake.schema import STOP_TYPES
 from stoplake.sources.datasets import Format, store
-from stoplake.sources.raw_exports import RawExports
+from stoplake.sources.raw_exports import ACCEPTED, RawExports
 from stoplake.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -45,11 +47,11 @@ def clean_exports(
         "null_counts": null_profile(cleaned, columns=list(STOP_TYPES)),
         **exports.rejects(),
     }
-    writes = [(cleaned.selectExpr(*STOP_TYPES), output, file_format)]
+    writes = [(cleaned.select(*STOP_TYPES), output, file_format)]
     writes += [(report, f"{report_folder}/{name}", "parquet") for name, report in reports.items()]
     _, *stored = map_concurrently(spark, lambda write: store(*write), writes)
     log.info("Wrote the cleaned dataset to %s and its reports to %s", output, report_folder)
-    return CleaningResult(cleaned.selectExpr("file_name", *STOP_TYPES), dict(zip(reports, stored, strict=True)))
+    return CleaningResult(cleaned.select("file_name", *STOP_TYPES), dict(zip(reports, stored, strict=True)))
 
 
 def clean_table(raw: DataFrame, output: str, config: CleanConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -58,13 +60,13 @@ def clean_table(raw: DataFrame, output: str, config: CleanConfig = DEFAULT_CONFI
 
 
 def _row_counts(exports: RawExports, cleaned: DataFrame) -> DataFrame:
+    one, copies = F.lit(1), F.col("copies")
+    is_rejected = (F.col("file_status") != ACCEPTED).cast("int")
     tallies = union_all(
         [
-            exports.layouts.selectExpr("count(*) AS files", "count_if(file_status != 'accepted') AS files_rejected"),
-            exports.rejected_records().selectExpr("count(*) AS records_rejected"),
-            cleaned.selectExpr(
-                "sum(copies) AS rows_in", "sum(copies - 1) AS duplicates_dropped", "count(*) AS rows_out"
-            ),
+            exports.files().select(one.alias("files"), is_rejected.alias("files_rejected")),
+            exports.rejected_records().select(one.alias("records_rejected")),
+            cleaned.select(copies.alias("rows_in"), (copies - 1).alias("duplicates_dropped"), one.alias("rows_out")),
         ]
     )
-    return tallies.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in tallies.columns))
+    return tallies.agg(*(sum_or_zero(name).alias(name) for name in tallies.columns))

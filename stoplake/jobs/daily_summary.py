@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stoplake.operators.frames import matching
 from stoplake.reports.daily import DAILY_MEASURES, agency_days, summarize_days
@@ -11,7 +12,12 @@ from stoplake.sources.datasets import store
 from stoplake.sources.stored_table import StoredTable
 from stoplake.sources.warehouse import checked_load_id
 
-_SUMMARY_TYPES = {"date_of_stop": "date", **dict.fromkeys((*DAILY_MEASURES, "agencies_active"), "bigint"), "year": "int"}
+_SUMMARY_TYPES = {
+    "date_of_stop": "date",
+    **dict.fromkeys(DAILY_MEASURES, "bigint"),
+    "agencies_active": "bigint",
+    "year": "int",
+}
 
 
 @dataclass(frozen=True)
@@ -33,7 +39,7 @@ class DailySummaryStore:
         added = store(agency_days(rows), f"{partials}/load_id={checked_load_id(load_id)}")
         touched = added.select("date_of_stop").distinct()
         affected = matching(self.spark.read.schema(added.schema).parquet(partials), added, ["date_of_stop"])
-        self._table.upsert(summarize_days(affected).selectExpr("*", "year(date_of_stop) AS year"), ["date_of_stop"])
+        self._table.upsert(summarize_days(affected).withColumn("year", F.year("date_of_stop")), ["date_of_stop"])
         return touched
 
     def read(self) -> DataFrame:

@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stoplake.concurrency import map_concurrently, run_concurrently
 from stoplake.dashboard import facets, maps
@@ -11,14 +12,18 @@ from stoplake.dashboard.breakdowns import Breakdowns
 from stoplake.dashboard.explorer import explorer_pages
 from stoplake.dashboard.filters import FilterSet, FilterState, filter_sets
 from stoplake.dashboard.tabs import COUNTED_TABLES
-from stoplake.functions.quoting import identifier, literal
-from stoplake.operators.frames import aggregate, local_frame, union_all, with_expressions
+from stoplake.functions.constants import array_of
+from stoplake.functions.measures import sum_or_zero
+from stoplake.functions.quoting import identifier
+from stoplake.operators.frames import local_frame, union_all, with_absent_as_null
 from stoplake.operators.row_ids import with_row_ids
 from stoplake.schema import STOP_TYPES
 from stoplake.sources.datasets import csv_reader, store_all, write_csv
 from stoplake.workspace import materialize
 
-_ACCOUNT_SCHEMA = "filter_id bigint, column_name string, position int, row_count bigint, filled bigint, characters bigint"
+_ACCOUNT_SCHEMA = (
+    "filter_id bigint, column_name string, position int, row_count bigint, filled bigint, characters bigint"
+)
 
 
 def refresh_dashboard(stops: DataFrame, saved_filters: DataFrame, folder: str) -> dict[str, DataFrame]:
@@ -27,7 +32,9 @@ def refresh_dashboard(stops: DataFrame, saved_filters: DataFrame, folder: str) -
     Each table is a Parquet folder in ``folder`` with a ``filter_id`` column. Stops without an ``id``, such as a cleaned
     dataset, are numbered in date order first. A column that they lack is treated as never recorded.
     """
-    stops = _with_dashboard_columns(stops)
+    stops = with_absent_as_null(stops, STOP_TYPES)
+    if "id" not in stops.columns:
+        stops = with_row_ids(stops, order_by=("date_of_stop", "time_of_stop", "seq_id", "charge"))
     parts = [_dashboard_tables(stops, filters) for filters in filter_sets(saved_filters)]
     return store_all(stops.sparkSession, {name: union_all(part[name] for part in parts) for name in parts[0]}, folder)
 
@@ -35,7 +42,7 @@ def refresh_dashboard(stops: DataFrame, saved_filters: DataFrame, folder: str) -
 def export_selection(stops: DataFrame, state: FilterState, path: str) -> list[str]:
     """Write every row that ``state`` matches as CSV and return the exported columns: those shown, or else all."""
     columns = state.columns_in(stops.columns) or stops.columns
-    write_csv(state.apply(stops).selectExpr(*map(identifier, columns)), path)
+    write_csv(state.apply(stops).select(*map(identifier, columns)), path)
     return columns
 
 
@@ -44,7 +51,7 @@ def export_filters(stops: DataFrame, saved_filters: DataFrame, folder: str) -> D
 
     Every export is its own scan, so that its tests and its choice of columns both reach the source.
     """
-    spark = stops.sparkSession
+    spark, types = stops.sparkSession, dict(stops.dtypes)
     accounts = [local_frame(spark, [], _ACCOUNT_SCHEMA)]
     for filters in filter_sets(saved_filters):
         exported = map_concurrently(
@@ -53,7 +60,6 @@ def export_filters(stops: DataFrame, saved_filters: DataFrame, folder: str) -> D
         layouts = defaultdict(list)
         for state, columns in zip(filters.states, exported, strict=True):
             layouts[tuple(columns)].append(state)
-        types = dict(stops.dtypes)
         accounts += [
             _account(spark, folder, states, {name: types[name] for name in columns})
             for columns, states in layouts.items()
@@ -61,14 +67,6 @@ def export_filters(stops: DataFrame, saved_filters: DataFrame, folder: str) -> D
     return union_all(accounts)
 
 
-def _with_dashboard_columns(stops: DataFrame) -> DataFrame:
-    absent = {name: f"CAST(NULL AS {kind})" for name, kind in STOP_TYPES.items() if name not in stops.columns}
-    complete = with_expressions(stops, absent)
-    if "id" in complete.columns:
-        return complete
-    return with_row_ids(complete, order_by=("date_of_stop", "time_of_stop", "seq_id", "charge"))
-
-
 def _dashboard_tables(stops: DataFrame, filters: FilterSet) -> dict[str, DataFrame]:
     def charts() -> dict[str, DataFrame]:
         counts = Breakdowns.count(stops, filters, COUNTED_TABLES.values())
@@ -97,19 +95,27 @@ def _export_path(folder: str, state: FilterState) -> str:
 
 
 def _account(spark: SparkSession, folder: str, states: Sequence[FilterState], types: Mapping[str, str]) -> DataFrame:
-    """Read back the exports that share one header and measure each column."""
+    """Read back the exports that share one header and measure each column. An empty field reads as null."""
     schema = ", ".join([*(f"{identifier(name)} string" for name in types), "filter_id bigint"])
     reader = csv_reader(spark).options(basePath=folder, enforceSchema=False).schema(schema)
-    records = reader.csv([_export_path(folder, state) for state in states]).selectExpr("*", "true AS _written")
-
-    measures = []
-    for position, (name, kind) in enumerate(types.items(), start=1):
-        length = f"length({identifier(name)})"
-        characters = f"coalesce(sum({length}), 0)" if kind == "string" else "bigint(NULL)"
-        measures.append(
-            f"named_struct('column_name', {literal(name)}, 'position', {position}, 'row_count', count(_written), "
-            f"'filled', count_if({length} > 0), 'characters', {characters})"
+    records = reader.csv([_export_path(folder, state) for state in states]).withColumn("_written", F.lit(True))
+
+    not_text = F.lit(None).cast("bigint")
+    lengths = (sum_or_zero(F.length(identifier(name))) if types[name] == "string" else not_text for name in types)
+    measured = (
+        union_all([records, FilterSet(tuple(states)).ids(spark)])
+        .groupBy("filter_id")
+        .agg(
+            F.count("_written").alias("row_count"),
+            F.array(*(F.count(identifier(name)) for name in types)).alias("filled"),
+            F.array(*lengths).alias("characters"),
         )
-    padded = union_all([records, FilterSet(tuple(states)).ids(spark)])
-    measured = aggregate(padded, ["filter_id"], f"array({', '.join(measures)}) AS columns")
-    return measured.selectExpr("filter_id", "inline(columns)")
+    )
+    return measured.select("*", F.posexplode(array_of(types)).alias("index", "column_name")).select(
+        "filter_id",
+        "column_name",
+        (F.col("index") + 1).alias("position"),
+        "row_count",
+        F.get("filled", "index").alias("filled"),
+        F.get("characters", "index").alias("characters"),
+    )

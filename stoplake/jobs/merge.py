@@ -4,11 +4,16 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stoplake.cleaning.delivery import encode_for_warehouse
-from stoplake.jobs.load import append_rows
-from stoplake.operators.counting import not_null
-from stoplake.operators.frames import aggregate, union_all
+from stoplake.concurrency import map_concurrently, run_concurrently
+from stoplake.functions.measures import sum_or_zero, sums
+from stoplake.jobs.load import in_storage_order
+from stoplake.operators.counting import count_by
+from stoplake.operators.duplicates import distinct_rows
+from stoplake.operators.frames import not_null, union_all
+from stoplake.operators.row_ids import next_id, with_row_ids
 from stoplake.sources.datasets import store
 from stoplake.sources.warehouse import Warehouse, new_load_id
 from stoplake.verification import expect_rows
@@ -37,50 +42,72 @@ class MergeReceipt:
 
 def reconcile(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """For each delivered stop: its rows on both sides, the entries added and removed, and its ``status``."""
-    entry = ["seq_id", *ENTRY_COLUMNS]
-    incoming = materialize(aggregate(not_null(delivered, "seq_id"), entry, "count(*) AS delivered"), "delivered-entries")
-    held = aggregate(stored.join(incoming, "seq_id", "left_semi"), entry, "count(*) AS stored")
-    entries = aggregate(union_all([incoming, held]), entry, "sum(delivered) AS delivered", "sum(stored) AS stored")
-    stops = aggregate(
-        entries,
-        ["seq_id"],
-        "sum(delivered) AS delivered_rows",
-        "coalesce(sum(stored), 0) AS stored_rows",
-        "count_if(stored IS NULL) AS added",
-        "count_if(delivered IS NULL) AS removed",
+    entry = ("seq_id", *ENTRY_COLUMNS)
+    incoming = count_by(not_null(delivered, "seq_id"), *entry, total="delivered", keep_nulls=True)
+    incoming = materialize(incoming, "delivered-entries")
+    held = count_by(stored.join(incoming, "seq_id", "left_semi"), *entry, total="stored", keep_nulls=True)
+    entries = union_all([incoming, held]).groupBy(*entry).agg(*sums("delivered", "stored"))
+    stops = entries.groupBy("seq_id").agg(
+        F.sum("delivered").alias("delivered_rows"),
+        sum_or_zero("stored").alias("stored_rows"),
+        F.count_if(F.isnull("stored")).alias("added"),
+        F.count_if(F.isnull("delivered")).alias("removed"),
     )
-    status = "CASE WHEN stored_rows = 0 THEN 'new' WHEN added + removed = 0 THEN 'unchanged' ELSE 'changed' END"
-    return stops.selectExpr("*", f"{status} AS status")
+    status = (
+        F.when(F.col("stored_rows") == 0, "new")
+        .when(F.col("added") + F.col("removed") == 0, "unchanged")
+        .otherwise("changed")
+    )
+    return stops.withColumn("status", status)
 
 
 def merge_delivery(cells: DataFrame, warehouse: Warehouse, quarantine_path: str) -> MergeReceipt:
     """Replace the stored rows of every delivered stop by its delivered rows, and add the stops that are new.
 
-    Delivered repeats count once, and rows without a stop key go to ``quarantine_path``. New rows are stored before old
-    ones are removed, and only partitions that hold a delivered stop are rewritten. If the job stops in between, the
-    next run finds both versions under the delivered keys and replaces both.
+    Delivered repeats count once, and rows without a stop key go to ``quarantine_path``. Only loads that hold a
+    delivered stop are rewritten. They are published together with the new rows, so a merge that is stopped midway has
+    changed nothing and can simply be run again.
     """
+    spark = warehouse.spark
     warehouse.open()
-    storage = warehouse.storage
-    delivery = materialize(encode_for_warehouse(cells).distinct(), "delivery")
-    store(delivery.where("seq_id IS NULL"), quarantine_path)
-    keyed = not_null(delivery, "seq_id")
-    keys = materialize(keyed.select("seq_id").distinct(), "delivered-keys")
+    rows_before, first_id = warehouse.rows().agg(F.count("*"), next_id()).first()
+    delivery = distinct_rows(encode_for_warehouse(cells))
+    added, _ = run_concurrently(
+        spark,
+        lambda: with_row_ids(not_null(delivery, "seq_id"), first_id),
+        lambda: store(delivery.where(F.isnull("seq_id")), quarantine_path),
+    )
 
-    outdated = warehouse.rows().select("seq_id", *storage.partition_by).join(keys, "seq_id", "left_semi")
+    # Stop keys are matched on narrow rows. The wide rows are then matched by id, which no stop can make a hot key.
+    outdated = warehouse.rows().select("seq_id", "id", "load_id").join(added, "seq_id", "left_semi")
     outdated = materialize(outdated, "outdated-rows")
-    per_partition = aggregate(outdated, storage.partition_by, "count(*) AS total")
-    removed = dict(per_partition.selectExpr(storage.partition_folder, "total").collect())
-
-    load = append_rows(keyed, warehouse, new_load_id())
-    if removed:
-        storage.replace_partitions(storage.read(removed).join(keys, "seq_id", "left_anti"), may_empty=removed)
-        warehouse.refresh()
+    removed = dict(count_by(outdated, "load_id").collect())
+    contents = {
+        load_id: warehouse.rows(load_id).join(outdated.where(F.col("load_id") == load_id), "id", "left_anti")
+        for load_id in removed
+    }
+    new_load = new_load_id()
+    contents[new_load] = in_storage_order(added)
+    folders = map_concurrently(spark, lambda load_id: warehouse.stage(contents[load_id], load_id), contents)
+    warehouse.publish(dict(zip(contents, folders, strict=True)))
     warehouse.create_daily_view()
 
-    rows_after = warehouse.rows().count()
-    replaced = outdated.select("seq_id").distinct()
-    receipt = MergeReceipt(load.load_id, load.rows_before, sum(removed.values()), load.rows_loaded, rows_after, replaced)
-    expect_rows(f"Table {warehouse.name}", rows_after, load.rows_after - receipt.rows_removed)
+    receipt = MergeReceipt(
+        load_id=new_load,
+        rows_before=rows_before,
+        rows_removed=sum(removed.values()),
+        rows_added=added.count(),
+        rows_after=warehouse.rows().count(),
+        replaced_stops=outdated.select("seq_id").distinct(),
+    )
+    expect_rows(f"Table {warehouse.name}", receipt.rows_after, rows_before - receipt.rows_removed + receipt.rows_added)
     log.info("Merged a delivery into %s: %s", warehouse.name, receipt)
     return receipt
+
+
+def with_origin(warehouse: Warehouse, receipt: MergeReceipt) -> DataFrame:
+    """The warehouse rows right after a merge, each with its ``origin``: kept, replaced or inserted."""
+    kept = warehouse.rows().where(F.col("load_id") != receipt.load_id).withColumn("origin", F.lit("kept"))
+    replaced = receipt.replaced_stops.withColumn("origin", F.lit("replaced"))
+    delivered = warehouse.rows(receipt.load_id).join(replaced, "seq_id", "left").fillna({"origin": "inserted"})
+    return kept.unionByName(delivered)

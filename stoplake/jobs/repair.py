@@ -1,8 +1,9 @@
 """Repair of a warehouse in which repeated loads stored the same rows again under new ids."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stoplake.operators.frames import aggregate, row_digest
+from stoplake.operators.duplicates import row_digest
 from stoplake.schema import STOP_TYPES
 from stoplake.sources.datasets import store
 from stoplake.verification import expect_rows
@@ -15,10 +16,11 @@ def drop_reloaded_rows(rows: DataFrame, repaired_path: str, removed_path: str) -
     Each removed ``id`` comes with the ``kept_id`` that stands for it and the number of ``copies`` that there were.
     Copies are found on digests, so the search shuffles 40 bytes per row and not the rows themselves.
     """
-    compared = [name for name in STOP_TYPES if name in rows.columns]
-    digests = materialize(rows.selectExpr("id", f"{row_digest(compared)} AS digest"), "digests")
-    repeated = aggregate(digests, ["digest"], "min(id) AS kept_id", "count(*) AS copies").where("copies > 1")
-    later_copies = digests.join(materialize(repeated, "repeated"), "digest").where("id != kept_id")
+    digest = row_digest(*(name for name in STOP_TYPES if name in rows.columns))
+    digests = materialize(rows.select("id", digest.alias("digest")), "digests")
+    originals = digests.groupBy("digest").agg(F.min("id").alias("kept_id"), F.count("*").alias("copies"))
+    repeated = materialize(originals.where(F.col("copies") > 1), "repeated")
+    later_copies = digests.join(repeated, "digest").where(F.col("id") != F.col("kept_id"))
 
     removed = store(later_copies.select("id", "kept_id", "copies"), removed_path)
     repaired = store(rows.join(removed, "id", "left_anti"), repaired_path)

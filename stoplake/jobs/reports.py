@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stoplake.operators.frames import local_frame, union_all
 from stoplake.reports import exploratory, standard
@@ -26,14 +27,8 @@ def write_standard_reports(stops: DataFrame, folder: str, file_format: Format =
 
 def combine_count_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
     """The plain count reports among the standard ones as one table of ``report``, ``label`` and ``total``."""
-
-    def labelled(name: str) -> DataFrame:
-        *label, total = reports[name].columns
-        return reports[name].selectExpr(
-            f"'{name}' AS report", f"string({label[0] if label else 'NULL'}) AS label", f"{total} AS total"
-        )
-
-    return union_all(labelled(report.__name__) for report in standard.COUNT_REPORTS)
+    names = [report.__name__ for report in standard.COUNT_REPORTS]
+    return union_all(_long_form("report", name, reports[name]) for name in names)
 
 
 @dataclass(frozen=True)
@@ -96,7 +91,7 @@ def write_exploratory_report(
     delivery = read_cleaned(spark, source)
     charts = {name: chart for name, chart in CHARTS.items() if chart.fits(delivery.columns)}
     charted = [name for name in delivery.columns if any(name in chart.columns for chart in charts.values())]
-    stops = materialize(delivery.selectExpr(*(charted or delivery.columns)), "delivery")
+    stops = materialize(delivery.select(*(charted or delivery.columns)), "delivery")
     tables = {"summary": exploratory.summary_statistics(stops)}
     tables |= {name: chart.table(stops) for name, chart in charts.items()}
     return store_all(spark, tables, folder, file_format)
@@ -105,10 +100,17 @@ def write_exploratory_report(
 def combine_bar_charts(report: Mapping[str, DataFrame]) -> DataFrame:
     """The charts of an exploratory report that are one count per label, as ``chart``, ``label`` and ``total``."""
     bars = [
-        report[name].selectExpr(f"'{name}' AS chart", f"string({chart.bars[0]}) AS label", f"{chart.bars[1]} AS total")
+        _long_form("chart", name, report[name].select(*chart.bars))
         for name, chart in CHARTS.items()
         if chart.bars and name in report
     ]
     if not bars:
         return local_frame(report["summary"].sparkSession, [], "chart string, label string, total bigint")
     return union_all(bars)
+
+
+def _long_form(kind: str, name: str, counts: DataFrame) -> DataFrame:
+    """A table of a label and a count, or of just a count, with ``name`` in a first column called ``kind``."""
+    *labels, total = counts.columns
+    label = counts[labels[0]] if labels else F.lit(None)
+    return counts.select(F.lit(name), label.cast("string"), total).toDF(kind, "label", "total")

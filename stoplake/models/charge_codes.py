@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from stoplake.functions.measures import commonest
 from stoplake.functions.text import consonant_outline, trigrams
+from stoplake.functions.times import day
 from stoplake.models import DEFAULT_CUTOFF
-from stoplake.operators.counting import largest_first, not_null
-from stoplake.operators.frames import aggregate, local_frame
+from stoplake.operators.counting import count_by, largest_first
+from stoplake.operators.frames import local_frame, not_null
 from stoplake.sources.datasets import store
 from stoplake.workspace import materialize
 
@@ -24,17 +25,14 @@ from stoplake.workspace import materialize
 HASH_BUCKETS = 1 << 12
 CLASSIFIER_CHARGES = 2000
 
-_TEXT = "lower(upper(description)) AS text"
-_GRAMS = f"{trigrams(consonant_outline('text'))} AS grams"
-
 
 def train(rows: DataFrame, model_path: str) -> None:
     """Learn from the rows that have both a description and a charge, and store the model under ``model_path``."""
-    examples = aggregate(not_null(rows, "description", "charge"), [_TEXT, "charge"], "count(*) AS weight")
-    examples = materialize(examples, "charge-examples")
-    store(aggregate(examples, ["text"], f"{commonest('charge', 'weight')} AS predicted_charge"), f"{model_path}/seen")
+    coded = _with_text(not_null(rows, "charge"))
+    examples = materialize(count_by(coded, "text", "charge", total="weight", keep_nulls=True), "charge-examples")
+    store(examples.groupBy("text").agg(commonest("charge", "weight").alias("predicted_charge")), f"{model_path}/seen")
 
-    totals = aggregate(examples, ["charge"], "sum(weight) AS total").orderBy(*largest_first("total", "charge"))
+    totals = examples.groupBy("charge").agg(F.sum("weight").alias("total")).orderBy(*largest_first("total", "charge"))
     charges = [row.charge for row in totals.limit(CLASSIFIER_CHARGES).collect()]
     if charges:
         labels = F.broadcast(local_frame(rows.sparkSession, enumerate(charges), "label int, charge string"))
@@ -43,7 +41,7 @@ def train(rows: DataFrame, model_path: str) -> None:
             NaiveBayes(weightCol="weight", smoothing=0.01),
             IndexToString(inputCol="prediction", outputCol="predicted_charge", labels=charges),
         ]
-        classifier = Pipeline(stages=stages).fit(examples.join(labels, "charge").selectExpr("label", "weight", _GRAMS))
+        classifier = Pipeline(stages=stages).fit(_with_grams(examples.join(labels, "charge")))
         classifier.write().overwrite().save(f"{model_path}/classifier")
 
 
@@ -52,13 +50,13 @@ def predict(rows: DataFrame, model_path: str) -> DataFrame:
 
     Each distinct text is classified once. The prediction is null only if the model had nothing to learn from.
     """
-    described = not_null(rows, "description").selectExpr("id", "charge", _TEXT)
+    described = _with_text(rows).select("id", "charge", "text")
     seen = rows.sparkSession.read.schema("text string, predicted_charge string").parquet(f"{model_path}/seen")
     if seen.isEmpty():
-        return described.selectExpr("id", "charge", "string(NULL) AS predicted_charge")
+        return described.select("id", "charge", F.lit(None).cast("string").alias("predicted_charge"))
 
     texts = described.select("text").distinct()
-    unseen = texts.join(seen, "text", "left_anti").selectExpr("text", _GRAMS)
+    unseen = _with_grams(texts.join(seen, "text", "left_anti"))
     classified = PipelineModel.load(f"{model_path}/classifier").transform(unseen).select(*seen.columns)
     answers = materialize(texts.join(seen, "text").union(classified), "predicted-charges")
     return described.join(answers, "text").select("id", "charge", "predicted_charge")
@@ -66,8 +64,11 @@ def predict(rows: DataFrame, model_path: str) -> DataFrame:
 
 def quality(predictions: DataFrame) -> DataFrame:
     """One row with the number of predictions, how many of them can be checked, and the share of those that is right."""
-    return predictions.selectExpr(
-        "count(*) AS scored_rows", "count(charge) AS checked_rows", "avg(int(charge = predicted_charge)) AS accuracy"
+    is_right = F.col("charge") == F.col("predicted_charge")
+    return predictions.agg(
+        F.count("*").alias("scored_rows"),
+        F.count("charge").alias("checked_rows"),
+        F.avg(is_right.cast("int")).alias("accuracy"),
     )
 
 
@@ -76,8 +77,17 @@ def train_and_predict(rows: DataFrame, folder: str, cutoff: date = DEFAULT_CUTOF
 
     ``folder`` gets the ``model``, the ``scores`` and their ``quality``.
     """
-    is_training = f"charge IS NOT NULL AND date_of_stop IS NOT NULL AND date_of_stop < DATE'{cutoff}'"
+    is_training = F.isnotnull("charge") & F.isnotnull("date_of_stop") & (F.col("date_of_stop") < day(cutoff))
     train(rows.where(is_training), f"{folder}/model")
-    predictions = store(predict(rows.where(f"NOT ({is_training})"), f"{folder}/model"), f"{folder}/scores")
+    predictions = store(predict(rows.where(~is_training), f"{folder}/model"), f"{folder}/scores")
     store(quality(predictions), f"{folder}/quality")
     return predictions
+
+
+def _with_text(rows: DataFrame) -> DataFrame:
+    """The described rows with their ``text``. Going through upper case first also equates forms such as ß and SS."""
+    return not_null(rows, "description").withColumn("text", F.lower(F.upper("description")))
+
+
+def _with_grams(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("grams", trigrams(consonant_outline(F.col("text"))))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stoplake.functions.measures import sum_or_zero
 from stoplake.operators.counting import count_by, with_group_value
-from stoplake.operators.frames import aggregate
 from stoplake.workspace import materialize
 
 HORIZON_DAYS = 28
@@ -12,44 +12,51 @@ HALF_LIFE_DAYS = 180
 # A sub-agency's own weekly pattern counts as much as the county's once it rests on this many weighted rows.
 PATTERN_PRIOR_ROWS = 5000
 
+# Weekdays are counted from the one on which the test days start.
+_WEEK = range(7)
+
 
 def backtest_daily_volume(
     rows: DataFrame, horizon_days: int = HORIZON_DAYS, half_life_days: float = HALF_LIFE_DAYS
 ) -> DataFrame:
     """Forecast the last ``horizon_days`` days from the days before, beside the ``actual`` and the ``naive`` count.
 
-    The level is an exponentially weighted mean over all earlier days, empty ones included. Its weights have a closed
-    sum, so no empty day has to be built. The naive forecast repeats the last week before the test days.
+    The level is an exponentially weighted mean over all earlier days, empty ones included. The naive forecast repeats
+    the last week before the test days.
     """
     days = materialize(count_by(rows, "sub_agency", "date_of_stop"), "agency-days")
-    days = with_group_value(days, [], "test_start", F.expr(f"date_sub(max(date_of_stop), {horizon_days - 1})"))
-    history = days.selectExpr("*", "datediff(date_of_stop, test_start) AS offset").where("offset < 0")
-
-    decay = f"{0.5 ** (1 / half_life_days)}D"
-    weighted = f"total * pow({decay}, -offset - 1)"
-    agencies = aggregate(
-        history,
-        ["sub_agency", "test_start"],
-        f"sum({weighted}) AS mass",
-        f"(1 - pow({decay}, -min(offset))) / (1 - {decay}) AS day_weights",
-        f"{_per_weekday(lambda day: f'sum(IF(pmod(offset, 7) = {day}, {weighted}, 0))')} AS pattern",
-        f"{_per_weekday(lambda day: f'sum(IF(offset = {day - 7}, total, 0))')} AS last_week",
-    )
-    county_pattern = _per_weekday(lambda day: f"(sum(pattern[{day}]) + 1) / (sum(mass) + 7)")
-    agencies = with_group_value(agencies, [], "county", F.expr(county_pattern))
-
-    share = f"(pattern[ahead % 7] + {PATTERN_PRIOR_ROWS} * county[ahead % 7]) / (mass + {PATTERN_PRIOR_ROWS})"
-    forecasts = agencies.selectExpr("*", f"explode(sequence(0, {horizon_days - 1})) AS ahead").selectExpr(
+    dated = with_group_value(days, [], "test_start", F.date_sub(F.max("date_of_stop"), horizon_days - 1))
+    agencies = _weighted_history(dated, decay=0.5 ** (1 / half_life_days))
+    county_shares = ((F.sum(F.get("pattern", weekday)) + 1) / (F.sum("mass") + len(_WEEK)) for weekday in _WEEK)
+    agencies = with_group_value(agencies, [], "county", F.array(*county_shares))
+
+    weekday = F.col("ahead") % len(_WEEK)
+    blended = F.get("pattern", weekday) + PATTERN_PRIOR_ROWS * F.get("county", weekday)
+    share_of_week = blended / (F.col("mass") + PATTERN_PRIOR_ROWS)
+    forecasts = agencies.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1)))).select(
         "sub_agency",
-        "date_add(test_start, ahead) AS date_of_stop",
-        "last_week[ahead % 7] AS naive",
-        f"mass / day_weights * 7 * {share} AS forecast",
+        F.date_add("test_start", "ahead").alias("date_of_stop"),
+        F.get("last_week", weekday).alias("naive"),
+        (F.col("level") * len(_WEEK) * share_of_week).alias("forecast"),
     )
-    return forecasts.join(days, ["sub_agency", "date_of_stop"], "left").selectExpr(
-        "sub_agency", "date_of_stop", "coalesce(total, 0) AS actual", "naive", "forecast"
+    return forecasts.join(days, ["sub_agency", "date_of_stop"], "left").select(
+        "sub_agency", "date_of_stop", F.zeroifnull("total").alias("actual"), "naive", "forecast"
     )
 
 
-def _per_weekday(expression) -> str:
-    """An array of seven values, the first being for the weekday on which the test days start."""
-    return f"array({', '.join(map(expression, range(7)))})"
+def _weighted_history(days: DataFrame, decay: float) -> DataFrame:
+    """Per sub-agency: its weighted rows in all (``mass``), per day (``level``) and per weekday (``pattern``)."""
+    total, offset = F.col("total"), F.datediff("date_of_stop", "test_start")
+    weighted, weekday = total * F.pow(decay, -offset - 1), F.pmod(offset, len(_WEEK))
+    # The weights of all days since the first have a closed sum, so no empty day has to be built.
+    all_weights = (1 - F.pow(decay, -F.min(offset))) / (1 - decay)
+    return (
+        days.where(offset < 0)
+        .groupBy("sub_agency", "test_start")
+        .agg(
+            F.sum(weighted).alias("mass"),
+            (F.sum(weighted) / all_weights).alias("level"),
+            F.array(*(sum_or_zero(F.when(weekday == day, weighted)) for day in _WEEK)).alias("pattern"),
+            F.array(*(sum_or_zero(F.when(offset == day - len(_WEEK), total)) for day in _WEEK)).alias("last_week"),
+        )
+    )

@@ -4,7 +4,7 @@ Hashing keeps the model's size fixed and gives null and unseen values a score. R
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,10 +12,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from stoplake.functions.measures import quotient
+from stoplake.functions.times import day
 from stoplake.models import DEFAULT_CUTOFF
-from stoplake.operators.frames import aggregate, local_frame, union_all
+from stoplake.operators.frames import local_frame, not_null, union_all
 from stoplake.sources.datasets import store
 
 log = logging.getLogger(__name__)
@@ -25,58 +28,64 @@ HASH_BUCKETS = 1 << 15
 PRIOR_PRECISION = 15.0
 MAX_ITERATIONS = 25
 
+_QUALITY_SCHEMA = "scored_rows bigint, roc_auc double, mean_label double, mean_score double"
+
 
 @dataclass(frozen=True)
 class Outcome:
-    """What to predict: SQL for the ``label`` (1, 0, or null if unknown) and for each categorical feature."""
-
-    label: str
-    features: Mapping[str, str]
-
-
-# A code such as 63-134(a) is also known by its chapter and section, so that rare codes borrow from their relatives.
-_CIRCUMSTANCES = {
-    "charge": "charge",
-    "chapter": r"regexp_extract(charge, r'^\w*', 0)",
-    "section": r"regexp_extract(charge, r'^[\w-]*', 0)",
-    "sub_agency": "sub_agency",
-    "hour": "substring(time_of_stop, 1, 2)",
-    "vehicle_type": "lower(trim(vehicle_type))",
-    "vehicle_age": "(year(date_of_stop) - vehicle_year) div 5",
-    "alcohol": "int(alcohol)",
-    "work_zone": "int(work_zone)",
-}
-
-ACCIDENT = Outcome(
-    label="IF(int(accident) IN (0, 1), int(accident), NULL)",
-    features={
-        **_CIRCUMSTANCES,
-        "month": "month(date_of_stop)",
-        "weekday": "weekday(date_of_stop)",
-        "area": "concat(floor(latitude * 50), ',', floor(longitude * 50))",
-    },
-)
-
-CITATION = Outcome(
-    label="int(violation_type = 'Citation')",
-    features={
-        **_CIRCUMSTANCES,
-        "article": "article",
-        "arrest_type": "lower(trim(arrest_type))",
-        "dl_state": "dl_state",
-        **{flag: f"int({flag})" for flag in ("accident", "personal_injury", "commercial_vehicle")},
-    },
-)
+    """What to predict: the ``label`` (1, 0, or null if unknown) from the categorical ``features``, by name."""
+
+    label: Callable[[], Column]
+    features: Callable[[], dict[str, Column]]
+
+
+def _circumstances() -> dict[str, Column]:
+    return {
+        **{name: F.col(name) for name in ("charge", "sub_agency")},
+        **{flag: F.col(flag).cast("int") for flag in ("alcohol", "work_zone")},
+        # A code such as 63-134(a) is also known by its chapter and section, so that rare codes borrow from relatives.
+        "chapter": F.regexp_extract("charge", r"^\w*", 0),
+        "section": F.regexp_extract("charge", r"^[\w-]*", 0),
+        "hour": F.substring("time_of_stop", 1, 2),
+        "vehicle_type": F.lower(F.trim("vehicle_type")),
+        "vehicle_age": quotient(F.year("date_of_stop") - F.col("vehicle_year"), 5),
+    }
+
+
+def _accident_label() -> Column:
+    accident = F.col("accident").cast("int")
+    return F.when(accident.isin(0, 1), accident)
+
+
+def _accident_features() -> dict[str, Column]:
+    area = F.concat(F.floor(F.col("latitude") * 50), F.lit(","), F.floor(F.col("longitude") * 50))
+    return {**_circumstances(), "month": F.month("date_of_stop"), "weekday": F.weekday("date_of_stop"), "area": area}
+
+
+def _citation_label() -> Column:
+    return (F.col("violation_type") == "Citation").cast("int")
+
+
+def _citation_features() -> dict[str, Column]:
+    return {
+        **_circumstances(),
+        **{name: F.col(name) for name in ("article", "dl_state")},
+        **{flag: F.col(flag).cast("int") for flag in ("accident", "personal_injury", "commercial_vehicle")},
+        "arrest_type": F.lower(F.trim("arrest_type")),
+    }
+
+
+ACCIDENT = Outcome(_accident_label, _accident_features)
+CITATION = Outcome(_citation_label, _citation_features)
 
 
 def train(rows: DataFrame, outcome: Outcome, model_path: str) -> None:
     """Fit a model on the rows whose outcome is known and store it at ``model_path``."""
-    examples = _examples(rows, outcome).where("label IS NOT NULL").drop("id")
+    examples = not_null(_examples(rows, outcome), "label").drop("id")
     # One featureless example of each class is the usual add-one prior, and makes any input trainable.
     prior = local_frame(rows.sparkSession, [(0,), (1,)], "label int").coalesce(1)
-    features = list(outcome.features)
     stages = [
-        FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASH_BUCKETS),
+        FeatureHasher(inputCols=examples.drop("label").columns, outputCol="features", numFeatures=HASH_BUCKETS),
         LogisticRegression(
             regParam=PRIOR_PRECISION / (examples.count() + 2), standardization=False, maxIter=MAX_ITERATIONS
         ),
@@ -91,31 +100,20 @@ def score(rows: DataFrame, outcome: Outcome, model_path: str) -> DataFrame:
 
 
 def quality(scores: DataFrame) -> DataFrame:
-    """One row with the area under the ROC curve, on scores rounded to four decimals, and the mean label and score."""
-    steps = aggregate(
-        scores,
-        ["round(score, 4) AS step"],
-        "sum(label) AS positives",
-        "sum(1 - label) AS negatives",
-        "sum(score) AS score_sum",
-    )
-    curve = steps.selectExpr(
-        "sum(positives) AS positives",
-        "sum(negatives) AS negatives",
-        "sum(score_sum) AS score_sum",
-        "sort_array(collect_list(struct(step, positives, negatives))) AS steps",
-    )
-    # Going up the steps, each positive outranks all negatives below it and half of those beside it.
-    ordered_pairs = (
-        "aggregate(steps, named_struct('below', 0D, 'pairs', 0D), (seen, at) -> named_struct("
-        "'below', seen.below + at.negatives, 'pairs', seen.pairs + at.positives * (seen.below + at.negatives / 2))).pairs"
-    )
-    return curve.selectExpr(
-        "coalesce(positives + negatives, 0) AS scored_rows",
-        f"try_divide({ordered_pairs}, double(positives) * negatives) AS roc_auc",
-        "positives / (positives + negatives) AS mean_label",
-        "score_sum / (positives + negatives) AS mean_score",
-    )
+    """One row with the area under the ROC curve, on scores to four decimals, and the mean label and score."""
+    # Scores lie between 0 and 1, so there are at most 10,001 steps however many rows were scored.
+    steps = sorted(scores.groupBy(F.round("score", 4)).agg(F.sum("label"), F.count("*"), F.sum("score")).collect())
+    positives = negatives = ordered_pairs = score_sum = 0
+    for _, step_positives, step_rows, step_score in steps:
+        step_negatives = step_rows - step_positives
+        # Each positive outranks all negatives below it and half of those beside it.
+        ordered_pairs += step_positives * (negatives + step_negatives / 2)
+        positives, negatives, score_sum = positives + step_positives, negatives + step_negatives, score_sum + step_score
+
+    rows = positives + negatives
+    roc_auc = ordered_pairs / (positives * negatives) if positives and negatives else None
+    means = (positives / rows, score_sum / rows) if rows else (None, None)
+    return local_frame(scores.sparkSession, [(rows, roc_auc, *means)], _QUALITY_SCHEMA)
 
 
 def train_and_score(rows: DataFrame, outcome: Outcome, folder: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
@@ -123,8 +121,9 @@ def train_and_score(rows: DataFrame, outcome: Outcome, folder: str, cutoff: date
 
     ``folder`` gets the ``model``, the ``scores`` and their ``quality``.
     """
-    train(rows.where(f"date_of_stop < DATE'{cutoff}'"), outcome, f"{folder}/model")
-    held_out = rows.where(f"date_of_stop >= DATE'{cutoff}' AND {outcome.label} IS NOT NULL")
+    is_training = F.col("date_of_stop") < day(cutoff)
+    train(rows.where(is_training), outcome, f"{folder}/model")
+    held_out = rows.where(~is_training & outcome.label().isNotNull())
     scores = store(score(held_out, outcome, f"{folder}/model"), f"{folder}/scores")
     store(quality(scores), f"{folder}/quality")
     log.info("Wrote the model, its held-out scores and their quality to %s", folder)
@@ -132,5 +131,5 @@ def train_and_score(rows: DataFrame, outcome: Outcome, folder: str, cutoff: date
 
 
 def _examples(rows: DataFrame, outcome: Outcome) -> DataFrame:
-    features = (f"string({expression}) AS {name}" for name, expression in outcome.features.items())
-    return rows.selectExpr("id", f"{outcome.label} AS label", *features)
+    features = (value.cast("string").alias(name) for name, value in outcome.features().items())
+    return rows.select("id", outcome.label().alias("label"), *features)

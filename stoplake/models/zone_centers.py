@@ -2,41 +2,40 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stoplake.functions.geo import is_placed
+from stoplake.functions.geo import degrees, is_placed
 from stoplake.functions.measures import is_set
-from stoplake.operators.frames import aggregate, local_frame
+from stoplake.operators.frames import local_frame
 from stoplake.operators.medians import median_positions
 from stoplake.workspace import materialize
 
 # Points further than this from the median, on either axis, are mistyped and would each claim a centre.
 STRAY_DEGREES = 1
 
-Position = tuple[float, float]
+type Position = tuple[float, float]
 
 
 def accident_zones(rows: DataFrame, zones: int = 20, seed: int = 42) -> DataFrame:
     """Each placed accident, strays excepted, with the number and position of its nearest learnt centre."""
-    accidents = rows.where(f"{is_set('accident')} AND {is_placed()}").select("id", "latitude", "longitude")
+    accidents = rows.where(is_set("accident") & is_placed()).select("id", "latitude", "longitude")
     middle = median_positions(accidents.withColumn("county", F.lit(0)), "county").first()
     centres = []
     if middle:
-        accidents = accidents.where(
-            " AND ".join(f"abs({axis} - {middle[axis]:f}) <= {STRAY_DEGREES}" for axis in ("latitude", "longitude"))
-        )
+        for axis in ("latitude", "longitude"):
+            accidents = accidents.where(F.abs(F.col(axis) - middle[axis]) <= STRAY_DEGREES)
         centres = learn_centres(accidents, zones, seed)
     if not centres:
         return local_frame(rows.sparkSession, [], "id bigint, zone int, center_lat double, center_lon double")
-    nearest = accidents.selectExpr("id", f"{_nearest(centres)} AS nearest")
-    return nearest.selectExpr("id", "nearest.zone", "nearest.center_lat", "nearest.center_lon")
+    nearest = accidents.withColumn("nearest", _nearest(centres))
+    return nearest.select("id", "nearest.zone", "nearest.center_lat", "nearest.center_lon")
 
 
 def learn_centres(points: DataFrame, k: int, seed: int) -> list[Position]:
     """``k`` centres from south to north, or every distinct position if there are no more than that."""
-    axes = ["double(latitude) AS latitude", "double(longitude) AS longitude"]
-    positions = materialize(aggregate(points, axes, "count(*) AS weight"), "positions")
+    positions = points.groupBy(degrees("latitude"), degrees("longitude")).agg(F.count("*").alias("weight"))
+    positions = materialize(positions, "positions")
     centres = [(row.latitude, row.longitude) for row in positions.limit(k + 1).collect()]
     if len(centres) > k:
         vectors = positions.withColumn("features", array_to_vector(F.array("latitude", "longitude")))
@@ -47,10 +46,11 @@ def learn_centres(points: DataFrame, k: int, seed: int) -> list[Position]:
     return sorted((float(latitude), float(longitude)) for latitude, longitude in centres)
 
 
-def _nearest(centres: list[Position]) -> str:
+def _nearest(centres: list[Position]) -> Column:
+    latitude, longitude = degrees("latitude"), degrees("longitude")
     options = (
-        f"named_struct('distance', hypot(latitude - ({lat!r}D), longitude - ({lon!r}D)), "
-        f"'zone', {zone}, 'center_lat', {lat!r}D, 'center_lon', {lon!r}D)"
+        F.struct(F.hypot(latitude - lat, longitude - lon), F.lit(zone), F.lit(lat), F.lit(lon))
         for zone, (lat, lon) in enumerate(centres)
     )
-    return f"array_min(array({', '.join(options)}))"
+    nearest = F.array_min(F.array(*options))
+    return nearest.cast("struct<distance: double, zone: int, center_lat: double, center_lon: double>")

@@ -4,7 +4,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stoplake.operators.frames import aggregate
 from stoplake.workspace import materialize
 
 # Once a graph is down to this many edges, one task can finish it faster than further shuffles.
@@ -25,7 +24,7 @@ def with_components(nodes: DataFrame, key: str, edges: DataFrame, task_edge_limi
         merges.append(merge)
         remaining = materialize(_simplified(_relabel(_relabel(remaining, "a", merge), "b", merge)), "edges")
 
-    labels = materialize(_finish_in_one_task(remaining), "components")
+    labels = materialize(_label_remainder(remaining), "components")
     for merge in reversed(merges):
         # A component that is complete drops out of later contractions. Its label is one of its own nodes.
         labels = materialize(_relabel(merge, "label", labels), "components")
@@ -33,21 +32,24 @@ def with_components(nodes: DataFrame, key: str, edges: DataFrame, task_edge_limi
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, label)")
-    return aggregate(choices, ["node"], f"min(struct(xxhash64({seed}, label), label)).label AS label")
+    """For every node, the ``label`` of the node with the lowest priority among itself and its neighbours."""
+    ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("priority"), F.col(end).alias("label")) for end in ("a", "b"))
+    choices = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("choice"))
+    return choices.groupBy("node").agg(F.min("choice")["label"].alias("label"))
 
 
 def _relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    lookup = labels.selectExpr("node AS _old", "label AS _new")
-    joined = frame.join(lookup, F.expr(f"{column} = _old"), "left")
+    lookup = labels.withColumnsRenamed({"node": "_old", "label": "_new"})
+    joined = frame.join(lookup, F.col(column) == F.col("_old"), "left")
     return joined.withColumn(column, F.coalesce("_new", column)).drop("_old", "_new")
 
 
-def _finish_in_one_task(edges: DataFrame) -> DataFrame:
+def _label_remainder(edges: DataFrame) -> DataFrame:
     def union_find(batches):
         parents = {}
 

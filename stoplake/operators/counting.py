@@ -5,20 +5,25 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stoplake.functions.constants import array_of
 from stoplake.functions.measures import count_set, percent
-from stoplake.functions.quoting import literal, literals
-from stoplake.operators.frames import aggregate
-
-
-def not_null(frame: DataFrame, *columns: str) -> DataFrame:
-    """The rows that have all these columns. Unlike ``dropna``, the test is pushed down to the scan."""
-    return frame.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
+from stoplake.operators.frames import not_null
 
 
 def count_by(frame: DataFrame, *keys: str, total: str = "total", keep_nulls: bool = False) -> DataFrame:
     """The row count for each combination of ``keys``. Rows with a null key count only with ``keep_nulls``."""
     counted = frame if keep_nulls else not_null(frame, *keys)
-    return aggregate(counted, keys, f"count(*) AS {total}")
+    return counted.groupBy(*keys).agg(F.count("*").alias(total))
+
+
+def aggregate_sets(frame: DataFrame, sets: Sequence[Sequence[str]], *measures: Column) -> DataFrame:
+    """Group by several distinct sets of columns in one scan. ``set_no`` is the index of the set that a row is for."""
+    columns = {name: F.col(name) for name in dict.fromkeys(name for names in sets for name in names)}
+    # grouping_id has one bit per column, the first column highest, which is set where the column is rolled up.
+    grouping_ids = [int("".join("0" if name in names else "1" for name in columns), 2) for names in sets]
+    set_no = F.array_position(F.lit(grouping_ids), F.grouping_id()).cast("int") - 1
+    grouped = frame.groupingSets([[columns[name] for name in names] for names in sets], *columns.values())
+    return grouped.agg(set_no.alias("set_no"), *measures)
 
 
 def largest_first(measure: str, *tie_breakers: str) -> list[Column]:
@@ -36,7 +41,12 @@ def ranked_counts(
 
 def in_label_order(counts: DataFrame, key: str, labels: Sequence[str]) -> DataFrame:
     """Sort by where ``key`` stands in ``labels``. Values that are not listed come first."""
-    return counts.orderBy(F.expr(f"array_position(array({literals(labels)}), {key})"), key)
+    return counts.orderBy(F.array_position(array_of(labels), F.col(key)), key)
+
+
+def with_position(frame: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's ``position`` within its group, from 1."""
+    return frame.withColumn("position", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
 
 
 def top_per_group(frame: DataFrame, by: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
@@ -44,8 +54,7 @@ def top_per_group(frame: DataFrame, by: Sequence[str], order: Sequence[Column],
 
     For ``n`` up to 1,000 Spark keeps only each task's own leaders before the shuffle, so groups may be any size.
     """
-    position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return frame.withColumn("position", position).where(f"position <= {n}")
+    return with_position(frame, by, order).where(F.col("position") <= n)
 
 
 def with_group_value(counts: DataFrame, by: Sequence[str], name: str, aggregate: Column) -> DataFrame:
@@ -57,17 +66,22 @@ def with_group_value(counts: DataFrame, by: Sequence[str], name: str, aggregate:
 def with_share(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``pct``: each ``total`` as a percentage of the sum over its group."""
     summed = with_group_value(counts, by, "_whole", F.sum("total"))
-    return summed.withColumn("pct", F.expr(percent("total", "_whole"))).drop("_whole")
+    return summed.withColumn("pct", percent(F.col("total"), F.col("_whole"))).drop("_whole")
 
 
 def dense_counts(frame: DataFrame, key: str, labels: Sequence[str]) -> DataFrame:
     """Exactly one row per label, in the given order, with 0 for labels that do not occur."""
-    entries = ", ".join(f"{literal(label)}, count_if({key} = {literal(label)})" for label in labels)
-    return frame.selectExpr(f"map({entries}) AS counts").selectExpr(f"explode(counts) AS ({key}, total)")
+    counts = counts_by_label({label: F.count_if(frame[key] == label) for label in labels})
+    return frame.agg(counts.alias("counts")).select(F.explode("counts").alias(key, "total"))
 
 
 def flag_counts(frame: DataFrame, labels: Mapping[str, str]) -> DataFrame:
     """One row per flag: its label as ``indicator``, the ``total`` with it set, and the ``total_records``."""
-    entries = ", ".join(f"{literal(label)}, {count_set(flag)}" for flag, label in labels.items())
-    totals = frame.selectExpr(f"CAST(map({entries}) AS map<string, bigint>) AS counts", "count(*) AS total_records")
-    return totals.selectExpr("explode(counts) AS (indicator, total)", "total_records")
+    counts = counts_by_label({label: count_set(flag) for flag, label in labels.items()})
+    totals = frame.agg(counts.alias("counts"), F.count("*").alias("total_records"))
+    return totals.select(F.explode("counts").alias("indicator", "total"), "total_records")
+
+
+def counts_by_label(counts: Mapping[str, Column]) -> Column:
+    """Several counting aggregates as one map, which explodes into a row per label in the given order."""
+    return F.map_from_arrays(array_of(counts), F.array(*counts.values()).cast("array<bigint>"))

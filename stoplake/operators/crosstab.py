@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stoplake.functions.quoting import literal
-from stoplake.operators.counting import largest_first, not_null, top_per_group
-from stoplake.operators.frames import aggregate
+from stoplake.functions.measures import sum_or_zero, sums
+from stoplake.operators.counting import largest_first, top_per_group
+from stoplake.operators.frames import not_null
 
 
 def top_crosstab(
@@ -20,17 +21,16 @@ def top_crosstab(
     kept = pair_counts
     for side, n in ((row, n_rows), (column, n_columns)):
         kept = kept.join(_leaders(pair_counts, side, n, by), [*by, side], "left_semi")
-    matrices = aggregate(
-        kept,
-        by,
-        f"collect_set({row}) AS row_labels",
-        f"collect_set({column}) AS column_labels",
-        f"map_from_entries(collect_list(struct(struct({row}, {column}), total))) AS cells",
+    cell = F.struct(row, column)
+    matrices = kept.groupBy(*by).agg(
+        F.collect_set(row).alias("row_labels"),
+        F.collect_set(column).alias("column_labels"),
+        F.map_from_entries(F.collect_list(F.struct(cell, "total"))).alias("cells"),
     )
     return (
-        matrices.selectExpr("*", f"explode(row_labels) AS {row}")
-        .selectExpr("*", f"explode(column_labels) AS {column}")
-        .selectExpr(*by, row, column, f"coalesce(try_element_at(cells, struct({row}, {column})), 0) AS total")
+        matrices.withColumn(row, F.explode("row_labels"))
+        .withColumn(column, F.explode("column_labels"))
+        .select(*by, row, column, F.zeroifnull(F.try_element_at("cells", cell)).alias("total"))
     )
 
 
@@ -40,16 +40,18 @@ def widen(cells: DataFrame, row: str, column: str) -> DataFrame:
     Column names ignore case and cannot be empty, so a label gets trailing underscores until it is usable.
     """
     labels = sorted(label for (label,) in cells.select(column).distinct().collect())
+    if not labels:
+        return cells.select(row)
     names = [row]
     for name in labels:
         while not name or name.lower() in map(str.lower, names):
             name += "_"
         names.append(name)
-    totals = (f"sum(IF({column} = {literal(label)}, total, 0))" for label in labels)
-    return (aggregate(cells, [row], *totals) if labels else cells.select(row)).toDF(*names).orderBy(row)
+    totals = (sum_or_zero(F.when(cells[column] == label, cells["total"])) for label in labels)
+    return cells.groupBy(row).agg(*totals).toDF(*names).orderBy(row)
 
 
 def _leaders(pair_counts: DataFrame, side: str, n: int, by: Sequence[str]) -> DataFrame:
-    totals = aggregate(not_null(pair_counts, side), [*by, side], "sum(total) AS total")
+    totals = not_null(pair_counts, side).groupBy(*by, side).agg(*sums("total"))
     order = largest_first("total", side)
     return top_per_group(totals, by, order, n) if by else totals.orderBy(*order).limit(n)

@@ -1,4 +1,4 @@
-"""Small conveniences for building DataFrames."""
+"""Small conveniences for building and combining DataFrames."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -9,27 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stoplake.functions.quoting import identifier
 
+def not_null(frame: DataFrame, *columns: str) -> DataFrame:
+    """The rows that have all these columns. Unlike ``dropna``, the test is pushed down to the scan."""
+    return frame.where(reduce(lambda left, right: left & right, map(F.isnotnull, columns)))
 
-def with_expressions(frame: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-    """Replace or add columns, each given as SQL text, in one projection."""
-    return frame.withColumns({name: F.expr(sql) for name, sql in expressions.items()}) if expressions else frame
 
-
-def aggregate(frame: DataFrame, by: Iterable[str], *measures: str) -> DataFrame:
-    """Group by the ``by`` expressions and compute the ``measures``, all given as SQL text."""
-    return frame.groupBy(*map(F.expr, by)).agg(*map(F.expr, measures))
-
-
-def aggregate_sets(frame: DataFrame, sets: Sequence[Sequence[str]], *measures: str) -> DataFrame:
-    """Group by several distinct sets of columns in one scan. ``set_no`` is the index of the set that a row is for."""
-    columns = {name: F.expr(name) for names in sets for name in names}
-    # grouping_id has one bit per column, the first column highest, which is set where the column is rolled up.
-    grouping_ids = (int("".join("0" if name in names else "1" for name in columns), 2) for names in sets)
-    set_no = " ".join(f"WHEN {grouping_id} THEN {index}" for index, grouping_id in enumerate(grouping_ids))
-    grouped = frame.groupingSets([[columns[name] for name in names] for names in sets], *columns.values())
-    return grouped.agg(F.expr(f"CASE grouping_id() {set_no} END AS set_no"), *map(F.expr, measures))
+def with_absent_as_null(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Add the columns of ``types`` that ``frame`` lacks, filled with null."""
+    absent = {name: kind for name, kind in types.items() if name not in frame.columns}
+    return frame.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -55,10 +44,6 @@ def without(frame: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataF
 
 
 def _filter_by_keys(frame: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    other_keys = other.selectExpr(*(f"{key} AS _other_{key}" for key in keys))
-    return frame.join(other_keys, F.expr(" AND ".join(f"{key} <=> _other_{key}" for key in keys)), how)
-
-
-def row_digest(columns: Iterable[str]) -> str:
-    """SQL for a 32-byte SHA-256 digest that stands in for wide rows; equal exactly when all the columns are."""
-    return f"unhex(sha2(to_json(struct({', '.join(map(identifier, columns))})), 256))"
+    renamed = [f"_other_{key}" for key in keys]
+    same_keys = [F.col(key).eqNullSafe(F.col(name)) for key, name in zip(keys, renamed, strict=True)]
+    return frame.join(other.select(*keys).toDF(*renamed), same_keys, how)

@@ -7,10 +7,12 @@ their optimum is a lower bound, which tells whether the guess was already good e
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stoplake.operators.frames import aggregate, union_all
+from stoplake.functions.measures import sums
+from stoplake.operators.counting import count_by
+from stoplake.operators.frames import union_all
 from stoplake.workspace import materialize
 
 # The mean distance returned exceeds the least possible by at most this share.
@@ -27,42 +29,44 @@ def geometric_medians(
     points: DataFrame, key: str, x: str, y: str, task_point_limit: int = TASK_POINT_LIMIT
 ) -> DataFrame:
     """One row per non-null ``key``: its number of ``points``, the median's ``x`` and ``y``, and ``mean_distance``."""
-    weighted = aggregate(points, [key, f"double({x}) AS x", f"double({y}) AS y"], "count(*) AS weight")
-    weighted = materialize(weighted, "weighted-points")
-    groups = aggregate(weighted, [key], "count(*) AS positions", *_centroid("guess_x", "guess_y"))
-    guesses = materialize(groups.where(f"positions > {task_point_limit}").drop("positions"), "crowded-groups")
+    plane = points.select(key, F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
+    weighted = materialize(count_by(plane, key, "x", "y", total="weight"), "weighted-points")
+    groups = weighted.groupBy(key).agg(
+        F.count("*").alias("positions"), _weighted_mean("x").alias("guess_x"), _weighted_mean("y").alias("guess_y")
+    )
+    guesses = materialize(groups.where(F.col("positions") > task_point_limit).drop("positions"), "crowded-groups")
 
-    solved = [_solve(weighted.join(guesses, key, "left_anti"), [key]).selectExpr(key, "points", "best.*")]
+    small_groups = _solve(weighted.join(guesses, key, "left_anti"), [key])
+    solved = [small_groups.select(key, "points", "best.x", "best.y", "best.mean_distance")]
+    is_proven = F.col("mean_distance") <= F.col("best.bound") * (1 + TOLERANCE)
     cell_angle = _FIRST_CELL_ANGLE
     while not guesses.isEmpty():
         cells = _polar_cells(weighted.join(guesses, key), key, cell_angle)
-        step = _solve(cells, [key, "guess_x", "guess_y"], "sum(distance) / sum(weight) AS mean_distance")
-        step = materialize(step.selectExpr("*", f"mean_distance <= best.bound * {1 + TOLERANCE} AS proven"), "medians")
-        solved.append(step.where("proven").selectExpr(key, "points", "guess_x AS x", "guess_y AS y", "mean_distance"))
-        guesses = step.where("NOT proven").selectExpr(key, "best.x AS guess_x", "best.y AS guess_y")
+        step = _solve(cells, [key, "guess_x", "guess_y"], _weighted_mean("radius").alias("mean_distance"))
+        step = materialize(step, "medians")
+        solved.append(step.where(is_proven).select(key, "points", "guess_x", "guess_y", "mean_distance"))
+        guesses = step.where(~is_proven).select(key, "best.x", "best.y").toDF(key, "guess_x", "guess_y")
         # The bound's error shrinks with the cells, so every group is proven in the end; usually at the second guess.
         cell_angle *= 0.7
-    return union_all(solved).selectExpr(key, "points", f"x AS {x}", f"y AS {y}", "mean_distance")
+    return union_all(part.toDF(key, "points", x, y, "mean_distance") for part in solved)
 
 
-def _centroid(x: str, y: str) -> tuple[str, str]:
-    return f"sum(x * weight) / sum(weight) AS {x}", f"sum(y * weight) / sum(weight) AS {y}"
+def _weighted_mean(column: str) -> Column:
+    return F.sum(F.col(column) * F.col("weight")) / F.sum("weight")
 
 
 def _polar_cells(points: DataFrame, key: str, cell_angle: float) -> DataFrame:
-    """Centroids of cells whose width is ``cell_angle`` times their distance from the guess."""
-    located = points.selectExpr("*", "hypot(x - guess_x, y - guess_y) AS radius")
-    cell = [f"floor(ln(radius) / {cell_angle}) AS ring", f"floor(atan2(y - guess_y, x - guess_x) / {cell_angle}) AS sector"]
-    return aggregate(
-        located,
-        [key, "guess_x", "guess_y", *cell],
-        *_centroid("x", "y"),
-        "sum(weight) AS weight",
-        "sum(radius * weight) AS distance",
+    """Centroids of cells whose width is ``cell_angle`` times their distance from the guess, with their mean radius."""
+    along_x, along_y = F.col("x") - F.col("guess_x"), F.col("y") - F.col("guess_y")
+    ring, sector = F.floor(F.ln("radius") / cell_angle), F.floor(F.atan2(along_y, along_x) / cell_angle)
+    return (
+        points.withColumn("radius", F.hypot(along_x, along_y))
+        .groupBy(key, "guess_x", "guess_y", ring.alias("ring"), sector.alias("sector"))
+        .agg(*(_weighted_mean(name).alias(name) for name in ("x", "y", "radius")), *sums("weight"))
     )
 
 
-def _solve(points: DataFrame, by: list[str], *measures: str) -> DataFrame:
+def _solve(points: DataFrame, by: list[str], *measures: Column) -> DataFrame:
     """Gather each group's points and add ``best``: a position, its mean distance and a lower ``bound`` on that."""
 
     @F.arrow_udf("x double, y double, mean_distance double, bound double")
@@ -103,5 +107,6 @@ def _solve(points: DataFrame, by: list[str], *measures: str) -> DataFrame:
             axes = np.where(unproven[:, None, None], halved, axes)
         return pa.StructArray.from_arrays([*(origin + best).T, least, bound], ["x", "y", "mean_distance", "bound"])
 
-    gathered = aggregate(points, by, "sum(weight) AS points", "collect_list(struct(x, y, weight)) AS members", *measures)
+    members = F.collect_list(F.struct("x", "y", "weight"))
+    gathered = points.groupBy(*by).agg(F.sum("weight").alias("points"), members.alias("members"), *measures)
     return gathered.withColumn("best", ellipsoid_method("members")).drop("members")

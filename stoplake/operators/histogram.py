@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stoplake.operators.counting import not_null, with_group_value
-from stoplake.operators.frames import aggregate
+from stoplake.functions.measures import quotient, sums
+from stoplake.operators.counting import with_group_value
+from stoplake.operators.frames import not_null
 
 
 def histogram(counts: DataFrame, column: str, bins: int, by: Sequence[str] = ()) -> DataFrame:
@@ -15,19 +16,29 @@ def histogram(counts: DataFrame, column: str, bins: int, by: Sequence[str] = ())
     The bins span the least to the greatest value, or one unit around a lone value. Empty bins are kept and the last
     bin includes its upper edge. Values are placed by integer arithmetic, so none slips across an edge.
     """
-    values = not_null(counts, column).selectExpr(*by, f"bigint({column}) AS value", "total")
-    ranged = with_group_value(values, by, "least", F.min("value"))
-    ranged = with_group_value(ranged, by, "greatest", F.max("value"))
-    placed = ranged.selectExpr(
+    value, least, greatest = F.col(column).cast("bigint"), F.col("least"), F.col("greatest")
+    ranged = with_group_value(not_null(counts, column), by, "least", F.min(value))
+    ranged = with_group_value(ranged, by, "greatest", F.max(value))
+
+    is_lone = least == greatest
+    own_bin = F.least(quotient((value - least) * bins, greatest - least), F.lit(bins - 1)).cast("int")
+    filled_bins = ranged.groupBy(
         *by,
-        "IF(least = greatest, least - 0.5D, least) AS start",
-        "IF(least = greatest, 1, greatest - least) AS span",
-        f"int(least(coalesce((value - least) * {bins} div nullif(greatest - least, 0), {bins // 2}), {bins - 1})) AS bin",
-        "total",
-    )
-    totals = ", ".join(f"sum(IF(bin = {index}, total, 0))" for index in range(bins))
+        F.when(is_lone, least - 0.5).otherwise(least).alias("start"),
+        F.when(is_lone, 1).otherwise(greatest - least).alias("span"),
+        F.when(is_lone, bins // 2).otherwise(own_bin).alias("bin"),
+    ).agg(*sums("total"))
+
+    start, span, number = F.col("start"), F.col("span"), F.col("bin")
     return (
-        aggregate(placed, [*by, "start", "span"], f"array({totals}) AS totals")
-        .selectExpr("*", "posexplode(totals) AS (bin, total)")
-        .selectExpr(*by, "bin", f"start + bin * span / {bins} AS lo", f"start + (bin + 1) * span / {bins} AS hi", "total")
+        filled_bins.groupBy(*by, "start", "span")
+        .agg(F.map_from_entries(F.collect_list(F.struct("bin", "total"))).alias("totals"))
+        .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+        .select(
+            *by,
+            "bin",
+            (start + number * span / bins).alias("lo"),
+            (start + (number + 1) * span / bins).alias("hi"),
+            F.zeroifnull(F.try_element_at("totals", number)).alias("total"),
+        )
     )

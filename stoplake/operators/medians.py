@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stoplake.functions.geo import grid_cell
+from stoplake.functions.measures import quotient, sums
 from stoplake.operators.counting import count_by
-from stoplake.operators.frames import aggregate
 from stoplake.schema import COORDINATE_TYPE
 from stoplake.workspace import materialize
 
 # With seven decimals, a strip holds at most 10,000 distinct values and an axis has at most 360,000 strips.
 _STRIPS_PER_DEGREE = 1000
+_AXES = ("latitude", "longitude")
 
 
 def median_positions(points: DataFrame, key: str) -> DataFrame:
@@ -20,28 +21,24 @@ def median_positions(points: DataFrame, key: str) -> DataFrame:
     Counts per narrow strip tell which strip holds the median, and only that strip's distinct values are sorted. Both
     windows are thus bounded by the coordinate type, not by the size of the group.
     """
-    values = points.selectExpr(
-        key, f"posexplode(CAST(array(latitude, longitude) AS array<{COORDINATE_TYPE}>)) AS (axis, value)"
-    )
-    counts = count_by(values, key, "axis", "value").selectExpr("*", f"{grid_cell('value', _STRIPS_PER_DEGREE)} AS strip")
-    counts = materialize(counts, "coordinate-counts")
-
-    axis = Window.partitionBy(key, "axis")
-    strips = aggregate(counts, [key, "axis", "strip"], "sum(total) AS total")
-    strips = strips.withColumn("points", F.sum("total").over(axis)).withColumn("wanted", F.expr("(points + 1) div 2"))
-    middle_strips = _holding_wanted_rank(strips, key, "strip").selectExpr(
-        key, "axis", "strip", "points", "wanted - before AS wanted"
-    )
-    middle_values = _holding_wanted_rank(counts.join(middle_strips, [key, "axis", "strip"]), key, "value")
-    return aggregate(
-        middle_values,
-        [key],
-        "max(points) AS points",
-        "max(IF(axis = 0, value, NULL)) AS latitude",
-        "max(IF(axis = 1, value, NULL)) AS longitude",
+    coordinates = F.array(*_AXES).cast(f"array<{COORDINATE_TYPE}>")
+    counts = count_by(points.select(key, F.posexplode(coordinates).alias("axis", "value")), key, "axis", "value")
+    counts = materialize(counts.withColumn("strip", grid_cell("value", _STRIPS_PER_DEGREE)), "coordinate-counts")
+
+    strips = (
+        counts.groupBy(key, "axis", "strip")
+        .agg(*sums("total"))
+        .withColumn("points", F.sum("total").over(Window.partitionBy(key, "axis")))
+        .withColumn("rank", quotient(F.col("points") + 1, 2))
     )
+    middle_strips = _holding_rank(strips, key, "strip").drop("total")
+    middle_values = _holding_rank(counts.join(middle_strips, [key, "axis", "strip"]), key, "value")
+    medians = (F.max(F.when(F.col("axis") == axis, F.col("value"))).alias(name) for axis, name in enumerate(_AXES))
+    return middle_values.groupBy(key).agg(F.max("points").alias("points"), *medians)
 
 
-def _holding_wanted_rank(counts: DataFrame, key: str, order: str) -> DataFrame:
-    running = F.sum("total").over(Window.partitionBy(key, "axis").orderBy(order))
-    return counts.withColumn("before", running - F.col("total")).where("before < wanted AND wanted <= before + total")
+def _holding_rank(counts: DataFrame, key: str, order: str) -> DataFrame:
+    """Per key and axis, the row whose ``total`` holds the point of the wanted ``rank``, with that rank within it."""
+    total, rank = F.col("total"), F.col("rank")
+    before = F.sum(total).over(Window.partitionBy(key, "axis").orderBy(order)) - total
+    return counts.withColumn("rank", rank - before).where(rank.between(1, total))

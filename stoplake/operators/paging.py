@@ -1,8 +1,9 @@
 """Pages of rows in key order. A deep page costs the same as the first: the rows before it are counted, not sorted."""
 
-from collections import defaultdict
-from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,17 @@ SORT_LIMIT = 15_000
 _BUCKET_BITS = 12
 
 
+@dataclass(frozen=True)
+class Page:
+    """An existing page and the row numbers, from 1, that it covers."""
+
+    number: int
+    total_pages: int
+    total_rows: int
+    first_row: int
+    last_row: int
+
+
 @dataclass(frozen=True)
 class PageRequest:
     """A page number from 1, forced into the pages that exist, and a size; the default size if that is below 1."""
@@ -23,35 +35,23 @@ class PageRequest:
     number: int = 1
     size: int = DEFAULT_PAGE_SIZE
 
-    def resolve(self, total_rows: int) -> "Page":
+    def resolve(self, total_rows: int) -> Page:
         """The page that this request means for ``total_rows`` rows. No rows still make one, empty, page."""
         size = self.size if self.size >= 1 else DEFAULT_PAGE_SIZE
-        total_pages = max(1, -(-total_rows // size))
+        total_pages = max(1, (total_rows + size - 1) // size)
         number = min(max(self.number, 1), total_pages)
         return Page(number, total_pages, total_rows, (number - 1) * size + 1, min(number * size, total_rows))
 
 
-@dataclass(frozen=True)
-class Page:
-    """An existing page and the row numbers, from 1, that it covers."""
-
-    number: int
-    total_pages: int
-    total_rows: int
-    first_row: int
-    last_row: int
-
-
-@dataclass(frozen=True)
-class _Bracket:
+class _Bracket(NamedTuple):
     """The keys ``low`` to ``high`` of a group. They hold ``size`` rows, with row ``row_no``, after ``before`` rows."""
 
     group: int
-    row_no: int
     low: int
     high: int
     size: int
-    before: int = 0
+    before: int
+    row_no: int
 
 
 def page(frame: DataFrame, key: str, request: PageRequest) -> DataFrame:
@@ -66,69 +66,67 @@ def pages(
 
     ``group`` is an integer column with a request for each of its values, and ``key`` an integer that is unique within
     a group. Counting scans over these two columns close in on the keys at both ends of each page; the other columns
-    are read only for that key range.
+    are read only for that key range. No scan returns more than two rows per request.
     """
-    extents = frame.groupBy(group).agg(F.min(key), F.max(key), F.expr("count(*)")).collect()
-    wanted = {value: requests[value].resolve(size) for value, _, _, size in extents}
+    extents = frame.groupBy(group).agg(F.min(key), F.max(key), F.count("*")).collect()
+    wanted = [requests[value].resolve(size) for value, _, _, size in extents]
     brackets = [
-        _Bracket(value, row_no, low, high, size)
-        for value, low, high, size in extents
-        for row_no in (wanted[value].first_row, wanted[value].last_row)
+        _Bracket(*extent, before=0, row_no=row_no)
+        for extent, shown in zip(extents, wanted, strict=True)
+        for row_no in (shown.first_row, shown.last_row)
     ]
-    while too_wide := {bracket for bracket in brackets if bracket.size > sort_limit and bracket.low < bracket.high}:
-        narrowed = _narrow(frame, group, key, list(too_wide))
-        brackets = [narrowed.get(bracket, bracket) for bracket in brackets]
+    while any(bracket.size > sort_limit and bracket.low < bracket.high for bracket in brackets):
+        brackets = _narrowed(frame, group, key, brackets)
 
     spans = [
-        (first.group, first.low, last.high, first.before, p.first_row, p.last_row, p.number, p.total_pages, p.total_rows)
-        for first, last, p in zip(brackets[::2], brackets[1::2], wanted.values(), strict=True)
+        (top.group, top.low, end.high, top.before, top.row_no, end.row_no, at.number, at.total_pages, at.total_rows)
+        for top, end, at in zip(brackets[::2], brackets[1::2], wanted, strict=True)
     ]
-    names = ("_before", "_first_row", "_last_row", "page", "total_pages", "total_rows")
     row_no = F.col("_before") + F.row_number().over(Window.partitionBy(group).orderBy(key))
     return (
-        _within(frame, group, key, spans, names)
+        _within(frame, group, key, spans, ("_before", "_first_row", "_last_row", "page", "total_pages", "total_rows"))
         .withColumn("row_no", row_no)
-        .where("row_no BETWEEN _first_row AND _last_row")
+        .where(F.col("row_no").between(F.col("_first_row"), F.col("_last_row")))
         .drop("_before", "_first_row", "_last_row")
     )
 
 
-def _narrow(frame: DataFrame, group: str, key: str, brackets: list[_Bracket]) -> dict[_Bracket, _Bracket]:
+def _narrowed(frame: DataFrame, group: str, key: str, brackets: Sequence[_Bracket]) -> list[_Bracket]:
     """Cut each bracket into at most 4,097 key buckets, count them in one scan, and keep the one that holds its row."""
-    probes = [
-        (bracket.group, bracket.low, bracket.high, index, max(0, (bracket.high - bracket.low).bit_length() - _BUCKET_BITS))
-        for index, bracket in enumerate(brackets)
+    # Both ends of a page mostly lie in the same key range, which is then counted once.
+    ranges = list(dict.fromkeys((b.group, b.low, b.high) for b in brackets))
+    spans = [
+        (value, low, high, index, max(0, (high - low).bit_length() - _BUCKET_BITS))
+        for index, (value, low, high) in enumerate(ranges)
     ]
-    counted = (
-        _within(frame, group, key, probes, ("_probe", "_shift"))
-        .groupBy("_probe", F.expr(f"shiftright(bigint({key}), int(_shift))"))
-        .agg(F.min(key), F.max(key), F.expr("count(*)"))
+    bucket = F.call_function("shiftright", F.col(key).cast("bigint"), F.col("_shift").cast("int"))
+    buckets = (
+        _within(frame, group, key, spans, ("_range", "_shift"))
+        .groupBy("_range", bucket)
+        .agg(F.min(key).alias("low"), F.max(key).alias("high"), F.count("*").alias("size"))
+        .withColumn("earlier", F.sum("size").over(Window.partitionBy("_range").orderBy("low")) - F.col("size"))
     )
-    buckets = defaultdict(list)
-    for probe, _, low, high, size in sorted(counted.collect()):
-        buckets[brackets[probe]].append((low, high, size))
-
-    narrowed = {}
-    for bracket in brackets:
-        before = bracket.before
-        for low, high, size in buckets[bracket]:
-            if before + size >= bracket.row_no:
-                narrowed[bracket] = replace(bracket, low=low, high=high, size=size, before=before)
-                break
-            before += size
-        else:
-            raise RuntimeError("The rows changed while a page was being located.")
-    return narrowed
-
-
-def _within(frame: DataFrame, group: str, key: str, spans: list[tuple], names: tuple[str, ...]) -> DataFrame:
+
+    targets = [(index, ranges.index((b.group, b.low, b.high)), b.row_no - b.before) for index, b in enumerate(brackets)]
+    sought = F.broadcast(local_frame(frame.sparkSession, targets, "bracket int, _range bigint, rank bigint"))
+    holding = buckets.join(sought, "_range").where((F.col("rank") - F.col("earlier")).between(1, F.col("size")))
+    found = sorted(holding.select("bracket", "low", "high", "size", "earlier").collect())
+    if len(found) != len(brackets):
+        raise RuntimeError("The rows changed while a page was being located.")
+    return [
+        bracket._replace(low=low, high=high, size=size, before=bracket.before + earlier)
+        for bracket, (_, low, high, size, earlier) in zip(brackets, found, strict=True)
+    ]
+
+
+def _within(frame: DataFrame, group: str, key: str, spans: Sequence[tuple], names: Sequence[str]) -> DataFrame:
     """Join rows to the spans ``(group, low, high, *named values)`` that hold them; at most two per request."""
     schema = ", ".join(f"{name} bigint" for name in (group, "_low", "_high", *names))
     # The literal ranges reach the scan, where they skip whole row groups.
-    ranges = sorted({f"{key} BETWEEN {low}L AND {high}L" for _, low, high, *_ in spans})
+    ranges = [frame[key].between(low, high) for low, high in sorted({span[1:3] for span in spans})]
     return (
-        frame.where(" OR ".join(ranges) or "false")
+        frame.where(reduce(lambda left, right: left | right, ranges, F.lit(False)))
         .join(F.broadcast(local_frame(frame.sparkSession, spans, schema)), group)
-        .where(f"{key} BETWEEN _low AND _high")
+        .where(F.col(key).between(F.col("_low"), F.col("_high")))
         .drop("_low", "_high")
     )

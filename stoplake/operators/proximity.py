@@ -1,27 +1,36 @@
 """Distance joins as equi-joins on map cells."""
 
-from math import cos, degrees, floor, radians
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from stoplake.functions.geo import EARTH_RADIUS_METRES, distance_metres, grid_cell, map_cell
+from stoplake.functions.geo import EARTH_RADIUS_METRES, degrees, distance_metres, grid_cell, map_cell
 from stoplake.schema import LATITUDE_RANGE
 
 
-def within_reach(points: DataFrame, centres: DataFrame, metres: float) -> DataFrame:
-    """Join points (``latitude``, ``longitude``) to the centres (``center_lat``, ``center_lon``) at most ``metres`` away.
+def within_reach(points: DataFrame, centres: DataFrame, metres: float, *same: str) -> DataFrame:
+    """Join points to the centres that are at most ``metres`` away and agree with them on the ``same`` columns.
 
-    The result has the columns of both, and the ``distance``. Cells are wider than the reach at every plausible
-    latitude, so a centre need only meet the points of its own and the eight surrounding cells.
+    Points have a ``latitude`` and a ``longitude``, centres a ``center_lat`` and a ``center_lon``. The result has the
+    columns of both, and the ``distance``. Cells are wider than the reach at every plausible latitude, so a centre
+    need only meet the points of its own and the eight surrounding cells.
     """
-    widest_reach = degrees(metres / EARTH_RADIUS_METRES) / cos(radians(max(LATITUDE_RANGE) + 1))
-    cells_per_degree = floor(1 / widest_reach)
+    widest_reach = math.degrees(metres / EARTH_RADIUS_METRES) / math.cos(math.radians(max(LATITUDE_RANGE) + 1))
+    cells_per_degree = math.floor(1 / widest_reach)
     if cells_per_degree < 1:
         raise ValueError(f"A reach of {metres} metres is wider than a map cell can be.")
-    lat_cell, lon_cell = grid_cell("center_lat", cells_per_degree), grid_cell("center_lon", cells_per_degree)
-    around = ", ".join(f"{lat_cell} + {north}, {lon_cell} + {east}" for north in (-1, 0, 1) for east in (-1, 0, 1))
-    reach = centres.selectExpr("*", f"stack(9, {around}) AS (lat_cell, lon_cell)")
 
-    candidates = points.selectExpr("*", *map_cell(cells_per_degree)).join(reach, ["lat_cell", "lon_cell"])
-    distance = distance_metres("double(latitude)", "double(longitude)", "double(center_lat)", "double(center_lon)")
-    return candidates.selectExpr("*", f"{distance} AS distance").where(f"distance <= {metres}").drop("lat_cell", "lon_cell")
+    def cells_around(coordinate: str) -> Column:
+        cell = grid_cell(coordinate, cells_per_degree)
+        return F.explode(F.array(cell - 1, cell, cell + 1))
+
+    reach = centres.withColumn("lat_cell", cells_around("center_lat"))
+    reach = reach.withColumn("lon_cell", cells_around("center_lon"))
+    return (
+        points.select("*", *map_cell(cells_per_degree))
+        .join(reach, [*same, "lat_cell", "lon_cell"])
+        .withColumn("distance", distance_metres(*map(degrees, ("latitude", "longitude", "center_lat", "center_lon"))))
+        .where(F.col("distance") <= metres)
+        .drop("lat_cell", "lon_cell")
+    )

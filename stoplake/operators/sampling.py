@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stoplake.operators.counting import count_by
@@ -11,7 +11,7 @@ from stoplake.workspace import materialize
 
 def sample(frame: DataFrame, key: str, n: int, seed: int) -> DataFrame:
     """``n`` rows, or all if there are fewer, drawn with equal chance by hashing the unique ``key``."""
-    return frame.orderBy(F.expr(_draw(key, seed)), key).limit(n)
+    return frame.orderBy(_draw(key, seed), key).limit(n)
 
 
 def sample_per_group(frame: DataFrame, by: Sequence[str], key: str, n: int, seed: int) -> DataFrame:
@@ -20,7 +20,7 @@ def sample_per_group(frame: DataFrame, by: Sequence[str], key: str, n: int, seed
     Draws fall into bands that double in width. A first scan counts each band, which tells exactly which bands hold a
     group's ``n`` lowest draws. Only their rows, about ``2 * n`` at most, are ever shuffled and sorted.
     """
-    drawn = frame.selectExpr("*", f"{_draw(key, seed)} AS _draw").selectExpr("*", "int(log2(_draw + 1D)) AS _band")
+    drawn = frame.withColumn("_draw", _draw(key, seed)).withColumn("_band", F.log2(F.col("_draw") + 1.0).cast("int"))
     group = Window.partitionBy(*by)
     bands = count_by(drawn, *by, "_band", total="_size").select(
         *by,
@@ -28,11 +28,11 @@ def sample_per_group(frame: DataFrame, by: Sequence[str], key: str, n: int, seed
         (F.sum("_size").over(group.orderBy("_band")) - F.col("_size")).alias("_before"),
         F.sum("_size").over(group).alias("population"),
     )
-    candidates = drawn.join(materialize(bands.where(f"_before < {n}"), "sample-bands"), [*by, "_band"])
-    rank_in_band = F.row_number().over(Window.partitionBy(*by, "_band").orderBy("_draw", key))
-    chosen = candidates.withColumn("_rank", rank_in_band).where(f"_before + _rank <= {n}")
+    needed_bands = materialize(bands.where(F.col("_before") < n), "sample-bands")
+    rank = F.col("_before") + F.row_number().over(Window.partitionBy(*by, "_band").orderBy("_draw", key))
+    chosen = drawn.join(needed_bands, [*by, "_band"]).withColumn("_rank", rank).where(F.col("_rank") <= n)
     return chosen.drop("_draw", "_band", "_before", "_rank")
 
 
-def _draw(key: str, seed: int) -> str:
-    return f"shiftrightunsigned(xxhash64({seed}L, {key}), 1)"
+def _draw(key: str, seed: int) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("bigint"), key), 1)

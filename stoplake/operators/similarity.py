@@ -2,33 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from stoplake.functions.text import trigrams
-from stoplake.operators.frames import aggregate
+from stoplake.operators.counting import count_by
 
 
 def one_edit_links(texts: DataFrame, key: str, text: str, within: Sequence[str] = ()) -> DataFrame:
-    """Edges between ``key`` values that connect exactly the texts which chains of single edits connect.
+    """Edges ``(a, b)`` between ``key`` values that connect exactly the texts which chains of single edits connect.
 
     An edit inserts, deletes or replaces one code point, and links only texts that agree on the ``within`` columns,
     where each text must be distinct. Texts that differ by a replacement become equal when that position is cut out.
     Each of them is linked to one representative and not to all the others, so edges grow with the total text length.
     """
-    positions = texts.where(f"{text} != ''").selectExpr("*", f"explode(sequence(1, length({text}))) AS cut")
-    shortened = positions.selectExpr(
-        *within, f"{key} AS a", "cut", f"concat(left({text}, cut - 1), substring({text}, cut + 1)) AS rest"
-    )
-    whole = texts.selectExpr(*within, f"{key} AS a", "0 AS cut", f"{text} AS rest")
+    whole, cut, node = F.col(text), F.col("cut"), F.col("a")
+    # Position 0 cuts nothing and stands for the text itself.
+    rest = F.when(cut == 0, whole).otherwise(F.overlay(whole, F.lit(""), cut, 1))
+    cuts = texts.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(whole))))
+    shortened = cuts.select(*within, F.col(key).alias("a"), cut, rest.alias("rest"))
 
     # A group holds at most one text per position and character, so its size does not depend on the number of rows.
-    same_rest = ", ".join([*within, "rest"])
-    linked = shortened.unionByName(whole).selectExpr(
-        "a",
-        f"min(IF(cut = 0, a, NULL)) OVER (PARTITION BY {same_rest} ORDER BY cut) AS shorter",
-        f"min(a) OVER (PARTITION BY {same_rest} ORDER BY cut RANGE BETWEEN CURRENT ROW AND CURRENT ROW) AS replaced",
-    )
-    return linked.selectExpr("a", "coalesce(shorter, replaced) AS b").where("a != b")
+    same_rest = Window.partitionBy(*within, "rest").orderBy(cut)
+    shorter = F.min(F.when(cut == 0, node)).over(same_rest)
+    replaced = F.min(node).over(same_rest.rangeBetween(Window.currentRow, Window.currentRow))
+    return shortened.select(node, F.coalesce(shorter, replaced).alias("b")).where(node != F.col("b"))
 
 
 def trigram_overlaps(texts: DataFrame, prototypes: DataFrame, key: str, text: str) -> DataFrame:
@@ -39,8 +37,8 @@ def trigram_overlaps(texts: DataFrame, prototypes: DataFrame, key: str, text: st
     """
 
     def postings(frame: DataFrame, name: str, size: str) -> DataFrame:
-        grams = frame.selectExpr(f"{key} AS {name}", f"{trigrams(text)} AS grams")
-        return grams.selectExpr("*", f"size(grams) AS {size}").selectExpr(name, size, "explode(grams) AS gram")
+        grams = frame.select(F.col(key).alias(name), trigrams(F.col(text)).alias("grams"))
+        return grams.withColumn(size, F.size("grams")).select(name, size, F.explode("grams").alias("gram"))
 
     hits = postings(texts, key, "size").join(postings(prototypes, "prototype", "prototype_size"), "gram")
-    return aggregate(hits, [key, "size", "prototype", "prototype_size"], "count(*) AS shared")
+    return count_by(hits, key, "size", "prototype", "prototype_size", total="shared", keep_nulls=True)

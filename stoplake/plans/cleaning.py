@@ -1,6 +1,6 @@
 """Plans over the large raw export: cleaning it whole, profiling that, and previewing single rules row by row."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,7 +47,7 @@ def cleaning_loss_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_stop_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's date and time as given and as parsed, with the five features derived from them."""
-    given = ("date_of_stop AS raw_date", "time_of_stop AS raw_time")
+    given = {"raw_date": "date_of_stop", "raw_time": "time_of_stop"}
     return _preview(spark, data_dir, ("date_of_stop", "time_of_stop"), given)
 
 
@@ -74,12 +74,12 @@ def normalize_text_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonicalize_make(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle make as given and under its full name."""
-    return _preview(spark, data_dir, ["make"], ["make AS raw_make"])
+    return _preview(spark, data_dir, ["make"], {"raw_make": "make"})
 
 
 def canonicalize_color(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle colour as given and under its full name."""
-    return _preview(spark, data_dir, ["color"], ["color AS raw_color"])
+    return _preview(spark, data_dir, ["color"], {"raw_color": "color"})
 
 
 def parse_stop_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +163,10 @@ def clean_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     return _preview(spark, data_dir, ["gender"])
 
 
-def _preview(spark: SparkSession, data_dir: str, columns: Sequence[str], given: Sequence[str] = ()) -> DataFrame:
-    """Clean some columns of every row, repeats included, beside its untouched key and ``given`` values."""
-    cells = normalize_names(tables.raw_stops(spark, data_dir)).selectExpr("seq_id AS seqid", *given, *columns)
-    return raw.clean_values(null_missing(cells, columns))
+def _preview(
+    spark: SparkSession, data_dir: str, columns: Sequence[str], given: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Clean some columns of every row, repeats included, beside its key and untouched copies of the ``given`` ones."""
+    untouched = {"seqid": "seq_id", **(given or {})}
+    cells = normalize_names(tables.raw_stops(spark, data_dir)).select(*untouched.values(), *columns)
+    return raw.clean_values(null_missing(cells.toDF(*untouched, *columns), columns))

@@ -1,12 +1,12 @@
 """The dashboard's tables for every saved filter, as one job and one by one."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stoplake.dashboard import facets, maps, tabs
 from stoplake.dashboard.explorer import explorer_pages
-from stoplake.dashboard.filters import SAVED_LISTS, FilterSet, FilterState, for_all_filters, matching_rows
+from stoplake.dashboard.filters import SAVED_LISTS, FilterState, PerFilterTable, for_all_filters, matching_rows
 from stoplake.jobs.dashboard import export_filters, refresh_dashboard
 from stoplake.operators.paging import PageRequest, page
 from stoplake.sources.tables import filter_states, violations
@@ -26,7 +26,7 @@ def export_filtered_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_combined(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that pass all of each filter's tests."""
-    return _per_filter(spark, data_dir, matching_rows).selectExpr("filter_id", "id", "date_of_stop")
+    return _per_filter(spark, data_dir, matching_rows).select("filter_id", "id", "date_of_stop")
 
 
 def filter_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def severity_tab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valid_geo_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position of every row that can be put on the map."""
-    return maps.placed(violations(spark, data_dir)).selectExpr("seq_id", "latitude", "longitude")
+    return maps.placed(violations(spark, data_dir)).select("seq_id", "latitude", "longitude")
 
 
 def geo_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,19 +117,19 @@ def explorer_page(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row with the columns that the explorer shows by default."""
     stops = violations(spark, data_dir)
-    return stops.selectExpr(*FilterState().columns_in(stops.columns))
+    return stops.select(*FilterState().columns_in(stops.columns))
 
 
 def paginate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page on which the explorer opens, with typed columns and the numbers of pages and rows."""
     stops = violations(spark, data_dir)
-    return page(stops.selectExpr("id", *FilterState().columns_in(stops.columns)), "id", PageRequest())
+    return page(stops.select("id", *FilterState().columns_in(stops.columns)), "id", PageRequest())
 
 
-def _per_filter(spark: SparkSession, data_dir: str, build: Callable[[DataFrame, FilterSet], DataFrame]) -> DataFrame:
+def _per_filter(spark: SparkSession, data_dir: str, build: PerFilterTable) -> DataFrame:
     return for_all_filters(violations(spark, data_dir), filter_states(spark, data_dir), build)
 
 
 def _passing(spark: SparkSession, data_dir: str, tested: Sequence[str]) -> DataFrame:
-    stops = violations(spark, data_dir).selectExpr("id", *tested)
+    stops = violations(spark, data_dir).select("id", *tested)
     return for_all_filters(stops, filter_states(spark, data_dir), matching_rows)

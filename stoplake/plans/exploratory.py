@@ -18,7 +18,7 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commonest violation type, make, race and gender, and the peak hour."""
-    return summary_statistics(spark, data_dir).selectExpr(*exploratory.SUMMARY_MODES)
+    return summary_statistics(spark, data_dir).select(*exploratory.SUMMARY_MODES)
 
 
 def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

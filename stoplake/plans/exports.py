@@ -1,4 +1,4 @@
-"""Plans over the archived raw export files, which are unpacked into a folder and read from there."""
+"""Plans over the archived raw export files. To read their records, they are unpacked into a folder first."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,14 +12,14 @@ from stoplake.workspace import scratch_path
 
 def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export's header fields with their canonical names, and whether the file can be cleaned."""
-    return archive.restore_names(RawExports.read(spark, _export_folder(spark, data_dir)).header_fields())
+    return RawExports.headers_of(tables.raw_files(spark, data_dir)).header_fields()
 
 
 def read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """All usable records of all exports as one text table. Rejected files and records are written as reports."""
     exports = RawExports.read(spark, _export_folder(spark, data_dir))
     store_all(spark, exports.rejects(), scratch_path(spark, "rejects"))
-    return archive.restore_names(exports.rows().selectExpr("file_name", *RAW_COLUMNS))
+    return archive.restore_names(exports.rows().select("file_name", *RAW_COLUMNS))
 
 
 def clean_stop_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,15 +3,15 @@
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stoplake.cleaning import delivery
 from stoplake.concurrency import run_concurrently
-from stoplake.functions.quoting import literal
 from stoplake.jobs import load, merge, repair
 from stoplake.jobs.daily_summary import DailySummaryStore
 from stoplake.jobs.raw_to_warehouse import raw_to_warehouse
 from stoplake.operators.frames import local_frame, matching, without
-from stoplake.operators.row_ids import NEXT_ID, with_row_ids
+from stoplake.operators.row_ids import next_id, with_row_ids
 from stoplake.schema import WAREHOUSE_TYPES
 from stoplake.sources import handoff, tables
 from stoplake.sources.database import embedded_table
@@ -38,26 +38,28 @@ def encode_for_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_row_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive ids for the delivery that continue the warehouse's numbering, in a repeatable order."""
     order = ("date_of_stop", "time_of_stop", "seqid", "charge")
-    (first_id,) = tables.violations(spark, data_dir).selectExpr(NEXT_ID).first()
-    return with_row_ids(tables.handoff_stops(spark, data_dir).selectExpr(*order), first_id, order)
+    (first_id,) = tables.violations(spark, data_dir).agg(next_id()).first()
+    return with_row_ids(tables.handoff_stops(spark, data_dir).select(*order), first_id, order)
 
 
 def oversize_value_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered text that is too long for its relational column, after its row has been set aside."""
     folder = scratch_path(spark, "width-check")
     rows = load.quarantine_oversize(tables.handoff_stops(spark, data_dir), f"{folder}/fitting", f"{folder}/quarantine")
-    return rows.selectExpr("seqid", "inline(oversize)")
+    return rows.select("seqid", F.inline("oversize"))
 
 
 def save_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse rows as a newly created, partitioned catalog table holds them."""
-    return _warehouse_copy(spark, data_dir).rows().selectExpr(*WAREHOUSE_TYPES)
+    """The warehouse rows after they have been written to a newly created catalog table."""
+    warehouse = _empty_warehouse(spark)
+    warehouse.write_load(tables.violations(spark, data_dir), "initial")
+    return warehouse.rows().select(*WAREHOUSE_TYPES)
 
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole load job: the delivery's rows, with their new ids, as the warehouse holds them afterwards."""
     warehouse, source = _warehouse_and_delivery(spark, data_dir)
-    return warehouse.rows(load.load_warehouse(source, warehouse).load_id).selectExpr(*WAREHOUSE_TYPES)
+    return warehouse.rows(load.load_warehouse(source, warehouse).load_id).select(*WAREHOUSE_TYPES)
 
 
 def verify_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +68,7 @@ def verify_load(spark: SparkSession, data_dir: str) -> DataFrame:
     receipt = load.load_warehouse(source, warehouse)
     counts = [(receipt.rows_before, receipt.rows_loaded, receipt.rows_after)]
     balance = local_frame(spark, counts, "rows_before bigint, source_rows bigint, target_rows bigint")
-    return balance.selectExpr("*", "rows_before + source_rows = target_rows AS ok")
+    return balance.withColumn("ok", F.col("rows_before") + F.col("source_rows") == F.col("target_rows"))
 
 
 def load_database(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,12 +91,8 @@ def merge_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse after the delivery is merged in, with each row's ``origin``: kept, replaced or inserted."""
     warehouse = _warehouse_copy(spark, data_dir)
     receipt = merge.merge_delivery(tables.handoff_stops(spark, data_dir), warehouse, scratch_path(spark, "quarantine"))
-    shown = ("id", "seq_id", "date_of_stop", "charge", "violation_type", "latitude", "accident")
-    kept = warehouse.rows().where(f"load_id != {literal(receipt.load_id)}")
-    delivered = warehouse.rows(receipt.load_id).join(receipt.replaced_stops.selectExpr("*", "true AS known"), "seq_id", "left")
-    return kept.selectExpr(*shown, "'kept' AS origin").union(
-        delivered.selectExpr(*shown, "IF(known, 'replaced', 'inserted') AS origin")
-    )
+    shown = ("id", "seq_id", "date_of_stop", "charge", "violation_type", "latitude", "accident", "origin")
+    return merge.with_origin(warehouse, receipt).select(*shown)
 
 
 def drop_reloaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +108,7 @@ def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     touched = summary.add(encode_for_warehouse(spark, data_dir), "delivery")
     days = summary.read()
     changed, unchanged = matching(days, touched, ["date_of_stop"]), without(days, touched, ["date_of_stop"])
-    return changed.selectExpr("*", "true AS touched").union(unchanged.selectExpr("*", "false AS touched"))
+    return changed.withColumn("touched", F.lit(True)).union(unchanged.withColumn("touched", F.lit(False)))
 
 
 def raw_to_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,16 +124,18 @@ def delivery_as_csv(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
-def _warehouse_and_delivery(spark: SparkSession, data_dir: str) -> list:
-    return run_concurrently(spark, lambda: _warehouse_copy(spark, data_dir), lambda: delivery_as_csv(spark, data_dir))
+def _warehouse_and_delivery(spark: SparkSession, data_dir: str) -> tuple[Warehouse, str]:
+    steps = (lambda: _warehouse_copy(spark, data_dir), lambda: delivery_as_csv(spark, data_dir))
+    return tuple(run_concurrently(spark, *steps))
 
 
 def _empty_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, f"stoplake_{uuid4().hex}", scratch_path(spark, "warehouse"))
+    warehouse = Warehouse(spark, f"stoplake_{uuid4().hex}", scratch_path(spark, "warehouse"))
+    warehouse.open()
+    return warehouse
 
 
 def _warehouse_copy(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = _empty_warehouse(spark)
-    warehouse.open()
-    warehouse.write_load(tables.violations(spark, data_dir), "initial")
+    warehouse.copy_load(tables.table_path(spark, data_dir, "violations"), "initial")
     return warehouse

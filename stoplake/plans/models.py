@@ -9,12 +9,14 @@ from stoplake.workspace import scratch_path
 
 def accident_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of an accident for each held-out row, from a stored model of its circumstances."""
-    return outcomes.train_and_score(violations(spark, data_dir), outcomes.ACCIDENT, scratch_path(spark, "accident-model"))
+    folder = scratch_path(spark, "accident-model")
+    return outcomes.train_and_score(violations(spark, data_dir), outcomes.ACCIDENT, folder)
 
 
 def citation_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each held-out charge ends in a citation, from a stored model."""
-    return outcomes.train_and_score(violations(spark, data_dir), outcomes.CITATION, scratch_path(spark, "citation-model"))
+    folder = scratch_path(spark, "citation-model")
+    return outcomes.train_and_score(violations(spark, data_dir), outcomes.CITATION, folder)
 
 
 def charge_from_description(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stoplake.jobs.reports import combine_count_reports, write_standard_reports
-from stoplake.operators.counting import count_by, largest_first, not_null, with_share
+from stoplake.operators.counting import count_by, largest_first, with_share
+from stoplake.operators.frames import not_null
 from stoplake.reports import daily, standard
 from stoplake.sources.tables import violations
 from stoplake.workspace import scratch_path

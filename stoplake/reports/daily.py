@@ -1,9 +1,9 @@
 """The daily summary: rows, severe outcomes and active sub-agencies for each date, the null date included."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stoplake.functions.measures import sum_set
-from stoplake.operators.frames import aggregate
+from stoplake.functions.measures import sum_set, sums
 
 TABLE_VIEW = "violations"
 DAILY_VIEW = "vw_daily_summary"
@@ -17,41 +17,46 @@ DAILY_FLAGS = {
 DAILY_MEASURES = ("total_violations", *DAILY_FLAGS)
 DAILY_INPUTS = ("date_of_stop", "sub_agency", *DAILY_FLAGS.values())
 
-_TOTALS = ("count(*) AS total_violations", *(f"{sum_set(flag)} AS {name}" for name, flag in DAILY_FLAGS.items()))
-
-
-def agency_days(stops: DataFrame) -> DataFrame:
-    """The daily figures per sub-agency. Unlike the summary's distinct count, these add up across deliveries."""
-    return aggregate(stops, ["date_of_stop", "sub_agency"], *_TOTALS)
-
-
-def summarize_days(partials: DataFrame) -> DataFrame:
-    """The daily summary from the ``agency_days`` of any number of deliveries."""
-    sums = (f"sum({name}) AS {name}" for name in DAILY_MEASURES)
-    return aggregate(partials, ["date_of_stop"], *sums, "count(DISTINCT sub_agency) AS agencies_active")
-
-
-def daily_summary_query(table: str) -> str:
-    """The summary of a named table as SQL, for a view."""
-    return (
-        f"SELECT date_of_stop, {', '.join(_TOTALS)}, count(DISTINCT sub_agency) AS agencies_active "
-        f"FROM {table} GROUP BY date_of_stop ORDER BY date_of_stop"
-    )
+# The definition of the view. The casts let it take flags as booleans or as 1 and 0.
+DAILY_SUMMARY_SQL = """
+    SELECT date_of_stop,
+           count(*) AS total_violations,
+           sum(int(int(accident) = 1)) AS total_accidents,
+           sum(int(int(fatal) = 1)) AS total_fatalities,
+           sum(int(int(personal_injury) = 1)) AS total_injuries,
+           sum(int(int(alcohol) = 1)) AS alcohol_related,
+           count(DISTINCT sub_agency) AS agencies_active
+    FROM {stops}
+    GROUP BY date_of_stop
+    ORDER BY date_of_stop
+"""
 
 
 def daily_summary(stops: DataFrame) -> DataFrame:
     """The summary in date order. An outcome is null on a date where its flag was never recorded."""
-    return stops.sparkSession.sql(daily_summary_query("{stops}"), stops=stops)
-
-
-def latest_days(summary: DataFrame, n: int = 30) -> DataFrame:
-    """The ``n`` latest dates of a daily summary; the null date ranks last."""
-    return summary.orderBy(summary.date_of_stop.desc_nulls_last()).limit(n)
+    return stops.sparkSession.sql(DAILY_SUMMARY_SQL, stops=stops)
 
 
 def register_views(stops: DataFrame) -> DataFrame:
     """Offer ``stops`` and its summary to SQL users as ``violations`` and ``vw_daily_summary``; return the latter."""
     spark = stops.sparkSession
     stops.createOrReplaceTempView(TABLE_VIEW)
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {DAILY_VIEW} AS {daily_summary_query(TABLE_VIEW)}")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {DAILY_VIEW} AS {DAILY_SUMMARY_SQL.format(stops=TABLE_VIEW)}")
     return spark.table(DAILY_VIEW)
+
+
+def latest_days(summary: DataFrame, n: int = 30) -> DataFrame:
+    """The ``n`` latest dates of a daily summary; the null date ranks last."""
+    return summary.orderBy(F.desc_nulls_last("date_of_stop")).limit(n)
+
+
+def agency_days(stops: DataFrame) -> DataFrame:
+    """The daily figures per sub-agency. Unlike the summary's distinct count, these add up across deliveries."""
+    outcomes = (sum_set(flag).alias(name) for name, flag in DAILY_FLAGS.items())
+    return stops.groupBy("date_of_stop", "sub_agency").agg(F.count("*").alias("total_violations"), *outcomes)
+
+
+def summarize_days(partials: DataFrame) -> DataFrame:
+    """The daily summary from the ``agency_days`` of any number of deliveries."""
+    agencies_active = F.count_distinct("sub_agency").alias("agencies_active")
+    return partials.groupBy("date_of_stop").agg(*sums(*DAILY_MEASURES), agencies_active)

@@ -6,24 +6,24 @@ Unlike in the standard reports, missing values are left out and a flag that was
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stoplake.functions.measures import commonest, count_set, flag_label, percent
-from stoplake.functions.quoting import literals
+from stoplake.functions.measures import commonest, count_set, flag_label, percent, sum_or_zero
 from stoplake.functions.times import month_name
 from stoplake.operators.counting import (
+    aggregate_sets,
     count_by,
     dense_counts,
     flag_counts,
     largest_first,
-    not_null,
     ranked_counts,
     with_share,
 )
 from stoplake.operators.crosstab import top_crosstab, widen
-from stoplake.operators.frames import aggregate, aggregate_sets
+from stoplake.operators.frames import not_null, with_absent_as_null
 from stoplake.operators.histogram import histogram
 from stoplake.reports import standard
-from stoplake.schema import TIMES_OF_DAY, WEEKDAYS
+from stoplake.schema import STOP_TYPES, TIMES_OF_DAY, WEEKDAYS
 
 HISTOGRAM_BINS = 40
 
@@ -98,13 +98,13 @@ def weekday_counts_dense(stops: DataFrame) -> DataFrame:
 
 def month_counts_labelled(stops: DataFrame) -> DataFrame:
     """Rows per calendar month, with the month's short name."""
-    named = standard.count_by_month(stops).selectExpr("month", f"{month_name('month')} AS month_name", "total")
+    named = standard.count_by_month(stops).select("month", month_name(F.col("month")).alias("month_name"), "total")
     return not_null(named, "month_name")
 
 
 def time_of_day_counts(stops: DataFrame) -> DataFrame:
     """Rows per part of the day, leaving out labels that cleaning does not produce."""
-    return standard.count_by_time_of_day(stops.where(f"time_of_day IN ({literals(TIMES_OF_DAY)})"))
+    return standard.count_by_time_of_day(stops.where(F.col("time_of_day").isin(*TIMES_OF_DAY)))
 
 
 def daily_trend(stops: DataFrame) -> DataFrame:
@@ -131,14 +131,14 @@ def severity_indicators(stops: DataFrame, display_names: bool = False) -> DataFr
 
 def contributed_to_accident_share(stops: DataFrame) -> DataFrame:
     """The shares of violations that contributed to an accident, did not, or don't say (``nan``)."""
-    answers = stops.selectExpr(f"{flag_label('contributed_to_accident')} AS contributed")
+    answers = stops.select(flag_label("contributed_to_accident").alias("contributed"))
     return with_share(ranked_counts(answers, "contributed"))
 
 
 def summary_rates(stops: DataFrame) -> DataFrame:
     """Each severe outcome with its percentage of all rows."""
     counts = flag_counts(stops, {flag: flag for flag in SUMMARY_FLAGS.values() if flag in stops.columns})
-    return counts.selectExpr("*", f"{percent('total', 'total_records')} AS pct")
+    return counts.withColumn("pct", percent(F.col("total"), F.col("total_records")))
 
 
 def summary_statistics(stops: DataFrame) -> DataFrame:
@@ -151,31 +151,34 @@ def summary_statistics(stops: DataFrame) -> DataFrame:
     counts = aggregate_sets(
         stops,
         [(column,) for column in modes.values()] or [(stops.columns[0],)],
-        "count(*) AS total_records",
-        *(f"{count_set(flag)} AS {name}" for name, flag in flags.items()),
+        F.count("*").alias("total_records"),
+        *(count_set(flag).alias(name) for name, flag in flags.items()),
     )
     # Every grouping set covers all rows, so the first one gives the overall totals.
-    figures = counts.selectExpr(
-        *(f"coalesce(sum({name}) FILTER (WHERE set_no = 0), 0) AS {name}" for name in ("total_records", *flags)),
-        *(f"{commonest(column, 'total_records')} AS {name}" for name, column in modes.items()),
+    is_first_set = F.col("set_no") == 0
+    figures = counts.agg(
+        *(sum_or_zero(F.when(is_first_set, F.col(name))).alias(name) for name in ("total_records", *flags)),
+        *(commonest(column, "total_records").alias(name) for name, column in modes.items()),
     )
-    rates = (f"{percent(name, 'total_records')} AS {name}_pct" for name in flags)
-    return figures.selectExpr("total_records", *flags, *rates, *modes)
+    rates = (percent(F.col(name), F.col("total_records")).alias(f"{name}_pct") for name in flags)
+    return figures.select("total_records", *flags, *rates, *modes)
 
 
 def kpi_summary(stops: DataFrame) -> DataFrame:
     """The six headline figures. An absent flag counts as 0, and without sub-agencies the top one is ``N/A``."""
-    agency = "sub_agency" if "sub_agency" in stops.columns else "string(NULL) AS sub_agency"
-    flags = (f"{count_set(flag if flag in stops.columns else 'NULL')} AS {flag}" for flag in HEADLINE_FLAGS.values())
-    return headline_figures(aggregate(stops, [agency], "count(*) AS total", *flags))
+    return headline_figures(headline_counts(with_absent_as_null(stops, STOP_TYPES)))
+
+
+def headline_counts(stops: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """What the headline figures are made from: per group and ``sub_agency``, a ``total`` and a count for each flag."""
+    flags = (count_set(flag).alias(flag) for flag in HEADLINE_FLAGS.values())
+    return stops.groupBy(*by, "sub_agency").agg(F.count("*").alias("total"), *flags)
 
 
 def headline_figures(agency_counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The six headline figures of each group, from a ``total`` and flag counts per ``sub_agency``."""
-    return aggregate(
-        agency_counts,
-        by,
-        "coalesce(sum(total), 0) AS total_violations",
-        *(f"coalesce(sum({flag}), 0) AS {name}" for name, flag in HEADLINE_FLAGS.items()),
-        f"coalesce({commonest('sub_agency', 'total')}, 'N/A') AS top_agency",
+    """The six headline figures of each group, from its ``headline_counts``."""
+    return agency_counts.groupBy(*by).agg(
+        sum_or_zero("total").alias("total_violations"),
+        *(sum_or_zero(flag).alias(name) for name, flag in HEADLINE_FLAGS.items()),
+        F.coalesce(commonest("sub_agency"), F.lit("N/A")).alias("top_agency"),
     )

@@ -4,31 +4,31 @@ Each counts rows, that is charges and not stops. Ties in a ranking go by the gro
 group in which that flag was never recorded.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stoplake.functions.measures import is_set, percent, rounded_ratio, sum_set
-from stoplake.functions.quoting import literal
-from stoplake.operators.counting import count_by, in_label_order, largest_first, not_null, ranked_counts, with_share
-from stoplake.operators.frames import aggregate
+from stoplake.operators.counting import count_by, in_label_order, largest_first, ranked_counts, with_share
+from stoplake.operators.frames import not_null
 from stoplake.reports.daily import daily_summary, latest_days
 from stoplake.schema import COORDINATE_TYPE, NOT_APPLICABLE, TIMES_OF_DAY, WEEKDAYS
 
 
 def total_violations(stops: DataFrame) -> DataFrame:
     """The number of rows."""
-    return stops.selectExpr("count(*) AS total_violations")
+    return stops.agg(F.count("*").alias("total_violations"))
 
 
 def severity_totals(stops: DataFrame) -> DataFrame:
     """All rows, and those with an accident, a death, an injury, damage, alcohol or a hazardous load."""
-    return stops.selectExpr(
-        "count(*) AS total_violations",
-        f"{sum_set('accident')} AS total_accidents",
-        f"{sum_set('fatal')} AS total_fatalities",
-        f"{sum_set('personal_injury')} AS total_injuries",
-        f"{sum_set('property_damage')} AS total_property_damage",
-        f"{sum_set('alcohol')} AS alcohol_related",
-        f"{sum_set('hazmat')} AS hazmat_related",
+    return stops.agg(
+        F.count("*").alias("total_violations"),
+        sum_set("accident").alias("total_accidents"),
+        sum_set("fatal").alias("total_fatalities"),
+        sum_set("personal_injury").alias("total_injuries"),
+        sum_set("property_damage").alias("total_property_damage"),
+        sum_set("alcohol").alias("alcohol_related"),
+        sum_set("hazmat").alias("hazmat_related"),
     )
 
 
@@ -94,10 +94,12 @@ def race_by_violation_type(stops: DataFrame) -> DataFrame:
 
 def accident_rate_by_gender(stops: DataFrame) -> DataFrame:
     """For men and women, the percentage of rows with an accident. Rows with no accident flag count as rows."""
-    totals = aggregate(
-        stops.where("gender IN ('M', 'F')"), ["gender"], f"{sum_set('accident')} AS accidents", "count(*) AS total_stops"
+    return (
+        stops.where(F.col("gender").isin("M", "F"))
+        .groupBy("gender")
+        .agg(sum_set("accident").alias("accidents"), F.count("*").alias("total_stops"))
+        .withColumn("accident_rate_pct", percent(F.col("accidents"), F.col("total_stops")))
     )
-    return totals.selectExpr("*", f"{percent('accidents', 'total_stops')} AS accident_rate_pct")
 
 
 def top_makes(stops: DataFrame, n: int = 15) -> DataFrame:
@@ -122,14 +124,13 @@ def vehicle_year_counts(stops: DataFrame) -> DataFrame:
 
 def severity_by_sub_agency(stops: DataFrame, n: int = 15) -> DataFrame:
     """The sub-agencies with the most accidents, with their deaths, injuries and alcohol cases."""
-    totals = aggregate(
-        not_null(stops, "sub_agency"),
-        ["sub_agency"],
-        "count(*) AS total_stops",
-        f"{sum_set('accident')} AS accidents",
-        f"{sum_set('fatal')} AS fatalities",
-        f"{sum_set('personal_injury')} AS injuries",
-        f"{sum_set('alcohol')} AS alcohol_cases",
+    by_agency = not_null(stops, "sub_agency").groupBy("sub_agency")
+    totals = by_agency.agg(
+        F.count("*").alias("total_stops"),
+        sum_set("accident").alias("accidents"),
+        sum_set("fatal").alias("fatalities"),
+        sum_set("personal_injury").alias("injuries"),
+        sum_set("alcohol").alias("alcohol_cases"),
     )
     return totals.orderBy(*largest_first("accidents", "sub_agency")).limit(n)
 
@@ -137,7 +138,7 @@ def severity_by_sub_agency(stops: DataFrame, n: int = 15) -> DataFrame:
 def recent_fatal_incidents(stops: DataFrame, n: int = 50) -> DataFrame:
     """The latest fatal rows, with place, person, vehicle and charge; undated rows last."""
     details = ("location", "sub_agency", "race", "gender", "make", "model", "vehicle_year", "charge")
-    fatal = stops.where(is_set("fatal")).selectExpr("date_of_stop", *details)
+    fatal = stops.where(is_set("fatal")).select("date_of_stop", *details)
     return fatal.orderBy(*largest_first("date_of_stop", *details)).limit(n)
 
 
@@ -153,7 +154,7 @@ def search_conducted_counts(stops: DataFrame) -> DataFrame:
 
 def search_outcomes(stops: DataFrame) -> DataFrame:
     """What searches led to, commonest first."""
-    return ranked_counts(stops.where(f"search_outcome != {literal(NOT_APPLICABLE)}"), "search_outcome")
+    return ranked_counts(stops.where(F.col("search_outcome") != NOT_APPLICABLE), "search_outcome")
 
 
 def top_arrest_types(stops: DataFrame, n: int = 10) -> DataFrame:
@@ -163,16 +164,16 @@ def top_arrest_types(stops: DataFrame, n: int = 10) -> DataFrame:
 
 def high_risk_zones(stops: DataFrame, n: int = 20) -> DataFrame:
     """The locations with the most geotagged accidents, with their mean position to six decimals."""
-    mean_latitude, mean_longitude = (
-        rounded_ratio(f"sum(CAST({axis} AS {COORDINATE_TYPE}))", "count(*)", 6) for axis in ("latitude", "longitude")
-    )
-    zones = aggregate(
-        not_null(stops.where(is_set("accident")), "latitude", "longitude"),
-        ["location"],
-        f"{mean_latitude} AS avg_lat",
-        f"{mean_longitude} AS avg_lon",
-        "count(*) AS total_incidents",
-        "count(*) AS accidents",
+
+    def mean(axis: str) -> Column:
+        return rounded_ratio(F.sum(F.col(axis).cast(COORDINATE_TYPE)), F.count("*"), decimals=6)
+
+    geotagged_accidents = not_null(stops.where(is_set("accident")), "latitude", "longitude")
+    zones = geotagged_accidents.groupBy("location").agg(
+        mean("latitude").alias("avg_lat"),
+        mean("longitude").alias("avg_lon"),
+        F.count("*").alias("total_incidents"),
+        F.count("*").alias("accidents"),
     )
     return zones.orderBy(*largest_first("accidents", "location")).limit(n)
 

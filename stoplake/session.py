@@ -10,8 +10,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM never compiles methods above 8,000 bytes, which a fused 47-column projection exceeds.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

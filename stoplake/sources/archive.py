@@ -1,39 +1,71 @@
-"""Unpack a table of archived files into a real folder, with every task writing its own files."""
+"""Files that are written byte for byte, each by the task that holds it. A repeated task writes the same files again."""
 
 import re
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stoplake.functions.measures import sum_or_zero
 from stoplake.sources import files
 
+# The largest file, in bytes, that one task copies; it takes about a minute.
+COPY_LIMIT = 8 << 30
+
 
 def unpack(archive: DataFrame, folder: str) -> int:
     """Write each ``(file_name, content)`` row as a UTF-8 file in ``folder`` and return the number of files.
 
     Whatever could leave the folder, hide a file from Spark or make it look compressed is percent-encoded in the name;
-    ``restore_names`` undoes that. A repeated task writes the same files again.
+    ``restore_names`` undoes that.
     """
-    files.make_folder(archive.sparkSession, folder)
-    uri = quote(files.qualified(archive.sparkSession, folder), safe=":/@").replace("s3a://", "s3://", 1)
+    target = _task_folder(archive.sparkSession, folder)
 
     def write_files(batches):
-        system, root = FileSystem.from_uri(uri)
+        system, root = fs.FileSystem.from_uri(target)
         for batch in batches:
-            for name, content in zip(batch["file_name"], batch["content"], strict=True):
-                plain = quote(name.as_py(), safe="")
-                visible = re.sub(r"^[._]|\.(?!csv$)", lambda found: f"%{ord(found[0]):02X}", plain)
+            for name, content in zip(batch["file_name"].to_pylist(), batch["content"], strict=True):
+                visible = re.sub(r"^[._]|\.(?!csv$)", lambda found: f"%{ord(found[0]):02X}", quote(name, safe=""))
                 with system.open_output_stream(f"{root}/{visible}", compression=None) as stream:
                     stream.write(content.as_buffer())
             yield pa.record_batch({"written": [batch.num_rows]})
 
-    written = archive.select("file_name", "content").mapInArrow(write_files, "written bigint")
-    return written.agg(F.sum("written")).first()[0] or 0
+    return _run(archive.select("file_name", "content"), write_files)
 
 
 def restore_names(frame: DataFrame) -> DataFrame:
     """Turn the ``file_name`` of rows read from an unpacked folder back into the archived name."""
     return frame.withColumn("file_name", F.url_decode("file_name"))
+
+
+def copy_parquet(spark: SparkSession, source: str, folder: str, copy_limit: int = COPY_LIMIT) -> None:
+    """Copy a Parquet dataset into the new, flat ``folder``.
+
+    Files are copied as they are, which is many times cheaper than decoding and encoding their rows. The rows are
+    rewritten only if a file is too large for one task, or if folder names hold some of the columns.
+    """
+    parts = spark.read.format("binaryFile").load(source)
+    is_partitioned = set(parts.columns) > {"path", "modificationTime", "length", "content"}
+    if is_partitioned or not parts.where(F.col("_metadata.file_size") > copy_limit).select("path").isEmpty():
+        spark.read.parquet(source).write.parquet(folder)
+        return
+    target = _task_folder(spark, folder)
+
+    def copy_files(batches):
+        for batch in batches:
+            for path, name in zip(batch["path"].to_pylist(), batch["name"].to_pylist(), strict=True):
+                fs.copy_files(quote(path, safe=":/@").replace("s3a://", "s3://", 1), f"{target}/part-{name}.parquet")
+            yield pa.record_batch({"written": [batch.num_rows]})
+
+    _run(parts.select("path", F.md5("path").alias("name")), copy_files)
+
+
+def _task_folder(spark: SparkSession, folder: str) -> str:
+    files.make_folder(spark, folder)
+    return files.arrow_uri(spark, folder)
+
+
+def _run(work: DataFrame, write) -> int:
+    return work.mapInArrow(write, "written bigint").agg(sum_or_zero("written")).first()[0]

@@ -12,8 +12,8 @@ Format = Literal["csv", "parquet"]
 # RFC 4180: a header, and quotes escaped by doubling, which leaves the backslash an ordinary character.
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 
-# Part files of this many rows, some 200 MB, can be read back with one task each.
-CSV_ROWS_PER_FILE = 500_000
+# Part files of this many rows, some 40 MB, are read back with one task each.
+CSV_ROWS_PER_FILE = 100_000
 
 
 def csv_reader(spark: SparkSession) -> DataFrameReader:

@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -17,12 +18,17 @@ def require(spark: SparkSession, path: str, what: str, advice: str = "") -> None
         raise FileNotFoundError(f"{what} not found at {path}. {advice}".strip())
 
 
-def has_file_over(spark: SparkSession, path: str, limit: int) -> bool:
-    """Whether any file that matches ``path``, or lies in a folder that does, has more than ``limit`` bytes."""
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of everything that matches ``path``, the contents of folders included."""
     system, target = _resolve(spark, path)
-    if system.exists(target) and system.getContentSummary(target).getLength() <= limit:
-        return False
-    return not spark.read.format("binaryFile").load(path).select("length").where(f"length > {limit}").isEmpty()
+    return sum(system.getContentSummary(match.getPath()).getLength() for match in system.globStatus(target) or ())
+
+
+def last_name(spark: SparkSession, pattern: str) -> str | None:
+    """The name that sorts last among the files that match a glob, if there are any."""
+    system, target = _resolve(spark, pattern)
+    matches = system.globStatus(target)
+    return matches[-1].getPath().getName() if matches else None
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -31,6 +37,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(target).toString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as Python tasks must name it to reach it through ``pyarrow.fs``."""
+    return quote(qualified(spark, path), safe=":/@").replace("s3a://", "s3://", 1)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, if absent."""
     system, target = _resolve(spark, path)
@@ -47,6 +58,15 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def publish_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that readers see whole or not at all. Fails if there is one already."""
+    draft = f"{path}.{uuid4().hex}.draft"
+    write_note(spark, draft, text)
+    (system, source), (_, target) = _resolve(spark, draft), _resolve(spark, path)
+    if system.exists(target) or not system.rename(source, target):
+        raise FileExistsError(f"Another job has written {path} in the meantime.")
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small file; empty if the file is absent."""
     system, target = _resolve(spark, path)

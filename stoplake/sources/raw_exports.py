@@ -2,40 +2,53 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stoplake.functions import text
-from stoplake.functions.quoting import literals
+from stoplake.functions.constants import array_of
 from stoplake.schema import RAW_COLUMNS, REQUIRED_COLUMNS
 from stoplake.sources import files
-from stoplake.sources.csv_records import first_records, read_records
+from stoplake.sources.csv_records import WHOLE_FILE_LIMIT, read_chunks, tokenize
 from stoplake.workspace import materialize
 
-_KNOWN = f"array({literals(RAW_COLUMNS)})"
+ACCEPTED = "accepted"
 
 
 @dataclass(frozen=True)
 class RawExports:
-    """The records of a folder of exports, and one ``layouts`` row per file that describes its header."""
+    """The records of a folder of exports, in ``blocks`` that each carry the layout of their file."""
 
-    records: DataFrame
-    layouts: DataFrame
+    blocks: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, path: str) -> "RawExports":
-        """Read one export or a folder of them."""
+    def read(cls, spark: SparkSession, path: str, whole_file_limit: int = WHOLE_FILE_LIMIT) -> "RawExports":
+        """Read one export or a folder of them. The files are parsed once, for all the views below."""
         files.require(spark, path, "Raw exports")
-        records = read_records(spark, path)
-        return cls(records, materialize(_layouts(records), "csv-layouts"))
+        # Paths are URIs, in which a plus sign does not stand for a space.
+        file_name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
+        blocks = tokenize(read_chunks(spark, path, whole_file_limit)).withColumn("file_name", file_name)
+        return cls(materialize(_with_layout(blocks), "export-blocks"))
+
+    @classmethod
+    def headers_of(cls, archive: DataFrame) -> "RawExports":
+        """Exports held as ``(file_name, content)`` rows, without their records: enough to tell which are usable."""
+        chunks = archive.select(F.col("file_name").alias("path"), F.lit(True).alias("is_first"), "content")
+        return cls(_with_layout(tokenize(chunks, headers_only=True).withColumnRenamed("path", "file_name")))
+
+    def files(self) -> DataFrame:
+        """One row per file that has a header: its status, its ``headers`` and their canonical ``names``."""
+        return self.blocks.where("is_first").select("file_name", "file_status", "headers", "names")
 
     def header_fields(self) -> DataFrame:
         """Every header field with its canonical name, whether that is a known column, and the file's status."""
-        return self.layouts.selectExpr("*", "posexplode(names) AS (index, column_name)").selectExpr(
+        fields = self.files().select("*", F.posexplode("names").alias("index", "column_name"))
+        return fields.select(
             "file_name",
-            "index + 1 AS position",
-            "headers[index] AS header",
+            (F.col("index") + 1).alias("position"),
+            F.get("headers", "index").alias("header"),
             "column_name",
-            f"array_contains({_KNOWN}, column_name) AS known",
+            F.array_contains(array_of(RAW_COLUMNS), F.col("column_name")).alias("known"),
             "file_status",
         )
 
@@ -44,43 +57,55 @@ class RawExports:
 
         ``unknown_values`` holds the record's other cells and ``absent_columns`` names what its file lacks.
         """
-        usable = self._body().where("size(fields) <= size(names)")
-        cells = usable.selectExpr("*", f"transform(fields, field -> {text.null_if_missing('field')}) AS cells")
-        return cells.selectExpr(
+
+        def cell(index: Column) -> Column:
+            return text.null_if_missing(F.get("fields", index))
+
+        records = self._accepted().withColumn("fields", F.explode("records"))
+        return records.where(F.size("fields") <= F.col("width")).select(
             "file_name",
-            *(f"get(cells, known_at[{index}]) AS {name}" for index, name in enumerate(RAW_COLUMNS)),
-            "transform(unknown_at, index -> get(cells, index)) AS unknown_values",
+            *(cell(F.get("known_at", place)).alias(name) for place, name in enumerate(RAW_COLUMNS)),
+            F.transform("unknown_at", cell).alias("unknown_values"),
             "absent_columns",
         )
 
     def rejected_files(self) -> DataFrame:
         """Files that cannot be cleaned, with the reason and the header as written."""
-        return self.layouts.where("file_status != 'accepted'").select("file_name", "file_status", "headers")
+        return self.files().where(F.col("file_status") != ACCEPTED).drop("names")
 
     def rejected_records(self) -> DataFrame:
         """Records of accepted files that have more fields than their header, so no cell can be trusted."""
-        too_long = self._body().where("size(fields) > size(names)")
-        return too_long.selectExpr("file_name", "size(names) AS expected_fields", "fields")
+        return self._accepted().select(
+            "file_name", F.col("width").alias("expected_fields"), F.explode("overlong_records").alias("fields")
+        )
 
     def rejects(self) -> dict[str, DataFrame]:
         """Both reports on what was left out, by name."""
         return {"rejected_files": self.rejected_files(), "rejected_records": self.rejected_records()}
 
-    def _body(self) -> DataFrame:
-        accepted = self.layouts.where("file_status = 'accepted'")
-        return self.records.join(accepted, "path").where("position != header_position")
-
-
-def _layouts(records: DataFrame) -> DataFrame:
-    headers = first_records(records)
-    named = headers.selectExpr("*", f"transform(headers, header -> {text.column_name('header')}) AS names")
-    return named.selectExpr(
-        "*",
-        "url_decode(replace(substring_index(path, '/', -1), '+', '%2B')) AS file_name",
-        f"""CASE WHEN size(array_distinct(names)) < size(names) THEN 'name_collision'
-                 WHEN size(array_except(array({literals(REQUIRED_COLUMNS)}), names)) > 0 THEN 'missing_required'
-                 ELSE 'accepted' END AS file_status""",
-        f"transform({_KNOWN}, name -> int(array_position(names, name)) - 1) AS known_at",
-        f"transform(array_except(names, {_KNOWN}), name -> int(array_position(names, name)) - 1) AS unknown_at",
-        f"array_except({_KNOWN}, names) AS absent_columns",
+    def _accepted(self) -> DataFrame:
+        return self.blocks.where(F.col("file_status") == ACCEPTED)
+
+
+def _with_layout(blocks: DataFrame) -> DataFrame:
+    """Add what a block's header says: whether the file is usable, and at which index each column stands."""
+    known = array_of(RAW_COLUMNS)
+
+    def index_of(name: Column) -> Column:
+        return F.array_position("names", name).cast("int") - 1
+
+    status = (
+        F.when(F.size(F.array_distinct("names")) < F.size("names"), "name_collision")
+        .when(F.size(F.array_except(array_of(REQUIRED_COLUMNS), "names")) > 0, "missing_required")
+        .otherwise(ACCEPTED)
+    )
+    return blocks.withColumn("names", F.transform("headers", text.column_name)).withColumns(
+        {
+            "file_status": status,
+            "width": F.size("headers"),
+            "known_at": F.transform(known, index_of),
+            "unknown_at": F.transform(F.array_except("names", known), index_of),
+            "absent_columns": F.array_except(known, "names"),
+            "overlong_records": F.filter("records", lambda fields: F.size(fields) > F.size("headers")),
+        }
     )

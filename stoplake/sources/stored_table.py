@@ -1,4 +1,4 @@
-"""Updates to a partitioned Parquet folder that survive a stop at any moment.
+"""Upserts into a partitioned Parquet folder of summaries, which survive a stop at any moment.
 
 Overwriting a partition deletes it and then moves the new one in, so a stop in between would lose its rows. The new
 contents are therefore staged first and noted as pending; the next writer finishes whatever is still pending. There
@@ -9,9 +9,9 @@ import json
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stoplake.functions.quoting import literals
 from stoplake.operators.frames import local_frame, without
 from stoplake.sources import files
 
@@ -37,12 +37,6 @@ class StoredTable:
         """The folder of the table's data files."""
         return f"{self.path}/rows"
 
-    @property
-    def partition_folder(self) -> str:
-        """SQL for the folder, below ``rows_path``, that a row belongs in."""
-        levels = (f"'{name}=' || coalesce(string({name}), '{_NULL_FOLDER}')" for name in self.partition_by)
-        return f"concat_ws('/', {', '.join(levels)})"
-
     def prepare(self) -> None:
         """Create the table if absent and finish an interrupted update. Call this before reading rows to change."""
         files.make_folder(self.spark, self.rows_path)
@@ -54,9 +48,7 @@ class StoredTable:
         if not files.exists(self.spark, self.rows_path):
             return local_frame(self.spark, [], self.schema)
         rows = self.spark.read.schema(self.schema).parquet(self.rows_path)
-        if folders is None:
-            return rows
-        return rows.where(f"{self.partition_folder} IN ({literals(folders)})" if folders else "false")
+        return rows if folders is None else rows.where(self._partition_folder().isin(*folders))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], superseded: DataFrame | None = None) -> None:
         """Store ``rows`` in place of the rows with the same ``keys``, rewriting only the partitions they touch.
@@ -104,4 +96,9 @@ class StoredTable:
 
     def _folders_of(self, rows: DataFrame) -> set[str]:
         partitions = rows.select(*self.partition_by).distinct()
-        return {folder for (folder,) in partitions.selectExpr(self.partition_folder).collect()}
+        return {folder for (folder,) in partitions.select(self._partition_folder()).collect()}
+
+    def _partition_folder(self) -> Column:
+        """The folder, below ``rows_path``, that a row belongs in."""
+        values = (F.coalesce(F.col(name).cast("string"), F.lit(_NULL_FOLDER)) for name in self.partition_by)
+        return F.format_string("/".join(f"{name}=%s" for name in self.partition_by), *values)

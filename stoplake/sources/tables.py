@@ -45,7 +45,12 @@ def read_filter_states(spark: SparkSession, path: str) -> DataFrame:
     return reader.json(path, mode="FAILFAST") if path.endswith((".json", ".jsonl")) else reader.parquet(path)
 
 
-def _read(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table. Fails if it is not there."""
     path = f"{data_dir}/{name}.parquet"
     files.require(spark, path, f"Table {name}")
-    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    return path
+
+
+def _read(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
+    return (spark.read.schema(schema) if schema else spark.read).parquet(table_path(spark, data_dir, name))

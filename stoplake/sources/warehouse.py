@@ -1,20 +1,21 @@
 """The warehouse: a catalog table of all loaded stops, and the daily summary view over it."""
 
+import json
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stoplake.functions.quoting import identifier, literal
-from stoplake.reports.daily import DAILY_VIEW, daily_summary_query
+from stoplake.reports.daily import DAILY_SUMMARY_SQL, DAILY_VIEW
 from stoplake.schema import WAREHOUSE_TYPES, ddl
-from stoplake.sources import files
-from stoplake.sources.stored_table import StoredTable
+from stoplake.sources import archive, files
 
-_PARTITION_TYPES = {"load_id": "string", "year_of_stop": WAREHOUSE_TYPES["year_of_stop"]}
-_TABLE_TYPES = {name: kind for name, kind in WAREHOUSE_TYPES.items() if name not in _PARTITION_TYPES} | _PARTITION_TYPES
+_VERSION_PROPERTY = "stoplake.version"
 
 
 def new_load_id() -> str:
@@ -31,11 +32,12 @@ def checked_load_id(load_id: str) -> str:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The table ``database.table``, with its files under ``location``.
+    """The table ``database.table``, with its files under ``location``. There must be one writer at a time.
 
-    Besides the warehouse columns the table has ``load_id``, and is partitioned by it and by year. A load that is run
-    again under the same name replaces its own partitions, so it cannot double its rows. Files are sorted by date,
-    which lets a date range skip row groups much as an index would.
+    Besides the warehouse columns the table has ``load_id``, and is partitioned by it. Data files are never changed:
+    a job writes new folders and then publishes a small numbered file that says which folder holds each load. So a job
+    that is stopped at any moment has changed everything or nothing, and a load that is run again under the same name
+    replaces its own rows. Folders that the latest version no longer names are left for the operator to expire.
     """
 
     spark: SparkSession
@@ -53,40 +55,87 @@ class Warehouse:
         """The qualified name of the daily summary view."""
         return f"{identifier(self.database)}.{DAILY_VIEW}"
 
-    @property
-    def storage(self) -> StoredTable:
-        """The table's files."""
-        path = f"{self.location}/{self.table}"
-        return StoredTable(self.spark, path, ddl(_TABLE_TYPES), tuple(_PARTITION_TYPES), sort_by=("date_of_stop",))
-
     def open(self) -> None:
-        """Create the database and the table if absent, and finish a merge that was interrupted."""
-        self.storage.prepare()
-        root, rows = (literal(files.qualified(self.spark, path)) for path in (self.location, self.storage.rows_path))
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(self.database)} LOCATION {root}")
+        """Create the database and the table if absent, and point the table at the latest published loads."""
+        files.make_folder(self.spark, self._root)
+        home = literal(files.qualified(self.spark, self.location))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(self.database)} LOCATION {home}")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(_TABLE_TYPES)}) USING parquet "
-            f"PARTITIONED BY ({', '.join(_PARTITION_TYPES)}) LOCATION {rows}"
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(WAREHOUSE_TYPES)}, load_id string) USING parquet "
+            f"PARTITIONED BY (load_id) LOCATION {literal(self._root)} TBLPROPERTIES ('{_VERSION_PROPERTY}' = 0)"
         )
-        self.refresh()
-
-    def refresh(self) -> None:
-        """Bring the catalog up to date with the table's files."""
-        self.spark.catalog.recoverPartitions(self.name)
+        self._update_catalog()
 
     def rows(self, load_id: str | None = None) -> DataFrame:
         """All stored rows, or those of one load."""
         table = self.spark.table(self.name)
-        return table if load_id is None else table.where(f"load_id = {literal(load_id)}")
+        return table if load_id is None else table.where(F.col("load_id") == load_id)
+
+    def loads(self) -> dict[str, str]:
+        """The current loads, each with the name of the folder that holds its rows."""
+        return self._loads_at(self._latest_version())
 
     def write_load(self, rows: DataFrame, load_id: str) -> None:
-        """Store rows that have the warehouse columns, ids included, as the load ``load_id``. Nothing is shuffled."""
-        typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in WAREHOUSE_TYPES.items()))
-        writer = typed.sortWithinPartitions("year_of_stop", "date_of_stop").write.partitionBy("year_of_stop")
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(f"{self.storage.rows_path}/load_id={checked_load_id(load_id)}")
-        self.refresh()
+        """Store rows that have the warehouse columns, ids included, as the load ``load_id``."""
+        self.publish({load_id: self.stage(rows, load_id)})
+
+    def copy_load(self, source: str, load_id: str) -> None:
+        """Store a copy of the Parquet dataset at ``source``, which has the warehouse's columns and types, as a load."""
+        folder = self._new_folder(load_id)
+        archive.copy_parquet(self.spark, source, f"{self._root}/{folder}")
+        self.publish({load_id: folder})
+
+    def stage(self, rows: DataFrame, load_id: str) -> str:
+        """Write the rows of a load, without a shuffle, to a new folder that no reader sees yet; return its name."""
+        folder, given = self._new_folder(load_id), dict(rows.dtypes)
+        casts = {name: rows[name].cast(kind) for name, kind in WAREHOUSE_TYPES.items() if given[name] != kind}
+        rows.withColumns(casts).select(*WAREHOUSE_TYPES).write.parquet(f"{self._root}/{folder}")
+        return folder
+
+    def publish(self, staged: Mapping[str, str]) -> None:
+        """Make the staged folders the contents of their loads, all at once."""
+        version = self._latest_version()
+        loads = self._loads_at(version) | dict(staged)
+        files.publish_note(self.spark, self._version_path(version + 1), json.dumps(loads, indent=1))
+        self._update_catalog()
 
     def create_daily_view(self) -> None:
         """Create or replace the daily summary view, which follows the table's current rows."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.daily_view} AS {daily_summary_query(self.name)}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.daily_view} AS {DAILY_SUMMARY_SQL.format(stops=self.name)}")
+
+    @property
+    def _root(self) -> str:
+        return files.qualified(self.spark, f"{self.location}/{self.table}")
+
+    def _new_folder(self, load_id: str) -> str:
+        return f"loads/{checked_load_id(load_id)}-{uuid4().hex[:12]}"
+
+    def _version_path(self, version: int) -> str:
+        return f"{self._root}/_versions/{version:010}.json"
+
+    def _latest_version(self) -> int:
+        name = files.last_name(self.spark, f"{self._root}/_versions/*.json")
+        return int(name.removesuffix(".json")) if name else 0
+
+    def _loads_at(self, version: int) -> dict[str, str]:
+        return json.loads(files.read_note(self.spark, self._version_path(version))) if version else {}
+
+    def _update_catalog(self) -> None:
+        """Register what has been published since the version that the catalog knows, which may be none."""
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+        if _VERSION_PROPERTY not in properties:
+            raise ValueError(f"The table {self.name} exists, but is not a warehouse table.")
+        known, latest = int(properties[_VERSION_PROPERTY]), self._latest_version()
+        if known == latest:
+            return
+        registered, additions = self._loads_at(known), []
+        for load_id, folder in self._loads_at(latest).items():
+            partition, place = f"PARTITION (load_id = {literal(load_id)})", literal(f"{self._root}/{folder}")
+            if load_id not in registered:
+                additions.append(f"{partition} LOCATION {place}")
+            elif folder != registered[load_id]:
+                self.spark.sql(f"ALTER TABLE {self.name} {partition} SET LOCATION {place}")
+        if additions:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(additions)}")
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = {latest})")
+        self.spark.catalog.refreshTable(self.name)

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stoplake.cleaning.raw import DEFAULT_CONFIG, CleanConfig, clean_values, prepare
-from stoplake.operators.frames import row_digest
+from stoplake.operators.duplicates import row_digest
 from stoplake.schema import RAW_COLUMNS, SECOND_SPELLINGS
-from stoplake.streaming.runner import start
+from stoplake.streaming.runner import start, state_on_disk
 
 _EXPORTED_AS = {canonical: spelling for spelling, canonical in SECOND_SPELLINGS.items()}
 RAW_SCHEMA = ", ".join(f"{_EXPORTED_AS.get(name, name)} string" for name in RAW_COLUMNS)
@@ -21,10 +21,11 @@ def clean_arrivals(
     A repeat is dropped however late it comes. The state holds a 32-byte digest per distinct row, not the row.
     """
     cells = prepare(raw)
-    keyed = cells.selectExpr("*", f"{row_digest(cells.columns)} AS _digest")
+    keyed = cells.withColumn("_digest", row_digest(*cells.columns))
     first_copies = _thin_out_repeats(keyed).dropDuplicates(["_digest"]).drop("_digest")
     writer = clean_values(first_copies, config).writeStream.format("parquet").option("path", output)
-    return start(raw.sparkSession, writer, checkpoint, interval)
+    with state_on_disk(raw.sparkSession):
+        return start(writer, checkpoint, interval)
 
 
 def _thin_out_repeats(keyed: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-# State that is never evicted must live on disk, not on the executors' heaps.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,28 +24,28 @@ def read_arrivals(spark: SparkSession, folder: str, schema: str, files_per_batch
 
 def replay(table: DataFrame, folder: str, schema: str, batches: int = 3) -> DataFrame:
     """All rows of a stored table as a stream of about ``batches`` batches, to backfill a job from history."""
-    rows = table.selectExpr(*StructType.fromDDL(schema).names)
+    rows = table.select(*StructType.fromDDL(schema).names)
     rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
     spark = table.sparkSession
     written = spark.read.schema(schema).parquet(folder).inputFiles()
     return read_arrivals(spark, folder, schema, ceil(len(written) / batches))
 
 
-def start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
+def start(writer: DataStreamWriter, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Start a job that runs every ``interval``, such as ``5 minutes``, or else stops when it has caught up."""
     triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _default_settings(spark, _STATE_ON_DISK):
-        return triggered.option("checkpointLocation", checkpoint).start()
+    return triggered.option("checkpointLocation", checkpoint).start()
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has not chosen itself, for the duration. A query copies them as it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Jobs that start in this block keep their state in RocksDB, as they must if it grows with the rows.
+
+    Settings that the session has chosen itself stay as they are.
+    """
+    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, settings[key])
+        spark.conf.set(key, _STATE_ON_DISK[key])
     try:
         yield
     finally:

@@ -7,13 +7,13 @@ can be found from slots alone, and even the busiest location has only 48 slots a
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stoplake.functions.measures import sums
 from stoplake.functions.times import moment
-from stoplake.operators.counting import not_null
-from stoplake.operators.frames import aggregate, union_all
+from stoplake.operators.frames import not_null, union_all
 from stoplake.schema import warehouse_columns
 from stoplake.sources.stored_table import StoredTable
 from stoplake.streaming.runner import start
@@ -22,7 +22,6 @@ SESSION_SCHEMA = warehouse_columns("seq_id", "location", "date_of_stop", "time_o
 PAUSE_MINUTES = 30
 
 _SPAN = "location string, first_at timestamp_ntz, last_at timestamp_ntz, total bigint"
-_BOUNDS = ("min(first_at) AS first_at", "max(last_at) AS last_at")
 
 
 def follow_patrol_sessions(
@@ -33,7 +32,7 @@ def follow_patrol_sessions(
     def absorb(batch: DataFrame, batch_id: int) -> None:
         SessionStore(batch.sparkSession, output).add(batch, batch_id)
 
-    return start(rows.sparkSession, rows.writeStream.foreachBatch(absorb), checkpoint, interval)
+    return start(rows.writeStream.foreachBatch(absorb), checkpoint, interval)
 
 
 @dataclass(frozen=True)
@@ -51,40 +50,38 @@ class SessionStore:
         """Take in one batch and replace the sessions that it changes. Adding a batch again changes nothing."""
         self._sessions.prepare()
         self._store_visits(rows, batch_id)
-        arrived = self._visits().where(f"batch_id = {batch_id}")
-        new_slots = aggregate(arrived, ["location", "slot"], *_BOUNDS).selectExpr("*", "true AS is_new")
-        nearby = self._sessions.read().join(arrived, "location", "left_semi").selectExpr("*", "false AS is_new")
+        arrived = self._visits().where(F.col("batch_id") == batch_id)
+        new_slots = arrived.groupBy("location", "slot").agg(*_bounds()).withColumn("is_new", F.lit(True))
+        nearby = self._sessions.read().join(arrived, "location", "left_semi").withColumn("is_new", F.lit(False))
 
         spans = _changed_sessions(union_all([new_slots, nearby])).persist()
         try:
-            superseded = spans.where("NOT is_new AND first_at != session_start")
+            superseded = spans.where(~F.col("is_new") & (F.col("first_at") != F.col("session_start")))
             self._sessions.upsert(self._recount(spans), ["location", "first_at"], superseded)
         finally:
             spans.unpersist()
 
     def _store_visits(self, rows: DataFrame, batch_id: int) -> None:
-        timed = rows.selectExpr("location", "seq_id", f"{moment('date_of_stop', 'time_of_stop')} AS moment")
-        visits = aggregate(
-            not_null(timed, "location", "moment"),
-            ["location", f"{_slot('moment')} AS slot", "seq_id"],
-            "min(moment) AS first_at",
-            "max(moment) AS last_at",
-            "count(*) AS total",
+        timed = rows.withColumn("moment", moment(F.col("date_of_stop"), F.col("time_of_stop")))
+        visits = (
+            not_null(timed, "location", "moment")
+            .groupBy("location", _slot("moment").alias("slot"), "seq_id")
+            .agg(F.min("moment").alias("first_at"), F.max("moment").alias("last_at"), F.count("*").alias("total"))
         )
         visits.write.mode("overwrite").parquet(f"{self.path}/visits/batch_id={batch_id}")
 
     def _recount(self, spans: DataFrame) -> DataFrame:
         """Count the changed sessions from their visits. Joining by slot spreads a busy location over many tasks."""
-        slots = f"explode(sequence({_slot('first_at')}, {_slot('last_at')})) AS slot"
-        covered = spans.selectExpr("location", "session_start", slots).distinct()
-        sessions = aggregate(
-            self._visits().join(covered, ["location", "slot"]),
-            ["location", "session_start"],
-            *_BOUNDS,
-            "sum(total) AS total",
-            "count(DISTINCT seq_id) AS stops",
+        slots = F.explode(F.sequence(_slot("first_at"), _slot("last_at")))
+        covered = spans.select("location", "session_start", slots.alias("slot")).distinct()
+        return (
+            self._visits()
+            .join(covered, ["location", "slot"])
+            .groupBy("location", "session_start")
+            .agg(*_bounds(), *sums("total"), F.count_distinct("seq_id").alias("stops"))
+            .withColumn("year", F.year("first_at"))
+            .drop("session_start")
         )
-        return sessions.selectExpr("*", "year(first_at) AS year").drop("session_start")
 
     def _visits(self) -> DataFrame:
         schema = f"{_SPAN}, slot bigint, seq_id string, batch_id bigint"
@@ -100,16 +97,21 @@ def _changed_sessions(spans: DataFrame) -> DataFrame:
     """Give overlapping or close spans their common ``session_start``; keep the sessions that hold a new span."""
     in_order = Window.partitionBy("location").orderBy("first_at", "last_at", "is_new")
     reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opening = f"IF(first_at < reached + INTERVAL {PAUSE_MINUTES} MINUTES, NULL, first_at)"
+    continues = F.timestamp_diff("MINUTE", "reached", "first_at") < PAUSE_MINUTES
     return (
-        spans.selectExpr("location", "first_at", "last_at", "is_new", "year")
+        spans.select("location", "first_at", "last_at", "is_new", "year")
         .withColumn("reached", reached)
-        .withColumn("session_start", F.max(F.expr(opening)).over(in_order))
+        .withColumn("session_start", F.max(F.when(continues, None).otherwise(F.col("first_at"))).over(in_order))
         .withColumn("changed", F.max("is_new").over(Window.partitionBy("location", "session_start")))
         .where("changed")
         .drop("reached", "changed")
     )
 
 
-def _slot(at: str) -> str:
-    return f"(unix_date(date({at})) * {24 * 60 // PAUSE_MINUTES}L + (hour({at}) * 60 + minute({at})) div {PAUSE_MINUTES})"
+def _bounds() -> list[Column]:
+    return [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
+
+
+def _slot(at: str) -> Column:
+    minutes = F.unix_date(F.to_date(at)).cast("bigint") * 24 * 60 + F.hour(at) * 60 + F.minute(at)
+    return F.floor(minutes / PAUSE_MINUTES)

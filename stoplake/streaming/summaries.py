@@ -1,15 +1,16 @@
 """Aggregates that follow the warehouse rows: the daily summary, headline figures and sliding activity windows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stoplake.dashboard.filters import TESTED_COLUMNS, for_all_filters, matching_rows
 from stoplake.functions.measures import count_set
 from stoplake.functions.times import moment
 from stoplake.jobs.daily_summary import DailySummaryStore
-from stoplake.operators.frames import aggregate, local_frame, union_all
+from stoplake.operators.frames import local_frame, union_all
 from stoplake.reports.daily import DAILY_INPUTS
-from stoplake.reports.exploratory import HEADLINE_FLAGS, headline_figures
+from stoplake.reports.exploratory import HEADLINE_FLAGS, headline_counts, headline_figures
 from stoplake.schema import warehouse_columns
 from stoplake.sources import files
 from stoplake.sources.datasets import store
@@ -20,6 +21,10 @@ DAILY_SCHEMA = warehouse_columns(*DAILY_INPUTS)
 HEADLINE_SCHEMA = warehouse_columns(*TESTED_COLUMNS, *HEADLINE_FLAGS.values())
 ACTIVITY_SCHEMA = warehouse_columns("sub_agency", "date_of_stop", "time_of_stop", "accident", "alcohol")
 
+_WINDOW_SCHEMA = (
+    "sub_agency string, window_start timestamp_ntz, total bigint, accidents bigint, alcohol_related bigint, year int"
+)
+
 
 def follow_daily_summary(rows: DataFrame, output: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """After each batch, upsert the dates that it touches into the ``DailySummaryStore`` at ``output``."""
@@ -27,7 +32,7 @@ def follow_daily_summary(rows: DataFrame, output: str, checkpoint: str, interval
     def upsert(batch: DataFrame, batch_id: int) -> None:
         DailySummaryStore(batch.sparkSession, output).add(batch, f"batch-{batch_id}")
 
-    return start(rows.sparkSession, rows.writeStream.foreachBatch(upsert), checkpoint, interval)
+    return start(rows.writeStream.foreachBatch(upsert), checkpoint, interval)
 
 
 def follow_headline_figures(
@@ -38,44 +43,34 @@ def follow_headline_figures(
     The state is one row per filter and sub-agency. The filters must stay the same for the life of a checkpoint.
     """
     spark = rows.sparkSession
-    counts = aggregate(
-        for_all_filters(rows, saved_filters, matching_rows),
-        ["filter_id", "sub_agency"],
-        "count(*) AS total",
-        *(f"{count_set(flag)} AS {flag}" for flag in HEADLINE_FLAGS.values()),
-    )
+    counts = headline_counts(for_all_filters(rows, saved_filters, matching_rows), ["filter_id"])
 
     def publish(totals: DataFrame, _batch_id: int | None = None) -> None:
         store(headline_figures(union_all([totals, saved_filters.select("filter_id")]), ["filter_id"]), output)
 
     if not files.exists(spark, output):
         publish(local_frame(spark, [], counts.schema.toDDL()))
-    return start(spark, counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, interval)
+    return start(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, interval)
 
 
 def activity_table(spark: SparkSession, path: str) -> StoredTable:
     """The stored window counts. They grow with the calendar, not with the rows, so a partition holds a year."""
-    schema = (
-        "sub_agency string, window_start timestamp_ntz, total bigint, accidents bigint, alcohol_related bigint, year int"
-    )
-    return StoredTable(spark, path, schema, ("year",), sort_by=("window_start",))
+    return StoredTable(spark, path, _WINDOW_SCHEMA, ("year",), sort_by=("window_start",))
 
 
 def follow_activity_windows(
     rows: DataFrame, output: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Count each sub-agency's rows in three-hour windows that start every hour, into the ``activity_table``."""
-    timed = rows.selectExpr("*", f"{moment('date_of_stop', 'time_of_stop')} AS moment")
-    counts = aggregate(
-        timed,
-        ["sub_agency", "window(moment, '3 hours', '1 hour')"],
-        "count(*) AS total",
-        f"{count_set('accident')} AS accidents",
-        f"{count_set('alcohol')} AS alcohol_related",
+    timed = rows.withColumn("moment", moment(F.col("date_of_stop"), F.col("time_of_stop")))
+    counts = timed.groupBy("sub_agency", F.window("moment", "3 hours", "1 hour")).agg(
+        F.count("*").alias("total"),
+        count_set("accident").alias("accidents"),
+        count_set("alcohol").alias("alcohol_related"),
     )
-    windows = counts.selectExpr("*", "window.start AS window_start", "year(window.start) AS year").drop("window")
+    windows = counts.withColumns({"window_start": F.col("window.start"), "year": F.year("window.start")}).drop("window")
 
     def upsert(changed: DataFrame, _batch_id: int) -> None:
         activity_table(changed.sparkSession, output).upsert(changed, ["sub_agency", "window_start"])
 
-    return start(rows.sparkSession, windows.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, interval)
+    return start(windows.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, interval)

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from stoplake.cleaning.cells import canonical_name, normalize_names, null_missing
 from stoplake.cleaning.raw import CleanConfig, clean, clean_values
@@ -70,7 +71,7 @@ def test_time_features(spark):
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text("abZ éÑßǆİ中1'-/|$\\\t\n\xa0́", max_size=12), min_size=40, max_size=40))
 def test_title_case_agrees_with_python(spark, texts):
-    titled = text_rows(spark, [{"given": given} for given in texts]).selectExpr("given", text.title("given"))
+    titled = text_rows(spark, [{"given": given} for given in texts]).select("given", text.title(F.col("given")))
     assert tuples(titled) == [(given, given.strip().title()) for given in texts]
 
 
@@ -91,7 +92,7 @@ def test_headers_get_the_same_name_as_columns_and_as_rows(spark):
     }
     assert {header: canonical_name(header) for header in names} == names
     headers = text_rows(spark, [{"header": header} for header in names])
-    assert dict(tuples(headers.selectExpr("header", text.column_name("header")))) == names
+    assert dict(tuples(headers.select("header", text.column_name(F.col("header"))))) == names
 
 
 def test_colliding_names_are_refused(spark):

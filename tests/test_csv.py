@@ -20,34 +20,47 @@ from tests.support import settings, sorted_tuples, text_rows, tuples
 HEADER = "Date Of Stop,Time Of Stop,Latitude,Longitude"
 
 
-def records_in(spark, path, split_bytes):
+@pytest.fixture(params=[0, csv_records.WHOLE_FILE_LIMIT], ids=["in splits", "whole"])
+def whole_file_limit(request):
+    return request.param
+
+
+def assert_reads_as(spark, path, split_bytes, whole_file_limit, records):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-        records = csv_records.read_records(spark, str(path))
-    return [fields for (fields,) in tuples(records.orderBy("position").select("fields"))]
+        chunks = csv_records.read_chunks(spark, str(path), whole_file_limit)
+    blocks = csv_records.tokenize(chunks).collect()
+    assert [block.headers for block in blocks] == [records[0]] * len(blocks)
+    assert sum(block.is_first for block in blocks) == 1
+    assert sorted(record for block in blocks for record in block.records) == sorted(records[1:])
 
 
 @pytest.mark.parametrize("split_bytes", [41, 500, 1 << 20])
-def test_records_survive_any_split(spark, tmp_path, split_bytes):
+def test_records_survive_any_split(spark, tmp_path, whole_file_limit, split_bytes):
     rng = random.Random(split_bytes)
     texts = [*(text for text in TEXTS if len(text) < 20), "no quotes\n" * 15, '",\n"', '\n","\n']
     records = [rng.choices(texts, k=rng.randint(2, 4)) for _ in range(60)]
     with open(tmp_path / "big.csv", "w", newline="", encoding="utf-8-sig") as file:
         for record in records:
             csv.writer(file, quoting=rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])).writerow(record)
-    assert records_in(spark, tmp_path, split_bytes) == records
+    assert_reads_as(spark, tmp_path, split_bytes, whole_file_limit, records)
 
 
-def test_a_stray_quote_spoils_nothing(spark, tmp_path):
+def test_a_stray_quote_spoils_nothing(spark, tmp_path, whole_file_limit):
     content = 'a,5" pipe,b\nc,"two\nlines",6" pipe\n"quoted"tail,d\ne,f'
     (tmp_path / "stray.csv").write_text(content)
-    assert records_in(spark, tmp_path, 16) == list(csv.reader(io.StringIO(content)))
+    assert_reads_as(spark, tmp_path, 16, whole_file_limit, list(csv.reader(io.StringIO(content))))
+
+
+def test_a_lone_carriage_return_is_text(spark, tmp_path, whole_file_limit):
+    (tmp_path / "returns.csv").write_bytes(b'\r\na\rb,c\r\n"d\r",e\r\r\n\nf,\xff\r')
+    assert_reads_as(spark, tmp_path, 16, whole_file_limit, [["a\rb", "c"], ["d\r", "e\r"], ["f", "\ufffd"]])
 
 
-def test_very_long_fields_are_read_whole(spark, tmp_path):
+def test_very_long_fields_are_read_whole(spark, tmp_path, whole_file_limit):
     field = 'say "x", ' * 30_000
     with open(tmp_path / "long.csv", "w", newline="") as file:
-        csv.writer(file).writerow(["a", field, *["b"] * 20_000])
-    assert records_in(spark, tmp_path, 1 << 20) == [["a", field, *["b"] * 20_000]]
+        csv.writer(file).writerows([["a", field, *["b"] * 20_000]] * 2)
+    assert_reads_as(spark, tmp_path, 1 << 20, whole_file_limit, [["a", field, *["b"] * 20_000]] * 2)
 
 
 def test_cleaning_job_accounts_for_everything(spark, tmp_path):
@@ -85,7 +98,6 @@ def test_cleaning_job_accounts_for_everything(spark, tmp_path):
 
 
 @pytest.mark.parametrize("columns", [["only"], ["first", "second"]])
-@pytest.mark.parametrize("whole_file_limit", [0, csv_records.WHOLE_FILE_LIMIT])
 def test_text_survives_a_round_trip(spark, tmp_path, columns, whole_file_limit):
     values = [*(text for text in TEXTS if text), "\0", "a\0b", None]
     frame = text_rows(spark, [dict.fromkeys(columns, value) for value in values])
@@ -95,7 +107,6 @@ def test_text_survives_a_round_trip(spark, tmp_path, columns, whole_file_limit):
     assert sorted_tuples(cells) == sorted_tuples(frame)
 
 
-@pytest.mark.parametrize("whole_file_limit", [0, csv_records.WHOLE_FILE_LIMIT])
 def test_part_files_with_different_headers_are_refused(spark, tmp_path, whole_file_limit):
     (tmp_path / "1.csv").write_text("make,model\na,b\n")
     (tmp_path / "2.csv").write_text("model,make\nb,a\n")

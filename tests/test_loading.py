@@ -11,7 +11,7 @@ from stoplake.jobs.daily_summary import DailySummaryStore
 from stoplake.operators.frames import local_frame
 from stoplake.plans import loading, loading_sql
 from stoplake.schema import STOP_TYPES, WAREHOUSE_TYPES
-from stoplake.sources import tables
+from stoplake.sources import files, tables
 from stoplake.sources.database import embedded_table
 from stoplake.sources.stored_table import StoredTable
 from stoplake.sources.warehouse import Warehouse
@@ -110,7 +110,7 @@ def test_merging_twice_changes_only_ids(spark, tmp_path, warehouse, small_dir):
         assert_equals_sql(warehouse.rows().select(*STOP_TYPES), duckdb_over(small_dir), expected)
 
 
-@pytest.mark.parametrize("step", [(merge, "append_rows"), (StoredTable, "replace_partitions"), (StoredTable, "_apply")])
+@pytest.mark.parametrize("step", [(Warehouse, "stage"), (files, "publish_note"), (Warehouse, "create_daily_view")])
 def test_merge_restarts_without_loss_or_doubling(spark, tmp_path, warehouse, monkeypatch, step):
     stored = [("a", 2023), ("a", 2024), ("b", 2024), (None, None)]
     seed(warehouse, warehouse_rows(spark, [{"seq_id": key, "year_of_stop": year} for key, year in stored]))

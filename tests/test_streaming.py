@@ -8,7 +8,7 @@ from stoplake.jobs.daily_summary import DailySummaryStore
 from stoplake.operators.frames import local_frame
 from stoplake.sources import tables
 from stoplake.streaming import ingest, sessions, summaries
-from stoplake.streaming.runner import read_arrivals, replay, start
+from stoplake.streaming.runner import read_arrivals, replay, start, state_on_disk
 from tests.support import sorted_tuples, text_rows, warehouse_rows
 
 
@@ -95,6 +95,7 @@ def test_replay_sends_every_row_once_in_several_batches(spark, tmp_path, small_d
     stream = replay(table, str(tmp_path / "in"), "id bigint", batches)
     settings_before = spark.conf.getAll
     writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
-    start(spark, writer, str(tmp_path / "checkpoint")).awaitTermination()
+    with state_on_disk(spark):
+        start(writer, str(tmp_path / "checkpoint")).awaitTermination()
     assert (len(sizes), sum(sizes)) == (batches, table.count())
     assert spark.conf.getAll == settings_before
