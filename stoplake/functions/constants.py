@@ -7,6 +7,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def is_one_of(text: Column, choices: Iterable[str]) -> Column:
+    """``text.isin(choices)``, for a vocabulary that is tested on many columns."""
+    return text.isin(_literals(tuple(choices)))
+
+
 def array_of(texts: Iterable[str]) -> Column:
     """A constant array of texts."""
     return _array(tuple(texts))
@@ -17,9 +22,14 @@ def map_of(entries: Mapping[str, Hashable]) -> Column:
     return _map(tuple(entries), tuple(entries.values()))
 
 
+@lru_cache
+def _literals(texts: tuple[str, ...]) -> list[Column]:
+    return [F.lit(text) for text in texts]
+
+
 @lru_cache
 def _array(texts: tuple[str, ...]) -> Column:
-    return F.lit(list(texts)).cast("array<string>")
+    return F.array(_literals(texts)).cast("array<string>")
 
 
 @lru_cache

@@ -11,7 +11,6 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stoplake.functions.constants import map_of
 from stoplake.functions.text import lower
 from stoplake.functions.times import day
 
@@ -25,9 +24,9 @@ _LOOSE_CLOCK = r"\A(?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d\z"
 
 def flag(text: Column, yes: Sequence[str], no: Sequence[str]) -> Column:
     """True or false for the given lower-case spellings, whatever their case and padding."""
-    meanings = map_of(dict.fromkeys(yes, True) | dict.fromkeys(no, False))
     # Nearly every flag is the first spelling of no, capitalised, which needs no stripping or lookup.
-    return F.when(text == no[0].title(), False).otherwise(F.try_element_at(meanings, lower(text)))
+    place = F.when(text == no[0].title(), 1).otherwise(F.find_in_set(lower(text), F.lit(",".join([*no, *yes]))))
+    return F.nullifzero(place) > len(no)
 
 
 def bounded_number(text: Column, low: float, high: float) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stoplake.functions.constants import array_of, map_of
+from stoplake.functions.constants import is_one_of, map_of
 from stoplake.schema import MISSING_TOKENS, SECOND_SPELLINGS
 
 # Every character with the Unicode White_Space property.
@@ -46,7 +46,7 @@ def squeeze(text: Column) -> Column:
 
 def null_if_in(text: Column, values: Iterable[str]) -> Column:
     """Null where the text is one of ``values``."""
-    return F.when(~F.array_contains(array_of(values), text), text)
+    return F.when(~is_one_of(text, values), text)
 
 
 def null_if_missing(text: Column) -> Column:
@@ -56,7 +56,7 @@ def null_if_missing(text: Column) -> Column:
 
 def restrict(text: Column, allowed: Iterable[str], other: str) -> Column:
     """Keep allowed values; everything else, null included, becomes ``other``."""
-    return F.when(text.isin(*allowed), text).otherwise(other)
+    return F.when(is_one_of(text, allowed), text).otherwise(other)
 
 
 def of_length(text: Column, length: int) -> Column:
@@ -66,7 +66,8 @@ def of_length(text: Column, length: int) -> Column:
 
 def recode(text: Column, aliases: Mapping[str, str]) -> Column:
     """Replace whole values that are aliases; other values pass through."""
-    return F.coalesce(F.try_element_at(map_of(aliases), text), text)
+    # Spark searches a map entry by entry, so values that are no alias are told apart by hash first.
+    return F.when(is_one_of(text, aliases), map_of(aliases)[text]).otherwise(text)
 
 
 def column_name(header: Column) -> Column:

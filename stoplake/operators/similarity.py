@@ -38,7 +38,7 @@ def trigram_overlaps(texts: DataFrame, prototypes: DataFrame, key: str, text: st
 
     def postings(frame: DataFrame, name: str, size: str) -> DataFrame:
         grams = frame.select(F.col(key).alias(name), trigrams(F.col(text)).alias("grams"))
-        return grams.withColumn(size, F.size("grams")).select(name, size, F.explode("grams").alias("gram"))
+        return grams.withColumn(size, F.size("grams")).select(name, size, F.explode_outer("grams").alias("gram"))
 
     hits = postings(texts, key, "size").join(postings(prototypes, "prototype", "prototype_size"), "gram")
     return count_by(hits, key, "size", "prototype", "prototype_size", total="shared", keep_nulls=True)

@@ -1,15 +1,23 @@
-"""A Spark session with the settings that suit these jobs. The library also works in any other session."""
+"""The Spark settings that suit these jobs. They affect speed only: results are the same in any session."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    # Adaptive execution splits the join partitions of hot keys, such as the busiest location.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Settings that a running session can still take.
+RUNTIME_SETTINGS = {
+    # Split the join partitions of a hot key, such as the busiest location, even if that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles methods above 8,000 bytes, which a fused 47-column projection exceeds.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # With a class loader per session, generated code is compiled again for the tasks and for every stream.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # One run of the reports or the dashboard generates more classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -17,4 +25,14 @@ SETTINGS = {
 
 def open_session(name: str = "stoplake", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master and the resources come from ``spark-submit`` or ``overrides``."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(overrides or {})}).getOrCreate()
+    set_defaults(spark)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str] = RUNTIME_SETTINGS) -> list[str]:
+    """Apply those of the settings that the session has not chosen itself, and return their keys."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset

@@ -42,7 +42,8 @@ class RawExports:
 
     def header_fields(self) -> DataFrame:
         """Every header field with its canonical name, whether that is a known column, and the file's status."""
-        fields = self.files().select("*", F.posexplode("names").alias("index", "column_name"))
+        # For a plain explode Spark would work out the names twice more, only to check that there are any.
+        fields = self.files().select("*", F.posexplode_outer("names").alias("index", "column_name"))
         return fields.select(
             "file_name",
             (F.col("index") + 1).alias("position"),

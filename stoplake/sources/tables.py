@@ -1,8 +1,13 @@
-"""The five Parquet tables of a data folder, each stored as ``<name>.parquet``."""
+"""The five Parquet tables of a data folder, each stored as ``<name>.parquet``.
+
+Every ready-made plan starts here, often in a session that was opened elsewhere. So reading a table also applies those
+of ``session.RUNTIME_SETTINGS`` that the session has not chosen itself.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stoplake.schema import WAREHOUSE_TYPES, ddl
+from stoplake.session import set_defaults
 from stoplake.sources import files
 
 FILTER_STATE_SCHEMA = (
@@ -53,4 +58,5 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
+    set_defaults(spark)
     return (spark.read.schema(schema) if schema else spark.read).parquet(table_path(spark, data_dir, name))
