@@ -97,7 +97,7 @@ def with_time_features(stops: DataFrame) -> DataFrame:
         features |= {
             "day_of_week": times.weekday_name(date),
             "month": F.month(date).cast("tinyint"),
-            "year_of_stop": F.year(date).cast("smallint"),
+            "year_of_stop": F.year(date).try_cast("smallint"),
         }
     return stops.withColumns(features)
 

@@ -16,6 +16,11 @@ def day(value: datetime.date) -> Column:
     return F.to_date(F.lit(value.isoformat()))
 
 
+def valid_clock(clock: Column) -> Column:
+    """The text if it is exactly a valid ``HH:mm:ss``, else null."""
+    return F.when(clock.rlike(_CLOCK), clock)
+
+
 def hour_of(clock: Column) -> Column:
     """The hour of a valid ``HH:mm:ss`` text."""
     return F.substring(clock, 1, 2).cast("tinyint")

@@ -38,14 +38,18 @@ class DailySummaryStore:
         partials = f"{self.path}/partials"
         added = store(agency_days(rows), f"{partials}/load_id={checked_load_id(load_id)}")
         touched = added.select("date_of_stop").distinct()
-        affected = matching(self.spark.read.schema(added.schema).parquet(partials), added, ["date_of_stop"])
-        self._table.upsert(summarize_days(affected).withColumn("year", F.year("date_of_stop")), ["date_of_stop"])
+        every_load = self.spark.read.schema(added.schema).parquet(partials)
+        self.upsert(summarize_days(matching(every_load, added, ["date_of_stop"])))
         return touched
 
+    def upsert(self, days: DataFrame) -> None:
+        """Replace the summary rows of these dates."""
+        self._table.upsert(days.withColumn("year", F.year("date_of_stop")), ["date_of_stop"])
+
     def read(self) -> DataFrame:
         """The current summary."""
         return self._table.read().drop("year")
 
     @property
     def _table(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.path}/summary", ddl(_SUMMARY_TYPES), ("year",), ("date_of_stop",))
+        return StoredTable(self.spark, f"{self.path}/summary", ddl(_SUMMARY_TYPES), "year", sort_by=("date_of_stop",))

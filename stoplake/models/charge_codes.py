@@ -4,6 +4,7 @@ A text that training saw gets the charge that it most often had. Any other text
 trigrams of its consonant outline, which shortening and typing slips leave mostly intact.
 """
 
+import logging
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -21,6 +22,8 @@ from stoplake.operators.frames import local_frame, not_null
 from stoplake.sources.datasets import store
 from stoplake.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 # These two bound the classifier's size. Rarer charges are still predicted for the texts that they were seen with.
 HASH_BUCKETS = 1 << 12
 CLASSIFIER_CHARGES = 2000
@@ -80,7 +83,8 @@ def train_and_predict(rows: DataFrame, folder: str, cutoff: date = DEFAULT_CUTOF
     is_training = F.isnotnull("charge") & F.isnotnull("date_of_stop") & (F.col("date_of_stop") < day(cutoff))
     train(rows.where(is_training), f"{folder}/model")
     predictions = store(predict(rows.where(~is_training), f"{folder}/model"), f"{folder}/scores")
-    store(quality(predictions), f"{folder}/quality")
+    report = store(quality(predictions), f"{folder}/quality")
+    log.info("Held-out quality of the model in %s: %s", folder, report.first().asDict())
     return predictions
 
 

@@ -125,8 +125,9 @@ def train_and_score(rows: DataFrame, outcome: Outcome, folder: str, cutoff: date
     train(rows.where(is_training), outcome, f"{folder}/model")
     held_out = rows.where(~is_training & outcome.label().isNotNull())
     scores = store(score(held_out, outcome, f"{folder}/model"), f"{folder}/scores")
-    store(quality(scores), f"{folder}/quality")
-    log.info("Wrote the model, its held-out scores and their quality to %s", folder)
+    report = quality(scores)
+    store(report, f"{folder}/quality")
+    log.info("Held-out quality of the model in %s: %s", folder, report.first().asDict())
     return scores
 
 

@@ -113,7 +113,8 @@ YEAR_OVER_YEAR = """
            (sum(m.total) OVER (PARTITION BY m.sub_agency, m.violation_type, year(m.month_start)
                                ORDER BY m.month_start))::BIGINT AS year_to_date
     FROM months m LEFT JOIN months p ON p.sub_agency IS NOT DISTINCT FROM m.sub_agency
-         AND p.violation_type IS NOT DISTINCT FROM m.violation_type AND p.month_start = m.month_start - INTERVAL 1 YEAR"""
+         AND p.violation_type IS NOT DISTINCT FROM m.violation_type
+         AND p.month_start = m.month_start - INTERVAL 1 YEAR"""
 
 PEAK_HOUR_WINDOWS = """
     SELECT location, start_hour, count(*) AS window_total,
@@ -135,7 +136,8 @@ ENFORCEMENT_AROUND_FATALITIES = """
 STOPS = """
     SELECT seq_id, min(id) AS first_id, first(date_of_stop ORDER BY id) AS date_of_stop,
            first(sub_agency ORDER BY id) AS sub_agency, first(location ORDER BY id) AS location, count(*) AS row_count,
-           list_sort(list_distinct(list(charge))) AS charges, count(*) FILTER (violation_type = 'Citation') > 0 AS cited,
+           list_sort(list_distinct(list(charge))) AS charges,
+           count(*) FILTER (violation_type = 'Citation') > 0 AS cited,
            bool_or(accident = 1) AS accident, bool_or(search_conducted = 1) AS searched
     FROM violations WHERE seq_id IS NOT NULL GROUP BY seq_id"""
 

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from stoplake.cleaning.aliases import COLOR_ALIASES, MAKE_ALIASES
 from stoplake.plans.shared_sql import number, present, stripped
-from stoplake.schema import FLAGS
+from stoplake.schema import FLAGS, REQUIRED_COLUMNS
 
 
 def _upper(column: str) -> str:
@@ -25,7 +25,8 @@ def _recoded(column: str, aliases: Mapping[str, str], more: str = "") -> str:
     return f"CASE {_upper(column)} {cases} {more} ELSE {_upper(column)} END"
 
 
-_DATE = r"""CASE WHEN regexp_full_match(date_of_stop, '\d{1,2}/\d{1,2}/\d{4}') THEN try_strptime(date_of_stop, '%m/%d/%Y')
+_DATE = r"""CASE WHEN regexp_full_match(date_of_stop, '\d{1,2}/\d{1,2}/\d{4}')
+                 THEN try_strptime(date_of_stop, '%m/%d/%Y')
     WHEN regexp_full_match(date_of_stop, '\d{4}-\d{2}-\d{2}') THEN try_strptime(date_of_stop, '%Y-%m-%d') END::DATE"""
 _CLOCK = f"replace({stripped('time_of_stop')}, '.', ':')"
 _CLOCK_PARTS = f"list_transform(string_split({_CLOCK}, ':'), lambda part: lpad(part, 2, '0'))"
@@ -114,7 +115,7 @@ CLEANING_AUDIT = f"""
            count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM cleaned)) AS repeats_left
     FROM cleaned"""
 
-_VALIDATED = ("date_of_stop", "time_of_stop", "latitude", "longitude", "state", "driver_state", "dl_state", "race", "color")
+_VALIDATED = (*REQUIRED_COLUMNS, "state", "driver_state", "dl_state", "race", "color")
 CLEANING_LOSSES = f"WITH cells AS {canonical('raw_stops')} " + " UNION ALL ".join(
     [_losses("year", "vehicle_year"), *(_losses(name, name) for name in (*_VALIDATED, *FLAGS))]
 )

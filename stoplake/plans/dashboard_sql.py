@@ -77,7 +77,8 @@ FACET_OPTIONS = f"""
     UNION ALL {_LISTED_OPTIONS}
     UNION ALL SELECT filter_id, 'date', unnest([1, 2]), unnest([min_date, max_date])::VARCHAR
               FROM filter_states JOIN ({DATE_BOUNDS}) ON min_date IS NOT NULL
-    UNION ALL SELECT filter_id, 'time_of_day', unnest([1, 2, 3, 4]), unnest({TIME_OF_DAY_LIST}[:4]) FROM filter_states"""
+    UNION ALL SELECT filter_id, 'time_of_day', unnest([1, 2, 3, 4]), unnest({TIME_OF_DAY_LIST}[:4])
+              FROM filter_states"""
 
 OVERVIEW_TAB = _tab(
     (_ranking("types", "violation_type", 10), _NO_SHARE),

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stoplake.cleaning.delivery import restore_types
 from stoplake.jobs.reports import combine_bar_charts, write_exploratory_report
-from stoplake.plans.loading import delivery_as_csv
 from stoplake.reports import exploratory
 from stoplake.sources import tables
 from stoplake.workspace import scratch_path
@@ -12,7 +11,7 @@ from stoplake.workspace import scratch_path
 
 def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the summary and the tables of all 17 charts, and return those that are one count per label."""
-    source = delivery_as_csv(spark, data_dir)
+    source = tables.handoff_csv(spark, data_dir)
     return combine_bar_charts(write_exploratory_report(spark, source, scratch_path(spark, "exploratory-report")))
 
 

@@ -25,7 +25,9 @@ _MODES = ", ".join(
 
 
 def _flag_totals(*flags: str) -> str:
-    return " UNION ALL ".join(f"SELECT '{flag}' AS indicator, count(*) AS total FROM stops WHERE {flag}" for flag in flags)
+    return " UNION ALL ".join(
+        f"SELECT '{flag}' AS indicator, count(*) AS total FROM stops WHERE {flag}" for flag in flags
+    )
 
 
 def _with_shares(counted: str) -> str:
@@ -37,7 +39,9 @@ _CONTRIBUTED = counts("stops", "coalesce(contributed_to_accident::VARCHAR, 'nan'
 _WEEKDAYS = f"""
     SELECT name AS day_of_week, (SELECT count(*) FROM stops WHERE day_of_week = name) AS total
     FROM unnest({WEEKDAY_LIST}) AS days(name)"""
-_MONTHS = f"SELECT month, {MONTH_LIST}[month] AS month_name, total FROM ({counts('stops', 'month', 'month BETWEEN 1 AND 12')})"
+_MONTHS = f"""
+    SELECT month, {MONTH_LIST}[month] AS month_name, total
+    FROM ({counts("stops", "month", "month BETWEEN 1 AND 12")})"""
 
 TOP_VIOLATION_TYPES = f"{_WITH_STOPS} {counts('stops', 'violation_type', limit=10)}"
 TOP_DESCRIPTIONS = f"{_WITH_STOPS} {counts('stops', 'description', limit=15)}"

@@ -15,14 +15,13 @@ from stoplake.operators.row_ids import next_id, with_row_ids
 from stoplake.schema import WAREHOUSE_TYPES
 from stoplake.sources import handoff, tables
 from stoplake.sources.database import embedded_table
-from stoplake.sources.datasets import write_csv
 from stoplake.sources.warehouse import Warehouse
 from stoplake.workspace import scratch_path
 
 
 def read_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery read from CSV by column name, with its types restored."""
-    return handoff.read_cleaned(spark, delivery_as_csv(spark, data_dir))
+    return handoff.read_cleaned(spark, tables.handoff_csv(spark, data_dir))
 
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,15 +116,8 @@ def raw_to_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_to_warehouse(raw, scratch_path(spark, "handoff"), _empty_warehouse(spark), load_id="export")
 
 
-def delivery_as_csv(spark: SparkSession, data_dir: str) -> str:
-    """Write the delivery as headed CSV, the form in which the jobs receive it, and return the path."""
-    path = scratch_path(spark, "handoff")
-    write_csv(tables.handoff_stops(spark, data_dir), path)
-    return path
-
-
 def _warehouse_and_delivery(spark: SparkSession, data_dir: str) -> tuple[Warehouse, str]:
-    steps = (lambda: _warehouse_copy(spark, data_dir), lambda: delivery_as_csv(spark, data_dir))
+    steps = (lambda: _warehouse_copy(spark, data_dir), lambda: tables.handoff_csv(spark, data_dir))
     return tuple(run_concurrently(spark, *steps))
 
 

@@ -1,6 +1,6 @@
 """The daily summary: rows, severe outcomes and active sub-agencies for each date, the null date included."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stoplake.functions.measures import sum_set, sums
@@ -52,11 +52,20 @@ def latest_days(summary: DataFrame, n: int = 30) -> DataFrame:
 
 def agency_days(stops: DataFrame) -> DataFrame:
     """The daily figures per sub-agency. Unlike the summary's distinct count, these add up across deliveries."""
-    outcomes = (sum_set(flag).alias(name) for name, flag in DAILY_FLAGS.items())
-    return stops.groupBy("date_of_stop", "sub_agency").agg(F.count("*").alias("total_violations"), *outcomes)
+    return stops.groupBy("date_of_stop", "sub_agency").agg(*_totals())
 
 
 def summarize_days(partials: DataFrame) -> DataFrame:
     """The daily summary from the ``agency_days`` of any number of deliveries."""
     agencies_active = F.count_distinct("sub_agency").alias("agencies_active")
     return partials.groupBy("date_of_stop").agg(*sums(*DAILY_MEASURES), agencies_active)
+
+
+def running_daily_summary(stream: DataFrame) -> DataFrame:
+    """The daily summary of a stream. Streams cannot count distinct values, so each date keeps its few sub-agencies."""
+    agencies_active = F.size(F.collect_set("sub_agency")).cast("bigint").alias("agencies_active")
+    return stream.groupBy("date_of_stop").agg(*_totals(), agencies_active)
+
+
+def _totals() -> list[Column]:
+    return [F.count("*").alias("total_violations"), *(sum_set(flag).alias(name) for name, flag in DAILY_FLAGS.items())]

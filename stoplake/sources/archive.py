@@ -1,6 +1,7 @@
 """Files that are written byte for byte, each by the task that holds it. A repeated task writes the same files again."""
 
 import re
+from collections.abc import Callable
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -40,26 +41,24 @@ def restore_names(frame: DataFrame) -> DataFrame:
     return frame.withColumn("file_name", F.url_decode("file_name"))
 
 
-def copy_parquet(spark: SparkSession, source: str, folder: str, copy_limit: int = COPY_LIMIT) -> None:
-    """Copy a Parquet dataset into the new, flat ``folder``.
+def can_copy(spark: SparkSession, source: str, copy_limit: int = COPY_LIMIT) -> bool:
+    """Whether ``copy_parquet`` suits a dataset: no file is too large for one task, and no folder name is a column."""
+    parts = files.listing(spark, source)
+    return parts.columns[-1] == "content" and not files.has_file_over(parts, copy_limit)
 
-    Files are copied as they are, which is many times cheaper than decoding and encoding their rows. The rows are
-    rewritten only if a file is too large for one task, or if folder names hold some of the columns.
-    """
-    parts = spark.read.format("binaryFile").load(source)
-    is_partitioned = set(parts.columns) > {"path", "modificationTime", "length", "content"}
-    if is_partitioned or not parts.where(F.col("_metadata.file_size") > copy_limit).select("path").isEmpty():
-        spark.read.parquet(source).write.parquet(folder)
-        return
+
+def copy_parquet(spark: SparkSession, source: str, folder: str) -> int:
+    """Copy the files of a Parquet dataset into ``folder``, without decoding them, and return their number."""
     target = _task_folder(spark, folder)
 
     def copy_files(batches):
         for batch in batches:
-            for path, name in zip(batch["path"].to_pylist(), batch["name"].to_pylist(), strict=True):
-                fs.copy_files(quote(path, safe=":/@").replace("s3a://", "s3://", 1), f"{target}/part-{name}.parquet")
+            for part in batch.to_pylist():
+                fs.copy_files(part["uri"], f"{target}/part-{part['name']}.parquet")
             yield pa.record_batch({"written": [batch.num_rows]})
 
-    _run(parts.select("path", F.md5("path").alias("name")), copy_files)
+    uri = F.regexp_replace("_metadata.file_path", "^s3a:", "s3:")
+    return _run(files.listing(spark, source).select(uri.alias("uri"), F.md5("path").alias("name")), copy_files)
 
 
 def _task_folder(spark: SparkSession, folder: str) -> str:
@@ -67,5 +66,5 @@ def _task_folder(spark: SparkSession, folder: str) -> str:
     return files.arrow_uri(spark, folder)
 
 
-def _run(work: DataFrame, write) -> int:
+def _run(work: DataFrame, write: Callable) -> int:
     return work.mapInArrow(write, "written bigint").agg(sum_or_zero("written")).first()[0]

@@ -6,8 +6,10 @@ from typing import Literal
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from stoplake.concurrency import map_concurrently
+from stoplake.operators.frames import local_frame
+from stoplake.sources import files
 
-Format = Literal["csv", "parquet"]
+type Format = Literal["csv", "parquet"]
 
 # RFC 4180: a header, and quotes escaped by doubling, which leaves the backslash an ordinary character.
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
@@ -21,6 +23,11 @@ def csv_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(**_DIALECT, multiLine=True)
 
 
+def read_if_there(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet dataset at ``path``; no rows if nothing has been stored there yet."""
+    return spark.read.schema(schema).parquet(path) if files.exists(spark, path) else local_frame(spark, [], schema)
+
+
 def write_csv(frame: DataFrame, path: str) -> None:
     """Replace the folder ``path`` by headed CSV part files. Null is an empty field; outer white space survives."""
     frame.write.mode("overwrite").options(

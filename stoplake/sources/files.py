@@ -3,7 +3,8 @@
 from urllib.parse import quote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -18,6 +19,16 @@ def require(spark: SparkSession, path: str, what: str, advice: str = "") -> None
         raise FileNotFoundError(f"{what} not found at {path}. {advice}".strip())
 
 
+def listing(spark: SparkSession, path: str) -> DataFrame:
+    """One row per data file under ``path``. A file is opened only if its ``content`` is used."""
+    return spark.read.format("binaryFile").load(path)
+
+
+def has_file_over(listed: DataFrame, limit: int) -> bool:
+    """Whether a ``listing`` has a file of more than ``limit`` bytes. Spark settles that while it plans the scan."""
+    return not listed.where(F.col("_metadata.file_size") > limit).select("path").isEmpty()
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of everything that matches ``path``, the contents of folders included."""
     system, target = _resolve(spark, path)

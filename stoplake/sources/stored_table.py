@@ -5,31 +5,29 @@ contents are therefore staged first and noted as pending; the next writer finish
 must be one writer at a time.
 """
 
-import json
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stoplake.operators.frames import local_frame, without
+from stoplake.operators.frames import without
 from stoplake.sources import files
-
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+from stoplake.sources.datasets import read_if_there
 
 
 @dataclass(frozen=True)
 class StoredTable:
     """A table under ``path``. Its ``rows`` folder is plain partitioned Parquet that any reader can use.
 
-    ``schema`` is a column list that ends with the ``partition_by`` columns, whose values must be integers or text that
-    needs no escaping in a folder name. Rows are written in ``sort_by`` order, so that scans can skip row groups.
+    ``schema`` is a column list that ends with ``partition_by``, a column with few values such as a year. Rows are
+    written in ``sort_by`` order, so that scans can skip row groups.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    partition_by: tuple[str, ...]
+    partition_by: str
     sort_by: tuple[str, ...] = ()
 
     @property
@@ -37,68 +35,39 @@ class StoredTable:
         """The folder of the table's data files."""
         return f"{self.path}/rows"
 
-    def prepare(self) -> None:
-        """Create the table if absent and finish an interrupted update. Call this before reading rows to change."""
-        files.make_folder(self.spark, self.rows_path)
-        if pending := files.read_note(self.spark, self._pending_path):
-            self._apply(**json.loads(pending))
-
-    def read(self, folders: Collection[str] | None = None) -> DataFrame:
-        """The table's current rows, or only those in the given partition folders."""
-        if not files.exists(self.spark, self.rows_path):
-            return local_frame(self.spark, [], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(self.rows_path)
-        return rows if folders is None else rows.where(self._partition_folder().isin(*folders))
+    def read(self) -> DataFrame:
+        """The table's current rows."""
+        return read_if_there(self.spark, self.rows_path, self.schema)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], superseded: DataFrame | None = None) -> None:
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store ``rows`` in place of the rows with the same ``keys``, rewriting only the partitions they touch.
 
-        The keys must determine the partition. Rows with the keys of ``superseded``, which needs the key and partition
-        columns, are removed in the same step. Repeating an upsert changes nothing.
+        The keys must determine the partition. Repeating an upsert changes nothing.
         """
-        self.prepare()
+        if pending := files.read_note(self.spark, self._pending_path):
+            self._apply(pending)
+        staging = files.OwnFolder(self.spark, self.path, "staged")
         rows = rows.persist()
         try:
-            filled = self._folders_of(rows)
-            replaced, thinned = rows.select(*keys), set()
-            if superseded is not None:
-                replaced, thinned = replaced.union(superseded.select(*keys)), self._folders_of(superseded) - filled
-            if filled or thinned:
-                kept = without(self.read(filled | thinned), replaced, keys)
-                self.replace_partitions(kept.unionByName(rows), may_empty=thinned)
+            merged = without(self._partitions_touched_by(rows), rows, keys).unionByName(rows)
+            merged.hint("rebalance", self.partition_by).write.mode("append").parquet(staging.path)
         finally:
             rows.unpersist()
-
-    def replace_partitions(self, rows: DataFrame, may_empty: Collection[str] = ()) -> None:
-        """Make ``rows`` the whole contents of the partitions they fall in, and of the folders in ``may_empty``."""
-        staging = files.OwnFolder(self.spark, self.path, "staged")
-        rows.write.mode("append").parquet(staging.path)
-        emptied = sorted(set(may_empty) - self._folders_of(self._read_staged(staging.path))) if may_empty else []
-        files.write_note(self.spark, self._pending_path, json.dumps({"staged": staging.path, "emptied": emptied}))
-        self._apply(staging.path, emptied)
+        files.write_note(self.spark, self._pending_path, staging.path)
+        self._apply(staging.path)
         staging.remove()
 
     @property
     def _pending_path(self) -> str:
-        return f"{self.path}/pending.json"
-
-    def _apply(self, staged: str, emptied: Sequence[str]) -> None:
-        rows = self._read_staged(staged).sortWithinPartitions(*self.partition_by, *self.sort_by)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_by).parquet(self.rows_path)
-        for folder in emptied:
-            nothing = local_frame(self.spark, [], self.schema).drop(*self.partition_by)
-            nothing.write.mode("overwrite").parquet(f"{self.rows_path}/{folder}")
-        files.write_note(self.spark, self._pending_path, "")
+        return f"{self.path}/pending.txt"
 
-    def _read_staged(self, staged: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(staged)
+    def _partitions_touched_by(self, rows: DataFrame) -> DataFrame:
+        touched = [value for (value,) in rows.select(self.partition_by).distinct().collect()]
+        partition = F.col(self.partition_by)
+        return self.read().where(partition.isin(touched) | (partition.isNull() & F.lit(None in touched)))
 
-    def _folders_of(self, rows: DataFrame) -> set[str]:
-        partitions = rows.select(*self.partition_by).distinct()
-        return {folder for (folder,) in partitions.select(self._partition_folder()).collect()}
-
-    def _partition_folder(self) -> Column:
-        """The folder, below ``rows_path``, that a row belongs in."""
-        values = (F.coalesce(F.col(name).cast("string"), F.lit(_NULL_FOLDER)) for name in self.partition_by)
-        return F.format_string("/".join(f"{name}=%s" for name in self.partition_by), *values)
+    def _apply(self, staged: str) -> None:
+        rows = self.spark.read.schema(self.schema).parquet(staged)
+        writer = rows.sortWithinPartitions(self.partition_by, *self.sort_by).write.partitionBy(self.partition_by)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.rows_path)
+        files.write_note(self.spark, self._pending_path, "")

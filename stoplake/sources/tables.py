@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stoplake.schema import WAREHOUSE_TYPES, ddl
 from stoplake.session import set_defaults
 from stoplake.sources import files
+from stoplake.sources.datasets import write_csv
+from stoplake.workspace import scratch_path
 
 FILTER_STATE_SCHEMA = (
     "filter_id bigint, start_date date, end_date date, sub_agencies array<string>, violation_types array<string>, "
@@ -38,6 +40,13 @@ def handoff_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "handoff_stops")
 
 
+def handoff_csv(spark: SparkSession, data_dir: str) -> str:
+    """Write the delivery as headed CSV, the form in which the jobs receive it, and return the path."""
+    path = scratch_path(spark, "handoff")
+    write_csv(handoff_stops(spark, data_dir), path)
+    return path
+
+
 def filter_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved dashboard selections."""
     return read_filter_states(spark, f"{data_dir}/filter_states.parquet")

@@ -80,9 +80,16 @@ class Warehouse:
         self.publish({load_id: self.stage(rows, load_id)})
 
     def copy_load(self, source: str, load_id: str) -> None:
-        """Store a copy of the Parquet dataset at ``source``, which has the warehouse's columns and types, as a load."""
-        folder = self._new_folder(load_id)
-        archive.copy_parquet(self.spark, source, f"{self._root}/{folder}")
+        """Store a copy of the Parquet dataset at ``source``, which has the warehouse columns, as a load.
+
+        Files that already have the right types are copied as they are, which is far cheaper than rewriting rows.
+        """
+        rows = self.spark.read.parquet(source)
+        if dict(rows.dtypes) == WAREHOUSE_TYPES and archive.can_copy(self.spark, source):
+            folder = self._new_folder(load_id)
+            archive.copy_parquet(self.spark, source, f"{self._root}/{folder}")
+        else:
+            folder = self.stage(rows, load_id)
         self.publish({load_id: folder})
 
     def stage(self, rows: DataFrame, load_id: str) -> str:

@@ -15,13 +15,15 @@ from stoplake.functions.measures import sums
 from stoplake.functions.times import moment
 from stoplake.operators.frames import not_null, union_all
 from stoplake.schema import warehouse_columns
-from stoplake.sources.stored_table import StoredTable
+from stoplake.sources.datasets import read_if_there, store
 from stoplake.streaming.runner import start
 
 SESSION_SCHEMA = warehouse_columns("seq_id", "location", "date_of_stop", "time_of_stop")
 PAUSE_MINUTES = 30
 
 _SPAN = "location string, first_at timestamp_ntz, last_at timestamp_ntz, total bigint"
+_VISIT_SCHEMA = f"{_SPAN}, slot bigint, seq_id string, batch_id bigint"
+_VERSION_SCHEMA = f"{_SPAN}, stops bigint, absorbed boolean, batch_id bigint"
 
 
 def follow_patrol_sessions(
@@ -29,79 +31,83 @@ def follow_patrol_sessions(
 ) -> StreamingQuery:
     """Keep the ``SessionStore`` at ``output`` current. A late row extends or joins the sessions around it."""
 
-    def absorb(batch: DataFrame, batch_id: int) -> None:
+    def take_in(batch: DataFrame, batch_id: int) -> None:
         SessionStore(batch.sparkSession, output).add(batch, batch_id)
 
-    return start(rows.writeStream.foreachBatch(absorb), checkpoint, interval)
+    return start(rows.writeStream.foreachBatch(take_in), checkpoint, interval)
 
 
 @dataclass(frozen=True)
 class SessionStore:
-    """The sessions under ``path``, and the visits (one per batch, location, slot and stop) that they count."""
+    """The table of sessions under ``path``, and the visits (one per batch, location, slot and stop) that they count.
+
+    Sessions are nearly as many as rows, and late rows touch every year, so rewriting partitions would cost each batch
+    the whole table. A batch instead writes only what it replaces: new versions of the sessions that grew, and a mark
+    for each session that an earlier one ``absorbed``.
+    """
 
     spark: SparkSession
     path: str
 
     def read(self) -> DataFrame:
-        """One row per session: its location, first and last moments, rows and distinct stops."""
-        return self._sessions.read().drop("year")
+        """One row per current session: its location, first and last moments, rows and distinct stops."""
+        return _latest(self._versions())
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Take in one batch and replace the sessions that it changes. Adding a batch again changes nothing."""
-        self._sessions.prepare()
-        self._store_visits(rows, batch_id)
-        arrived = self._visits().where(F.col("batch_id") == batch_id)
+        """Take in the next batch and replace the sessions that it changes. Adding it again changes nothing."""
+        arrived = store(_visits(rows), f"{self.path}/visits/batch_id={batch_id}")
         new_slots = arrived.groupBy("location", "slot").agg(*_bounds()).withColumn("is_new", F.lit(True))
-        nearby = self._sessions.read().join(arrived, "location", "left_semi").withColumn("is_new", F.lit(False))
+        earlier = self._versions().where(F.col("batch_id") < batch_id)
+        nearby = _latest(earlier.join(arrived.select("location").distinct(), "location", "left_semi"))
 
-        spans = _changed_sessions(union_all([new_slots, nearby])).persist()
+        spans = _changed_sessions(union_all([new_slots, nearby.withColumn("is_new", F.lit(False))])).persist()
         try:
-            superseded = spans.where(~F.col("is_new") & (F.col("first_at") != F.col("session_start")))
-            self._sessions.upsert(self._recount(spans), ["location", "first_at"], superseded)
+            absorbed = spans.where(~F.col("is_new") & (F.col("first_at") != F.col("session_start")))
+            marks = absorbed.select("location", "first_at", F.lit(True).alias("absorbed"))
+            store(union_all([self._recount(spans), marks]), f"{self.path}/sessions/batch_id={batch_id}")
         finally:
             spans.unpersist()
 
-    def _store_visits(self, rows: DataFrame, batch_id: int) -> None:
-        timed = rows.withColumn("moment", moment(F.col("date_of_stop"), F.col("time_of_stop")))
-        visits = (
-            not_null(timed, "location", "moment")
-            .groupBy("location", _slot("moment").alias("slot"), "seq_id")
-            .agg(F.min("moment").alias("first_at"), F.max("moment").alias("last_at"), F.count("*").alias("total"))
-        )
-        visits.write.mode("overwrite").parquet(f"{self.path}/visits/batch_id={batch_id}")
-
     def _recount(self, spans: DataFrame) -> DataFrame:
         """Count the changed sessions from their visits. Joining by slot spreads a busy location over many tasks."""
         slots = F.explode(F.sequence(_slot("first_at"), _slot("last_at")))
-        covered = spans.select("location", "session_start", slots.alias("slot")).distinct()
+        sessions = spans.groupBy("location", "session_start").agg(*_bounds())
         return (
-            self._visits()
-            .join(covered, ["location", "slot"])
+            read_if_there(self.spark, f"{self.path}/visits", _VISIT_SCHEMA)
+            .join(sessions.select("location", "session_start", slots.alias("slot")), ["location", "slot"])
             .groupBy("location", "session_start")
             .agg(*_bounds(), *sums("total"), F.count_distinct("seq_id").alias("stops"))
-            .withColumn("year", F.year("first_at"))
             .drop("session_start")
         )
 
-    def _visits(self) -> DataFrame:
-        schema = f"{_SPAN}, slot bigint, seq_id string, batch_id bigint"
-        return self.spark.read.schema(schema).parquet(f"{self.path}/visits")
+    def _versions(self) -> DataFrame:
+        return read_if_there(self.spark, f"{self.path}/sessions", _VERSION_SCHEMA)
+
+
+def _visits(rows: DataFrame) -> DataFrame:
+    timed = rows.withColumn("moment", moment(F.col("date_of_stop"), F.col("time_of_stop")))
+    return (
+        not_null(timed, "location", "moment")
+        .groupBy("location", _slot("moment").alias("slot"), "seq_id")
+        .agg(F.min("moment").alias("first_at"), F.max("moment").alias("last_at"), F.count("*").alias("total"))
+    )
+
 
-    @property
-    def _sessions(self) -> StoredTable:
-        schema = f"{_SPAN}, stops bigint, year int"
-        return StoredTable(self.spark, f"{self.path}/sessions", schema, ("year",), sort_by=("first_at",))
+def _latest(versions: DataFrame) -> DataFrame:
+    """Sessions only ever grow, so the latest version of one is that with the greatest figures."""
+    figures = (F.max(name).alias(name) for name in ("last_at", "total", "stops", "absorbed"))
+    return versions.groupBy("location", "first_at").agg(*figures).where(F.isnull("absorbed")).drop("absorbed")
 
 
 def _changed_sessions(spans: DataFrame) -> DataFrame:
     """Give overlapping or close spans their common ``session_start``; keep the sessions that hold a new span."""
     in_order = Window.partitionBy("location").orderBy("first_at", "last_at", "is_new")
     reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.timestamp_diff("MINUTE", "reached", "first_at") < PAUSE_MINUTES
+    opens_session = F.isnull("reached") | (F.timestamp_diff("MINUTE", "reached", "first_at") >= PAUSE_MINUTES)
     return (
-        spans.select("location", "first_at", "last_at", "is_new", "year")
+        spans.select("location", "first_at", "last_at", "is_new")
         .withColumn("reached", reached)
-        .withColumn("session_start", F.max(F.when(continues, None).otherwise(F.col("first_at"))).over(in_order))
+        .withColumn("session_start", F.max(F.when(opens_session, F.col("first_at"))).over(in_order))
         .withColumn("changed", F.max("is_new").over(Window.partitionBy("location", "session_start")))
         .where("changed")
         .drop("reached", "changed")

@@ -1,4 +1,7 @@
-"""Aggregates that follow the warehouse rows: the daily summary, headline figures and sliding activity windows."""
+"""Aggregates that follow the warehouse rows: the daily summary, headline figures and sliding activity windows.
+
+Their state grows with the calendar, the filters and the sub-agencies, but not with the number of rows.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +12,7 @@ from stoplake.functions.measures import count_set
 from stoplake.functions.times import moment
 from stoplake.jobs.daily_summary import DailySummaryStore
 from stoplake.operators.frames import local_frame, union_all
-from stoplake.reports.daily import DAILY_INPUTS
+from stoplake.reports.daily import DAILY_INPUTS, running_daily_summary
 from stoplake.reports.exploratory import HEADLINE_FLAGS, headline_counts, headline_figures
 from stoplake.schema import warehouse_columns
 from stoplake.sources import files
@@ -27,12 +30,13 @@ _WINDOW_SCHEMA = (
 
 
 def follow_daily_summary(rows: DataFrame, output: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-    """After each batch, upsert the dates that it touches into the ``DailySummaryStore`` at ``output``."""
+    """After each batch, upsert the dates that it changes into a ``DailySummaryStore`` of its own at ``output``."""
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        DailySummaryStore(batch.sparkSession, output).add(batch, f"batch-{batch_id}")
+    def upsert(changed: DataFrame, _batch_id: int) -> None:
+        DailySummaryStore(changed.sparkSession, output).upsert(changed)
 
-    return start(rows.writeStream.foreachBatch(upsert), checkpoint, interval)
+    days = running_daily_summary(rows)
+    return start(days.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, interval)
 
 
 def follow_headline_figures(
@@ -54,8 +58,8 @@ def follow_headline_figures(
 
 
 def activity_table(spark: SparkSession, path: str) -> StoredTable:
-    """The stored window counts. They grow with the calendar, not with the rows, so a partition holds a year."""
-    return StoredTable(spark, path, _WINDOW_SCHEMA, ("year",), sort_by=("window_start",))
+    """The stored window counts, with one partition per year."""
+    return StoredTable(spark, path, _WINDOW_SCHEMA, "year", sort_by=("window_start",))
 
 
 def follow_activity_windows(

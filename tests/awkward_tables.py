@@ -38,11 +38,16 @@ SCHEMAS = {
 }
 
 TEXTS = [
-    *("", " ", "a", "A", "a ", " a", "\ta\u00a0", "é", "É", "e\u0301", "\ufffd", "🚗", "🚗🚗", "中a", "Nan", "NAN", "na"),
+    *("", " ", "a", "A", "a ", " a", "\ta\u00a0", "é", "É", "e\u0301", "\ufffd", "🚗", "🚗🚗", "中a"),
+    *("Nan", "NAN", "na"),
     *('"', '""', 'say "hi", twice', "back\\slash", '\\"', "it's", "${env:HOME}", "#1", "a|b| c", "100%", "1st st/main"),
     *("two\nlines", "two\r\nlines", "lone\rreturn", "\n", "gap\n\nhere", "long " * 70),
 ]
-_NUMBERS = ["0", "-0", "1e-400", "0e99", "1e999", "inf", "41d", "41,25", "0x10", "1_0", "٤١", ".", "+", "1e", " ", "-2.5"]
+_NUMBERS = [
+    *("0", "-0", "1e-400", "0e99", "1e999", "inf", "41d", "41,25"),
+    *("0x10", "1_0", "٤١", ".", "+", "1e", " ", "-2.5"),
+]
+_STATES = ["md", "MD", "VQ", "é1", "🚗🚗", "M"] * 9 + [" md ", "USA"]
 _CELLS = {
     "date_of_stop": [
         *("1/4/2020", "01/04/2020", "12/31/2026", "01/01/2027", "02/30/2020", "2/29/2024", "13/01/2020", "0/1/2020"),
@@ -53,7 +58,10 @@ _CELLS = {
         *("07:05:00", "23.11.00", " 7:5:3 ", "23:11", "24:00:00", "10:00:60", "10:00:00.5", "0 days 07:05:00", "NaT"),
         *("04:59:59", "5:0:0", "11:59:59", "12:00:00", "16:59:59", "17:00:00", "20:59:59", "21:00:00", "125:61:000"),
     ],
-    "latitude": ["41.25", " 41.25\u2003", "24", "50", "50.01", "4.1e1", "+41.", "41.00000005", "999.99999995", *_NUMBERS],
+    "latitude": [
+        *("41.25", " 41.25\u2003", "24", "50", "50.01", "4.1e1", "+41.", "41.00000005", "999.99999995"),
+        *_NUMBERS,
+    ],
     "longitude": ["-99.5", "-125", "-65.0", "-64.9", "99.5", "-.995E2", "-99.12345675", "-1000", *_NUMBERS],
     "vehicle_year": ["2015", "2015.0", "2015.5", "1959.5", "1960", "2026", "2026.4", "32767.5", "-32768.4", *_NUMBERS],
     "stop_hour": ["7", "7.0", "23", "127.4", "127.5", "-128", *_NUMBERS],
@@ -67,7 +75,7 @@ _CELLS = {
     "time_of_day": ["Morning", "Night", "Unknown", "night"],
     "day_of_week": [*WEEKDAYS[:5], "Funday"],
     "charge": ["c1", "c2", " c3 "],
-    **dict.fromkeys(("state", "driver_state", "dl_state"), ["md", "MD", "VQ", "é1", "🚗🚗", "M"] * 9 + [" md ", "USA"]),
+    **dict.fromkeys(("state", "driver_state", "dl_state"), _STATES),
     **dict.fromkeys(FLAGS, ["True", "False", " TRUE ", "1", "0", "1.0", "\u00a0YES\t", "y", "No", "N", "t", "maybe"]),
 }
 
@@ -94,12 +102,15 @@ def write_tables(folder: Path, rows: dict[str, list[dict]]) -> str:
 
 def _warehouse_values() -> dict[str, list]:
     days = [date(2025, 11, 1) + timedelta(days=offset) for offset in range(90)]
-    clock = [f"{hour:02}:{minute:02}:{second:02}" for hour in (0, 1, 2, 23) for minute in (0, 29, 30) for second in (0, 59)]
+    clock = [f"{h:02}:{m:02}:{s:02}" for h in (0, 1, 2, 23) for m in (0, 29, 30) for s in (0, 59)]
+    outliers = [date(2025, 3, 9), date(2024, 12, 31), date(1969, 12, 31)]
+    not_applicable = ["Not Applicable", "NOT APPLICABLE ", "Nót Applicable"]
+    slips = ["FORT", "FART", "FOR", "FORDS", "FØRD", "F🚗RD", "OFRD", "FOORD"]
     return {
         **{name: TEXTS for name, kind in WAREHOUSE_TYPES.items() if kind == "string"},
         **dict.fromkeys(FLAGS, [0, 0, 0, 1, 1, 2, -1]),
         "seq_id": ["hot"] * 60 + [f"s{number}" for number in range(120)] + [""],
-        "date_of_stop": days + [date(2025, 12, 31)] * 20 + [date(2025, 3, 9), date(2024, 12, 31), date(1969, 12, 31)] * 3,
+        "date_of_stop": days + [date(2025, 12, 31)] * 20 + outliers * 3,
         "time_of_stop": [*clock, "24:00:00", "7:05:00", "07:05:00\n", "23:59:60", ""],
         "sub_agency": ["NORTH"] * 12 + ["SOUTH"] * 6 + TEXTS[:20],
         "location": ["A Rd / B St"] * 15 + ["b st @ a rd", "A  Rd\nAt B St", "A Rd &", "É / b/c", "x at at y", *TEXTS],
@@ -107,9 +118,9 @@ def _warehouse_values() -> dict[str, list]:
         + [Decimal(text) for text in ("0", "24", "50", "50.0000001", "-999.9999999", "0.0000001")],
         "longitude": [Decimal(-99_3400001 - 12_501 * step).scaleb(-7) for step in range(25)]
         + [Decimal(text) for text in ("0", "-125", "-65", "-64.9999999", "-90")],
-        "search_outcome": ["Arrest", "ARREST", "arrest ", "Not Applicable", "NOT APPLICABLE ", "Nót Applicable", "Warning"],
+        "search_outcome": ["Arrest", "ARREST", "arrest ", *not_applicable, "Warning"],
         "vehicle_year": [1980, 1981, 2000, 2019, 2020, 2030] * 30 + [-32768, 32767],
-        "make": ["FORD"] * 9 + ["FORT", "FART", "FOR", "FORDS", "FØRD", "F🚗RD", "OFRD", "FOORD", "KIA", "KIAS", *TEXTS],
+        "make": ["FORD"] * 9 + [*slips, "KIA", "KIAS", *TEXTS],
         "violation_type": ["Citation"] * 6 + ["Warning"] * 5 + ["citation", *TEXTS[:12]],
         "charge": ["c1"] * 4 + ["c2"] * 3 + ["c3", "c4", "C4", "", "🚗", "\ufffd"],
         "race": ["WHITE"] * 4 + ["BLACK"] * 3 + TEXTS[:11],
@@ -147,9 +158,11 @@ def _raw_files(rng: random.Random) -> list[dict]:
     required = ["date_of_stop", "time_of_stop", "latitude", "longitude"]
 
     def export(columns: list[str], ending: str = "\n", prefix: str = "", quote_all: bool = False) -> str:
+        def field(text: str) -> str:
+            return '"' + text.replace('"', '""') + '"' if quote_all or set(text) & set(',"\r\n') else text
+
         def line(cells: list[str | None]) -> str:
-            texts = [cell or "" for cell in cells]
-            return ",".join('"' + t.replace('"', '""') + '"' if quote_all or set(t) & set(',"\r\n') else t for t in texts)
+            return ",".join(field(cell or "") for cell in cells)
 
         records = [[_cell(rng, column) for column in columns] for _ in range(15)]
         records += [records[0], records[1][:2], records[1][:2] + ["NA"], records[2] + [""], records[3][:-1] + ["other"]]

@@ -27,7 +27,8 @@ def local_session(scratch: Path) -> SparkSession:
     spark = open_session(
         "stoplake-tests",
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             # Tests run thousands of tiny jobs, for which the JVM's quick compiler alone is fastest.
             "spark.driver.extraJavaOptions": (

@@ -62,9 +62,12 @@ def test_location_medians_beat_the_mean_and_the_axis_medians(spark, data_dir):
         return f"avg(sqrt((x - {latitude}) ** 2 + (y - {longitude}) ** 2))"
 
     checks = database.sql(f"""
-        SELECT any_value(points) = count(*) AND abs(any_value(mean_distance) - {distance("latitude", "longitude")}) < 1e-9
-               AND any_value(mean_distance) <= 1.001 * least({distance("x_mean", "y_mean")}, {distance("x_mid", "y_mid")})
-        FROM (SELECT *, avg(x) OVER w AS x_mean, avg(y) OVER w AS y_mean, median(x) OVER w AS x_mid, median(y) OVER w AS y_mid
+        SELECT any_value(points) = count(*)
+               AND abs(any_value(mean_distance) - {distance("latitude", "longitude")}) < 1e-9
+               AND any_value(mean_distance)
+                   <= 1.001 * least({distance("x_mean", "y_mean")}, {distance("x_mid", "y_mid")})
+        FROM (SELECT *, avg(x) OVER w AS x_mean, avg(y) OVER w AS y_mean,
+                     median(x) OVER w AS x_mid, median(y) OVER w AS y_mid
               FROM (SELECT location, latitude::DOUBLE AS x, longitude::DOUBLE AS y FROM violations WHERE {PLACED})
               WHERE location IS NOT NULL WINDOW w AS (PARTITION BY location))
         FULL JOIN found USING (location) GROUP BY location""")
@@ -105,7 +108,9 @@ def test_locations_merge_by_wording_and_position(spark):
         ("?", 1, None, "?"),
         ("!", 1, None, "!"),
     ]
-    rows = [{"location": t, "latitude": lat, "longitude": "-99"} for t, count, lat, _ in spellings for _ in range(count)]
+    rows = [
+        {"location": t, "latitude": lat, "longitude": "-99"} for t, count, lat, _ in spellings for _ in range(count)
+    ]
     resolved = places.resolve_locations(warehouse_rows(spark, [*rows, {}]))
     assert dict(tuples(resolved.select("location", "place"))) == {text: place for text, _, _, place in spellings}
     assert set(tuples(resolved.where(f"place = '{main}'").select("place_spellings", "place_total"))) == {(5, 10)}
@@ -120,10 +125,16 @@ def test_every_location_is_resolved_once(spark, awkward_dir):
 def test_variant_wordings_share_a_theme(spark):
     # Made-up offences, deliberately shortened and mistyped.
     red, lamp = "Entered Junction On Red", "Rear Lamp Dark"
-    variants = ["ENTRD JNCTN ON RED", "Entered Junction O", "Entered Jucntion On Red", f"{red}\nSaid he was late. " * 90]
+    rambling = f"{red}\nSaid he was late. " * 90
+    variants = ["ENTRD JNCTN ON RED", "Entered Junction O", "Entered Jucntion On Red", rambling]
     texts = [red] * 2500 + variants + [lamp] * 9 + [f"{lamp} Near Crossing"] * 3 + ["Goat On Roof", "42", None]
     ranking = themes.theme_ranking(warehouse_rows(spark, [{"description": text} for text in texts]))
-    assert tuples(ranking.drop("pct")) == [(red, 2504, 2500, 5), (lamp, 12, 9, 2), ("42", 1, 1, 1), ("Goat On Roof", 1, 1, 1)]
+    assert tuples(ranking.drop("pct")) == [
+        (red, 2504, 2500, 5),
+        (lamp, 12, 9, 2),
+        ("42", 1, 1, 1),
+        ("Goat On Roof", 1, 1, 1),
+    ]
 
 
 def test_themes_recover_the_charge_sections_that_they_never_saw(spark, sample_dir):
@@ -133,7 +144,9 @@ def test_themes_recover_the_charge_sections_that_they_never_saw(spark, sample_di
         CREATE VIEW cells AS SELECT theme, regexp_extract(charge, '^\d+-\d+') AS section, count(*) AS n
         FROM violations JOIN themes USING (description) WHERE charge IS NOT NULL GROUP BY ALL""")
     for side in ("theme", "section"):
-        agreement = f"SELECT sum(most) / sum(every) FROM (SELECT max(n) AS most, sum(n) AS every FROM cells GROUP BY {side})"
+        agreement = (
+            f"SELECT sum(most) / sum(every) FROM (SELECT max(n) AS most, sum(n) AS every FROM cells GROUP BY {side})"
+        )
         assert database.sql(agreement).fetchall()[0][0] > 0.95
 
 

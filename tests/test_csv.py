@@ -11,7 +11,7 @@ import pytest
 from stoplake.cleaning.delivery import encode_for_warehouse
 from stoplake.jobs.clean import clean_exports
 from stoplake.schema import STOP_TYPES
-from stoplake.sources import csv_records, handoff
+from stoplake.sources import archive, csv_records, handoff, tables
 from stoplake.sources.datasets import write_csv
 from stoplake.sources.raw_exports import RawExports
 from tests.awkward_tables import TEXTS
@@ -63,10 +63,24 @@ def test_very_long_fields_are_read_whole(spark, tmp_path, whole_file_limit):
     assert_reads_as(spark, tmp_path, 1 << 20, whole_file_limit, [["a", field, *["b"] * 20_000]] * 2)
 
 
+def test_exports_read_the_same_whole_in_splits_or_mixed(spark, tmp_path, awkward_dir):
+    archive.unpack(tables.raw_files(spark, awkward_dir), str(tmp_path))
+    (tmp_path / "long.csv").write_text(HEADER + "".join(f'\n1/6/2020,"line\n{number}"' for number in range(1200)))
+
+    def read(whole_file_limit):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": 5000}):
+            exports = RawExports.read(spark, str(tmp_path), whole_file_limit)
+        return [sorted_tuples(view) for view in (exports.rows(), exports.header_fields(), exports.rejected_records())]
+
+    whole = read(csv_records.WHOLE_FILE_LIMIT)
+    assert len(whole[0]) > 1200 and read(2000) == whole
+
+
 def test_cleaning_job_accounts_for_everything(spark, tmp_path):
     record = "1/6/2020,7.05.00,41,-99"
+    endings = [",x,1", ",x,1", ",x,2", "", ",NA,", ",m,1,"]
     exports = {
-        "a.csv": f"{HEADER},Gender,Unit\n{record},x,1\n{record},x,1\n{record},x,2\n{record}\n{record},NA,\n{record},m,1,\n",
+        "a.csv": f"{HEADER},Gender,Unit\n" + "".join(f"{record}{ending}\n" for ending in endings),
         "b.csv": f"{HEADER}\r\n{record}",
         "no_position.csv": "Date Of Stop,Time Of Stop\n1/6/2020,07:05:00\n",
         "twice.csv": f"{HEADER},Year,Vehicle Year\n{record},1,2\n",
@@ -115,7 +129,9 @@ def test_part_files_with_different_headers_are_refused(spark, tmp_path, whole_fi
 
 
 def test_delivery_is_read_by_name(spark, tmp_path):
-    (tmp_path / "d.csv").write_text("year,unit_no,fatal,date_of_stop,make\n2015.0,7, TRUE ,2020-01-06,NAN\nx,8,Yes,1/6/2020,nan\n")
+    (tmp_path / "d.csv").write_text(
+        "year,unit_no,fatal,date_of_stop,make\n2015.0,7, TRUE ,2020-01-06,NAN\nx,8,Yes,1/6/2020,nan\n"
+    )
     delivery = handoff.read_cleaned(spark, str(tmp_path / "d.csv"))
     assert delivery.columns == ["date_of_stop", "fatal", "vehicle_year", "make"]
     assert tuples(delivery) == [(date(2020, 1, 6), True, 2015, "NAN"), (None, None, None, None)]

@@ -99,7 +99,8 @@ def test_refresh_stores_what_each_tab_computes_alone(spark, tmp_path, awkward_di
 
 
 def test_refresh_accepts_cleaned_data_with_few_columns(spark, tmp_path):
-    stops = local_frame(spark, [("A", True, 41.23, -99.5), ("B", True, None, None)], "make string, fatal boolean, latitude double, longitude double")
+    rows = [("A", True, 41.23, -99.5), ("B", True, None, None)]
+    stops = local_frame(spark, rows, "make string, fatal boolean, latitude double, longitude double")
     stored = refresh_dashboard(stops, saved_make_filters(spark, ["A"]), str(tmp_path))
     assert tuples(stored["headline"]) == [(0, 1, 0, 1, 0, 0, "N/A")]
     assert tuples(stored["explorer"].select("row_no", "cells")) == [(1, ["A"])]
@@ -116,7 +117,8 @@ def test_export_replaces_the_earlier_one_and_always_has_a_header(spark, tmp_path
     stops = warehouse_rows(spark, [{"make": "A", "description": ' say "é",\\\nbye '}, {"make": "B"}]).coalesce(1)
 
     def exported(make):
-        export_selection(stops, FilterState(values={"make": [make]}, shown_columns=["description", "model"]), str(tmp_path))
+        state = FilterState(values={"make": [make]}, shown_columns=["description", "model"])
+        export_selection(stops, state, str(tmp_path))
         (part,) = tmp_path.glob("*.csv")
         with open(part, newline="", encoding="utf-8") as file:
             return list(csv.reader(file))

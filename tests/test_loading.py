@@ -4,6 +4,7 @@ from datetime import date
 from uuid import uuid4
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
 from stoplake.jobs import load, merge, raw_to_warehouse, repair
@@ -11,7 +12,7 @@ from stoplake.jobs.daily_summary import DailySummaryStore
 from stoplake.operators.frames import local_frame
 from stoplake.plans import loading, loading_sql
 from stoplake.schema import STOP_TYPES, WAREHOUSE_TYPES
-from stoplake.sources import files, tables
+from stoplake.sources import archive, files, tables
 from stoplake.sources.database import embedded_table
 from stoplake.sources.stored_table import StoredTable
 from stoplake.sources.warehouse import Warehouse
@@ -126,9 +127,46 @@ def test_merge_restarts_without_loss_or_doubling(spark, tmp_path, warehouse, mon
     assert spark.read.parquet(quarantine).count() == 1
 
 
+def test_a_stopped_merge_changes_everything_or_nothing(spark, tmp_path, warehouse, monkeypatch):
+    seed(warehouse, warehouse_rows(spark, [{"seq_id": "a", "charge": "old"}, {"seq_id": "b"}]))
+    warehouse.write_load(warehouse_rows(spark, [{"id": 9, "seq_id": "c"}]), "other")
+    before, publish_note = warehouse.loads(), files.publish_note
+
+    def stored_after(stop):
+        with monkeypatch.context() as patch, pytest.raises(Interrupted):
+            patch.setattr(files, "publish_note", stop)
+            merge.merge_delivery(text_rows(spark, [{"seqid": "a", "charge": "new"}]), warehouse, str(tmp_path / "q"))
+        warehouse.open()
+        return sorted_tuples(warehouse.rows().select("id", "seq_id", "charge"))
+
+    assert stored_after(interrupt) == [(1, "a", "old"), (2, "b", None), (9, "c", None)]
+    merged = stored_after(lambda *note: interrupt(publish_note(*note)))
+    assert merged == [(2, "b", None), (9, "c", None), (10, "a", "new")]
+    assert warehouse.loads()["other"] == before["other"] and warehouse.loads()["initial"] != before["initial"]
+
+
+def test_a_version_is_published_only_once(spark, tmp_path):
+    note = str(tmp_path / "1.json")
+    files.publish_note(spark, note, "first")
+    with pytest.raises(FileExistsError):
+        files.publish_note(spark, note, "second")
+    assert files.read_note(spark, note) == "first"
+
+
+@pytest.mark.parametrize("layout", ["flat", "partitioned", "other types"])
+def test_a_copied_load_has_the_rows_of_its_source(spark, tmp_path, warehouse, layout):
+    rows, source = warehouse_rows(spark, [{"make": "A", "fatal": 1}, {"make": "B"}, {}]), str(tmp_path / "100% a+b")
+    written = rows.withColumn("fatal", rows.fatal.cast("boolean")) if layout == "other types" else rows
+    written.write.parquet(source, partitionBy="make" if layout == "partitioned" else None)
+    warehouse.open()
+    warehouse.copy_load(source, "history")
+    assert sorted_tuples(warehouse.rows("history").drop("load_id")) == sorted_tuples(rows)
+    assert not archive.can_copy(spark, source, copy_limit=1)
+
+
 def test_upsert_recovers_a_partition_lost_midway(spark, tmp_path, monkeypatch):
     schema = "name string, total int, part int"
-    table = StoredTable(spark, str(tmp_path), schema, ("part",))
+    table = StoredTable(spark, str(tmp_path), schema, "part")
     table.upsert(local_frame(spark, [("a", 1, 1), ("b", 1, 1), ("c", 1, 2), (None, 1, None)], schema), ["name"])
     untouched = sorted((tmp_path / "rows" / "part=2").iterdir())
 
@@ -191,8 +229,19 @@ def test_database_load_survives_a_task_that_ran_twice(spark, monkeypatch):
     assert not repeats
 
 
+def test_a_database_load_that_keeps_failing_leaves_nothing_behind(spark):
+    with embedded_table(spark) as table:
+        table.create()
+        table.append(warehouse_rows(spark, [{"id": 1}]))
+        with pytest.raises(Py4JJavaError):
+            table.append(warehouse_rows(spark, [{"id": 2}, {"id": 3}, {"id": 3}]))
+        assert tuples(table.query(f"SELECT * FROM {table.name}").select("id")) == [(1,)]
+
+
 def test_oversize_rows_are_quarantined_whole_and_once(spark, tmp_path):
-    cells = text_rows(spark, [{"seqid": "s" * 51, "state": "USA", "unit_no": "7"}, {"seqid": "s" * 50, "state": "NULL"}])
+    cells = text_rows(
+        spark, [{"seqid": "s" * 51, "state": "USA", "unit_no": "7"}, {"seqid": "s" * 50, "state": "NULL"}]
+    )
     quarantined = load.quarantine_oversize(cells, str(tmp_path / "fit"), str(tmp_path / "quarantine"))
     assert tuples(quarantined.select("unit_no", "oversize.column_name")) == [("7", ["seq_id", "state"])]
     assert tuples(spark.read.parquet(str(tmp_path / "fit"))) == [("s" * 50, "NULL", None)]

@@ -7,7 +7,6 @@ import pytest
 
 from stoplake.models import charge_codes, forecast, outcomes, zone_centers
 from stoplake.plans import models
-from stoplake.sources import tables
 from tests.support import assert_equals_sql, duckdb_over, sample_folder, sorted_tuples, tuples, warehouse_rows
 
 EARLY, LATE = "2025-12-31", "2026-01-01"
@@ -28,7 +27,9 @@ def roc_auc(scores):
 )
 def test_outcome_models_rank_and_are_calibrated(spark, sample_dir, plan, label, least_auc):
     scored = plan(spark, sample_dir)
-    held_out = f"SELECT id, ({label})::INT AS label FROM violations WHERE date_of_stop >= '{LATE}' AND label IS NOT NULL"
+    held_out = (
+        f"SELECT id, ({label})::INT AS label FROM violations WHERE date_of_stop >= '{LATE}' AND label IS NOT NULL"
+    )
     assert_equals_sql(scored.drop("score"), duckdb_over(sample_dir), held_out)
     scores = scored.toArrow().to_pandas()
     assert roc_auc(scores) >= least_auc
@@ -36,7 +37,9 @@ def test_outcome_models_rank_and_are_calibrated(spark, sample_dir, plan, label,
 
 
 def test_scores_ignore_held_out_labels_and_who_was_stopped(spark, tmp_path):
-    training = [{"date_of_stop": EARLY, "charge": c, "accident": int(c == "risky"), "race": c} for c in ("risky", "safe") * 40]
+    training = [
+        {"date_of_stop": EARLY, "charge": c, "accident": int(c == "risky"), "race": c} for c in ("risky", "safe") * 40
+    ]
     held_out = [("risky", 1, "risky"), ("risky", 0, "safe"), ("safe", 0, None), ("unseen", 0, None), (None, 0, None)]
     rows = [{"date_of_stop": LATE, "charge": c, "accident": label, "race": race} for c, label, race in held_out]
     scored = outcomes.train_and_score(warehouse_rows(spark, rows + training), outcomes.ACCIDENT, str(tmp_path))
@@ -101,7 +104,8 @@ def test_zone_centres_are_compact_and_settled(spark, sample_dir):
     database.register("zones", models.accident_zone_centers(spark, sample_dir).toArrow())
     rows = database.sql("""
         SELECT latitude::DOUBLE AS lat, longitude::DOUBLE AS lon, zones.* FROM zones FULL JOIN (
-            SELECT * FROM violations WHERE accident = 1 AND latitude BETWEEN 24 AND 50 AND longitude BETWEEN -125 AND -65
+            SELECT * FROM violations
+            WHERE accident = 1 AND latitude BETWEEN 24 AND 50 AND longitude BETWEEN -125 AND -65
             QUALIFY abs(latitude - quantile_disc(latitude, 0.5) OVER ()) <= 1
                 AND abs(longitude - quantile_disc(longitude, 0.5) OVER ()) <= 1) USING (id)""").df()
     assert not rows.isna().any(axis=None) and set(rows.zone) == set(range(20))

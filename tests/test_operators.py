@@ -1,16 +1,19 @@
 """The general operators against brute force, with limits low enough that their large-data paths run."""
 
 import random
+from collections import Counter
 from decimal import Decimal
 from itertools import combinations
 from statistics import median_low
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from stoplake.operators import paging, row_ids
 from stoplake.operators.components import TASK_EDGE_LIMIT, with_components
+from stoplake.operators.duplicates import distinct_rows, with_copy_counts
 from stoplake.operators.frames import local_frame
 from stoplake.operators.geometric_median import TASK_POINT_LIMIT, geometric_medians
 from stoplake.operators.medians import median_positions
@@ -28,7 +31,9 @@ def groups_of(nodes, edges):
 
 
 def test_row_ids_are_consecutive_and_a_hot_key_is_spread(spark):
-    rows = spark.range(0, 6000, 1, 12).selectExpr("CASE WHEN id % 3 > 0 THEN 'hot' WHEN id > 9 THEN md5(string(id)) END AS k")
+    rows = spark.range(0, 6000, 1, 12).selectExpr(
+        "CASE WHEN id % 3 > 0 THEN 'hot' WHEN id > 9 THEN md5(string(id)) END AS k"
+    )
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         numbered = sorted_tuples(row_ids.with_row_ids(rows, 100, ["k"]))
         task_sizes = row_ids._range_sorted(rows, ["k"]).groupBy(F.spark_partition_id()).count().collect()
@@ -36,6 +41,25 @@ def test_row_ids_are_consecutive_and_a_hot_key_is_spread(spark):
     assert max(size for _, size in task_sizes) < 2000
 
 
+def test_row_ids_survive_tasks_that_die_halfway(spark):
+    def die_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 1 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("A made-up loss of the executor")
+            yield batch
+
+    rows = spark.range(0, 50_000, 1, 2).toDF("value").mapInArrow(die_once, "value bigint")
+    assert sorted_tuples(row_ids.with_row_ids(rows)) == [(value + 1, value) for value in range(50_000)]
+
+
+def test_whole_rows_are_compared_with_nulls_equal_and_under_any_name(spark):
+    rows = [(None, "a"), (None, "a"), ("a", None), ("", "a"), (None, None), (None, None)]
+    frame = local_frame(spark, rows, "row string, `x.y` string")
+    assert distinct_rows(frame).columns == frame.columns
+    assert Counter(tuples(distinct_rows(frame))) == Counter(set(rows))
+    assert {row[:2]: row[2] for row in tuples(with_copy_counts(frame))} == Counter(rows)
+
+
 @pytest.mark.parametrize("sort_limit", [1, paging.SORT_LIMIT])
 def test_pages_of_clumped_keys(spark, sort_limit):
     keys = sorted([-(2**63), 2**63 - 1, *range(-20, 20), *range(2**50, 2**50 + 59)])
@@ -80,7 +104,9 @@ def test_components_of_chains_stars_and_loners(spark, task_edge_limit):
     rng = random.Random(2)
     edges = [(n, n + 1) for n in range(150)] + [(200, n) for n in range(200, 260)]
     edges += [(rng.randrange(300, 400), rng.randrange(300, 400)) for _ in range(45)]
-    labelled = tuples(with_components(spark.range(420), "id", local_frame(spark, edges, "a long, b long"), task_edge_limit))
+    labelled = tuples(
+        with_components(spark.range(420), "id", local_frame(spark, edges, "a long, b long"), task_edge_limit)
+    )
     found = {frozenset(node for node, label in labelled if label == wanted) for _, wanted in labelled}
     assert len(labelled) == 420 and found == groups_of(range(420), edges)
 
@@ -93,7 +119,8 @@ def test_one_edit_links_connect_what_all_pairs_would(spark):
         return any(long[:cut] + long[cut + 1 :] == short for cut in range(len(long)))
 
     rng = random.Random(3)
-    texts = {"".join(rng.choices("abé🚗", k=rng.randint(4, 7))) for _ in range(200)} | {"", "x", "xy", "yx", "pq", "qp"}
+    texts = {"".join(rng.choices("abé🚗", k=rng.randint(4, 7))) for _ in range(200)}
+    texts |= {"", "x", "xy", "yx", "pq", "qp"}
     links = tuples(one_edit_links(local_frame(spark, [(text,) for text in texts], "t string"), "t", "t"))
     assert all(one_edit(*link) for link in links)
     assert groups_of(texts, links) == groups_of(texts, [pair for pair in combinations(texts, 2) if one_edit(*pair)])
@@ -125,7 +152,9 @@ def test_geometric_medians_are_within_tolerance(spark, task_point_limit):
         **{f"few {size}": rng.normal(0, 1e-3, (size, 2)) for size in range(2, 7)},
     }
     groups = {name: np.array(points) + (41, -99) for name, points in shapes.items()}
-    rows = local_frame(spark, [(name, *p) for name, points in groups.items() for p in points], "k string, a double, b double")
+    rows = local_frame(
+        spark, [(name, *p) for name, points in groups.items() for p in points], "k string, a double, b double"
+    )
     found = tuples(geometric_medians(rows, "k", "a", "b", task_point_limit))
 
     assert sorted(row[:2] for row in found) == sorted((name, len(points)) for name, points in groups.items())

@@ -9,6 +9,7 @@ from stoplake.cleaning.raw import clean
 from stoplake.dashboard.filters import FilterSet, FilterState, matching_rows
 from stoplake.plans import analysis, dashboard, reports
 from stoplake.reports import standard
+from stoplake.session import RUNTIME_SETTINGS, set_defaults
 from stoplake.sources import tables
 from stoplake.workspace import scratch_path, shared_folder
 
@@ -64,11 +65,26 @@ def test_a_page_is_fetched_by_key_range(spark, small_dir, plan_of):
     assert "GreaterThanOrEqual(id," in pushed_filters(plan_of(dashboard.explorer_page(spark, small_dir)))
 
 
-@pytest.mark.parametrize("plan", [dashboard.overview_tab, analysis.location_accident_risk, analysis.persistent_hotspots])
+@pytest.mark.parametrize(
+    "plan", [dashboard.overview_tab, analysis.location_accident_risk, analysis.persistent_hotspots]
+)
 def test_rankings_are_cut_before_their_shuffle(spark, small_dir, plan_of, plan):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(plan(spark, small_dir)))
 
 
+def test_location_texts_are_taken_apart_after_they_are_counted(spark, small_dir, plan_of):
+    steps = re.split(r"^\(\d+\) ", plan_of(analysis.intersection_counts(spark, small_dir)), flags=re.MULTILINE)
+    first_shuffle = next(number for number, step in enumerate(steps) if step.startswith("Exchange"))
+    assert not [step for step in steps[:first_shuffle] if "split(" in step]
+
+
+def test_default_settings_never_override_a_choice(spark):
+    session, (chosen, other) = spark.newSession(), RUNTIME_SETTINGS
+    session.conf.set(chosen, "false")
+    assert set_defaults(session) == [other]
+    assert (session.conf.get(chosen), session.conf.get(other)) == ("false", RUNTIME_SETTINGS[other])
+
+
 def test_scratch_paths_are_fresh_and_on_shared_storage(spark):
     first, second = scratch_path(spark, "x"), scratch_path(spark, "x")
     assert first != second and shared_folder(spark) in first

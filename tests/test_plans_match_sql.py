@@ -15,6 +15,8 @@ from stoplake.plans import (
     exports_sql,
     loading,
     loading_sql,
+    quality,
+    quality_sql,
     reports,
     reports_sql,
     streams,
@@ -67,6 +69,10 @@ STATEMENTS = {
     loading.reconcile_delivery: loading_sql.DELIVERED_STOP_CHANGES,
     loading.drop_reloaded_rows: loading_sql.RELOADED_ROWS,
     loading.refresh_daily_summary: loading_sql.REFRESHED_DAILY_SUMMARY,
+    quality.delivery_drift: quality_sql.DELIVERY_DRIFT,
+    quality.warehouse_integrity: quality_sql.INTEGRITY_FINDINGS,
+    quality.conflicting_stops: quality_sql.CONFLICTING_STOPS,
+    quality.thin_days: quality_sql.THIN_DAYS,
     reports.sql_report_set: reports_sql.COUNT_REPORTS,
     reports.daily_summary: reports_sql.DAILY_SUMMARY,
     reports.recent_daily_summary: reports_sql.RECENT_DAILY_SUMMARY,
@@ -190,7 +196,9 @@ def test_fixed_rows_survive_empty_tables(spark, empty_dir, plan):
     assert_equals_sql(result, duckdb_over(empty_dir), STATEMENTS[plan])
 
 
-@pytest.mark.parametrize("wrong", ["SELECT 2 AS n", "SELECT 1::BIGINT AS n", "SELECT 1 AS m", "SELECT unnest([1, 1]) AS n"])
+@pytest.mark.parametrize(
+    "wrong", ["SELECT 2 AS n", "SELECT 1::BIGINT AS n", "SELECT 1 AS m", "SELECT unnest([1, 1]) AS n"]
+)
 def test_comparison_notices_wrong_values_types_names_and_counts(spark, empty_dir, wrong):
     with pytest.raises(AssertionError):
         assert_equals_sql(spark.sql("SELECT 1 AS n"), duckdb_over(empty_dir), wrong)

@@ -97,5 +97,6 @@ def test_exploratory_report_skips_absent_columns(spark, tmp_path):
     (tmp_path / "delivery.csv").write_text("race,fatal\nA,True\nA,False\n")
     report = report_jobs.write_exploratory_report(spark, str(tmp_path / "delivery.csv"), str(tmp_path / "report"))
     assert set(report) == {"summary", "race", "severity"}
-    assert report["summary"].first().asDict() == {"total_records": 2, "fatalities": 1, "fatalities_pct": 50, "top_race": "A"}
+    summary = report["summary"].first().asDict()
+    assert summary == {"total_records": 2, "fatalities": 1, "fatalities_pct": 50, "top_race": "A"}
     assert set(tuples(report_jobs.combine_bar_charts(report))) == {("race", "A", 2), ("severity", "fatal", 1)}

@@ -67,7 +67,8 @@ def test_activity_windows_resume(spark, tmp_path):
     feed = Feed(spark, tmp_path, summaries.follow_activity_windows, summaries.ACTIVITY_SCHEMA)
     feed.deliver_and_crash(warehouse_rows(spark, [at("01:00:00", "2026-01-01"), at("24:00:00")]))
     feed.deliver(warehouse_rows(spark, [at("00:59:59", "2026-01-01", accident=1)]))
-    assert sorted_tuples(summaries.activity_table(spark, feed.output).read().select("window_start", "total", "accidents")) == [
+    windows = summaries.activity_table(spark, feed.output).read()
+    assert sorted_tuples(windows.select("window_start", "total", "accidents")) == [
         (datetime(2025, 12, 31, 22), 1, 1),
         (datetime(2025, 12, 31, 23), 2, 1),
         (datetime(2026, 1, 1, 0), 2, 1),
