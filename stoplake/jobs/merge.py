@@ -79,7 +79,8 @@ def merge_delivery(cells: DataFrame, warehouse: Warehouse, quarantine_path: str)
     )
 
     # Stop keys are matched on narrow rows. The wide rows are then matched by id, which no stop can make a hot key.
-    outdated = warehouse.rows().select("seq_id", "id", "load_id").join(added, "seq_id", "left_semi")
+    keys = materialize(added.select("seq_id").distinct(), "delivered-keys")
+    outdated = warehouse.rows().select("seq_id", "id", "load_id").join(keys, "seq_id", "left_semi")
     outdated = materialize(outdated, "outdated-rows")
     removed = dict(count_by(outdated, "load_id").collect())
     contents = {
@@ -108,6 +109,6 @@ def merge_delivery(cells: DataFrame, warehouse: Warehouse, quarantine_path: str)
 def with_origin(warehouse: Warehouse, receipt: MergeReceipt) -> DataFrame:
     """The warehouse rows right after a merge, each with its ``origin``: kept, replaced or inserted."""
     kept = warehouse.rows().where(F.col("load_id") != receipt.load_id).withColumn("origin", F.lit("kept"))
-    replaced = receipt.replaced_stops.withColumn("origin", F.lit("replaced"))
+    replaced = materialize(receipt.replaced_stops, "replaced-stops").withColumn("origin", F.lit("replaced"))
     delivered = warehouse.rows(receipt.load_id).join(replaced, "seq_id", "left").fillna({"origin": "inserted"})
     return kept.unionByName(delivered)

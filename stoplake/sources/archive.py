@@ -44,7 +44,7 @@ def restore_names(frame: DataFrame) -> DataFrame:
 def can_copy(spark: SparkSession, source: str, copy_limit: int = COPY_LIMIT) -> bool:
     """Whether ``copy_parquet`` suits a dataset: no file is too large for one task, and no folder name is a column."""
     parts = files.listing(spark, source)
-    return parts.columns[-1] == "content" and not files.has_file_over(parts, copy_limit)
+    return parts.columns[-1] == "content" and not files.has_file(parts, files.is_larger_than(copy_limit))
 
 
 def copy_parquet(spark: SparkSession, source: str, folder: str) -> int:

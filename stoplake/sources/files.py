@@ -3,7 +3,7 @@
 from urllib.parse import quote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -24,9 +24,14 @@ def listing(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path)
 
 
-def has_file_over(listed: DataFrame, limit: int) -> bool:
-    """Whether a ``listing`` has a file of more than ``limit`` bytes. Spark settles that while it plans the scan."""
-    return not listed.where(F.col("_metadata.file_size") > limit).select("path").isEmpty()
+def is_larger_than(limit: int) -> Column:
+    """Whether a row's file has more than ``limit`` bytes. Spark settles such tests while it plans a scan."""
+    return F.col("_metadata.file_size") > limit
+
+
+def has_file(listed: DataFrame, condition: Column) -> bool:
+    """Whether any file of a ``listing`` meets a condition on its metadata."""
+    return not listed.where(condition).select("path").isEmpty()
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:

@@ -5,6 +5,8 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cached_property
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +17,6 @@ from stoplake.reports.daily import DAILY_SUMMARY_SQL, DAILY_VIEW
 from stoplake.schema import WAREHOUSE_TYPES, ddl
 from stoplake.sources import archive, files
 
-_VERSION_PROPERTY = "stoplake.version"
-
 
 def new_load_id() -> str:
     """A load name that no other load has, and that sorts by time."""
@@ -62,7 +62,7 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(self.database)} LOCATION {home}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(WAREHOUSE_TYPES)}, load_id string) USING parquet "
-            f"PARTITIONED BY (load_id) LOCATION {literal(self._root)} TBLPROPERTIES ('{_VERSION_PROPERTY}' = 0)"
+            f"PARTITIONED BY (load_id) LOCATION {literal(self._root)} TBLPROPERTIES ('{self._version_property}' = 0)"
         )
         self._update_catalog()
 
@@ -110,10 +110,15 @@ class Warehouse:
         """Create or replace the daily summary view, which follows the table's current rows."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.daily_view} AS {DAILY_SUMMARY_SQL.format(stops=self.name)}")
 
-    @property
+    @cached_property
     def _root(self) -> str:
         return files.qualified(self.spark, f"{self.location}/{self.table}")
 
+    @property
+    def _version_property(self) -> str:
+        """The table property that says which version the catalog knows. Its name ties the table to these files."""
+        return f"stoplake.version.{sha256(self._root.encode()).hexdigest()[:16]}"
+
     def _new_folder(self, load_id: str) -> str:
         return f"loads/{checked_load_id(load_id)}-{uuid4().hex[:12]}"
 
@@ -130,9 +135,9 @@ class Warehouse:
     def _update_catalog(self) -> None:
         """Register what has been published since the version that the catalog knows, which may be none."""
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-        if _VERSION_PROPERTY not in properties:
-            raise ValueError(f"The table {self.name} exists, but is not a warehouse table.")
-        known, latest = int(properties[_VERSION_PROPERTY]), self._latest_version()
+        if self._version_property not in properties:
+            raise ValueError(f"The table {self.name} exists, but is not that of the warehouse at {self.location}.")
+        known, latest = int(properties[self._version_property]), self._latest_version()
         if known == latest:
             return
         registered, additions = self._loads_at(known), []
@@ -144,5 +149,5 @@ class Warehouse:
                 self.spark.sql(f"ALTER TABLE {self.name} {partition} SET LOCATION {place}")
         if additions:
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(additions)}")
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = {latest})")
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{self._version_property}' = {latest})")
         self.spark.catalog.refreshTable(self.name)

@@ -102,6 +102,8 @@ def assert_equals_sql(frame: DataFrame, connection: duckdb.DuckDBPyConnection, s
     """Check that ``frame`` has the columns, types and rows of ``sql``; doubles may differ in their last digits."""
     found, expected = frame.toArrow(), connection.sql(sql).to_arrow_table()
     assert _columns(found) == _columns(expected)
+    if found.equals(expected) or not ordered and _arrow_sorted(found).columns == _arrow_sorted(expected).columns:
+        return
     found_rows, expected_rows = _tuples(found), _tuples(expected)
     if not ordered:
         found_rows.sort(key=_sort_key)
@@ -114,6 +116,10 @@ def assert_equals_sql(frame: DataFrame, connection: duckdb.DuckDBPyConnection, s
     assert len(found_rows) == len(expected_rows)
 
 
+def _arrow_sorted(table: pa.Table) -> pa.Table:
+    return table.sort_by([(field.name, "ascending") for field in table.schema if not pa.types.is_list(field.type)])
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 

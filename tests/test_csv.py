@@ -1,6 +1,7 @@
 """Reading and writing CSV. All file contents are made up, some of them deliberately corrupt."""
 
 import csv
+import gzip
 import io
 import random
 from datetime import date
@@ -56,6 +57,11 @@ def test_a_lone_carriage_return_is_text(spark, tmp_path, whole_file_limit):
     assert_reads_as(spark, tmp_path, 16, whole_file_limit, [["a\rb", "c"], ["d\r", "e\r"], ["f", "\ufffd"]])
 
 
+def test_compressed_files_are_unpacked(spark, tmp_path):
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b'a,b\n"two\nlines",c\n'))
+    assert_reads_as(spark, tmp_path, 16, csv_records.WHOLE_FILE_LIMIT, [["a", "b"], ["two\nlines", "c"]])
+
+
 def test_very_long_fields_are_read_whole(spark, tmp_path, whole_file_limit):
     field = 'say "x", ' * 30_000
     with open(tmp_path / "long.csv", "w", newline="") as file:

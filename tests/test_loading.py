@@ -69,6 +69,12 @@ def test_a_new_catalog_finds_the_stored_rows(spark, warehouse, delivery_csv):
     assert reopened.rows("007").count() == 3
 
 
+def test_a_table_name_belongs_to_one_location(spark, tmp_path, warehouse):
+    warehouse.open()
+    with pytest.raises(ValueError, match="elsewhere"):
+        Warehouse(spark, warehouse.database, str(tmp_path / "elsewhere")).open()
+
+
 def test_load_fails_if_rows_go_missing(warehouse, delivery_csv, monkeypatch):
     write_load = Warehouse.write_load
     monkeypatch.setattr(Warehouse, "write_load", lambda self, rows, name: write_load(self, rows.limit(2), name))

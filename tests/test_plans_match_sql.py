@@ -1,5 +1,7 @@
 """Every plan with an exact result returns what its SQL statement does in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stoplake.plans import (
@@ -181,12 +183,24 @@ PADDED_PLANS = (
 )
 
 
+@pytest.fixture(scope="module", params=["awkward_dir", "small_dir"])
+def comparisons(request, spark):
+    """The comparisons of all selected plans, running side by side; one at a time they would leave most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [item.callspec.params["plan"] for item in request.session.items if "comparisons" in item.fixturenames]
+
+    def compare(plan):
+        ordered = plan.__module__ == reports.__name__ and plan not in UNORDERED_REPORTS
+        assert_equals_sql(plan(spark, data_dir), duckdb_over(data_dir), STATEMENTS[plan], ordered)
+
+    with ThreadPoolExecutor(6) as pool:
+        yield {plan: pool.submit(compare, plan) for plan in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("plan", STATEMENTS)
-@pytest.mark.parametrize("tables", ["awkward_dir", "small_dir"])
-def test_plan_matches_its_statement(spark, request, tables, plan):
-    data_dir = request.getfixturevalue(tables)
-    ordered = plan.__module__ == reports.__name__ and plan not in UNORDERED_REPORTS
-    assert_equals_sql(plan(spark, data_dir), duckdb_over(data_dir), STATEMENTS[plan], ordered)
+def test_plan_matches_its_statement(comparisons, plan):
+    comparisons[plan].result()
 
 
 @pytest.mark.parametrize("plan", PADDED_PLANS)
