@@ -56,7 +56,9 @@ class _Bracket(NamedTuple):
 
 def page(frame: DataFrame, key: str, request: PageRequest) -> DataFrame:
     """One page of ``frame`` in the order of the unique integer ``key``, with the columns that ``pages`` adds."""
-    return pages(frame.withColumn("_all", F.lit(0)), "_all", key, {0: request}).drop("_all").orderBy("row_no")
+    # Every row is in group 0. A literal would be folded away, leaving the joins on the group without a key.
+    grouped = frame.withColumn("_all", F.explode(F.lit([0])))
+    return pages(grouped, "_all", key, {0: request}).drop("_all").orderBy("row_no")
 
 
 def pages(

@@ -61,8 +61,10 @@ def test_what_all_filters_test_reaches_the_scan(spark, small_dir, plan_of):
     assert "In(make, [M1,M2])" in pushed and "LessThanOrEqual(date_of_stop,2024-02-09)" in pushed
 
 
-def test_a_page_is_fetched_by_key_range(spark, small_dir, plan_of):
-    assert "GreaterThanOrEqual(id," in pushed_filters(plan_of(dashboard.explorer_page(spark, small_dir)))
+@pytest.mark.parametrize("paged", [dashboard.explorer_page, dashboard.paginate])
+def test_a_page_is_fetched_by_key_range(spark, small_dir, plan_of, paged):
+    plan = plan_of(paged(spark, small_dir))
+    assert "GreaterThanOrEqual(id," in pushed_filters(plan) and "NestedLoop" not in plan
 
 
 @pytest.mark.parametrize(
