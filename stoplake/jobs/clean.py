@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from stoplake.cleaning.profiling import null_profile
 from stoplake.cleaning.raw import DEFAULT_CONFIG, CleanConfig, clean, clean_file_rows
-from stoplake.concurrency import map_concurrently
+from stoplake.concurrency import run_concurrently
 from stoplake.functions.measures import sum_or_zero
 from stoplake.operators.frames import union_all
 from stoplake.schema import STOP_TYPES
-from stoplake.sources.datasets import Format, store
+from stoplake.sources.datasets import Format, store, store_all
 from stoplake.sources.raw_exports import ACCEPTED, RawExports
 from stoplake.workspace import materialize
 
@@ -43,15 +43,17 @@ def clean_exports(
     exports = RawExports.read(spark, source)
     cleaned = materialize(clean_file_rows(exports.rows(), config), "cleaned")
     reports = {
-        "row_counts": _row_counts(exports, cleaned),
-        "null_counts": null_profile(cleaned, columns=list(STOP_TYPES)),
+        "row_counts": lambda: _row_counts(exports, cleaned),
+        "null_counts": lambda: null_profile(cleaned, columns=list(STOP_TYPES)),
         **exports.rejects(),
     }
-    writes = [(cleaned.select(*STOP_TYPES), output, file_format)]
-    writes += [(report, f"{report_folder}/{name}", "parquet") for name, report in reports.items()]
-    _, *stored = map_concurrently(spark, lambda write: store(*write), writes)
+    _, stored_reports = run_concurrently(
+        spark,
+        lambda: store(cleaned.select(*STOP_TYPES), output, file_format),
+        lambda: store_all(spark, reports, report_folder),
+    )
     log.info("Wrote the cleaned dataset to %s and its reports to %s", output, report_folder)
-    return CleaningResult(cleaned.select("file_name", *STOP_TYPES), dict(zip(reports, stored, strict=True)))
+    return CleaningResult(cleaned.select("file_name", *STOP_TYPES), stored_reports)
 
 
 def clean_table(raw: DataFrame, output: str, config: CleanConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from stoplake.functions.quoting import identifier
 from stoplake.operators.frames import local_frame, union_all, with_absent_as_null
 from stoplake.operators.row_ids import with_row_ids
 from stoplake.schema import STOP_TYPES
-from stoplake.sources.datasets import csv_reader, store_all, write_csv
+from stoplake.sources.datasets import TableBuilder, csv_reader, store_all, write_csv
 from stoplake.workspace import materialize
 
 _ACCOUNT_SCHEMA = (
@@ -36,7 +37,11 @@ def refresh_dashboard(stops: DataFrame, saved_filters: DataFrame, folder: str) -
     if "id" not in stops.columns:
         stops = with_row_ids(stops, order_by=("date_of_stop", "time_of_stop", "seq_id", "charge"))
     parts = [_dashboard_tables(stops, filters) for filters in filter_sets(saved_filters)]
-    return store_all(stops.sparkSession, {name: union_all(part[name] for part in parts) for name in parts[0]}, folder)
+
+    def for_all_filters(name: str) -> DataFrame:
+        return union_all(part[name]() for part in parts)
+
+    return store_all(stops.sparkSession, {name: partial(for_all_filters, name) for name in parts[0]}, folder)
 
 
 def export_selection(stops: DataFrame, state: FilterState, path: str) -> list[str]:
@@ -67,27 +72,21 @@ def export_filters(stops: DataFrame, saved_filters: DataFrame, folder: str) -> D
     return union_all(accounts)
 
 
-def _dashboard_tables(stops: DataFrame, filters: FilterSet) -> dict[str, DataFrame]:
-    def charts() -> dict[str, DataFrame]:
-        counts = Breakdowns.count(stops, filters, COUNTED_TABLES.values())
-        return {name: table.build(counts) for name, table in COUNTED_TABLES.items()}
-
-    def map_tab() -> dict[str, DataFrame]:
-        sample = materialize(maps.point_sample(stops, filters), "map-sample")
-        return {
-            "map_points": sample.drop("population"),
-            "map_center": maps.centers(sample, filters),
-            "map_density": maps.density_grid(stops, filters),
-        }
-
-    def controls() -> dict[str, DataFrame]:
-        return {"options": facets.options(stops, filters)}
-
-    def explorer() -> dict[str, DataFrame]:
-        return {"explorer": explorer_pages(stops, filters)}
-
-    groups = run_concurrently(stops.sparkSession, charts, map_tab, controls, explorer)
-    return {name: table for group in groups for name, table in group.items()}
+def _dashboard_tables(stops: DataFrame, filters: FilterSet) -> dict[str, TableBuilder]:
+    """Compute what several tables share, and tell how to build each table. Those that scan the stops come first."""
+    counts, sample = run_concurrently(
+        stops.sparkSession,
+        lambda: Breakdowns.count(stops, filters, COUNTED_TABLES.values()),
+        lambda: materialize(maps.point_sample(stops, filters), "map-sample"),
+    )
+    return {
+        "explorer": lambda: explorer_pages(stops, filters),
+        "options": lambda: facets.options(stops, filters),
+        "map_density": lambda: maps.density_grid(stops, filters),
+        **{name: partial(table.build, counts) for name, table in COUNTED_TABLES.items()},
+        "map_points": lambda: sample.drop("population"),
+        "map_center": lambda: maps.centers(sample, filters),
+    }
 
 
 def _export_path(folder: str, state: FilterState) -> str:

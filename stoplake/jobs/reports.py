@@ -21,7 +21,7 @@ def write_standard_reports(stops: DataFrame, folder: str, file_format: Format =
     Reports run side by side, and each reads only its own few columns.
     """
     register_views(stops)
-    reports = {report.__name__: report(stops) for report in standard.REPORTS}
+    reports = {report.__name__: partial(report, stops) for report in standard.REPORTS}
     return store_all(stops.sparkSession, reports, folder, file_format)
 
 
@@ -92,8 +92,8 @@ def write_exploratory_report(
     charts = {name: chart for name, chart in CHARTS.items() if chart.fits(delivery.columns)}
     charted = [name for name in delivery.columns if any(name in chart.columns for chart in charts.values())]
     stops = materialize(delivery.select(*(charted or delivery.columns)), "delivery")
-    tables = {"summary": exploratory.summary_statistics(stops)}
-    tables |= {name: chart.table(stops) for name, chart in charts.items()}
+    tables = {"summary": partial(exploratory.summary_statistics, stops)}
+    tables |= {name: partial(chart.table, stops) for name, chart in charts.items()}
     return store_all(spark, tables, folder, file_format)
 
 

@@ -1,6 +1,6 @@
 """Folders of CSV or Parquet part files, written and read without changing a value."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -10,6 +10,7 @@ from stoplake.operators.frames import local_frame
 from stoplake.sources import files
 
 type Format = Literal["csv", "parquet"]
+type TableBuilder = Callable[[], DataFrame]
 
 # RFC 4180: a header, and quotes escaped by doubling, which leaves the backslash an ordinary character.
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
@@ -60,8 +61,8 @@ def store_partitioned(frame: DataFrame, path: str, partition_by: str, sort_by: S
 
 
 def store_all(
-    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, file_format: Format = "parquet"
+    spark: SparkSession, builders: Mapping[str, TableBuilder], folder: str, file_format: Format = "parquet"
 ) -> dict[str, DataFrame]:
-    """Store every table in ``folder`` under its name, several at a time, and return the stored tables."""
-    stored = map_concurrently(spark, lambda name: store(tables[name], f"{folder}/{name}", file_format), tables)
-    return dict(zip(tables, stored, strict=True))
+    """Build and store every table in ``folder`` under its name, several at a time, and return the stored tables."""
+    stored = map_concurrently(spark, lambda name: store(builders[name](), f"{folder}/{name}", file_format), builders)
+    return dict(zip(builders, stored, strict=True))

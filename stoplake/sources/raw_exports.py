@@ -10,6 +10,7 @@ from stoplake.functions.constants import array_of
 from stoplake.schema import RAW_COLUMNS, REQUIRED_COLUMNS
 from stoplake.sources import files
 from stoplake.sources.csv_records import WHOLE_FILE_LIMIT, read_chunks, tokenize
+from stoplake.sources.datasets import TableBuilder
 from stoplake.workspace import materialize
 
 ACCEPTED = "accepted"
@@ -80,9 +81,9 @@ class RawExports:
             "file_name", F.col("width").alias("expected_fields"), F.explode("overlong_records").alias("fields")
         )
 
-    def rejects(self) -> dict[str, DataFrame]:
+    def rejects(self) -> dict[str, TableBuilder]:
         """Both reports on what was left out, by name."""
-        return {"rejected_files": self.rejected_files(), "rejected_records": self.rejected_records()}
+        return {"rejected_files": self.rejected_files, "rejected_records": self.rejected_records}
 
     def _accepted(self) -> DataFrame:
         return self.blocks.where(F.col("file_status") == ACCEPTED)
