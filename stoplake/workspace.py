@@ -14,7 +14,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex}"
 
 
-def materialize(frame: DataFrame, label: str = "table") -> DataFrame:
+def materialize(frame: DataFrame, label: str = "table", compression: str | None = None) -> DataFrame:
     """Compute ``frame`` once, into a scratch table, and return that table.
 
     This cuts the lineage and tells the planner the real size. In a join the table is therefore broadcast only if it
@@ -22,7 +22,7 @@ def materialize(frame: DataFrame, label: str = "table") -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_path(spark, label)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return spark.read.schema(frame.schema).parquet(path)
 
 
