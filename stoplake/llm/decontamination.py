@@ -62,7 +62,7 @@ def find_leaks(
     item, and the corpus is read once per block; no text is shuffled.
 
     Null and empty texts and items match nothing, and long ones are searched whole. Null ids are reported as null.
-    Repeated rows and repeated items give one row. If either table is empty there are no rows. Other columns are ignored.
+    Repeated rows and repeated items give one row. An empty table on either side gives none. Other columns are ignored.
     """
     space = space or fit_latent_space(docs, benchmark)
     answer = text_or_empty(answer_column) if answer_column else F.lit("")
@@ -73,7 +73,7 @@ def find_leaks(
 
 
 def contamination(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """For every row of ``docs``: ``doc_id``, ``contaminated``, the ``n_items`` that it holds and the best ``overlap``."""
+    """For every row of ``docs``: ``doc_id``, ``contaminated``, the ``n_items`` in it and the best ``overlap``."""
     found = leaks.groupBy("identity").agg(F.count("*").alias("n_items"), F.max("overlap").alias("overlap"))
     report = docs.select(identity()).join(found, "identity", "left").fillna(0, ["n_items", "overlap"])
     return report.select("identity.doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "overlap")
@@ -110,7 +110,8 @@ def _blocks(items: DataFrame, block_characters: int) -> Iterator[list[Row]]:
 
 def _matches(docs: DataFrame, block: list[Row], space: LatentSpace, rules: LeakRules) -> DataFrame:
     """Every passage of ``docs`` that leaks an item of one block."""
-    items, answers = (cut_passages(pa.array([item[name] for item in block], pa.string())) for name in ("text", "answer"))
+    items = cut_passages(pa.array([item.text for item in block], pa.string()))
+    answers = cut_passages(pa.array([item.answer for item in block], pa.string()))
     shared = docs.sparkSession.sparkContext.broadcast(
         (vars(space), [item.item_id for item in block], tuple(items), tuple(answers), space.embed(items))
     )
@@ -122,9 +123,10 @@ def _matches(docs: DataFrame, block: list[Row], space: LatentSpace, rules: LeakR
         found = [[] for _ in range(len(texts))]
         for mine, theirs, cosine in _candidates(LatentSpace(**fitted).embed(passages), embedded, rules.candidate_share):
             text, word, item = passages.text[mine], passages.offset[mine], items.text[theirs]
-            leak = _check(passages.words(text), word, items.words(item), items.offset[theirs], answers.words(item), rules)
-            if leak:
-                found[text].append((item_ids[item], leak[0], round(cosine, 4), leak[1], word))
+            document, answer = passages.words(text), answers.words(item)
+            if leak := _check(document, word, items.words(item), items.offset[theirs], answer, rules):
+                overlap, answer_found = leak
+                found[text].append((item_ids[item], overlap, round(cosine, 4), answer_found, word))
         return found
 
     searched = docs.select(identity(), F.explode(map_texts(text_or_empty(), search, _MATCHES)).alias("match"))

@@ -21,6 +21,8 @@ from stoplake.llm.tasks import sum_over_texts
 # Terms share columns beyond this many, which bounds every matrix that is fetched or broadcast.
 MAX_COLUMNS = (1 << 16) - 1
 _OVERSAMPLING = 16
+# Added to the number of passages. In a small corpus, a word would otherwise look common just because it leaked.
+_UNSEEN_PASSAGES = 1_000
 
 
 @dataclass(frozen=True)
@@ -57,7 +59,7 @@ def fit_latent_space(
     tables = [table.select(text_or_empty().alias("text")) for table in (corpus, benchmark)]
     in_corpus, in_benchmark = map_concurrently(spark, _passage_counts, tables)
     counts = in_corpus + in_benchmark
-    idf = np.log((counts[0] + 1) / (counts + 0.5)).astype(np.float32)
+    idf = np.log((counts[0] + _UNSEEN_PASSAGES) / (counts + 1)).astype(np.float32)
     idf[0] = 0
 
     terms = np.flatnonzero(in_benchmark[1:]) + 1

@@ -34,7 +34,7 @@ class SlotMap:
     def slot(self) -> Column:
         """The virtual slot of a document. It is the same in every version of a map."""
         by_text, by_id = (F.pmod(F.xxhash64(key), F.lit(len(self.owners))) for key in (text_or_empty(), doc_id()))
-        return (F.when(by_text.isin(self.scattered), by_id).otherwise(by_text) if self.scattered else by_text).cast("int")
+        return F.when(by_text.isin(self.scattered), by_id).otherwise(by_text).cast("int")
 
 
 def record_size() -> Column:

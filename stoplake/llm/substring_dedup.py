@@ -150,7 +150,8 @@ def _false_alarms(spans: DataFrame, width: int, anchor_spans: int) -> DataFrame:
 
     # Spans that meet by anchor are grouped where they land. A crowded anchor's windows are shuffled one by one.
     by_anchor = distinct.join(crowded, "anchor", "left_anti").repartition(_shuffle_partitions(spans), "anchor")
-    return lone_windows(by_anchor).union(lone_windows(distinct.join(crowded, "anchor", "left_semi").repartition("words")))
+    scattered = distinct.join(crowded, "anchor", "left_semi").repartition("words")
+    return lone_windows(by_anchor).union(lone_windows(scattered))
 
 
 def _stored_in_parts(docs: DataFrame, part_bytes: int) -> DataFrame:

@@ -43,7 +43,7 @@ class Words:
         return scramble(hashes)
 
     def spaced(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes of the chosen words, each followed by one space, and the offset at which every word's turn comes."""
+        """The bytes of the chosen words, each followed by one space, and the offset in them of every word."""
         edges = np.zeros(len(self.data), np.int8)
         edges[self.starts[chosen]] = 1
         edges[self.ends[chosen] + 1] -= 1
