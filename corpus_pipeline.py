@@ -35,7 +35,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeats and null texts too, a ``virtual_slot``, ``shard`` and ``position``, replacing any such."""
+    """Give every row, repeats and null texts too, a new ``virtual_slot``, ``shard`` and ``position``."""
     return sharding.with_shards(docs, sharding.create_map(docs, scratch_path(spark, "slot-map"), plans.SHARDS))
 
 
