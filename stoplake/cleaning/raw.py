@@ -26,7 +26,7 @@ _TIDYING: dict[str, Rule] = {
 }
 
 # The words that stand for lost text in datasets cleaned with ``missing_as_text``.
-_MISSING_WORDS = {
+MISSING_WORDS = {
     **dict.fromkeys((*UPPER_CASE_COLUMNS, "make", "color"), "NAN"),
     **dict.fromkeys(TITLE_CASE_COLUMNS, "Nan"),
 }
@@ -82,7 +82,7 @@ def clean_values(cells: DataFrame, config: CleanConfig = DEFAULT_CONFIG) -> Data
     """
     tidied = apply_rules(cells.drop("geolocation"), _TIDYING)
     if config.missing_as_text:
-        tidied = tidied.fillna({name: word for name, word in _MISSING_WORDS.items() if name in tidied.columns})
+        tidied = tidied.fillna({name: word for name, word in MISSING_WORDS.items() if name in tidied.columns})
     return with_time_features(apply_rules(tidied, _value_rules(config)))
 
 
@@ -106,9 +106,12 @@ def clean_file_rows(rows: DataFrame, config: CleanConfig = DEFAULT_CONFIG) -> Da
     """Clean ``RawExports.rows()`` as if file by file, and tell how many ``copies`` of each record its file held.
 
     Repeats count only within a file, and a column that a file lacks stays null instead of getting a default.
+    ``date_too_late`` marks the rows that lose their date only because it is after ``config.max_year``.
     """
-    cleaned = clean_values(with_copy_counts(rows), config)
-    defaulted = ("gender", *SEARCH_COLUMNS, *(_MISSING_WORDS if config.missing_as_text else ()))
+    written = parsing.written_date(F.col("date_of_stop"), config.extra_date_formats)
+    distinct = with_copy_counts(rows).withColumn("date_too_late", F.year(written) > config.max_year)
+    cleaned = clean_values(distinct, config)
+    defaulted = ("gender", *SEARCH_COLUMNS, *(MISSING_WORDS if config.missing_as_text else ()))
     unless_absent = {name: F.when(~F.array_contains("absent_columns", name), cleaned[name]) for name in defaulted}
     return cleaned.withColumns(unless_absent).drop("unknown_values", "absent_columns")
 

@@ -60,16 +60,20 @@ def iso_date(text: Column) -> Column:
 
 
 def export_date(text: Column, max_year: int, extra_formats: Iterable[str] = ()) -> Column:
-    """A date up to ``max_year``, written month/day/year, as ISO, or in one of the extra Spark date patterns."""
+    """A ``written_date`` up to ``max_year``."""
+    # Clamping to the first day that is too late reads the text only once.
+    too_late = day(date(max_year + 1, 1, 1))
+    return F.nullif(F.least(written_date(text, extra_formats), too_late), too_late)
+
+
+def written_date(text: Column, extra_formats: Iterable[str] = ()) -> Column:
+    """A date written month/day/year, as ISO, or in one of the extra Spark date patterns."""
     year_first = F.regexp_replace(text, _MONTH_FIRST_DATE, "$3-$1-$2")
-    parsed = F.coalesce(
+    return F.coalesce(
         F.when(text.rlike(_MONTH_FIRST_DATE), year_first.try_cast("date")),
         iso_date(text),
         *(F.try_to_date(text, pattern) for pattern in extra_formats),
     )
-    # Clamping to the first day that is too late reads the text only once.
-    too_late = day(date(max_year + 1, 1, 1))
-    return F.nullif(F.least(parsed, too_late), too_late)
 
 
 def clock_time(text: Column) -> Column:

@@ -52,6 +52,8 @@ def clean_exports(
         lambda: store(cleaned.select(*STOP_TYPES), output, file_format),
         lambda: store_all(spark, reports, report_folder),
     )
+    if too_late := stored_reports["row_counts"].first().dates_too_late:
+        log.warning("%d dates after %d became null; raise max_year if they are real", too_late, config.max_year)
     log.info("Wrote the cleaned dataset to %s and its reports to %s", output, report_folder)
     return CleaningResult(cleaned.select("file_name", *STOP_TYPES), stored_reports)
 
@@ -69,6 +71,7 @@ def _row_counts(exports: RawExports, cleaned: DataFrame) -> DataFrame:
             exports.files().select(one.alias("files"), is_rejected.alias("files_rejected")),
             exports.rejected_records().select(one.alias("records_rejected")),
             cleaned.select(copies.alias("rows_in"), (copies - 1).alias("duplicates_dropped"), one.alias("rows_out")),
+            cleaned.where("date_too_late").select(one.alias("dates_too_late")),
         ]
     )
     return tallies.agg(*(sum_or_zero(name).alias(name) for name in tallies.columns))

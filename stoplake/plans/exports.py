@@ -6,13 +6,13 @@ from stoplake.jobs.clean import clean_exports
 from stoplake.schema import RAW_COLUMNS
 from stoplake.sources import archive, tables
 from stoplake.sources.datasets import store_all
-from stoplake.sources.raw_exports import RawExports
+from stoplake.sources.raw_exports import RawExports, archived_header_fields
 from stoplake.workspace import scratch_path
 
 
 def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export's header fields with their canonical names, and whether the file can be cleaned."""
-    return RawExports.headers_of(tables.raw_files(spark, data_dir)).header_fields()
+    return archived_header_fields(tables.raw_files(spark, data_dir))
 
 
 def read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:

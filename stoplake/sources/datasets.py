@@ -15,12 +15,12 @@ type TableBuilder = Callable[[], DataFrame]
 # RFC 4180: a header, and quotes escaped by doubling, which leaves the backslash an ordinary character.
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 
-# Part files of this many rows, some 40 MB, are read back with one task each.
-CSV_ROWS_PER_FILE = 100_000
+# Part files of this many rows, some 20 MB, are read back with one task each.
+CSV_ROWS_PER_FILE = 50_000
 
 
 def csv_reader(spark: SparkSession) -> DataFrameReader:
-    """A reader for headed CSV whose quoted fields may hold line breaks. It takes one task per file."""
+    """A typed reader for what ``write_csv`` wrote. CSV from anywhere else goes through ``csv_records``."""
     return spark.read.options(**_DIALECT, multiLine=True)
 
 
@@ -53,6 +53,16 @@ def store(frame: DataFrame, path: str, file_format: Format = "parquet") -> DataF
     raise ValueError(f"Unknown format {file_format!r}; use 'csv' or 'parquet'.")
 
 
+def swap_in(frame: DataFrame, path: str) -> None:
+    """Make a few rows the Parquet dataset at ``path``, as one file that replaces the last; readers always find one."""
+    spark = frame.sparkSession
+    staging = files.OwnFolder(spark, path, "_staged")
+    frame.repartition(1).write.mode("append").parquet(staging.path)
+    written = files.last_name(spark, f"{staging.path}/*.parquet")
+    files.replace_file(spark, f"{staging.path}/{written}", f"{path}/current.parquet")
+    staging.remove()
+
+
 def store_partitioned(frame: DataFrame, path: str, partition_by: str, sort_by: Sequence[str] = ()) -> DataFrame:
     """Like ``store`` for Parquet, with one folder per value of ``partition_by``."""
     writer = frame.sortWithinPartitions(partition_by, *sort_by).write.partitionBy(partition_by)

@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
+import re
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -20,8 +21,28 @@ def require(spark: SparkSession, path: str, what: str, advice: str = "") -> None
 
 
 def listing(spark: SparkSession, path: str) -> DataFrame:
-    """One row per data file under ``path``. A file is opened only if its ``content`` is used."""
-    return spark.read.format("binaryFile").load(path)
+    """One row per data file under ``path``, in subfolders too. A file is opened only if its ``content`` is used."""
+    return spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+
+
+def hidden_names(spark: SparkSession, path: str) -> list[str]:
+    """The files and folders under ``path`` that Spark's readers skip, because their names start with ``_`` or ``.``.
+
+    Spark's own markers and checksums are not among them.
+    """
+    system, root, level, names = _resolve(spark, path)[0], _root_of(spark, path), path, []
+    while exists(spark, f"{level}/*"):
+        matches = system.globStatus(_resolve(spark, f"{level}/[_.]*")[1])
+        names += [match.getPath().toUri().getPath().removeprefix(root) for match in matches]
+        level += "/*"
+    return [name for name in names if not re.search(r"(^|/)_SUCCESS$|\.crc$", name)]
+
+
+def relative_name(spark: SparkSession, path: str, uri: Column) -> Column:
+    """The name, with any subfolders, that the file at ``uri`` has within ``path``."""
+    # In a URI a plus sign does not stand for a space.
+    absolute = F.url_decode(F.replace(F.regexp_replace(uri, "^[^:]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
+    return F.substr(absolute, F.lit(len(_root_of(spark, path)) + 1))
 
 
 def is_larger_than(limit: int) -> Column:
@@ -83,6 +104,17 @@ def publish_note(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"Another job has written {path} in the meantime.")
 
 
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Move a finished file over ``target`` in one step, on file systems that can."""
+    source_path, target_path = _resolve(spark, source)[1], _resolve(spark, target)[1]
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    system = _resolve(spark, target)[0]
+    context = hadoop.FileContext.getFileContext(system.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(system.makeQualified(source_path), system.makeQualified(target_path), options)
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small file; empty if the file is absent."""
     system, target = _resolve(spark, path)
@@ -112,6 +144,14 @@ class OwnFolder:
         self._system.deleteOnExit(self._folder)
 
 
+def _root_of(spark: SparkSession, path: str) -> str:
+    """The innermost folder that holds all of a folder, a file or a glob; without a scheme, and ending in a slash."""
+    system, folder = _resolve(spark, qualified(spark, path))
+    while not system.isDirectory(folder):
+        folder = folder.getParent()
+    return folder.toUri().getPath().rstrip("/") + "/"
+
+
 def _resolve(spark: SparkSession, path: str):
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -7,52 +7,51 @@ from pyspark.sql import functions as F
 
 from stoplake.functions import text
 from stoplake.functions.constants import array_of
+from stoplake.operators.frames import local_frame, union_all
 from stoplake.schema import RAW_COLUMNS, REQUIRED_COLUMNS
-from stoplake.sources import files
-from stoplake.sources.csv_records import WHOLE_FILE_LIMIT, read_chunks, tokenize
+from stoplake.sources import csv_grammar, files
+from stoplake.sources.csv_records import WHOLE_FILE_LIMIT, CsvFiles, is_overlong
 from stoplake.sources.datasets import TableBuilder
 from stoplake.workspace import materialize
 
 ACCEPTED = "accepted"
 
+_TASK_BYTES = 128 << 20
+
 
 @dataclass(frozen=True)
 class RawExports:
-    """The records of a folder of exports, in ``blocks`` that each carry the layout of their file."""
+    """A folder of exports: the ``csv`` files, each with its layout, and the ``hidden`` names that cannot be read."""
 
-    blocks: DataFrame
+    csv: CsvFiles
+    hidden: list[str]
 
     @classmethod
     def read(cls, spark: SparkSession, path: str, whole_file_limit: int = WHOLE_FILE_LIMIT) -> "RawExports":
-        """Read one export or a folder of them. The files are parsed once, for all the views below."""
+        """Read one export, or a folder with its subfolders. The files are opened once, for all the views below.
+
+        A file is named by its path within the folder.
+        """
         files.require(spark, path, "Raw exports")
-        # Paths are URIs, in which a plus sign does not stand for a space.
-        file_name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
-        blocks = tokenize(read_chunks(spark, path, whole_file_limit)).withColumn("file_name", file_name)
-        return cls(materialize(_with_layout(blocks), "export-blocks"))
+        # Spark makes a task of every few dozen tiny files, so these are combined into tasks of a useful size.
+        tasks = max(spark.sparkContext.defaultParallelism, files.total_bytes(spark, path) // _TASK_BYTES)
+        file_name = files.relative_name(spark, path, F.col("path"))
 
-    @classmethod
-    def headers_of(cls, archive: DataFrame) -> "RawExports":
-        """Exports held as ``(file_name, content)`` rows, without their records: enough to tell which are usable."""
-        chunks = archive.select(F.col("file_name").alias("path"), F.lit(True).alias("is_first"), "content")
-        return cls(_with_layout(tokenize(chunks, headers_only=True).withColumnRenamed("path", "file_name")))
+        def stored_with_layout(rows: DataFrame) -> DataFrame:
+            return materialize(_with_layout(rows.withColumn("file_name", file_name)).coalesce(tasks), "exports")
+
+        csv = CsvFiles.read(spark, path, whole_file_limit).in_blocks().described(stored_with_layout)
+        return cls(csv, files.hidden_names(spark, path))
 
     def files(self) -> DataFrame:
-        """One row per file that has a header: its status, its ``headers`` and their canonical ``names``."""
-        return self.blocks.where("is_first").select("file_name", "file_status", "headers", "names")
+        """One row per file that is not blank: its name, its status and its ``headers``."""
+        hidden = [(name, "hidden_name") for name in self.hidden]
+        skipped = local_frame(self.csv.whole.sparkSession, hidden, "file_name string, file_status string")
+        return union_all([self.csv.files().select("file_name", "file_status", "headers"), skipped])
 
     def header_fields(self) -> DataFrame:
         """Every header field with its canonical name, whether that is a known column, and the file's status."""
-        # For a plain explode Spark would work out the names twice more, only to check that there are any.
-        fields = self.files().select("*", F.posexplode_outer("names").alias("index", "column_name"))
-        return fields.select(
-            "file_name",
-            (F.col("index") + 1).alias("position"),
-            F.get("headers", "index").alias("header"),
-            "column_name",
-            F.array_contains(array_of(RAW_COLUMNS), F.col("column_name")).alias("known"),
-            "file_status",
-        )
+        return _header_fields(self.csv.files())
 
     def rows(self) -> DataFrame:
         """``file_name`` and the known columns for every usable record. Missing tokens and absent fields are null.
@@ -63,7 +62,8 @@ class RawExports:
         def cell(index: Column) -> Column:
             return text.null_if_missing(F.get("fields", index))
 
-        records = self._accepted().withColumn("fields", F.explode("records"))
+        # Exploding a single element keeps the filter from being pushed down, where it would split every record again.
+        records = self._accepted().withColumn("fields", F.explode(F.array(csv_grammar.fields(F.col("text")))))
         return records.where(F.size("fields") <= F.col("width")).select(
             "file_name",
             *(cell(F.get("known_at", place)).alias(name) for place, name in enumerate(RAW_COLUMNS)),
@@ -73,41 +73,60 @@ class RawExports:
 
     def rejected_files(self) -> DataFrame:
         """Files that cannot be cleaned, with the reason and the header as written."""
-        return self.files().where(F.col("file_status") != ACCEPTED).drop("names")
+        return self.files().where(F.col("file_status") != ACCEPTED)
 
     def rejected_records(self) -> DataFrame:
         """Records of accepted files that have more fields than their header, so no cell can be trusted."""
-        return self._accepted().select(
-            "file_name", F.col("width").alias("expected_fields"), F.explode("overlong_records").alias("fields")
-        )
+        overlong = self._accepted().where(is_overlong(F.col("width")))
+        fields = csv_grammar.fields(F.col("text"))
+        return overlong.select("file_name", F.col("width").alias("expected_fields"), fields.alias("fields"))
 
     def rejects(self) -> dict[str, TableBuilder]:
         """Both reports on what was left out, by name."""
         return {"rejected_files": self.rejected_files, "rejected_records": self.rejected_records}
 
     def _accepted(self) -> DataFrame:
-        return self.blocks.where(F.col("file_status") == ACCEPTED)
+        return self.csv.records().where(F.col("file_status") == ACCEPTED)
+
+
+def archived_header_fields(archive: DataFrame) -> DataFrame:
+    """``RawExports.header_fields`` for exports held as ``(file_name, content)`` rows. Only headers are parsed."""
+    first = archive.select("file_name", csv_grammar.first_record(F.col("content")).alias("text"))
+    headers = F.when(F.col("text") != "", csv_grammar.fields(F.col("text")))
+    return _header_fields(_with_layout(first.withColumns({"headers": headers, "unclosed": F.lit(False)})))
+
+
+def _header_fields(described: DataFrame) -> DataFrame:
+    fields = described.select("*", F.posexplode(F.arrays_zip("headers", "names")).alias("index", "field"))
+    return fields.select(
+        "file_name",
+        (F.col("index") + 1).alias("position"),
+        F.col("field.headers").alias("header"),
+        F.col("field.names").alias("column_name"),
+        F.array_contains(array_of(RAW_COLUMNS), F.col("field.names")).alias("known"),
+        "file_status",
+    )
 
 
-def _with_layout(blocks: DataFrame) -> DataFrame:
-    """Add what a block's header says: whether the file is usable, and at which index each column stands."""
+def _with_layout(headed: DataFrame) -> DataFrame:
+    """Add what a file's header says: whether the file is usable, and at which index each column stands."""
     known = array_of(RAW_COLUMNS)
 
     def index_of(name: Column) -> Column:
         return F.array_position("names", name).cast("int") - 1
 
     status = (
-        F.when(F.size(F.array_distinct("names")) < F.size("names"), "name_collision")
+        F.when(F.col("unclosed"), "unclosed_quote")
+        .when(F.size(F.array_distinct("names")) < F.size("names"), "name_collision")
         .when(F.size(F.array_except(array_of(REQUIRED_COLUMNS), "names")) > 0, "missing_required")
         .otherwise(ACCEPTED)
     )
-    return blocks.withColumn("names", F.transform("headers", text.column_name)).withColumns(
+    return headed.withColumn("names", F.transform("headers", text.column_name)).withColumns(
         {
             "file_status": status,
             "width": F.size("headers"),
             "known_at": F.transform(known, index_of),
             "unknown_at": F.transform(F.array_except("names", known), index_of),
             "absent_columns": F.array_except(known, "names"),
-            "overlong_records": F.filter("records", lambda fields: F.size(fields) > F.size("headers")),
         }
     )

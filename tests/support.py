@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from stoplake.operators.frames import local_frame
@@ -19,6 +20,8 @@ TABLES = ("violations", "raw_stops", "raw_files", "handoff_stops", "filter_state
 
 def sample_folder(scale: str) -> str:
     """The folder of sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -57,6 +60,17 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
             spark.conf.set(key, value)
 
 
+def counting_scans(frame: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how often they have been read."""
+    scans = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        scans.add(1)
+        yield from batches
+
+    return frame.coalesce(1).mapInArrow(count, frame.schema), scans
+
+
 class Interrupted(Exception):
     """Stands for the application being stopped."""
 

@@ -4,17 +4,21 @@ import csv
 import gzip
 import io
 import random
+import re
 from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from stoplake.cleaning.delivery import encode_for_warehouse
 from stoplake.jobs.clean import clean_exports
+from stoplake.plans import exports as export_plans
 from stoplake.schema import STOP_TYPES
-from stoplake.sources import archive, csv_records, handoff, tables
+from stoplake.sources import archive, csv_grammar, csv_records, csv_splits, handoff, raw_exports, tables
 from stoplake.sources.datasets import write_csv
 from stoplake.sources.raw_exports import RawExports
+from stoplake.workspace import materialize
 from tests.awkward_tables import TEXTS
 from tests.support import settings, sorted_tuples, text_rows, tuples
 
@@ -28,18 +32,17 @@ def whole_file_limit(request):
 
 def assert_reads_as(spark, path, split_bytes, whole_file_limit, records):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-        chunks = csv_records.read_chunks(spark, str(path), whole_file_limit)
-    blocks = csv_records.tokenize(chunks).collect()
-    assert [block.headers for block in blocks] == [records[0]] * len(blocks)
-    assert sum(block.is_first for block in blocks) == 1
-    assert sorted(record for block in blocks for record in block.records) == sorted(records[1:])
+        files = csv_records.CsvFiles.read(spark, str(path), whole_file_limit)
+    assert tuples(files.files().select("headers")) == [(records[0],)]
+    found = tuples(files.records().select("headers", csv_grammar.fields(F.col("text"))))
+    assert sorted(found) == sorted((records[0], record) for record in records[1:])
 
 
 @pytest.mark.parametrize("split_bytes", [41, 500, 1 << 20])
 def test_records_survive_any_split(spark, tmp_path, whole_file_limit, split_bytes):
     rng = random.Random(split_bytes)
     texts = [*(text for text in TEXTS if len(text) < 20), "no quotes\n" * 15, '",\n"', '\n","\n']
-    records = [rng.choices(texts, k=rng.randint(2, 4)) for _ in range(60)]
+    records = [rng.choices(texts, k=rng.randint(2, 4)) for _ in range(60 if split_bytes < 100 else 200)]
     with open(tmp_path / "big.csv", "w", newline="", encoding="utf-8-sig") as file:
         for record in records:
             csv.writer(file, quoting=rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])).writerow(record)
@@ -57,6 +60,61 @@ def test_a_lone_carriage_return_is_text(spark, tmp_path, whole_file_limit):
     assert_reads_as(spark, tmp_path, 16, whole_file_limit, [["a\rb", "c"], ["d\r", "e\r"], ["f", "\ufffd"]])
 
 
+def test_line_ends_and_quotes_mean_the_same_at_every_size(spark, tmp_path, whole_file_limit):
+    contents = ["a,b\r\n1,2\n3,4\r\n", "a,b\n5,6\r\n7,8\r\n", 'a,b\r\n9,"x\r\ny"\r\n', 'a,b\n"q"tail,""""\n']
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+    expected = [*map(tuple, ("12", "34", "56", "78")), ("9", "x\r\ny"), ("qtail", '"')]
+    assert sorted_tuples(csv_records.read_cells(spark, str(tmp_path), whole_file_limit)) == expected
+
+
+def test_an_overlong_record_is_never_cut(spark, tmp_path, whole_file_limit):
+    source, rejected = tmp_path / "cells.csv", str(tmp_path / "rejected")
+    source.write_text('a,b\n1,2,3\n"4,5",6\n')
+    with pytest.raises(Exception, match="more fields than its header"):
+        csv_records.read_cells(spark, str(source), whole_file_limit).collect()
+    assert tuples(csv_records.read_cells(spark, str(source), whole_file_limit, rejected)) == [("4,5", "6")]
+    assert tuples(spark.read.parquet(rejected).select("text")) == [("1,2,3",)]
+
+
+def test_no_export_vanishes_without_a_report(spark, tmp_path, whole_file_limit):
+    source = tmp_path / "exports"
+    (source / "2025").mkdir(parents=True)
+    for name in ("a.csv", "_b.csv", "2025/a.csv", "2025/.c.csv", "_SUCCESS"):
+        (source / name).write_text(f"{HEADER}\n1/6/2027,,,\n")
+    (source / "open.csv").write_text(f'{HEADER}\n1/6/2020,,,\n1/7/2020,"never closed\n1/8/2020,,,\n')
+
+    exports = RawExports.read(spark, str(source), whole_file_limit)
+    assert sorted_tuples(exports.rows().select("file_name")) == [("2025/a.csv",), ("a.csv",)]
+    assert sorted_tuples(exports.rejected_files().drop("headers")) == [
+        ("2025/.c.csv", "hidden_name"),
+        ("_b.csv", "hidden_name"),
+        ("open.csv", "unclosed_quote"),
+    ]
+    with pytest.raises(ValueError, match="never closed in .*open.csv"):
+        csv_records.read_cells(spark, str(source), whole_file_limit)
+
+
+def test_dates_that_are_too_late_are_counted(spark, tmp_path, caplog):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n1/6/2027\n2031-01-01\n12/31/2026\n2/30/2027\n")
+    result = clean_exports(spark, f"{tmp_path}/a.csv", f"{tmp_path}/cleaned", f"{tmp_path}/reports")
+    assert result.reports["row_counts"].first().dates_too_late == 2 and "2 dates after 2026" in caplog.text
+
+
+def test_csv_is_parsed_without_python(spark, tmp_path, small_dir, whole_file_limit, monkeypatch, capsys):
+    def explain_and_store(frame, label):
+        frame.explain()
+        return materialize(frame, label)
+
+    for module in (csv_splits, raw_exports):
+        monkeypatch.setattr(module, "materialize", explain_and_store)
+    (tmp_path / "a.csv").write_text(f'{HEADER}\n1/6/2020,"two\nlines"\n')
+    RawExports.read(spark, str(tmp_path), whole_file_limit).rows().explain()
+    export_plans.normalize_column_names(spark, small_dir).explain()
+    plans = capsys.readouterr().out
+    assert "binaryFile" in plans and not re.search("EvalPython|InArrow|InPandas", plans)
+
+
 def test_compressed_files_are_unpacked(spark, tmp_path):
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b'a,b\n"two\nlines",c\n'))
     assert_reads_as(spark, tmp_path, 16, csv_records.WHOLE_FILE_LIMIT, [["a", "b"], ["two\nlines", "c"]])
@@ -108,6 +166,7 @@ def test_cleaning_job_accounts_for_everything(spark, tmp_path):
         "rows_in": 6,
         "duplicates_dropped": 2,
         "rows_out": 4,
+        "dates_too_late": 0,
     }
     assert sorted_tuples(result.reports["rejected_files"].drop("headers")) == [
         ("no_position.csv", "missing_required"),
