@@ -2,9 +2,12 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# In a frame with this column, each row stands for that many equal rows; see ``operators.tallies``.
+TALLY = "_tally"
+
 
 def is_set(flag: str) -> Column:
     """Whether the flag is true or 1. The cast is optimised away, so the test reaches the Parquet scan."""
@@ -17,14 +20,22 @@ def flag_label(flag: str) -> Column:
     return F.when(value == 1, "true").when(value == 0, "false").otherwise("nan")
 
 
+def count_rows(frame: DataFrame, condition: Column | None = None) -> Column:
+    """The number of rows that ``frame`` has or stands for, or of those that meet ``condition``."""
+    if TALLY in frame.columns:
+        return sum_or_zero(TALLY if condition is None else F.when(condition, F.col(TALLY)))
+    return F.count("*") if condition is None else F.count_if(condition)
+
+
 def count_set(flag: str) -> Column:
-    """The number of rows with the flag set; 0 if there are none."""
+    """The number of plain rows with the flag set; 0 if there are none."""
     return F.count_if(is_set(flag))
 
 
-def sum_set(flag: str) -> Column:
+def sum_set(frame: DataFrame, flag: str) -> Column:
     """The number of rows with the flag set; null if the flag was never recorded, which is not the same as 0."""
-    return F.sum(is_set(flag).cast("int"))
+    ones = is_set(flag).cast("int")
+    return F.sum(ones * F.col(TALLY) if TALLY in frame.columns else ones)
 
 
 def sum_or_zero(amount: Column | str) -> Column:

@@ -7,22 +7,68 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stoplake.concurrency import run_concurrently
+from stoplake.operators.collation import as_written, collated
 from stoplake.operators.frames import local_frame, union_all
+from stoplake.operators.tallies import Tallies
 from stoplake.reports import exploratory, standard
-from stoplake.reports.daily import register_views
+from stoplake.reports.daily import DAILY_INPUTS, register_views
 from stoplake.sources.datasets import Format, store_all
 from stoplake.sources.handoff import read_cleaned
-from stoplake.workspace import materialize
 
-
-def write_standard_reports(stops: DataFrame, folder: str, file_format: Format = "parquet") -> dict[str, DataFrame]:
+# The columns that are tallied together. Every set costs each row one more visit, so columns with few values share one.
+_STANDARD_SETS = (
+    ("year_of_stop", "month", "accident", "fatal", "personal_injury", "property_damage", "alcohol", "hazmat"),
+    ("stop_hour", "time_of_day", "day_of_week", "alcohol"),
+    ("race", "gender", "violation_type", "accident"),
+    ("search_conducted", "search_outcome", "arrest_type"),
+    ("vehicle_type", "vehicle_year"),
+    ("make", "accident"),
+    ("location", "accident"),
+    DAILY_INPUTS,
+)
+_SUMMARY_COLUMNS = (*exploratory.SUMMARY_MODES.values(), *exploratory.SUMMARY_FLAGS.values())
+_EXPLORATORY_SETS = (
+    ("month", "day_of_week", "time_of_day"),
+    (*exploratory.SEVERITY_LABELS, "contributed_to_accident"),
+    ("sub_agency", "arrest_type"),
+    ("vehicle_type", "vehicle_year"),
+    _SUMMARY_COLUMNS,
+    ("location",),
+    ("description",),
+)
+
+
+def write_standard_reports(
+    stops: DataFrame, folder: str, file_format: Format = "parquet", fold_text: bool = False
+) -> dict[str, DataFrame]:
     """Register the SQL views, write each standard report in row order to ``folder/<name>``, and return them by name.
 
-    Reports run side by side, and each reads only its own few columns.
+    The stops are scanned three times: for the tallies behind 25 reports, for fatal rows and for accidents. With
+    ``fold_text``, texts that differ only in case, accents or trailing spaces count as one, in the daily view too.
     """
-    register_views(stops)
-    reports = {report.__name__: partial(report, stops) for report in standard.REPORTS}
-    return store_all(stops.sparkSession, reports, folder, file_format)
+    spark = stops.sparkSession
+
+    def made_from(rows: DataFrame, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return as_written(report(collated(rows))) if fold_text else report(rows)
+
+    def write_tallied_reports() -> dict[str, DataFrame]:
+        tallies = Tallies.count(stops, _STANDARD_SETS)
+        builders = {
+            report.__name__: lambda report=report, columns=columns: made_from(tallies.of(columns), report)
+            for report, columns in standard.TALLIED_REPORTS.items()
+        }
+        return store_all(spark, builders, folder, file_format)
+
+    register_views(stops, fold_text)
+    places = stops.select("location", "accident", "latitude", "longitude")
+    row_reports = {
+        "recent_fatal_incidents": partial(standard.recent_fatal_incidents, stops),
+        "high_risk_zones": partial(made_from, places, standard.high_risk_zones),
+    }
+    write_row_reports = partial(store_all, spark, row_reports, folder, file_format)
+    tallied, others = run_concurrently(spark, write_tallied_reports, write_row_reports)
+    return tallied | others
 
 
 def combine_count_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
@@ -86,14 +132,13 @@ def write_exploratory_report(
 ) -> dict[str, DataFrame]:
     """Write the ``summary`` and one table per chart for the cleaned CSV at ``source``, and return them by name.
 
-    Charts whose columns the delivery lacks are skipped. The CSV is parsed once, into columns that the charts share.
+    Charts whose columns the delivery lacks are skipped. One pass over its rows tallies what all the tables need.
     """
     delivery = read_cleaned(spark, source)
     charts = {name: chart for name, chart in CHARTS.items() if chart.fits(delivery.columns)}
-    charted = [name for name in delivery.columns if any(name in chart.columns for chart in charts.values())]
-    stops = materialize(delivery.select(*(charted or delivery.columns)), "delivery")
-    tables = {"summary": partial(exploratory.summary_statistics, stops)}
-    tables |= {name: partial(chart.table, stops) for name, chart in charts.items()}
+    tallies = Tallies.count(delivery, _EXPLORATORY_SETS)
+    tables = {"summary": lambda: exploratory.summary_statistics(tallies.of(_SUMMARY_COLUMNS))}
+    tables |= {name: lambda chart=chart: chart.table(tallies.of(chart.columns)) for name, chart in charts.items()}
     return store_all(spark, tables, folder, file_format)
 
 

@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stoplake.functions.constants import array_of
-from stoplake.functions.measures import count_set, percent
+from stoplake.functions.measures import count_rows, is_set, percent
+from stoplake.operators.collation import comparable, spellings
 from stoplake.operators.frames import not_null
 
 
 def count_by(frame: DataFrame, *keys: str, total: str = "total", keep_nulls: bool = False) -> DataFrame:
     """The row count for each combination of ``keys``. Rows with a null key count only with ``keep_nulls``."""
     counted = frame if keep_nulls else not_null(frame, *keys)
-    return counted.groupBy(*keys).agg(F.count("*").alias(total))
+    return counted.groupBy(*keys).agg(count_rows(frame).alias(total), *spellings(frame, *keys))
 
 
 def aggregate_sets(frame: DataFrame, sets: Sequence[Sequence[str]], *measures: Column) -> DataFrame:
@@ -41,7 +42,7 @@ def ranked_counts(
 
 def in_label_order(counts: DataFrame, key: str, labels: Sequence[str]) -> DataFrame:
     """Sort by where ``key`` stands in ``labels``. Values that are not listed come first."""
-    return counts.orderBy(F.array_position(array_of(labels), F.col(key)), key)
+    return counts.orderBy(F.array_position(array_of(comparable(counts, key, labels)), F.col(key)), key)
 
 
 def with_position(frame: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -71,14 +72,14 @@ def with_share(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def dense_counts(frame: DataFrame, key: str, labels: Sequence[str]) -> DataFrame:
     """Exactly one row per label, in the given order, with 0 for labels that do not occur."""
-    counts = counts_by_label({label: F.count_if(frame[key] == label) for label in labels})
+    counts = counts_by_label({label: count_rows(frame, frame[key] == label) for label in labels})
     return frame.agg(counts.alias("counts")).select(F.explode("counts").alias(key, "total"))
 
 
 def flag_counts(frame: DataFrame, labels: Mapping[str, str]) -> DataFrame:
     """One row per flag: its label as ``indicator``, the ``total`` with it set, and the ``total_records``."""
-    counts = counts_by_label({label: count_set(flag) for flag, label in labels.items()})
-    totals = frame.agg(counts.alias("counts"), F.count("*").alias("total_records"))
+    counts = counts_by_label({label: count_rows(frame, is_set(flag)) for flag, label in labels.items()})
+    totals = frame.agg(counts.alias("counts"), count_rows(frame).alias("total_records"))
     return totals.select(F.explode("counts").alias("indicator", "total"), "total_records")
 
 

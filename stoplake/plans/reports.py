@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stoplake.functions.folding import fold
 from stoplake.jobs.reports import combine_count_reports, write_standard_reports
 from stoplake.operators.counting import count_by, largest_first, with_share
 from stoplake.operators.frames import not_null
@@ -15,6 +16,12 @@ def sql_report_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return combine_count_reports(write_standard_reports(violations(spark, data_dir), scratch_path(spark, "reports")))
 
 
+def collated_report_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``sql_report_set``, but texts that differ only in case, accents or trailing spaces count as one."""
+    reports = write_standard_reports(violations(spark, data_dir), scratch_path(spark, "reports"), fold_text=True)
+    return combine_count_reports(reports).select("report", fold("label").alias("folded"), "label", "total")
+
+
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view ``vw_daily_summary``: rows, severe outcomes and active sub-agencies for each date."""
     return daily.register_views(violations(spark, data_dir))

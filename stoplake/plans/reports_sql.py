@@ -1,6 +1,6 @@
 """What the standard report plans return, in DuckDB's SQL."""
 
-from stoplake.plans.shared_sql import TIME_OF_DAY_LIST, WEEKDAY_LIST, counts, flag_sum, percent, summary_by_day
+from stoplake.plans.shared_sql import TIME_OF_DAY_LIST, WEEKDAY_LIST, counts, flag_sum, folded, percent, summary_by_day
 
 
 def _share(key: str, where: str | None = None) -> str:
@@ -101,3 +101,33 @@ COUNT_REPORTS = " UNION ALL ".join(
     f"SELECT '{name}' AS report, label::VARCHAR AS label, total FROM ({query}) AS counted(label, total)"
     for name, query in _LABELLED_COUNTS.items()
 )
+
+
+def _collated(column: str, limit: int | None = None, where: str = "true", nulls: bool = False) -> str:
+    return f"""
+        SELECT {folded(f"{column}::VARCHAR")} AS folded, min({column}::VARCHAR) AS label, count(*) AS total
+        FROM violations WHERE {where} AND ({nulls} OR {column} IS NOT NULL)
+        GROUP BY 1 ORDER BY total DESC, folded NULLS LAST LIMIT {limit or "ALL"}"""
+
+
+_COLLATED_COUNTS = {
+    "total_violations": "SELECT NULL::VARCHAR AS folded, NULL::VARCHAR AS label, count(*) AS total FROM violations",
+    "top_sub_agencies": _collated("sub_agency", 10, nulls=True),
+    "top_locations": _collated("location", 15),
+    "top_accident_locations": _collated("location", 10, "accident = 1", nulls=True),
+    "top_makes": _collated("make", 15),
+    "top_accident_makes": _collated("make", 10, "accident = 1"),
+    "top_arrest_types": _collated("arrest_type", 10),
+    "vehicle_type_counts": _collated("vehicle_type"),
+    "search_conducted_counts": _collated("search_conducted", nulls=True),
+    "search_outcomes": _collated("search_outcome", where="folded != 'not applicable'"),
+    "count_by_hour": _collated("stop_hour"),
+    "count_by_month": _collated("month"),
+    "count_by_weekday": _collated("day_of_week"),
+    "count_by_time_of_day": _collated("time_of_day"),
+    "vehicle_year_counts": _collated("vehicle_year"),
+    "alcohol_by_hour": _collated("stop_hour", where="alcohol = 1"),
+}
+COLLATED_COUNT_REPORTS = " UNION ALL ".join(
+    f"SELECT '{name}' AS report, * FROM ({query})" for name, query in _COLLATED_COUNTS.items()
+)

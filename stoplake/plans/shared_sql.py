@@ -26,6 +26,11 @@ def stripped(text: str) -> str:
     return f"regexp_replace({text}, '^{SPACE}+|{SPACE}+$', '', 'g')"
 
 
+def folded(text: str) -> str:
+    """The text without accents, case and trailing spaces."""
+    return f"rtrim(lower(strip_accents({text})), ' ')"
+
+
 def number(text: str, kind: str = "DOUBLE") -> str:
     """The decimal number that the text spells, or null."""
     pattern = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stoplake.functions.measures import sum_set, sums
+from stoplake.functions.measures import count_rows, sum_set, sums
+from stoplake.operators.collation import collated
 
 TABLE_VIEW = "violations"
 DAILY_VIEW = "vw_daily_summary"
@@ -17,6 +18,9 @@ DAILY_FLAGS = {
 DAILY_MEASURES = ("total_violations", *DAILY_FLAGS)
 DAILY_INPUTS = ("date_of_stop", "sub_agency", *DAILY_FLAGS.values())
 
+SUMMARY_TYPES = {"date_of_stop": "date", **dict.fromkeys((*DAILY_MEASURES, "agencies_active"), "bigint")}
+AGENCY_DAY_TYPES = {"date_of_stop": "date", "sub_agency": "string", **dict.fromkeys(DAILY_MEASURES, "bigint")}
+
 # The definition of the view. The casts let it take flags as booleans or as 1 and 0.
 DAILY_SUMMARY_SQL = """
     SELECT date_of_stop,
@@ -37,11 +41,17 @@ def daily_summary(stops: DataFrame) -> DataFrame:
     return stops.sparkSession.sql(DAILY_SUMMARY_SQL, stops=stops)
 
 
-def register_views(stops: DataFrame) -> DataFrame:
-    """Offer ``stops`` and its summary to SQL users as ``violations`` and ``vw_daily_summary``; return the latter."""
+def register_views(stops: DataFrame, fold_text: bool = False) -> DataFrame:
+    """Offer ``stops`` and its summary to SQL users as ``violations`` and ``vw_daily_summary``; return the latter.
+
+    With ``fold_text``, sub-agencies that differ only in case, accents or trailing spaces count as one.
+    """
     spark = stops.sparkSession
     stops.createOrReplaceTempView(TABLE_VIEW)
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {DAILY_VIEW} AS {DAILY_SUMMARY_SQL.format(stops=TABLE_VIEW)}")
+    if fold_text:
+        summarize_days(collated(agency_days(stops))).orderBy("date_of_stop").createOrReplaceTempView(DAILY_VIEW)
+    else:
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {DAILY_VIEW} AS {DAILY_SUMMARY_SQL.format(stops=TABLE_VIEW)}")
     return spark.table(DAILY_VIEW)
 
 
@@ -52,7 +62,7 @@ def latest_days(summary: DataFrame, n: int = 30) -> DataFrame:
 
 def agency_days(stops: DataFrame) -> DataFrame:
     """The daily figures per sub-agency. Unlike the summary's distinct count, these add up across deliveries."""
-    return stops.groupBy("date_of_stop", "sub_agency").agg(*_totals())
+    return stops.groupBy("date_of_stop", "sub_agency").agg(*_totals(stops))
 
 
 def summarize_days(partials: DataFrame) -> DataFrame:
@@ -64,8 +74,9 @@ def summarize_days(partials: DataFrame) -> DataFrame:
 def running_daily_summary(stream: DataFrame) -> DataFrame:
     """The daily summary of a stream. Streams cannot count distinct values, so each date keeps its few sub-agencies."""
     agencies_active = F.size(F.collect_set("sub_agency")).cast("bigint").alias("agencies_active")
-    return stream.groupBy("date_of_stop").agg(*_totals(), agencies_active)
+    return stream.groupBy("date_of_stop").agg(*_totals(stream), agencies_active)
 
 
-def _totals() -> list[Column]:
-    return [F.count("*").alias("total_violations"), *(sum_set(flag).alias(name) for name, flag in DAILY_FLAGS.items())]
+def _totals(stops: DataFrame) -> list[Column]:
+    outcomes = (sum_set(stops, flag).alias(name) for name, flag in DAILY_FLAGS.items())
+    return [count_rows(stops).alias("total_violations"), *outcomes]

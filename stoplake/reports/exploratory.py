@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stoplake.functions.measures import commonest, count_set, flag_label, percent, sum_or_zero
+from stoplake.functions.measures import commonest, count_rows, count_set, flag_label, is_set, percent, sum_or_zero
 from stoplake.functions.times import month_name
 from stoplake.operators.counting import (
     aggregate_sets,
@@ -131,7 +131,7 @@ def severity_indicators(stops: DataFrame, display_names: bool = False) -> DataFr
 
 def contributed_to_accident_share(stops: DataFrame) -> DataFrame:
     """The shares of violations that contributed to an accident, did not, or don't say (``nan``)."""
-    answers = stops.select(flag_label("contributed_to_accident").alias("contributed"))
+    answers = stops.withColumn("contributed", flag_label("contributed_to_accident"))
     return with_share(ranked_counts(answers, "contributed"))
 
 
@@ -149,10 +149,10 @@ def summary_statistics(stops: DataFrame) -> DataFrame:
     flags = {name: flag for name, flag in SUMMARY_FLAGS.items() if flag in stops.columns}
     modes = {name: column for name, column in SUMMARY_MODES.items() if column in stops.columns}
     counts = aggregate_sets(
-        stops,
-        [(column,) for column in modes.values()] or [(stops.columns[0],)],
-        F.count("*").alias("total_records"),
-        *(count_set(flag).alias(name) for name, flag in flags.items()),
+        stops.withColumn("everything", F.lit(True)),
+        [(column,) for column in modes.values()] or [("everything",)],
+        count_rows(stops).alias("total_records"),
+        *(count_rows(stops, is_set(flag)).alias(name) for name, flag in flags.items()),
     )
     # Every grouping set covers all rows, so the first one gives the overall totals.
     is_first_set = F.col("set_no") == 0

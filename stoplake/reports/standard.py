@@ -4,31 +4,32 @@ Each counts rows, that is charges and not stops. Ties in a ranking go by the gro
 group in which that flag was never recorded.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stoplake.functions.measures import is_set, percent, rounded_ratio, sum_set
-from stoplake.operators.counting import count_by, in_label_order, largest_first, ranked_counts, with_share
+from stoplake.functions.measures import count_rows, is_set, percent, rounded_ratio, sum_set
+from stoplake.operators.collation import comparable, spellings
+from stoplake.operators.counting import count_by, in_label_order, largest_first, ranked_counts
 from stoplake.operators.frames import not_null
-from stoplake.reports.daily import daily_summary, latest_days
+from stoplake.reports.daily import DAILY_INPUTS, agency_days, latest_days, summarize_days
 from stoplake.schema import COORDINATE_TYPE, NOT_APPLICABLE, TIMES_OF_DAY, WEEKDAYS
 
 
 def total_violations(stops: DataFrame) -> DataFrame:
     """The number of rows."""
-    return stops.agg(F.count("*").alias("total_violations"))
+    return stops.agg(count_rows(stops).alias("total_violations"))
 
 
 def severity_totals(stops: DataFrame) -> DataFrame:
     """All rows, and those with an accident, a death, an injury, damage, alcohol or a hazardous load."""
     return stops.agg(
-        F.count("*").alias("total_violations"),
-        sum_set("accident").alias("total_accidents"),
-        sum_set("fatal").alias("total_fatalities"),
-        sum_set("personal_injury").alias("total_injuries"),
-        sum_set("property_damage").alias("total_property_damage"),
-        sum_set("alcohol").alias("alcohol_related"),
-        sum_set("hazmat").alias("hazmat_related"),
+        count_rows(stops).alias("total_violations"),
+        sum_set(stops, "accident").alias("total_accidents"),
+        sum_set(stops, "fatal").alias("total_fatalities"),
+        sum_set(stops, "personal_injury").alias("total_injuries"),
+        sum_set(stops, "property_damage").alias("total_property_damage"),
+        sum_set(stops, "alcohol").alias("alcohol_related"),
+        sum_set(stops, "hazmat").alias("hazmat_related"),
     )
 
 
@@ -95,9 +96,13 @@ def race_by_violation_type(stops: DataFrame) -> DataFrame:
 def accident_rate_by_gender(stops: DataFrame) -> DataFrame:
     """For men and women, the percentage of rows with an accident. Rows with no accident flag count as rows."""
     return (
-        stops.where(F.col("gender").isin("M", "F"))
+        stops.where(F.col("gender").isin(comparable(stops, "gender", ["M", "F"])))
         .groupBy("gender")
-        .agg(sum_set("accident").alias("accidents"), F.count("*").alias("total_stops"))
+        .agg(
+            sum_set(stops, "accident").alias("accidents"),
+            count_rows(stops).alias("total_stops"),
+            *spellings(stops, "gender"),
+        )
         .withColumn("accident_rate_pct", percent(F.col("accidents"), F.col("total_stops")))
     )
 
@@ -126,11 +131,12 @@ def severity_by_sub_agency(stops: DataFrame, n: int = 15) -> DataFrame:
     """The sub-agencies with the most accidents, with their deaths, injuries and alcohol cases."""
     by_agency = not_null(stops, "sub_agency").groupBy("sub_agency")
     totals = by_agency.agg(
-        F.count("*").alias("total_stops"),
-        sum_set("accident").alias("accidents"),
-        sum_set("fatal").alias("fatalities"),
-        sum_set("personal_injury").alias("injuries"),
-        sum_set("alcohol").alias("alcohol_cases"),
+        count_rows(stops).alias("total_stops"),
+        sum_set(stops, "accident").alias("accidents"),
+        sum_set(stops, "fatal").alias("fatalities"),
+        sum_set(stops, "personal_injury").alias("injuries"),
+        sum_set(stops, "alcohol").alias("alcohol_cases"),
+        *spellings(stops, "sub_agency"),
     )
     return totals.orderBy(*largest_first("accidents", "sub_agency")).limit(n)
 
@@ -154,7 +160,8 @@ def search_conducted_counts(stops: DataFrame) -> DataFrame:
 
 def search_outcomes(stops: DataFrame) -> DataFrame:
     """What searches led to, commonest first."""
-    return ranked_counts(stops.where(F.col("search_outcome") != NOT_APPLICABLE), "search_outcome")
+    no_search = F.col("search_outcome").isin(comparable(stops, "search_outcome", [NOT_APPLICABLE]))
+    return ranked_counts(stops.where(~no_search), "search_outcome")
 
 
 def top_arrest_types(stops: DataFrame, n: int = 10) -> DataFrame:
@@ -174,50 +181,54 @@ def high_risk_zones(stops: DataFrame, n: int = 20) -> DataFrame:
         mean("longitude").alias("avg_lon"),
         F.count("*").alias("total_incidents"),
         F.count("*").alias("accidents"),
+        *spellings(stops, "location"),
     )
     return zones.orderBy(*largest_first("accidents", "location")).limit(n)
 
 
 def recent_daily_summary(stops: DataFrame, n: int = 30) -> DataFrame:
     """The daily summary of the latest dates that have rows."""
-    return latest_days(daily_summary(stops), n)
+    return latest_days(summarize_days(agency_days(stops)), n)
 
 
 def _share_of_all_rows(stops: DataFrame, key: str) -> DataFrame:
-    return with_share(count_by(stops, key, keep_nulls=True)).orderBy(*largest_first("total", key))
-
-
-# Reports that are one count, or one count per label.
-COUNT_REPORTS = (
-    total_violations,
-    top_sub_agencies,
-    top_locations,
-    top_accident_locations,
-    count_by_hour,
-    count_by_weekday,
-    count_by_month,
-    count_by_time_of_day,
-    top_makes,
-    vehicle_type_counts,
-    top_accident_makes,
-    vehicle_year_counts,
-    alcohol_by_hour,
-    search_conducted_counts,
-    search_outcomes,
-    top_arrest_types,
-)
-
-REPORTS = (
-    *COUNT_REPORTS,
-    severity_totals,
-    violation_type_share,
-    monthly_trend,
-    race_share,
-    gender_share,
-    race_by_violation_type,
-    accident_rate_by_gender,
-    severity_by_sub_agency,
-    recent_fatal_incidents,
-    high_risk_zones,
-    recent_daily_summary,
-)
+    """The whole comes from a window over the few counts; a subquery would scan again if nulls are then left out."""
+    pct = percent(F.col("total"), F.sum("total").over(Window.partitionBy()))
+    return count_by(stops, key, keep_nulls=True).withColumn("pct", pct).orderBy(*largest_first("total", key))
+
+
+# Reports that are one count, or one count per label, with the columns that each reads.
+COUNT_REPORTS = {
+    total_violations: (),
+    top_sub_agencies: ("sub_agency",),
+    top_locations: ("location",),
+    top_accident_locations: ("location", "accident"),
+    count_by_hour: ("stop_hour",),
+    count_by_weekday: ("day_of_week",),
+    count_by_month: ("month",),
+    count_by_time_of_day: ("time_of_day",),
+    top_makes: ("make",),
+    vehicle_type_counts: ("vehicle_type",),
+    top_accident_makes: ("make", "accident"),
+    vehicle_year_counts: ("vehicle_year",),
+    alcohol_by_hour: ("stop_hour", "alcohol"),
+    search_conducted_counts: ("search_conducted",),
+    search_outcomes: ("search_outcome",),
+    top_arrest_types: ("arrest_type",),
+}
+
+# All reports that can be made from a tally of their columns.
+TALLIED_REPORTS = {
+    **COUNT_REPORTS,
+    severity_totals: ("accident", "fatal", "personal_injury", "property_damage", "alcohol", "hazmat"),
+    violation_type_share: ("violation_type",),
+    monthly_trend: ("year_of_stop", "month"),
+    race_share: ("race",),
+    gender_share: ("gender",),
+    race_by_violation_type: ("race", "violation_type"),
+    accident_rate_by_gender: ("gender", "accident"),
+    severity_by_sub_agency: ("sub_agency", "accident", "fatal", "personal_injury", "alcohol"),
+    recent_daily_summary: DAILY_INPUTS,
+}
+
+REPORTS = (*TALLIED_REPORTS, recent_fatal_incidents, high_risk_zones)

@@ -1,13 +1,17 @@
 """Report semantics on hand-counted rows, and the two report jobs."""
 
 import csv
+from itertools import compress
 
 from stoplake.cleaning.raw import clean
+from stoplake.concurrency import map_concurrently
 from stoplake.jobs import reports as report_jobs
 from stoplake.reports import daily, exploratory, standard
 from stoplake.sources import tables
 from stoplake.sources.datasets import write_csv
-from tests.support import tuples, warehouse_rows
+from stoplake.sources.handoff import read_cleaned
+from stoplake.workspace import materialize
+from tests.support import sorted_tuples, tuples, warehouse_rows
 
 
 def test_shares_count_unrecorded_rows_in_the_whole(spark):
@@ -79,6 +83,41 @@ def test_report_job_writes_all_reports_in_order_from_cleaned_data(spark, tmp_pat
     assert tuples(totals) == [(stops.count(), stops.count())]
 
 
+def test_reports_from_shared_tallies_equal_those_from_the_rows(spark, tmp_path, awkward_dir):
+    stops, delivery = tables.violations(spark, awkward_dir), tables.handoff_csv(spark, awkward_dir)
+    stored = report_jobs.write_standard_reports(stops, str(tmp_path / "standard"))
+    stored |= report_jobs.write_exploratory_report(spark, delivery, str(tmp_path / "exploratory"))
+    typed = materialize(read_cleaned(spark, delivery))
+    direct = {report.__name__: report(stops) for report in standard.REPORTS}
+    direct |= {name: chart.table(typed) for name, chart in report_jobs.CHARTS.items()}
+    direct["summary"] = exploratory.summary_statistics(typed)
+
+    def differs(name):
+        return (stored[name].dtypes, sorted_tuples(stored[name])) != (direct[name].dtypes, sorted_tuples(direct[name]))
+
+    assert not list(compress(stored, map_concurrently(spark, differs, stored)))
+
+
+def test_folded_reports_merge_spellings_and_show_one_of_their_own(spark, tmp_path):
+    rows = [
+        {"make": "ŠKODA", "gender": "M", "sub_agency": "Nörd", "day_of_week": "friday", "location": "A"},
+        {"make": "Škoda ", "gender": "m ", "sub_agency": "NORD", "day_of_week": "MONDAY", "accident": 1},
+        {"make": "SKODA", "search_outcome": "not applicable "},
+        {"make": " skoda"},
+    ]
+    stored = report_jobs.write_standard_reports(warehouse_rows(spark, rows), str(tmp_path), fold_text=True)
+    assert {name: table.columns for name, table in stored.items()} == {
+        report.__name__: report(warehouse_rows(spark, [])).columns for report in standard.REPORTS
+    }
+    assert tuples(stored["top_makes"]) == [("SKODA", 3), (" skoda", 1)]
+    assert tuples(stored["top_accident_makes"]) == [("Škoda ", 1)]
+    assert tuples(stored["count_by_weekday"]) == [("MONDAY", 1), ("friday", 1)]
+    assert tuples(stored["accident_rate_by_gender"]) == [("M", 1, 2, 50)]
+    assert stored["search_outcomes"].isEmpty()
+    assert stored["recent_daily_summary"].first().agencies_active == 1
+    assert spark.table(daily.DAILY_VIEW).first().agencies_active == 1
+
+
 def test_daily_view_follows_the_table(spark):
     daily.register_views(warehouse_rows(spark, [{}]))
     warehouse_rows(spark, [{}, {}]).createOrReplaceTempView(daily.TABLE_VIEW)
