@@ -11,9 +11,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from stoplake.functions.times import day
+from stoplake.functions.times import day, month_number
 from stoplake.operators.frames import union_all
 from stoplake.operators.paging import DEFAULT_PAGE_SIZE, PageRequest
+from stoplake.schema import MONTH_PARTITION
 
 # The columns with a value filter, in the order in which their option lists cascade, and where a saved state keeps each.
 SAVED_LISTS = {
@@ -88,8 +89,13 @@ class FilterState:
         return sorted(set(self.values[column]) - {None})
 
     def apply(self, stops: DataFrame) -> DataFrame:
-        """The matching rows. Every test reaches the scan; tests on columns that ``stops`` lacks are skipped."""
+        """The matching rows. Tests on columns that ``stops`` lacks are skipped.
+
+        Every test reaches the scan, and in the warehouse a date range opens only its own months.
+        """
         tests = [self._test(column) for column in TESTED_COLUMNS if self.tests(column) and column in stops.columns]
+        if self.tests("date_of_stop") and MONTH_PARTITION in stops.columns:
+            tests.append(F.col(MONTH_PARTITION).between(*map(month_number, (day(self.start_date), day(self.end_date)))))
         return stops.where(reduce(and_, tests)) if tests else stops
 
     def columns_in(self, available: Sequence[str]) -> list[str]:

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType
 
 from stoplake.functions.constants import is_one_of, map_of
 from stoplake.schema import MISSING_TOKENS, SECOND_SPELLINGS
@@ -39,6 +40,14 @@ def title(text: Column) -> Column:
     return F.replace(F.initcap(marked), F.lit("| "))
 
 
+def plain_text(value: Column, kind: DataType) -> Column:
+    """A value of any type as text, with decimals in full and without an exponent."""
+    if isinstance(kind, DecimalType):
+        # A cast would write zero as 0E-7 unless ANSI mode is on.
+        return F.replace(F.format_number(value, kind.scale), F.lit(","))
+    return value.cast("string")
+
+
 def squeeze(text: Column) -> Column:
     """Turn every run of white space into one space."""
     return F.regexp_replace(text, r"(?U)\s+", " ")

@@ -16,6 +16,11 @@ def day(value: datetime.date) -> Column:
     return F.to_date(F.lit(value.isoformat()))
 
 
+def month_number(date: Column) -> Column:
+    """A date's year and month as one number that sorts by time, such as 202403; 0 for null."""
+    return F.zeroifnull(F.year(date) * 100 + F.month(date))
+
+
 def valid_clock(clock: Column) -> Column:
     """The text if it is exactly a valid ``HH:mm:ss``, else null."""
     return F.when(clock.rlike(_CLOCK), clock)

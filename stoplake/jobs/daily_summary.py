@@ -1,47 +1,22 @@
-"""A stored daily summary that follows deliveries, however late their dates, without rescanning the warehouse."""
+"""A stored daily summary whose dates are replaced as a stream of rows changes them, however late those are."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stoplake.operators.frames import matching
-from stoplake.reports.daily import DAILY_MEASURES, agency_days, summarize_days
+from stoplake.reports.daily import SUMMARY_TYPES
 from stoplake.schema import ddl
-from stoplake.sources.datasets import store
 from stoplake.sources.stored_table import StoredTable
-from stoplake.sources.warehouse import checked_load_id
-
-_SUMMARY_TYPES = {
-    "date_of_stop": "date",
-    **dict.fromkeys(DAILY_MEASURES, "bigint"),
-    "agencies_active": "bigint",
-    "year": "int",
-}
 
 
 @dataclass(frozen=True)
 class DailySummaryStore:
-    """The summary under ``path``, together with every delivery's figures per date and sub-agency.
-
-    Those partial figures are what lets a date be recomputed exactly, its count of distinct sub-agencies included.
-    """
+    """The summary under ``path``. A ``Warehouse`` keeps a summary of its own, which follows its loads and merges."""
 
     spark: SparkSession
     path: str
 
-    def add(self, rows: DataFrame, load_id: str) -> DataFrame:
-        """Take in the rows of one load, upsert the dates that they touch, and return those dates.
-
-        Adding the same load again changes nothing, so an interrupted refresh can simply be repeated.
-        """
-        partials = f"{self.path}/partials"
-        added = store(agency_days(rows), f"{partials}/load_id={checked_load_id(load_id)}")
-        touched = added.select("date_of_stop").distinct()
-        every_load = self.spark.read.schema(added.schema).parquet(partials)
-        self.upsert(summarize_days(matching(every_load, added, ["date_of_stop"])))
-        return touched
-
     def upsert(self, days: DataFrame) -> None:
         """Replace the summary rows of these dates."""
         self._table.upsert(days.withColumn("year", F.year("date_of_stop")), ["date_of_stop"])
@@ -52,4 +27,5 @@ class DailySummaryStore:
 
     @property
     def _table(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.path}/summary", ddl(_SUMMARY_TYPES), "year", sort_by=("date_of_stop",))
+        schema = ddl({**SUMMARY_TYPES, "year": "int"})
+        return StoredTable(self.spark, f"{self.path}/summary", schema, "year", sort_by=("date_of_stop",))

@@ -6,16 +6,20 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stoplake.cleaning.cells import canonical_name
 from stoplake.cleaning.delivery import encode_for_warehouse
-from stoplake.concurrency import map_concurrently, run_concurrently
+from stoplake.cleaning.widths import fits_widths
+from stoplake.concurrency import run_concurrently
 from stoplake.functions.measures import sum_or_zero, sums
-from stoplake.jobs.load import in_storage_order
+from stoplake.functions.quoting import identifier
+from stoplake.functions.text import null_if_missing
 from stoplake.operators.counting import count_by
 from stoplake.operators.duplicates import distinct_rows
 from stoplake.operators.frames import not_null, union_all
-from stoplake.operators.row_ids import next_id, with_row_ids
+from stoplake.sources import handoff
 from stoplake.sources.datasets import store
-from stoplake.sources.warehouse import Warehouse, new_load_id
+from stoplake.sources.warehouse import Warehouse, in_pieces, new_load_id, piece_key
+from stoplake.sources.warehouse_versions import id_after, row_count
 from stoplake.verification import expect_rows
 from stoplake.workspace import materialize
 
@@ -27,7 +31,7 @@ ENTRY_COLUMNS = ("date_of_stop", "charge", "violation_type")
 
 @dataclass(frozen=True)
 class MergeReceipt:
-    """The verified row counts of one merge, and the keys of the stops that it replaced.
+    """The verified row counts of one merge, and the ``id``, ``seq_id`` and date of each row that it ``removed``.
 
     The delivered rows are stored as the load ``load_id``.
     """
@@ -37,7 +41,7 @@ class MergeReceipt:
     rows_removed: int
     rows_added: int
     rows_after: int
-    replaced_stops: DataFrame = field(repr=False)
+    removed: DataFrame = field(repr=False)
 
 
 def reconcile(delivered: DataFrame, stored: DataFrame) -> DataFrame:
@@ -64,51 +68,74 @@ def reconcile(delivered: DataFrame, stored: DataFrame) -> DataFrame:
 def merge_delivery(cells: DataFrame, warehouse: Warehouse, quarantine_path: str) -> MergeReceipt:
     """Replace the stored rows of every delivered stop by its delivered rows, and add the stops that are new.
 
-    Delivered repeats count once, and rows without a stop key go to ``quarantine_path``. Only loads that hold a
-    delivered stop are rewritten. They are published together with the new rows, so a merge that is stopped midway has
-    changed nothing and can simply be run again.
+    Delivered repeats count once, and rows without a stop key go to ``quarantine_path``. Only the monthly pieces that
+    hold a delivered stop are rewritten. They are counted and then published together with the new rows, so a merge
+    that fails or is stopped midway has changed nothing and can simply be run again.
     """
-    spark = warehouse.spark
-    warehouse.open()
-    rows_before, first_id = warehouse.rows().agg(F.count("*"), next_id()).first()
-    delivery = distinct_rows(encode_for_warehouse(cells))
-    added, _ = run_concurrently(
-        spark,
-        lambda: with_row_ids(not_null(delivery, "seq_id"), first_id),
-        lambda: store(delivery.where(F.isnull("seq_id")), quarantine_path),
-    )
+    delivery = _distinct_delivery(cells)
+    store(delivery.where(F.isnull("seq_id")), quarantine_path)
+    return _merge(not_null(delivery, "seq_id"), warehouse)
 
-    # Stop keys are matched on narrow rows. The wide rows are then matched by id, which no stop can make a hot key.
-    keys = materialize(added.select("seq_id").distinct(), "delivered-keys")
-    outdated = warehouse.rows().select("seq_id", "id", "load_id").join(keys, "seq_id", "left_semi")
-    outdated = materialize(outdated, "outdated-rows")
-    removed = dict(count_by(outdated, "load_id").collect())
-    contents = {
-        load_id: warehouse.rows(load_id).join(outdated.where(F.col("load_id") == load_id), "id", "left_anti")
-        for load_id in removed
-    }
-    new_load = new_load_id()
-    contents[new_load] = in_storage_order(added)
-    folders = map_concurrently(spark, lambda load_id: warehouse.stage(contents[load_id], load_id), contents)
-    warehouse.publish(dict(zip(contents, folders, strict=True)))
-    warehouse.create_daily_view()
 
-    receipt = MergeReceipt(
-        load_id=new_load,
-        rows_before=rows_before,
-        rows_removed=sum(removed.values()),
-        rows_added=added.count(),
-        rows_after=warehouse.rows().count(),
-        replaced_stops=outdated.select("seq_id").distinct(),
+def publish_delivery(source: str, warehouse: Warehouse, quarantine_path: str) -> DataFrame:
+    """The recurring update: merge the stops of the cleaned CSV at ``source`` that fit, and account for every date.
+
+    A stop with any text too wide for the relational table is held back whole and keeps its stored rows. Such rows, and
+    those without a stop key, go to ``quarantine_path`` as delivered, with their ``quarantine_reason``. The result has
+    each date's ``rows_before``, ``rows_removed`` and ``rows_added`` beside its new row of the stored summary.
+    """
+    cells = handoff.read_cells(warehouse.spark, source)
+    keys = (null_if_missing(cells[identifier(name)]) for name in cells.columns if canonical_name(name) == "seq_id")
+    key = next(keys, F.lit(None).cast("string")).alias("key")
+    rows = materialize(cells.select(F.struct("*").alias("cells"), key, fits_widths(cells).alias("fits")), "delivery")
+    held_stops = materialize(rows.where(~F.col("fits")).select("key", F.lit(True).alias("held")).distinct(), "held")
+    reason = (
+        F.when(~F.col("fits"), "oversize_value")
+        .when(F.col("held"), "oversize_value_in_stop")
+        .when(F.isnull("key"), "no_stop_key")
     )
-    expect_rows(f"Table {warehouse.name}", receipt.rows_after, rows_before - receipt.rows_removed + receipt.rows_added)
-    log.info("Merged a delivery into %s: %s", warehouse.name, receipt)
-    return receipt
+    judged = rows.join(held_stops, "key", "left")
+    store(judged.where(reason.isNotNull()).select("cells.*", reason.alias("quarantine_reason")), quarantine_path)
+
+    warehouse.open()
+    before = warehouse.daily_summary().select("date_of_stop", F.col("total_violations").alias("rows_before"))
+    receipt = _merge(_distinct_delivery(judged.where(reason.isNull()).select("cells.*")), warehouse)
+    removed = count_by(receipt.removed, "date_of_stop", total="rows_removed", keep_nulls=True)
+    added = count_by(warehouse.rows(receipt.load_id), "date_of_stop", total="rows_added", keep_nulls=True)
+    after = warehouse.daily_summary()
+    movements = (sum_or_zero(name).alias(name) for name in ("rows_before", "rows_removed", "rows_added"))
+    return union_all([before, removed, added, after]).groupBy("date_of_stop").agg(*movements, *sums(*after.columns[1:]))
 
 
 def with_origin(warehouse: Warehouse, receipt: MergeReceipt) -> DataFrame:
     """The warehouse rows right after a merge, each with its ``origin``: kept, replaced or inserted."""
     kept = warehouse.rows().where(F.col("load_id") != receipt.load_id).withColumn("origin", F.lit("kept"))
-    replaced = materialize(receipt.replaced_stops, "replaced-stops").withColumn("origin", F.lit("replaced"))
+    replaced = materialize(receipt.removed.select("seq_id", F.lit("replaced").alias("origin")).distinct(), "replaced")
     delivered = warehouse.rows(receipt.load_id).join(replaced, "seq_id", "left").fillna({"origin": "inserted"})
     return kept.unionByName(delivered)
+
+
+def _distinct_delivery(cells: DataFrame) -> DataFrame:
+    return materialize(distinct_rows(encode_for_warehouse(cells)), "delivered-rows")
+
+
+def _merge(delivered: DataFrame, warehouse: Warehouse) -> MergeReceipt:
+    warehouse.open()
+    pieces, load_id = warehouse.pieces(), new_load_id()
+    # Stop keys are matched on narrow rows. The wide rows are then matched by id, which no stop can make a hot key.
+    keys = materialize(delivered.select("seq_id").distinct(), "delivered-keys")
+    stored = warehouse.rows().select("seq_id", "id", "date_of_stop", piece_key().alias("piece"))
+    outdated = materialize(stored.join(keys, "seq_id", "left_semi"), "outdated-rows")
+    per_piece, rows_added = run_concurrently(warehouse.spark, count_by(outdated, "piece").collect, delivered.count)
+    removed = dict(per_piece)
+
+    replaced, rows_removed = [piece for piece in pieces if piece.key in removed], sum(removed.values())
+    staying = warehouse.rows().where(in_pieces(replaced)).join(outdated, "id", "left_anti")
+    staged = warehouse.stage(union_all([staying, delivered.withColumn("load_id", F.lit(load_id))]), id_after(pieces))
+    expect_rows(f"Merge into {warehouse.name}", row_count(staged), row_count(replaced) - rows_removed + rows_added)
+    rows_after = row_count(warehouse.publish(staged, replaced).pieces)
+    warehouse.create_daily_view()
+
+    receipt = MergeReceipt(load_id, row_count(pieces), rows_removed, rows_added, rows_after, outdated.drop("piece"))
+    log.info("Merged a delivery into %s: %s", warehouse.name, receipt)
+    return receipt

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from stoplake.cleaning import delivery
 from stoplake.concurrency import run_concurrently
-from stoplake.jobs import load, merge, repair
-from stoplake.jobs.daily_summary import DailySummaryStore
+from stoplake.jobs import load, maintenance, merge, repair
 from stoplake.jobs.raw_to_warehouse import raw_to_warehouse
 from stoplake.operators.frames import local_frame, matching, without
 from stoplake.operators.row_ids import next_id, with_row_ids
@@ -16,7 +15,7 @@ from stoplake.schema import WAREHOUSE_TYPES
 from stoplake.sources import handoff, tables
 from stoplake.sources.database import embedded_table
 from stoplake.sources.warehouse import Warehouse
-from stoplake.workspace import scratch_path
+from stoplake.workspace import materialize, scratch_path
 
 
 def read_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +49,7 @@ def oversize_value_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def save_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse rows after they have been written to a newly created catalog table."""
-    warehouse = _empty_warehouse(spark)
-    warehouse.write_load(tables.violations(spark, data_dir), "initial")
-    return warehouse.rows().select(*WAREHOUSE_TYPES)
+    return _warehouse_copy(spark, data_dir).rows().select(*WAREHOUSE_TYPES)
 
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +61,10 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def verify_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts of the load job: what the table held, what was delivered and what it holds now."""
     warehouse, source = _warehouse_and_delivery(spark, data_dir)
-    receipt = load.load_warehouse(source, warehouse)
-    counts = [(receipt.rows_before, receipt.rows_loaded, receipt.rows_after)]
+    rows_before = warehouse.rows().count()
+    load.load_warehouse(source, warehouse)
+    # These counts owe nothing to the job: the delivery is counted before it became CSV, the table through the catalog.
+    counts = [(rows_before, tables.handoff_stops(spark, data_dir).count(), warehouse.rows().count())]
     balance = local_frame(spark, counts, "rows_before bigint, source_rows bigint, target_rows bigint")
     return balance.withColumn("ok", F.col("rows_before") + F.col("source_rows") == F.col("target_rows"))
 
@@ -80,6 +79,16 @@ def load_database(spark: SparkSession, data_dir: str) -> DataFrame:
         return load.load_database(tables.handoff_stops(spark, data_dir), table)
 
 
+def database_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily summary view of an embedded database after a trial load, as its SQL users see it.
+
+    Like ``load_database``, the plan needs a local master.
+    """
+    with embedded_table(spark) as table:
+        load.load_database(tables.handoff_stops(spark, data_dir), table)
+        return materialize(table.daily_summary(), "database-summary")
+
+
 def reconcile_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivered stop is new, unchanged or changed against the warehouse."""
     delivered = delivery.restore_types(tables.handoff_stops(spark, data_dir))
@@ -94,6 +103,28 @@ def merge_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.with_origin(warehouse, receipt).select(*shown)
 
 
+def publish_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole recurring update: each date's rows before, removed and added, beside its corrected summary."""
+    warehouse, source = _warehouse_and_delivery(spark, data_dir)
+    return merge.publish_delivery(source, warehouse, scratch_path(spark, "quarantine"))
+
+
+def reclean_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored value that changes when the warehouse is cleaned again by the current rules."""
+    return maintenance.reclean(_warehouse_copy(spark, data_dir), scratch_path(spark, "changed-values"))
+
+
+def compact_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's rows, dates and ids after a warehouse that was filled in several loads has been compacted."""
+    rows, warehouse = tables.violations(spark, data_dir), _empty_warehouse(spark)
+    last_ids = rows.agg(F.percentile_approx("id", [1 / 3, 2 / 3])).first()[0] or []
+    load_number = sum(((F.col("id") > last).cast("int") for last in last_ids), F.lit(0))
+    for number in range(len(last_ids) + 1):
+        warehouse.write_load(rows.where(load_number == number), f"load-{number}")
+    maintenance.compact(warehouse)
+    return maintenance.month_extents(warehouse)
+
+
 def drop_reloaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the repair job removes as later copies, each with the id that stays."""
     folder = scratch_path(spark, "repair")
@@ -101,11 +132,10 @@ def drop_reloaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored daily summary after the delivery has been taken in, and which dates that ``touched``."""
-    summary = DailySummaryStore(spark, scratch_path(spark, "daily-summary"))
-    summary.add(tables.violations(spark, data_dir), "warehouse")
-    touched = summary.add(encode_for_warehouse(spark, data_dir), "delivery")
-    days = summary.read()
+    """The stored daily summary after the delivery has been appended, and which dates that ``touched``."""
+    warehouse, source = _warehouse_and_delivery(spark, data_dir)
+    touched = warehouse.rows(load.load_warehouse(source, warehouse).load_id).select("date_of_stop").distinct()
+    days = warehouse.daily_summary()
     changed, unchanged = matching(days, touched, ["date_of_stop"]), without(days, touched, ["date_of_stop"])
     return changed.withColumn("touched", F.lit(True)).union(unchanged.withColumn("touched", F.lit(False)))
 
@@ -129,5 +159,5 @@ def _empty_warehouse(spark: SparkSession) -> Warehouse:
 
 def _warehouse_copy(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = _empty_warehouse(spark)
-    warehouse.copy_load(tables.table_path(spark, data_dir, "violations"), "initial")
+    warehouse.write_load(tables.violations(spark, data_dir), "initial")
     return warehouse

@@ -1,8 +1,8 @@
 """What the loading plans return, in DuckDB's SQL. Results whose ids are free to vary are stated without them."""
 
-from stoplake.plans.cleaning_sql import CLEAN_STOPS, canonical
-from stoplake.plans.shared_sql import flag_count, number, present, stripped, summary_by_day
-from stoplake.schema import FLAGS, SECOND_SPELLINGS, STOP_TYPES, TEXT_WIDTHS
+from stoplake.plans.cleaning_sql import CLEAN_STOPS, canonical, cleaned
+from stoplake.plans.shared_sql import flag_count, folded, number, present, stripped, summary_by_day
+from stoplake.schema import DERIVED_TYPES, FLAGS, SECOND_SPELLINGS, STOP_TYPES, TEXT_WIDTHS, WAREHOUSE_TYPES
 
 _TYPED = {
     "date_of_stop": r"""CASE WHEN regexp_full_match(date_of_stop, '\d{4}-\d{2}-\d{2}') AND date_of_stop >= '0001'
@@ -105,3 +105,49 @@ REFRESHED_DAILY_SUMMARY = f"""
     WITH delivered AS ({ENCODED_DELIVERY})
     SELECT *, EXISTS (FROM delivered d WHERE d.date_of_stop IS NOT DISTINCT FROM s.date_of_stop) AS touched
     FROM ({summary_by_day("(FROM violations UNION ALL BY NAME FROM delivered)")}) s"""
+
+# JDBC's calendar lacks the ten days that the Gregorian reform skipped, and stores them as the day after.
+_JDBC_DATE = "if(date_of_stop BETWEEN '1582-10-05' AND '1582-10-14', DATE '1582-10-15', date_of_stop)"
+DATABASE_DAILY_SUMMARY = summary_by_day(f"""(
+    SELECT * REPLACE ({folded("sub_agency")} AS sub_agency, {_JDBC_DATE} AS date_of_stop) FROM ({ENCODED_DELIVERY})
+    WHERE NOT coalesce({_TOO_WIDE}, false))""")
+
+PUBLISHED_DAYS = f"""
+    WITH delivered AS ({ENCODED_DELIVERY}),
+    merged AS (
+        SELECT DISTINCT * FROM delivered ANTI JOIN (SELECT seq_id FROM delivered WHERE {_TOO_WIDE}) USING (seq_id)
+        WHERE seq_id IS NOT NULL),
+    afterwards AS (FROM violations ANTI JOIN merged USING (seq_id) UNION ALL BY NAME FROM merged),
+    movements AS (
+        SELECT date_of_stop, count(*) FILTER (stored) AS rows_before,
+               count(*) FILTER (stored AND seq_id IN (SELECT seq_id FROM merged)) AS rows_removed,
+               count(*) FILTER (NOT stored) AS rows_added
+        FROM (SELECT date_of_stop, seq_id, true AS stored FROM violations
+              UNION ALL SELECT date_of_stop, seq_id, false FROM merged)
+        GROUP BY date_of_stop)
+    SELECT m.*, s.* EXCLUDE (date_of_stop)
+    FROM movements m LEFT JOIN ({summary_by_day("afterwards")}) s
+        ON m.date_of_stop IS NOT DISTINCT FROM s.date_of_stop"""
+
+_LOST_TEXT = {
+    **dict.fromkeys(("agency", "sub_agency", "make", "model", "color"), "NAN"),
+    **dict.fromkeys(("violation_type", "description", "location", "driver_city"), "Nan"),
+}
+_STORED_CELLS = ", ".join(
+    present(f"nullif({name}::VARCHAR, '{_LOST_TEXT.get(name, '')}')") + f" AS {name}"
+    for name in STOP_TYPES
+    if name not in DERIVED_TYPES
+)
+RECLEANED_VALUES = f"""
+    SELECT * FROM (
+        SELECT id, unnest({list(STOP_TYPES)}) AS column_name,
+               unnest([{", ".join(f"o.{name}::VARCHAR" for name in STOP_TYPES)}]) AS old_value,
+               unnest([{", ".join(f"n.{name}::{WAREHOUSE_TYPES[name]}::VARCHAR" for name in STOP_TYPES)}]) AS new_value
+        FROM violations o
+        JOIN ({cleaned(f"(SELECT id, NULL AS geolocation, {_STORED_CELLS} FROM violations)")}) n USING (id))
+    WHERE old_value IS DISTINCT FROM new_value"""
+
+MONTH_EXTENTS = """
+    SELECT date_trunc('month', date_of_stop)::DATE AS month_start, count(*) AS row_count,
+           min(date_of_stop) AS first_date, max(date_of_stop) AS last_date, min(id) AS min_id, max(id) AS max_id
+    FROM violations GROUP BY 1"""

@@ -73,6 +73,9 @@ WAREHOUSE_TYPES = {
     **dict.fromkeys(FLAGS, "tinyint"),
 }
 
+# The warehouse is partitioned by this column: the year and month of the date as one number, or 0 without a date.
+MONTH_PARTITION = "stop_month"
+
 _EXPORTED = [name for name in STOP_TYPES if name not in DERIVED_TYPES]
 _AFTER_POSITION = _EXPORTED.index("longitude") + 1
 

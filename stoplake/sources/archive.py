@@ -1,20 +1,16 @@
 """Files that are written byte for byte, each by the task that holds it. A repeated task writes the same files again."""
 
 import re
-from collections.abc import Callable
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stoplake.functions.measures import sum_or_zero
 from stoplake.sources import files
 
-# The largest file, in bytes, that one task copies; it takes about a minute.
-COPY_LIMIT = 8 << 30
-
 
 def unpack(archive: DataFrame, folder: str) -> int:
     """Write each ``(file_name, content)`` row as a UTF-8 file in ``folder`` and return the number of files.
@@ -22,7 +18,8 @@ def unpack(archive: DataFrame, folder: str) -> int:
     Whatever could leave the folder, hide a file from Spark or make it look compressed is percent-encoded in the name;
     ``restore_names`` undoes that.
     """
-    target = _task_folder(archive.sparkSession, folder)
+    files.make_folder(archive.sparkSession, folder)
+    target = files.arrow_uri(archive.sparkSession, folder)
 
     def write_files(batches):
         system, root = fs.FileSystem.from_uri(target)
@@ -33,38 +30,10 @@ def unpack(archive: DataFrame, folder: str) -> int:
                     stream.write(content.as_buffer())
             yield pa.record_batch({"written": [batch.num_rows]})
 
-    return _run(archive.select("file_name", "content"), write_files)
+    counts = archive.select("file_name", "content").mapInArrow(write_files, "written bigint")
+    return counts.agg(sum_or_zero("written")).first()[0]
 
 
 def restore_names(frame: DataFrame) -> DataFrame:
     """Turn the ``file_name`` of rows read from an unpacked folder back into the archived name."""
     return frame.withColumn("file_name", F.url_decode("file_name"))
-
-
-def can_copy(spark: SparkSession, source: str, copy_limit: int = COPY_LIMIT) -> bool:
-    """Whether ``copy_parquet`` suits a dataset: no file is too large for one task, and no folder name is a column."""
-    parts = files.listing(spark, source)
-    return parts.columns[-1] == "content" and not files.has_file(parts, files.is_larger_than(copy_limit))
-
-
-def copy_parquet(spark: SparkSession, source: str, folder: str) -> int:
-    """Copy the files of a Parquet dataset into ``folder``, without decoding them, and return their number."""
-    target = _task_folder(spark, folder)
-
-    def copy_files(batches):
-        for batch in batches:
-            for part in batch.to_pylist():
-                fs.copy_files(part["uri"], f"{target}/part-{part['name']}.parquet")
-            yield pa.record_batch({"written": [batch.num_rows]})
-
-    uri = F.regexp_replace("_metadata.file_path", "^s3a:", "s3:")
-    return _run(files.listing(spark, source).select(uri.alias("uri"), F.md5("path").alias("name")), copy_files)
-
-
-def _task_folder(spark: SparkSession, folder: str) -> str:
-    files.make_folder(spark, folder)
-    return files.arrow_uri(spark, folder)
-
-
-def _run(work: DataFrame, write: Callable) -> int:
-    return work.mapInArrow(write, "written bigint").agg(sum_or_zero("written")).first()[0]

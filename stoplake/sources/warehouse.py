@@ -1,21 +1,27 @@
-"""The warehouse: a catalog table of all loaded stops, and the daily summary view over it."""
+"""The warehouse: a catalog table of all loaded stops by month, its daily summary view, and that summary stored."""
 
-import json
 import re
-from collections.abc import Mapping
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cached_property
 from hashlib import sha256
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stoplake.concurrency import run_concurrently
 from stoplake.functions.quoting import identifier, literal
-from stoplake.reports.daily import DAILY_SUMMARY_SQL, DAILY_VIEW
-from stoplake.schema import WAREHOUSE_TYPES, ddl
-from stoplake.sources import archive, files
+from stoplake.functions.times import month_number
+from stoplake.operators.frames import local_frame
+from stoplake.reports import daily
+from stoplake.schema import MONTH_PARTITION, WAREHOUSE_TYPES, ddl
+from stoplake.sources import files
+from stoplake.sources.warehouse_versions import Piece, Version, id_after, publish_version, read_version, row_count
+from stoplake.verification import LoadReceipt, expect_rows
+
+STORED_TYPES = {**WAREHOUSE_TYPES, "load_id": "string"}
 
 
 def new_load_id() -> str:
@@ -30,14 +36,25 @@ def checked_load_id(load_id: str) -> str:
     return load_id
 
 
+def piece_key() -> Column:
+    """The ``Piece.key`` of a stored row."""
+    return F.concat_ws("/", "batch", MONTH_PARTITION)
+
+
+def in_pieces(pieces: Collection[Piece]) -> Column:
+    """Whether a stored row is in one of the pieces. Spark opens no other folder for such a test."""
+    return piece_key().isin([piece.key for piece in pieces])
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The table ``database.table``, with its files under ``location``. There must be one writer at a time.
 
-    Besides the warehouse columns the table has ``load_id``, and is partitioned by it. Data files are never changed:
-    a job writes new folders and then publishes a small numbered file that says which folder holds each load. So a job
-    that is stopped at any moment has changed everything or nothing, and a load that is run again under the same name
-    replaces its own rows. Folders that the latest version no longer names are left for the operator to expire.
+    Besides the warehouse columns the table has each row's ``load_id``. It is partitioned by ``stop_month``, such as
+    202403 or 0 for undated rows, and by the ``batch`` that wrote the files. Files are never changed: a job stages new
+    pieces, counts them, and then publishes the next version. So a job that is stopped at any moment, or whose count
+    fails, has changed everything or nothing, the stored summary included. Folders that the latest version no longer
+    names are left for the operator to expire.
     """
 
     spark: SparkSession
@@ -53,62 +70,92 @@ class Warehouse:
     @property
     def daily_view(self) -> str:
         """The qualified name of the daily summary view."""
-        return f"{identifier(self.database)}.{DAILY_VIEW}"
+        return f"{identifier(self.database)}.{daily.DAILY_VIEW}"
 
     def open(self) -> None:
-        """Create the database and the table if absent, and point the table at the latest published loads."""
+        """Create the database and the table if absent, and point the table at the latest published version."""
         files.make_folder(self.spark, self._root)
         home = literal(files.qualified(self.spark, self.location))
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(self.database)} LOCATION {home}")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(WAREHOUSE_TYPES)}, load_id string) USING parquet "
-            f"PARTITIONED BY (load_id) LOCATION {literal(self._root)} TBLPROPERTIES ('{self._version_property}' = 0)"
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(STORED_TYPES)}, {MONTH_PARTITION} int, batch string) "
+            f"USING parquet PARTITIONED BY ({MONTH_PARTITION}, batch) LOCATION {literal(self._root)} "
+            f"TBLPROPERTIES ('{self._version_property}' = 0)"
         )
         self._update_catalog()
 
     def rows(self, load_id: str | None = None) -> DataFrame:
         """All stored rows, or those of one load."""
         table = self.spark.table(self.name)
-        return table if load_id is None else table.where(F.col("load_id") == load_id)
+        return table if load_id is None else table.where(in_pieces(self.pieces(load_id)) & (table.load_id == load_id))
 
-    def loads(self) -> dict[str, str]:
-        """The current loads, each with the name of the folder that holds its rows."""
-        return self._loads_at(self._latest_version())
+    def pieces(self, load_id: str | None = None) -> list[Piece]:
+        """The current pieces, or those that hold rows of one load."""
+        return [piece for piece in self._version().pieces if load_id is None or load_id in piece.loads]
 
-    def write_load(self, rows: DataFrame, load_id: str) -> None:
-        """Store rows that have the warehouse columns, ids included, as the load ``load_id``."""
-        self.publish({load_id: self.stage(rows, load_id)})
+    def daily_summary(self) -> DataFrame:
+        """The stored daily summary. It has the rows of the view, without a scan of the table."""
+        schema, name = ddl(daily.SUMMARY_TYPES), self._version().summary
+        if name is None:
+            return local_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(f"{self._root}/summaries/{name}")
 
-    def copy_load(self, source: str, load_id: str) -> None:
-        """Store a copy of the Parquet dataset at ``source``, which has the warehouse columns, as a load.
+    def write_load(self, rows: DataFrame, load_id: str) -> LoadReceipt:
+        """Store rows that have the warehouse columns as the load ``load_id``, in place of any earlier load so named.
 
-        Files that already have the right types are copied as they are, which is far cheaper than rewriting rows.
+        Rows without an ``id`` column get new ids, which are above all others but not consecutive.
+        """
+        pieces = self.pieces()
+        others = [piece for piece in pieces if piece.loads != (checked_load_id(load_id),)]
+        new, bystanders = rows.withColumn("load_id", F.lit(load_id)), 0
+        if shared := [piece for piece in others if load_id in piece.loads]:
+            staying = self.rows().where(in_pieces(shared) & (F.col("load_id") != load_id))
+            new, bystanders = new.unionByName(staying, allowMissingColumns=True), staying.count()
+
+        staged, rows_loaded = run_concurrently(self.spark, lambda: self.stage(new, id_after(others)), rows.count)
+        expect_rows(f"Load {load_id} of {self.name}", row_count(staged) - bystanders, rows_loaded)
+        replaced = [piece for piece in pieces if load_id in piece.loads]
+        rows_after = row_count(self.publish(staged, replaced).pieces)
+        return LoadReceipt(load_id, row_count(pieces) - row_count(replaced) + bystanders, rows_loaded, rows_after)
+
+    def stage(self, rows: DataFrame, first_id: int = 1, rebalance: bool = True) -> list[Piece]:
+        """Write rows, with their ``load_id``, as pieces that no reader sees yet, and measure what was written.
+
+        Absent or null ids are filled from ``first_id`` on. Rows are dealt to tasks by month, a large month to many,
+        unless the caller has dealt them already. Within a file they are in date order.
         """
-        rows = self.spark.read.parquet(source)
-        if dict(rows.dtypes) == WAREHOUSE_TYPES and archive.can_copy(self.spark, source):
-            folder = self._new_folder(load_id)
-            archive.copy_parquet(self.spark, source, f"{self._root}/{folder}")
-        else:
-            folder = self.stage(rows, load_id)
-        self.publish({load_id: folder})
-
-    def stage(self, rows: DataFrame, load_id: str) -> str:
-        """Write the rows of a load, without a shuffle, to a new folder that no reader sees yet; return its name."""
-        folder, given = self._new_folder(load_id), dict(rows.dtypes)
-        casts = {name: rows[name].cast(kind) for name, kind in WAREHOUSE_TYPES.items() if given[name] != kind}
-        rows.withColumns(casts).select(*WAREHOUSE_TYPES).write.parquet(f"{self._root}/{folder}")
-        return folder
-
-    def publish(self, staged: Mapping[str, str]) -> None:
-        """Make the staged folders the contents of their loads, all at once."""
-        version = self._latest_version()
-        loads = self._loads_at(version) | dict(staged)
-        files.publish_note(self.spark, self._version_path(version + 1), json.dumps(loads, indent=1))
+        batch, given = new_load_id(), dict(rows.dtypes)
+        casts = {
+            name: (rows[name] if name in given else F.lit(None)).cast(kind)
+            for name, kind in STORED_TYPES.items()
+            if given.get(name) != kind
+        }
+        month = month_number(F.col("date_of_stop")).alias(MONTH_PARTITION)
+        dated = rows.withColumns(casts).select(*STORED_TYPES, month)
+        dealt = dated.hint("rebalance", MONTH_PARTITION) if rebalance else dated
+        row_id = F.coalesce("id", first_id + F.monotonically_increasing_id())
+        ordered = dealt.sortWithinPartitions(MONTH_PARTITION, "date_of_stop").withColumn("id", row_id)
+        ordered.write.partitionBy(MONTH_PARTITION).parquet(f"{self._root}/data/{batch}")
+        return self._measure(self.spark.read.schema(ordered.schema).parquet(f"{self._root}/data/{batch}"), batch)
+
+    def staged_rows(self, staged: Collection[Piece]) -> DataFrame:
+        """The rows of what one call of ``stage`` returned, which must not be nothing."""
+        (batch,) = {piece.batch for piece in staged}
+        return self.spark.read.parquet(f"{self._root}/data/{batch}")
+
+    def publish(self, staged: Collection[Piece], replaced: Collection[Piece] = ()) -> Version:
+        """Put the staged pieces in place of the replaced ones, and bring the stored summary up to date, all at once."""
+        current, gone = self._version(), set(replaced)
+        pieces = (*(piece for piece in current.pieces if piece not in gone), *staged)
+        summary = self._summarize(pieces, {piece.month for piece in (*staged, *gone)})
+        version = Version(current.number + 1, pieces, summary)
+        publish_version(self.spark, f"{self._root}/_versions", version)
         self._update_catalog()
+        return version
 
     def create_daily_view(self) -> None:
         """Create or replace the daily summary view, which follows the table's current rows."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.daily_view} AS {DAILY_SUMMARY_SQL.format(stops=self.name)}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.daily_view} AS {daily.DAILY_SUMMARY_SQL.format(stops=self.name)}")
 
     @cached_property
     def _root(self) -> str:
@@ -119,35 +166,56 @@ class Warehouse:
         """The table property that says which version the catalog knows. Its name ties the table to these files."""
         return f"stoplake.version.{sha256(self._root.encode()).hexdigest()[:16]}"
 
-    def _new_folder(self, load_id: str) -> str:
-        return f"loads/{checked_load_id(load_id)}-{uuid4().hex[:12]}"
-
-    def _version_path(self, version: int) -> str:
-        return f"{self._root}/_versions/{version:010}.json"
+    def _version(self, number: int | None = None) -> Version:
+        return read_version(self.spark, f"{self._root}/_versions", number)
 
-    def _latest_version(self) -> int:
-        name = files.last_name(self.spark, f"{self._root}/_versions/*.json")
-        return int(name.removesuffix(".json")) if name else 0
-
-    def _loads_at(self, version: int) -> dict[str, str]:
-        return json.loads(files.read_note(self.spark, self._version_path(version))) if version else {}
+    def _measure(self, written: DataFrame, batch: str) -> list[Piece]:
+        """Count a batch's pieces in its files, and store the daily figures that they contribute to the summary."""
+        per_file = written.groupBy(MONTH_PARTITION, "_metadata.file_name", "_metadata.file_size").agg(
+            F.count("*").alias("rows"), F.max("id").alias("max_id"), F.collect_set("load_id").alias("loads")
+        )
+        loads = F.sort_array(F.array_distinct(F.flatten(F.collect_set("loads"))))
+        figures = (F.sum("rows"), F.max("max_id"), F.count("*"), F.sum("file_size"), loads)
+        days = daily.agency_days(written).withColumn("batch", F.lit(batch))
+        months, _ = run_concurrently(
+            self.spark,
+            per_file.groupBy(MONTH_PARTITION).agg(*figures).collect,
+            lambda: days.write.parquet(f"{self._root}/days/{batch}"),
+        )
+        return [Piece(month, batch, *counts, tuple(names)) for month, *counts, names in sorted(months)]
+
+    def _summarize(self, pieces: Collection[Piece], months: set[int]) -> str:
+        """Store the summary of ``pieces``, which differ from the current ones only in ``months``; return its name."""
+        month, name = month_number(F.col("date_of_stop")), new_load_id()
+        summary = self.daily_summary().where(~month.isin(months))
+        if touched := [piece for piece in pieces if piece.month in months]:
+            folders = {f"{self._root}/days/{piece.batch}" for piece in touched}
+            days = self.spark.read.schema(ddl({**daily.AGENCY_DAY_TYPES, "batch": "string"})).parquet(*folders)
+            current = days.withColumn(MONTH_PARTITION, month).where(in_pieces(touched))
+            summary = summary.unionByName(daily.summarize_days(current))
+        summary.hint("rebalance").write.parquet(f"{self._root}/summaries/{name}")
+        return name
 
     def _update_catalog(self) -> None:
         """Register what has been published since the version that the catalog knows, which may be none."""
+
+        def partition(piece: Piece) -> str:
+            return f"PARTITION ({MONTH_PARTITION} = {piece.month}, batch = {literal(piece.batch)})"
+
+        def placed(piece: Piece) -> str:
+            folder = f"{self._root}/data/{piece.batch}/{MONTH_PARTITION}={piece.month}"
+            return f"{partition(piece)} LOCATION {literal(folder)}"
+
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
         if self._version_property not in properties:
             raise ValueError(f"The table {self.name} exists, but is not that of the warehouse at {self.location}.")
-        known, latest = int(properties[self._version_property]), self._latest_version()
+        known, latest = self._version(int(properties[self._version_property])), self._version()
         if known == latest:
             return
-        registered, additions = self._loads_at(known), []
-        for load_id, folder in self._loads_at(latest).items():
-            partition, place = f"PARTITION (load_id = {literal(load_id)})", literal(f"{self._root}/{folder}")
-            if load_id not in registered:
-                additions.append(f"{partition} LOCATION {place}")
-            elif folder != registered[load_id]:
-                self.spark.sql(f"ALTER TABLE {self.name} {partition} SET LOCATION {place}")
-        if additions:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(additions)}")
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{self._version_property}' = {latest})")
+        if added := set(latest.pieces) - set(known.pieces):
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(map(placed, added))}")
+        # The table is external, so dropping a partition leaves its files.
+        if gone := set(known.pieces) - set(latest.pieces):
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(map(partition, gone))}")
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{self._version_property}' = {latest.number})")
         self.spark.catalog.refreshTable(self.name)

@@ -1,18 +1,20 @@
 """Loads, merges and repairs: nothing lost, nothing doubled, wherever a job is stopped."""
 
+import re
 from datetime import date
+from pathlib import Path
 from uuid import uuid4
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
-from stoplake.jobs import load, merge, raw_to_warehouse, repair
-from stoplake.jobs.daily_summary import DailySummaryStore
+from stoplake.dashboard.filters import FilterState
+from stoplake.jobs import load, maintenance, merge, raw_to_warehouse, repair
 from stoplake.operators.frames import local_frame
 from stoplake.plans import loading, loading_sql
 from stoplake.schema import STOP_TYPES, WAREHOUSE_TYPES
-from stoplake.sources import archive, files, tables
+from stoplake.sources import files, tables
 from stoplake.sources.database import embedded_table
 from stoplake.sources.stored_table import StoredTable
 from stoplake.sources.warehouse import Warehouse
@@ -22,6 +24,7 @@ from tests.support import (
     assert_equals_sql,
     duckdb_over,
     interrupt,
+    settings,
     sorted_tuples,
     text_rows,
     tuples,
@@ -46,6 +49,11 @@ def seed(warehouse, rows):
     warehouse.write_load(rows, "initial")
 
 
+def monthly_rows(spark):
+    days = [(month, day) for month in (1, 2, 3, 4) for day in (1, 2, 3)]
+    return warehouse_rows(spark, [{"seq_id": f"{m}-{d}", "date_of_stop": date(2024, m, d)} for m, d in days])
+
+
 def test_load_appends_the_encoded_delivery_under_new_ids(spark, awkward_dir):
     loaded = loading.load_warehouse(spark, awkward_dir)
     assert dict(loaded.dtypes) == WAREHOUSE_TYPES
@@ -75,11 +83,106 @@ def test_a_table_name_belongs_to_one_location(spark, tmp_path, warehouse):
         Warehouse(spark, warehouse.database, str(tmp_path / "elsewhere")).open()
 
 
-def test_load_fails_if_rows_go_missing(warehouse, delivery_csv, monkeypatch):
-    write_load = Warehouse.write_load
-    monkeypatch.setattr(Warehouse, "write_load", lambda self, rows, name: write_load(self, rows.limit(2), name))
-    with pytest.raises(RowCountMismatch, match="expected 3 rows but found 2"):
-        load.load_warehouse(delivery_csv, warehouse)
+@pytest.mark.parametrize("job", ["load", "merge", "compact", "reclean"])
+def test_a_job_that_loses_rows_leaves_the_old_version_live(spark, tmp_path, warehouse, delivery_csv, monkeypatch, job):
+    seed(warehouse, warehouse_rows(spark, [{"seq_id": "a"}, {"seq_id": "z"}]))
+    warehouse.write_load(warehouse_rows(spark, [{"id": 3}]), "more")
+    before, stage = warehouse.pieces(), Warehouse.stage
+    monkeypatch.setattr(Warehouse, "stage", lambda self, rows, *_, **__: stage(self, rows.limit(2)))
+    jobs = {
+        "load": lambda: load.load_warehouse(delivery_csv, warehouse),
+        "merge": lambda: merge.publish_delivery(delivery_csv, warehouse, str(tmp_path / "quarantine")),
+        "compact": lambda: maintenance.compact(warehouse),
+        "reclean": lambda: maintenance.reclean(warehouse, str(tmp_path / "log")),
+    }
+    with pytest.raises(RowCountMismatch, match="changed rows" if job == "compact" else "expected 3 rows but found 2"):
+        jobs[job]()
+    assert warehouse.pieces() == before
+    assert warehouse.rows().count() == warehouse.daily_summary().first().total_violations == 3
+
+
+def test_a_delivery_with_mixed_line_ends_is_loaded_whole_and_written_once(spark, tmp_path, warehouse, monkeypatch):
+    (tmp_path / "mixed.csv").write_bytes(b"seqid,make\r\n" + b"".join(b"%d,A\n" % number for number in range(100)))
+    written, parquet = [], DataFrameWriter.parquet
+
+    def note_columns(writer, path, **options):
+        parquet(writer, path, **options)
+        written.append(spark.read.parquet(path).columns)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_columns)
+    assert load.load_warehouse(str(tmp_path / "mixed.csv"), warehouse).rows_after == 100
+    assert sum("make" in columns for columns in written) == 1
+    assert warehouse.rows().where("make = 'A'").count() == 100
+
+
+def test_ids_from_many_tasks_are_unique_and_above_the_old_ones(spark, warehouse):
+    seed(warehouse, warehouse_rows(spark, [{"id": 70}]))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        warehouse.write_load(monthly_rows(spark).drop("id"), "new")
+    ids = sorted_tuples(warehouse.rows("new").select("id"))
+    assert len(set(ids)) == 12 and ids[0] > (70,)
+
+
+def test_a_date_range_reads_only_its_months(spark, warehouse, capsys):
+    seed(warehouse, monthly_rows(spark))
+    for unrelated in Path(warehouse.location).rglob("stop_month=20240[14]/*.parquet"):
+        unrelated.write_text("deliberately corrupted for the test")
+    selected = FilterState(start_date=date(2024, 2, 2), end_date=date(2024, 3, 1)).apply(warehouse.rows())
+    selected.explain("formatted")
+    assert re.search(r"PartitionFilters: .*>= 202402.*<= 202403", capsys.readouterr().out)
+    assert selected.count() == 3
+
+
+def test_merging_one_stop_leaves_the_other_months_untouched(spark, tmp_path, warehouse):
+    seed(warehouse, monthly_rows(spark))
+    before = set(warehouse.pieces())
+    merge.merge_delivery(text_rows(spark, [{"seqid": "2-1", "date_of_stop": "2024-02-09"}]), warehouse, f"{tmp_path}/q")
+    assert [(piece.month, piece.rows) for piece in before ^ set(warehouse.pieces())] == [(202402, 3)] * 2
+
+
+def test_compaction_combines_only_fragmented_months_and_loads_stay_replaceable(spark, warehouse):
+    seed(warehouse, monthly_rows(spark))
+    for name in ("late", "later"):
+        warehouse.write_load(warehouse_rows(spark, [{"date_of_stop": "2024-02-20"}, {"make": " A"}]).drop("id"), name)
+    rows, others = sorted_tuples(warehouse.rows().drop("batch")), set(warehouse.pieces())
+
+    assert maintenance.compact(warehouse) == maintenance.CompactionReceipt(2, 8, 5)
+    assert maintenance.compact(warehouse) == maintenance.CompactionReceipt(0, 5, 5)
+    assert sorted_tuples(warehouse.rows().drop("batch")) == rows
+    assert {piece.month for piece in others & set(warehouse.pieces())} == {202401, 202403, 202404}
+
+    receipt = warehouse.write_load(warehouse_rows(spark, [{}]).drop("id"), "late")
+    assert (receipt.rows_before, receipt.rows_after) == (14, 15)
+    assert sorted_tuples(warehouse.rows().groupBy("load_id").count()) == [("initial", 12), ("late", 1), ("later", 2)]
+
+
+def test_recleaning_corrects_the_table_and_is_then_done(spark, tmp_path, warehouse):
+    seed(warehouse, warehouse_rows(spark, [{"make": "toyt", "color": "NAN", "date_of_stop": "2031-01-01"}]))
+    changes = maintenance.reclean(warehouse, str(tmp_path / "log"))
+    assert {(1, "make", "toyt", "TOYOTA"), (1, "color", "NAN", None)} < set(tuples(changes))
+    assert tuples(warehouse.rows().select("id", "make", "color", "stop_month")) == [(1, "TOYOTA", None, 0)]
+    assert tuples(warehouse.daily_summary().select("date_of_stop")) == [(None,)]
+    assert maintenance.reclean(warehouse, str(tmp_path / "again")).isEmpty()
+
+
+def test_publishing_holds_back_whole_stops_and_can_be_repeated(spark, tmp_path, warehouse):
+    seed(warehouse, warehouse_rows(spark, [{"seq_id": key, "date_of_stop": f"2024-01-0{key}"} for key in "12"]))
+    source, quarantine = tmp_path / "delivery.csv", str(tmp_path / "quarantine")
+    source.write_text("seqid,date_of_stop,state\n1,2024-02-01,MD\n2,2024-02-02,MD\n2,2024-02-02,USA\n,2024-02-03,MD\n")
+    days = merge.publish_delivery(str(source), warehouse, quarantine)
+    assert [row[:5] for row in sorted_tuples(days)] == [
+        (date(2024, 1, 1), 1, 1, 0, None),
+        (date(2024, 1, 2), 1, 0, 0, 1),
+        (date(2024, 2, 1), 0, 0, 1, 1),
+    ]
+    summary = sorted_tuples(warehouse.daily_summary())
+    merge.publish_delivery(str(source), warehouse, quarantine)
+    assert sorted_tuples(warehouse.daily_summary()) == summary
+    assert sorted_tuples(spark.read.parquet(quarantine).drop("date_of_stop")) == [
+        ("2", "MD", "oversize_value_in_stop"),
+        ("2", "USA", "oversize_value"),
+        (None, "MD", "no_stop_key"),
+    ]
 
 
 def test_a_load_name_cannot_leave_the_table(warehouse, delivery_csv):
@@ -136,7 +239,7 @@ def test_merge_restarts_without_loss_or_doubling(spark, tmp_path, warehouse, mon
 def test_a_stopped_merge_changes_everything_or_nothing(spark, tmp_path, warehouse, monkeypatch):
     seed(warehouse, warehouse_rows(spark, [{"seq_id": "a", "charge": "old"}, {"seq_id": "b"}]))
     warehouse.write_load(warehouse_rows(spark, [{"id": 9, "seq_id": "c"}]), "other")
-    before, publish_note = warehouse.loads(), files.publish_note
+    other, initial, publish_note = warehouse.pieces("other"), warehouse.pieces("initial"), files.publish_note
 
     def stored_after(stop):
         with monkeypatch.context() as patch, pytest.raises(Interrupted):
@@ -148,7 +251,7 @@ def test_a_stopped_merge_changes_everything_or_nothing(spark, tmp_path, warehous
     assert stored_after(interrupt) == [(1, "a", "old"), (2, "b", None), (9, "c", None)]
     merged = stored_after(lambda *note: interrupt(publish_note(*note)))
     assert merged == [(2, "b", None), (9, "c", None), (10, "a", "new")]
-    assert warehouse.loads()["other"] == before["other"] and warehouse.loads()["initial"] != before["initial"]
+    assert warehouse.pieces("other") == other and warehouse.pieces("initial") != initial
 
 
 def test_a_version_is_published_only_once(spark, tmp_path):
@@ -165,9 +268,8 @@ def test_a_copied_load_has_the_rows_of_its_source(spark, tmp_path, warehouse, la
     written = rows.withColumn("fatal", rows.fatal.cast("boolean")) if layout == "other types" else rows
     written.write.parquet(source, partitionBy="make" if layout == "partitioned" else None)
     warehouse.open()
-    warehouse.copy_load(source, "history")
-    assert sorted_tuples(warehouse.rows("history").drop("load_id")) == sorted_tuples(rows)
-    assert not archive.can_copy(spark, source, copy_limit=1)
+    warehouse.write_load(spark.read.parquet(source), "history")
+    assert sorted_tuples(warehouse.rows("history").select(*WAREHOUSE_TYPES)) == sorted_tuples(rows)
 
 
 def test_upsert_recovers_a_partition_lost_midway(spark, tmp_path, monkeypatch):
@@ -189,14 +291,27 @@ def test_upsert_recovers_a_partition_lost_midway(spark, tmp_path, monkeypatch):
     assert sorted((tmp_path / "rows" / "part=2").iterdir()) == untouched
 
 
-def test_daily_summary_takes_each_load_once(spark, tmp_path):
-    summary = DailySummaryStore(spark, str(tmp_path))
+def test_the_stored_summary_equals_the_view_after_every_change(spark, tmp_path, warehouse):
+    def stored_dates():
+        warehouse.create_daily_view()
+        assert sorted_tuples(warehouse.daily_summary()) == sorted_tuples(spark.table(warehouse.daily_view))
+        return [str(row[0]) for row in sorted_tuples(warehouse.daily_summary())]
+
+    seed(warehouse, warehouse_rows(spark, [{"seq_id": "a", "date_of_stop": "2023-05-05"}, {"fatal": 0}]))
+    for day in ("2024-01-01", "2024-01-02"):
+        warehouse.write_load(warehouse_rows(spark, [{"date_of_stop": day}]).drop("id"), "x")
+        assert stored_dates() == ["2023-05-05", day, "None"]
+    merge.merge_delivery(text_rows(spark, [{"seqid": "a", "date_of_stop": "2024-01-02"}]), warehouse, f"{tmp_path}/q")
+    assert stored_dates() == ["2024-01-02", "None"]
+
+
+def test_daily_summary_takes_each_load_once(spark, warehouse):
     day = {"date_of_stop": date(2024, 1, 2), "sub_agency": "NORTH"}
-    summary.add(warehouse_rows(spark, [day, {"date_of_stop": date(2024, 1, 3)}]), "first")
+    seed(warehouse, warehouse_rows(spark, [day, {"date_of_stop": date(2024, 1, 3)}]))
+    late = warehouse_rows(spark, [{**day, "fatal": 1}, {**day, "sub_agency": "SOUTH"}]).drop("id")
     for _ in range(2):
-        touched = summary.add(warehouse_rows(spark, [{**day, "fatal": 1}, {**day, "sub_agency": "SOUTH"}]), "late")
-    assert tuples(touched) == [(date(2024, 1, 2),)]
-    assert sorted_tuples(summary.read()) == [
+        warehouse.write_load(late, "late")
+    assert sorted_tuples(warehouse.daily_summary()) == [
         (date(2024, 1, 2), 3, None, 1, None, None, 2),
         (date(2024, 1, 3), 1, None, None, None, None, 0),
     ]
@@ -222,6 +337,16 @@ def test_database_refuses_only_oversize_rows_and_continues_its_ids(spark, tmp_pa
     assert tuples(spark.read.parquet(str(tmp_path)).select("state", "oversize.column_name")) == [("MD ", ["state"])]
 
 
+def test_the_database_view_follows_the_table_and_folds_sub_agencies(spark):
+    names = ["Nörd", "NORD  ", "nord", " nord", "no rd", None]
+    with embedded_table(spark) as table:
+        table.create()
+        assert table.daily_summary().isEmpty()
+        load.load_database(text_rows(spark, [{"subagency": name, "fatal": "0"} for name in names]), table)
+        table.create()
+        assert tuples(table.daily_summary()) == [(None, 6, None, 0, None, None, 3)]
+
+
 def test_database_load_survives_a_task_that_ran_twice(spark, monkeypatch):
     write, repeats = DataFrameWriter.jdbc, [2, 1]
 

@@ -75,6 +75,11 @@ STATEMENTS = {
     quality.warehouse_integrity: quality_sql.INTEGRITY_FINDINGS,
     quality.conflicting_stops: quality_sql.CONFLICTING_STOPS,
     quality.thin_days: quality_sql.THIN_DAYS,
+    loading.publish_delivery: loading_sql.PUBLISHED_DAYS,
+    loading.reclean_warehouse: loading_sql.RECLEANED_VALUES,
+    loading.compact_warehouse: loading_sql.MONTH_EXTENTS,
+    loading.database_daily_summary: loading_sql.DATABASE_DAILY_SUMMARY,
+    reports.collated_report_set: reports_sql.COLLATED_COUNT_REPORTS,
     reports.sql_report_set: reports_sql.COUNT_REPORTS,
     reports.daily_summary: reports_sql.DAILY_SUMMARY,
     reports.recent_daily_summary: reports_sql.RECENT_DAILY_SUMMARY,
@@ -167,7 +172,12 @@ STATEMENTS = {
     streams.stream_patrol_sessions: streams_sql.PATROL_SESSIONS,
 }
 
-UNORDERED_REPORTS = (reports.sql_report_set, reports.accident_rate_by_gender, reports.search_conducted_counts)
+UNORDERED_REPORTS = (
+    reports.sql_report_set,
+    reports.collated_report_set,
+    reports.accident_rate_by_gender,
+    reports.search_conducted_counts,
+)
 
 # Plans that must return rows even when there are none to count.
 PADDED_PLANS = (
