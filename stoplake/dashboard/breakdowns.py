@@ -10,6 +10,7 @@ from stoplake.dashboard.filters import FilterSet
 from stoplake.functions.measures import count_set, sums
 from stoplake.operators.counting import aggregate_sets
 from stoplake.operators.frames import union_all
+from stoplake.operators.paging import key_range
 from stoplake.workspace import materialize
 
 type Split = tuple[str, ...]
@@ -25,20 +26,34 @@ class Breakdowns:
     counts: DataFrame
 
     @classmethod
-    def count(cls, stops: DataFrame, filters: FilterSet, tables: Iterable["CountedTable"]) -> "Breakdowns":
-        """Count everything that ``tables`` need. Rows are counted by mask; only the counts are repeated per filter."""
-        tables = list(tables)
+    def count(
+        cls, stops: DataFrame, filters: FilterSet, tables: Iterable["CountedTable"], for_paging: bool = False
+    ) -> "Breakdowns":
+        """Count everything that ``tables`` need and, ``for_paging``, the ``id_ranges`` too.
+
+        Rows are counted by mask; only the counts are repeated per filter.
+        """
+        tables, masked = list(tables), filters.with_mask(stops)
         splits = tuple(dict.fromkeys(split for table in tables for split in table.splits))
         flags = tuple(dict.fromkeys(flag for table in tables for flag in table.flags))
+        bounds = [F.min("low").alias("low"), F.max("high").alias("high")] if for_paging else []
+        if for_paging:
+            masked = masked.withColumns({"id_range": key_range("id"), "low": F.col("id"), "high": F.col("id")})
+            splits += (("id_range",),)
         by_mask = aggregate_sets(
-            filters.with_mask(stops),
+            masked,
             [("mask", *split) for split in splits],
             F.count("*").alias("total"),
             *(count_set(flag).alias(flag) for flag in flags),
+            *bounds,
         )
         columns = dict.fromkeys(column for split in splits for column in split)
-        by_filter = filters.expand(by_mask).groupBy("filter_id", "set_no", *columns).agg(*sums("total", *flags))
-        return cls(filters, splits, flags, materialize(by_filter, "breakdowns"))
+        by_filter = filters.expand(by_mask).groupBy("filter_id", "set_no", *columns)
+        return cls(filters, splits, flags, materialize(by_filter.agg(*sums("total", *flags), *bounds), "breakdowns"))
+
+    def id_ranges(self) -> DataFrame:
+        """Each filter's ``total`` in every range of ids, with the ``low`` and ``high`` id that it matches there."""
+        return self.counts.where(F.col("set_no") == self.splits.index(("id_range",)))
 
     def by(self, *split: str) -> DataFrame:
         """``filter_id``, the split's columns, ``total`` and one count per flag, named like the flag."""

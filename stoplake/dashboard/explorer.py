@@ -2,17 +2,17 @@
 
 from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from stoplake.dashboard.filters import FilterSet, matching_rows
 from stoplake.functions.constants import array_of
 from stoplake.functions.quoting import identifier
+from stoplake.functions.text import plain_text
 from stoplake.operators.paging import pages
 
 
-def explorer_pages(stops: DataFrame, filters: FilterSet) -> DataFrame:
+def explorer_pages(stops: DataFrame, filters: FilterSet, id_ranges: DataFrame | None = None) -> DataFrame:
     """Each filter's requested page in ``id`` order. ``cells`` holds the filter's shown columns as text."""
     layouts = defaultdict(list)
     for state in filters.states:
@@ -20,18 +20,11 @@ def explorer_pages(stops: DataFrame, filters: FilterSet) -> DataFrame:
             layouts[tuple(columns)].append(state.filter_id)
 
     requests = {state.filter_id: state.page for state in filters.states}
-    rows = pages(matching_rows(stops, filters), "filter_id", "id", requests)
+    rows = pages(matching_rows(stops, filters), "filter_id", "id", requests, key_ranges=id_ranges)
+    as_text = {field.name: plain_text(rows[identifier(field.name)], field.dataType) for field in stops.schema}
     choices = [
-        F.when(rows["filter_id"].isin(filter_ids), F.array(*(_as_text(rows, name) for name in columns)))
+        F.when(rows["filter_id"].isin(filter_ids), F.array(*(as_text[name] for name in columns)))
         for columns, filter_ids in layouts.items()
     ]
     cells = F.coalesce(*choices, array_of([]))
     return rows.select("filter_id", "row_no", "id", "page", "total_pages", "total_rows", cells.alias("cells"))
-
-
-def _as_text(rows: DataFrame, name: str) -> Column:
-    value, kind = rows[identifier(name)], rows.schema[name].dataType
-    if isinstance(kind, DecimalType):
-        # A cast would write zero as 0E-7 unless ANSI mode is on.
-        return F.replace(F.format_number(value, kind.scale), F.lit(","))
-    return value.cast("string")

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stoplake.dashboard.filters import TESTED_COLUMNS, FilterSet
 from stoplake.functions.constants import array_of
 from stoplake.functions.measures import sums
-from stoplake.operators.counting import count_by, largest_first, top_per_group, with_position
+from stoplake.operators.counting import largest_first, top_per_group, with_position
 from stoplake.operators.frames import not_null, union_all
 from stoplake.schema import DAY_PARTS
 from stoplake.workspace import materialize
@@ -19,31 +19,32 @@ MAKES_OFFERED = 30
 
 def date_bounds(stops: DataFrame) -> DataFrame:
     """The earliest and the latest date, between which a range can be chosen."""
-    return stops.agg(F.min("date_of_stop").alias("min_date"), F.max("date_of_stop").alias("max_date"))
+    return stops.agg(*_date_extremes())
 
 
 def top_makes(stops: DataFrame, filters: FilterSet) -> DataFrame:
     """The commonest makes under each filter's earlier tests, with their counts."""
-    makes = _leading(_value_counts(stops, filters, ["make"]))
+    makes = _leading(_per_filter(_counts_by_mask(stops, filters, ["make"]), filters))
     return makes.select("filter_id", "position", F.col("value").alias("make"), "total")
 
 
 def options(stops: DataFrame, filters: FilterSet) -> DataFrame:
     """One row per filter, ``facet`` and ``position``, with the ``value`` offered there."""
-    counts = materialize(_value_counts(stops, filters, [*LISTED_IN_FULL, "make"]), "facet-counts")
+    by_mask = materialize(_counts_by_mask(stops, filters, [*LISTED_IN_FULL, "make"]), "facet-counts")
+    counts = _per_filter(by_mask, filters)
     is_make = F.col("facet") == "make"
     alphabetical = with_position(counts.where(~is_make), ["filter_id", "facet"], ["value"])
-    offered = union_all([alphabetical, _leading(counts.where(is_make)), _same_for_all(stops, filters)])
+    offered = union_all([alphabetical, _leading(counts.where(is_make)), _same_for_all(by_mask, filters)])
     return offered.select("filter_id", "facet", "position", "value")
 
 
-def _same_for_all(stops: DataFrame, filters: FilterSet) -> DataFrame:
+def _same_for_all(by_mask: DataFrame, filters: FilterSet) -> DataFrame:
     """The date bounds and the parts of the day, which no selection narrows."""
-    bounds = F.array("min_date", "max_date").cast("array<string>")
+    bounds = F.array(F.min("min_date"), F.max("max_date")).cast("array<string>")
     lists = F.create_map(F.lit("date"), bounds, F.lit("time_of_day"), array_of(DAY_PARTS))
     return (
-        date_bounds(stops)
-        .select(F.explode(lists).alias("facet", "choices"))
+        by_mask.agg(lists.alias("lists"))
+        .select(F.explode("lists").alias("facet", "choices"))
         .select("facet", F.posexplode("choices").alias("index", "value"))
         .where(F.isnotnull("value"))
         .withColumn("position", F.col("index") + 1)
@@ -51,12 +52,22 @@ def _same_for_all(stops: DataFrame, filters: FilterSet) -> DataFrame:
     )
 
 
-def _value_counts(stops: DataFrame, filters: FilterSet, facets: Sequence[str]) -> DataFrame:
-    """Count the values of all facets in one scan, each under the mask of the tests that come before it."""
+def _counts_by_mask(stops: DataFrame, filters: FilterSet, facets: Sequence[str]) -> DataFrame:
+    """Count the values of all facets in one scan, each under the mask of the tests that come before it.
+
+    No row is left out, so the same counts also hold the earliest and the latest date.
+    """
     masks = {facet: filters.mask(TESTED_COLUMNS[: TESTED_COLUMNS.index(facet)]) for facet in facets}
     entries = (F.struct(masks[facet].alias("mask"), stops[facet].alias("value")).alias(facet) for facet in facets)
-    stacked = stops.select(*entries).unpivot([], list(facets), "facet", "entry").select("facet", "entry.*")
-    by_mask = count_by(stacked, "facet", "mask", "value", keep_nulls=True)
+    stacked = stops.select("date_of_stop", *entries).unpivot("date_of_stop", list(facets), "facet", "entry")
+    return stacked.groupBy("facet", "entry.mask", "entry.value").agg(F.count("*").alias("total"), *_date_extremes())
+
+
+def _date_extremes() -> list[Column]:
+    return [F.min("date_of_stop").alias("min_date"), F.max("date_of_stop").alias("max_date")]
+
+
+def _per_filter(by_mask: DataFrame, filters: FilterSet) -> DataFrame:
     counts = filters.expand(not_null(by_mask, "value"))
     return counts.groupBy("filter_id", "facet", "value").agg(*sums("total"))
 

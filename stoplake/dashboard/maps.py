@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from stoplake.dashboard.filters import FilterSet, matching_rows
 from stoplake.functions.geo import degrees, is_placed, map_cell
 from stoplake.functions.measures import sums
-from stoplake.operators.frames import union_all
-from stoplake.operators.sampling import sample_per_group
+from stoplake.operators.counting import aggregate_sets
+from stoplake.operators.frames import not_null, union_all
+from stoplake.operators.sampling import band, sample_per_group
+from stoplake.workspace import materialize
 
 SAMPLE_SIZE = 15_000
 SAMPLE_SEED = 42
@@ -19,9 +21,15 @@ def placed(stops: DataFrame) -> DataFrame:
     return stops.where(is_placed())
 
 
-def point_sample(stops: DataFrame, filters: FilterSet, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:
+def point_sample(
+    stops: DataFrame,
+    filters: FilterSet,
+    n: int = SAMPLE_SIZE,
+    seed: int = SAMPLE_SEED,
+    band_sizes: DataFrame | None = None,
+) -> DataFrame:
     """Up to ``n`` of each filter's points, drawn by ``id``, with the ``population`` that they stand for."""
-    sample = sample_per_group(matching_rows(placed(stops), filters), ["filter_id"], "id", n, seed)
+    sample = sample_per_group(matching_rows(placed(stops), filters), ["filter_id"], "id", n, seed, band_sizes)
     return sample.select("filter_id", "id", degrees("latitude"), degrees("longitude"), "population")
 
 
@@ -41,3 +49,14 @@ def density_grid(stops: DataFrame, filters: FilterSet, cells_per_degree: int = C
     masked = filters.with_mask(placed(stops))
     by_mask = masked.groupBy("mask", *map_cell(cells_per_degree)).agg(F.count("*").alias("total"))
     return filters.expand(by_mask).groupBy("filter_id", "lat_cell", "lon_cell").agg(*sums("total"))
+
+
+def grid_and_sample(stops: DataFrame, filters: FilterSet) -> tuple[DataFrame, DataFrame]:
+    """The stored ``density_grid`` and ``point_sample``. One scan counts for both, and a second fetches the points."""
+    points = filters.with_mask(placed(stops)).select("mask", *map_cell(CELLS_PER_DEGREE), band("id", SAMPLE_SEED))
+    mask, *cell, drawn_band = points.columns
+    by_mask = aggregate_sets(points, [(mask, *cell), (mask, drawn_band)], F.count("*").alias("total"))
+    by_filter = filters.expand(by_mask).groupBy("filter_id", *cell, drawn_band).agg(*sums("total"))
+    counts = materialize(by_filter, "map-counts")
+    sample = point_sample(stops, filters, band_sizes=not_null(counts, drawn_band))
+    return not_null(counts, *cell).drop(drawn_band), materialize(sample, "map-sample")

@@ -114,8 +114,8 @@ def _severity(counts: Breakdowns) -> DataFrame:
 
 
 def race_by_type_matrix(cells: DataFrame) -> DataFrame:
-    """The wide form of one filter's ``RACE_BY_TYPE`` cells: a row per race and a column per type, both sorted."""
-    return widen(cells, "race", "violation_type")
+    """The wide form of ``RACE_BY_TYPE``: a row per filter and race, and a column per type, both sorted."""
+    return widen(cells, "race", "violation_type", _FILTER)
 
 
 def _panel(counts: Breakdowns, name: str, column: str, measure: str = "total") -> DataFrame:

@@ -12,15 +12,14 @@ from stoplake.dashboard import facets, maps
 from stoplake.dashboard.breakdowns import Breakdowns
 from stoplake.dashboard.explorer import explorer_pages
 from stoplake.dashboard.filters import FilterSet, FilterState, filter_sets
-from stoplake.dashboard.tabs import COUNTED_TABLES
+from stoplake.dashboard.tabs import COUNTED_TABLES, race_by_type_matrix
 from stoplake.functions.constants import array_of
 from stoplake.functions.measures import sum_or_zero
 from stoplake.functions.quoting import identifier
 from stoplake.operators.frames import local_frame, union_all, with_absent_as_null
 from stoplake.operators.row_ids import with_row_ids
-from stoplake.schema import STOP_TYPES
-from stoplake.sources.datasets import TableBuilder, csv_reader, store_all, write_csv
-from stoplake.workspace import materialize
+from stoplake.schema import MONTH_PARTITION, STOP_TYPES
+from stoplake.sources.datasets import TableBuilder, csv_reader, store, store_all, write_csv
 
 _ACCOUNT_SCHEMA = (
     "filter_id bigint, column_name string, position int, row_count bigint, filled bigint, characters bigint"
@@ -32,6 +31,9 @@ def refresh_dashboard(stops: DataFrame, saved_filters: DataFrame, folder: str) -
 
     Each table is a Parquet folder in ``folder`` with a ``filter_id`` column. Stops without an ``id``, such as a cleaned
     dataset, are numbered in date order first. A column that they lack is treated as never recorded.
+
+    Up to 63 filters share five scans: for the tabs, the option lists, the map's counts, its points, and the pages.
+    A page that lies deep in a large selection adds narrow counting scans of a shrinking range of ids.
     """
     stops = with_absent_as_null(stops, STOP_TYPES)
     if "id" not in stops.columns:
@@ -41,12 +43,18 @@ def refresh_dashboard(stops: DataFrame, saved_filters: DataFrame, folder: str) -
     def for_all_filters(name: str) -> DataFrame:
         return union_all(part[name]() for part in parts)
 
-    return store_all(stops.sparkSession, {name: partial(for_all_filters, name) for name in parts[0]}, folder)
+    def matrix() -> DataFrame:
+        cells["race_by_type"] = store(for_all_filters("race_by_type"), f"{folder}/race_by_type")
+        return race_by_type_matrix(cells["race_by_type"])
+
+    cells: dict[str, DataFrame] = {}
+    builders = {name: partial(for_all_filters, name) for name in parts[0] if name != "race_by_type"}
+    return store_all(stops.sparkSession, {"race_by_type_matrix": matrix, **builders}, folder) | cells
 
 
 def export_selection(stops: DataFrame, state: FilterState, path: str) -> list[str]:
     """Write every row that ``state`` matches as CSV and return the exported columns: those shown, or else all."""
-    columns = state.columns_in(stops.columns) or stops.columns
+    columns = state.columns_in(stops.columns) or stops.drop(MONTH_PARTITION).columns
     write_csv(state.apply(stops).select(*map(identifier, columns)), path)
     return columns
 
@@ -73,16 +81,17 @@ def export_filters(stops: DataFrame, saved_filters: DataFrame, folder: str) -> D
 
 
 def _dashboard_tables(stops: DataFrame, filters: FilterSet) -> dict[str, TableBuilder]:
-    """Compute what several tables share, and tell how to build each table. Those that scan the stops come first."""
-    counts, sample = run_concurrently(
+    """Compute what several tables share, and tell how to build each table. The explorer takes longest and is first."""
+    counts, options, (grid, sample) = run_concurrently(
         stops.sparkSession,
-        lambda: Breakdowns.count(stops, filters, COUNTED_TABLES.values()),
-        lambda: materialize(maps.point_sample(stops, filters), "map-sample"),
+        lambda: Breakdowns.count(stops, filters, COUNTED_TABLES.values(), for_paging=True),
+        lambda: facets.options(stops, filters),
+        lambda: maps.grid_and_sample(stops, filters),
     )
     return {
-        "explorer": lambda: explorer_pages(stops, filters),
-        "options": lambda: facets.options(stops, filters),
-        "map_density": lambda: maps.density_grid(stops, filters),
+        "explorer": lambda: explorer_pages(stops, filters, counts.id_ranges()),
+        "options": lambda: options,
+        "map_density": lambda: grid,
         **{name: partial(table.build, counts) for name, table in COUNTED_TABLES.items()},
         "map_points": lambda: sample.drop("population"),
         "map_center": lambda: maps.centers(sample, filters),

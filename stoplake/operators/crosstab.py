@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stoplake.functions.measures import sum_or_zero, sums
+from stoplake.functions.measures import sums
 from stoplake.operators.counting import largest_first, top_per_group
 from stoplake.operators.frames import not_null
 
@@ -34,21 +34,22 @@ def top_crosstab(
     )
 
 
-def widen(cells: DataFrame, row: str, column: str) -> DataFrame:
-    """The wide form of one ``top_crosstab`` matrix: one row per ``row`` value and one column per label, both sorted.
+def widen(cells: DataFrame, row: str, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """The wide form of ``top_crosstab``: one row per group and ``row`` value, and one column per label, both sorted.
 
+    A group has null in the columns of the labels that only other groups have.
     Column names ignore case and cannot be empty, so a label gets trailing underscores until it is usable.
     """
     labels = sorted(label for (label,) in cells.select(column).distinct().collect())
     if not labels:
-        return cells.select(row)
-    names = [row]
+        return cells.select(*by, row)
+    names = [*by, row]
     for name in labels:
         while not name or name.lower() in map(str.lower, names):
             name += "_"
         names.append(name)
-    totals = (sum_or_zero(F.when(cells[column] == label, cells["total"])) for label in labels)
-    return cells.groupBy(row).agg(*totals).toDF(*names).orderBy(row)
+    totals = (F.sum(F.when(cells[column] == label, cells["total"])) for label in labels)
+    return cells.groupBy(*by, row).agg(*totals).toDF(*names).orderBy(*by, row)
 
 
 def _leaders(pair_counts: DataFrame, side: str, n: int, by: Sequence[str]) -> DataFrame:

@@ -1,11 +1,14 @@
 """Pages of rows in key order. A deep page costs the same as the first: the rows before it are counted, not sorted."""
 
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stoplake.operators.frames import local_frame
@@ -54,6 +57,16 @@ class _Bracket(NamedTuple):
     row_no: int
 
 
+def key_range(key: str) -> Column:
+    """A label for the range that an integer key is in, where nothing is known about the keys beforehand.
+
+    Keys share a range if they agree in sign, length and five leading bits, so there are under 2,000 ranges.
+    """
+    value = F.col(key).cast("bigint")
+    dropped = F.greatest(F.length(F.bin(F.when(value < 0, F.bitwise_not(value)).otherwise(value))) - 5, F.lit(0))
+    return F.call_function("shiftleft", F.call_function("shiftright", value, dropped), dropped)
+
+
 def page(frame: DataFrame, key: str, request: PageRequest) -> DataFrame:
     """One page of ``frame`` in the order of the unique integer ``key``, with the columns that ``pages`` adds."""
     # Every row is in group 0. A literal would be folded away, leaving the joins on the group without a key.
@@ -62,21 +75,33 @@ def page(frame: DataFrame, key: str, request: PageRequest) -> DataFrame:
 
 
 def pages(
-    frame: DataFrame, group: str, key: str, requests: Mapping[int, PageRequest], sort_limit: int = SORT_LIMIT
+    frame: DataFrame,
+    group: str,
+    key: str,
+    requests: Mapping[int, PageRequest],
+    sort_limit: int = SORT_LIMIT,
+    key_ranges: DataFrame | None = None,
 ) -> DataFrame:
     """The requested page of every group, adding ``row_no``, ``page``, ``total_pages`` and ``total_rows``.
 
     ``group`` is an integer column with a request for each of its values, and ``key`` an integer that is unique within
     a group. Counting scans over these two columns close in on the keys at both ends of each page; the other columns
     are read only for that key range. No scan returns more than two rows per request.
+
+    A caller that has counted the rows already passes ``key_ranges``: disjoint ranges that cover each group's keys, as
+    the group, the ``low`` and ``high`` key, and the ``total`` of rows. The finer they are, the fewer scans follow.
     """
-    extents = frame.groupBy(group).agg(F.min(key), F.max(key), F.count("*")).collect()
-    wanted = [requests[value].resolve(size) for value, _, _, size in extents]
-    brackets = [
-        _Bracket(*extent, before=0, row_no=row_no)
-        for extent, shown in zip(extents, wanted, strict=True)
-        for row_no in (shown.first_row, shown.last_row)
-    ]
+    if key_ranges is None:
+        bounds = (F.min(key).alias("low"), F.max(key).alias("high"), F.count("*").alias("total"))
+        key_ranges = frame.groupBy(group).agg(*bounds)
+    wanted, brackets = [], []
+    for value, ranges in groupby(sorted(key_ranges.select(group, "low", "high", "total").collect()), itemgetter(0)):
+        ranges = list(ranges)
+        befores = list(accumulate((size for *_, size in ranges), initial=0))
+        wanted.append(requests[value].resolve(befores[-1]))
+        for row_no in (wanted[-1].first_row, wanted[-1].last_row):
+            place = bisect_left(befores, row_no) - 1
+            brackets.append(_Bracket(*ranges[place], befores[place], row_no))
     while any(bracket.size > sort_limit and bracket.low < bracket.high for bracket in brackets):
         brackets = _narrowed(frame, group, key, brackets)
 

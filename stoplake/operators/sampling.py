@@ -14,19 +14,28 @@ def sample(frame: DataFrame, key: str, n: int, seed: int) -> DataFrame:
     return frame.orderBy(_draw(key, seed), key).limit(n)
 
 
-def sample_per_group(frame: DataFrame, by: Sequence[str], key: str, n: int, seed: int) -> DataFrame:
+def band(key: str, seed: int) -> Column:
+    """The band of a row's draw. Bands double in width, so a few dozen of them cover any number of rows."""
+    return F.log2(_draw(key, seed) + 1.0).cast("int").alias("_band")
+
+
+def sample_per_group(
+    frame: DataFrame, by: Sequence[str], key: str, n: int, seed: int, band_sizes: DataFrame | None = None
+) -> DataFrame:
     """What ``sample`` gives for each non-null group, with the group's row count as ``population``.
 
-    Draws fall into bands that double in width. A first scan counts each band, which tells exactly which bands hold a
-    group's ``n`` lowest draws. Only their rows, about ``2 * n`` at most, are ever shuffled and sorted.
+    A first scan counts each ``band``, which tells exactly which bands hold a group's ``n`` lowest draws. Only their
+    rows, about ``2 * n`` at most, are ever shuffled and sorted. A caller that has the ``total`` of every group and band
+    from a scan of its own passes them as ``band_sizes``.
     """
-    drawn = frame.withColumn("_draw", _draw(key, seed)).withColumn("_band", F.log2(F.col("_draw") + 1.0).cast("int"))
+    drawn = frame.select("*", _draw(key, seed).alias("_draw"), band(key, seed))
+    sizes = count_by(drawn, *by, "_band") if band_sizes is None else band_sizes
     group = Window.partitionBy(*by)
-    bands = count_by(drawn, *by, "_band", total="_size").select(
+    bands = sizes.select(
         *by,
         "_band",
-        (F.sum("_size").over(group.orderBy("_band")) - F.col("_size")).alias("_before"),
-        F.sum("_size").over(group).alias("population"),
+        (F.sum("total").over(group.orderBy("_band")) - F.col("total")).alias("_before"),
+        F.sum("total").over(group).alias("population"),
     )
     needed_bands = materialize(bands.where(F.col("_before") < n), "sample-bands")
     rank = F.col("_before") + F.row_number().over(Window.partitionBy(*by, "_band").orderBy("_draw", key))

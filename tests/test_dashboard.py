@@ -93,7 +93,8 @@ def test_refresh_stores_what_each_tab_computes_alone(spark, tmp_path, awkward_di
         "map_density": dashboard_sql.DENSITY_GRID,
         "explorer": dashboard_sql.EXPLORER_PAGES,
     }
-    assert {path.name for path in tmp_path.iterdir()} == {*statements, "map_points", "map_center"}
+    others = {"map_points", "map_center", "race_by_type_matrix"}
+    assert {path.name for path in tmp_path.iterdir()} == {*statements, *others}
     for name, statement in statements.items():
         assert_equals_sql(spark.read.parquet(str(tmp_path / name)), duckdb_over(awkward_dir), statement)
 
@@ -110,7 +111,7 @@ def test_refresh_accepts_cleaned_data_with_few_columns(spark, tmp_path):
 def test_wide_matrix_of_one_filter(spark):
     stops = warehouse_rows(spark, [{"race": "B", "violation_type": "x"}, {"race": "A", "violation_type": "y"}])
     matrix = tabs.race_by_type_matrix(tabs.RACE_BY_TYPE(stops, FilterSet((FilterState(),))))
-    assert (matrix.columns, tuples(matrix)) == (["race", "x", "y"], [("A", 0, 1), ("B", 1, 0)])
+    assert (matrix.columns, tuples(matrix)) == (["filter_id", "race", "x", "y"], [(0, "A", 0, 1), (0, "B", 1, 0)])
 
 
 def test_export_replaces_the_earlier_one_and_always_has_a_header(spark, tmp_path):

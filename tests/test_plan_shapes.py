@@ -5,13 +5,19 @@ from datetime import date
 
 import pytest
 
+from stoplake.cleaning.delivery import restore_types
 from stoplake.cleaning.raw import clean
 from stoplake.dashboard.filters import FilterSet, FilterState, matching_rows
+from stoplake.jobs import reports as report_jobs
+from stoplake.jobs.dashboard import refresh_dashboard
 from stoplake.plans import analysis, dashboard, reports
 from stoplake.reports import standard
 from stoplake.session import RUNTIME_SETTINGS, set_defaults
 from stoplake.sources import tables
 from stoplake.workspace import scratch_path, shared_folder
+from tests.support import counting_scans
+
+SHARES = (standard.violation_type_share, standard.race_share, standard.gender_share)
 
 
 @pytest.fixture
@@ -44,12 +50,45 @@ def test_reports_push_filters_down_and_prune_columns(spark, small_dir, plan_of):
     assert "TakeOrderedAndProject" in operators(plan)
 
 
-@pytest.mark.parametrize("report", standard.REPORTS)
+@pytest.mark.parametrize("report", [report for report in standard.REPORTS if report not in SHARES])
 def test_standard_reports_need_no_join_or_window(spark, small_dir, plan_of, report):
     used = operators(plan_of(report(tables.violations(spark, small_dir))))
     assert not [name for name in used if re.search("Join|Cartesian|Window|Python", name)]
 
 
+@pytest.mark.parametrize("report", SHARES)
+def test_a_share_is_one_scan_and_a_window_over_its_counts(spark, small_dir, plan_of, report):
+    used = operators(plan_of(report(tables.violations(spark, small_dir))))
+    steps = [name for name in used if re.search("Scan|Aggregate|Join|Cartesian|Window|Python", name)]
+    assert steps == ["Scan", "HashAggregate", "HashAggregate", "Window"]
+
+
+def test_the_standard_reports_share_three_scans(spark, small_dir, tmp_path):
+    stops, scans = counting_scans(tables.violations(spark, small_dir))
+    report_jobs.write_standard_reports(stops, str(tmp_path))
+    assert scans.value == 3
+
+
+def test_the_exploratory_report_reads_the_rows_once(spark, small_dir, tmp_path, monkeypatch):
+    delivery, scans = counting_scans(restore_types(tables.handoff_stops(spark, small_dir)))
+    monkeypatch.setattr(report_jobs, "read_cleaned", lambda *_: delivery)
+    report_jobs.write_exploratory_report(spark, "delivery.csv", str(tmp_path))
+    assert scans.value == 1
+
+
+def test_the_dashboard_takes_five_scans(spark, sample_dir, tmp_path):
+    stops, scans = counting_scans(tables.violations(spark, sample_dir))
+    refresh_dashboard(stops, tables.filter_states(spark, sample_dir), str(tmp_path))
+    assert scans.value == 5
+
+
+def test_reading_a_table_changes_no_setting(spark, small_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    tables.violations(session, small_dir)
+    assert session.conf.getAll == before
+
+
 def test_many_filters_are_one_scan_without_a_shuffle(spark, small_dir, plan_of):
     used = operators(plan_of(dashboard.filter_combined(spark, small_dir)))
     assert used.count("Scan") == 1 and not [name for name in used if re.search("Join|Exchange", name)]
