@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stoplake.cleaning.raw import with_time_features
 from stoplake.functions.geo import is_placed
 from stoplake.functions.measures import commonest, is_set, percent, sum_or_zero
-from stoplake.functions.times import valid_clock
+from stoplake.functions.times import time_of_day, valid_clock
 from stoplake.operators.counting import count_by
 from stoplake.operators.frames import not_null, union_all
 from stoplake.schema import DERIVED_TYPES, FLAGS, NOT_APPLICABLE
@@ -91,25 +91,41 @@ def conflicting_stops(rows: DataFrame, facts: Sequence[str] = STOP_FACTS) -> Dat
 def thin_days(rows: DataFrame, weeks: int = 4, one_in: int = 5, least_usual: int = 5) -> DataFrame:
     """Dates with fewer than one in ``one_in`` of their ``usual`` rows, or none: a delivery may have been lost.
 
-    Usual is the mean of the same weekday over the ``weeks`` before or the ``weeks`` after, whichever is lower, so that
-    neither a campaign nor the edge of the data makes a day look thin. It must be at least ``least_usual``.
+    A day is sound if it has one in ``one_in`` of the median day's rows. Usual is the lower median of the ``weeks``
+    nearest sound days of the same weekday before or after, whichever is lower, so that an outage of any length is found
+    and a campaign does not make its neighbours look thin. It must be at least ``least_usual``. The calendar runs from
+    the first date to the last, apart from strays that more than ``weeks`` empty weeks divide from all sound days.
     """
-    total, weeks_later = F.col("total"), F.col("weeks_later")
-    # Every day hands its count to the same weekday nearby, which also brings up the dates that have no rows.
-    handed_on = count_by(rows, "date_of_stop").withColumn(
-        "weeks_later", F.explode(F.sequence(F.lit(-weeks), F.lit(weeks)))
-    )
-    before, after = (sum_or_zero(F.when(side, total)) for side in (weeks_later > 0, weeks_later < 0))
-    days = handed_on.groupBy(F.date_add("date_of_stop", 7 * weeks_later).alias("date_of_stop")).agg(
-        sum_or_zero(F.when(weeks_later == 0, total)).alias("total"), (F.least(before, after) / weeks).alias("usual")
-    )
-    return days.where((F.col("usual") >= least_usual) & (total * one_in < F.col("usual")))
+    date, total = F.col("date_of_stop"), F.col("total")
+    counts = materialize(count_by(rows, "date_of_stop"), "daily-counts")
+    # There is one row per date from here on, so a window may hold them all.
+    everything, in_order = Window.partitionBy(), Window.orderBy(date)
+    days = counts.withColumns(
+        {
+            "sound": total * one_in >= F.median(total).over(everything),
+            "after_gap": F.datediff(date, F.lag(date).over(in_order)) > 7 * weeks,
+        }
+    ).withColumn("run", F.count_if("after_gap").over(in_order))
+    runs = days.groupBy("run").agg(F.min(date), F.max(date), F.bool_or("sound")).toDF("run", "first", "last", "real")
+    calendar = runs.where("real").agg(F.sequence(F.min("first"), F.max("last")).alias("dates"))
+    every_day = calendar.select(F.explode("dates").alias("date_of_stop")).join(days, "date_of_stop", "left")
+
+    sides = []
+    for name, order in (("before", date.asc()), ("after", date.desc())):
+        recent = Window.partitionBy(F.weekday(date), "sound").orderBy(order).rowsBetween(1 - weeks, 0)
+        every_day = every_day.withColumn(name, F.when(F.col("sound"), F.percentile_approx(total, 0.5).over(recent)))
+        passed = Window.partitionBy(F.weekday(date)).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        sides.append(F.last(name, ignorenulls=True).over(passed))
+    compared = every_day.select(date, F.zeroifnull(total).alias("total"), F.least(*sides).alias("usual"))
+    return compared.where((F.col("usual") >= least_usual) & (total * one_in < F.col("usual")))
 
 
 def _contradictions() -> dict[str, Column]:
     flags = [F.col(flag).cast("int") for flag in FLAGS]
+    hour = F.coalesce("stop_hour", "given_stop_hour")
     return {
         **{f"wrong_{name}": F.col(f"given_{name}") != F.col(name) for name in DERIVED_TYPES},
+        "wrong_time_of_day": hour.isNotNull() & (F.col("given_time_of_day") != time_of_day(hour)),
         "unreadable_time": F.isnotnull("given_time_of_stop") & F.isnull("time_of_stop"),
         "flag_not_0_or_1": (F.least(*flags) < 0) | (F.greatest(*flags) > 1),
         "one_coordinate_only": F.isnull("latitude") != F.isnull("longitude"),

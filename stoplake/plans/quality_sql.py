@@ -24,8 +24,8 @@ DELIVERY_DRIFT = f"WITH delivered AS ({TYPED_DELIVERY}) {' UNION ALL '.join(map(
 
 _FAILURES = {
     "wrong_stop_hour": "stop_hour != h",
-    "wrong_time_of_day": """time_of_day != CASE WHEN h IS NULL THEN 'Unknown' WHEN h < 5 OR h > 20 THEN 'Night'
-                            WHEN h < 12 THEN 'Morning' WHEN h < 17 THEN 'Afternoon' ELSE 'Evening' END""",
+    "wrong_time_of_day": """time_of_day != CASE WHEN any_hour < 5 OR any_hour > 20 THEN 'Night'
+        WHEN any_hour < 12 THEN 'Morning' WHEN any_hour < 17 THEN 'Afternoon' WHEN any_hour < 21 THEN 'Evening' END""",
     "wrong_day_of_week": "day_of_week != dayname(date_of_stop)",
     "wrong_month": "month != month(date_of_stop)",
     "wrong_year_of_stop": "year_of_stop != year(date_of_stop)",
@@ -39,7 +39,7 @@ _FAILURES = {
 }
 _WITH_HOUR = r"""
     SELECT *, CASE WHEN regexp_full_match(time_of_stop, '([01]\d|2[0-3])(:[0-5]\d){2}')
-                   THEN time_of_stop[:2]::INT END AS h
+                   THEN time_of_stop[:2]::INT END AS h, coalesce(h, stop_hour) AS any_hour
     FROM violations"""
 INTEGRITY_FINDINGS = " UNION ALL ".join(
     f"SELECT '{name}' AS check_name, count(*) AS failing_rows, min(id) AS first_id FROM ({_WITH_HOUR}) WHERE {fails}"
@@ -57,11 +57,21 @@ CONFLICTING_STOPS = f"""
     WHERE len(conflicts) > 0"""
 
 THIN_DAYS = """
-    WITH days AS (SELECT date_of_stop AS day, count(*) AS n FROM violations GROUP BY 1),
-    calendar AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM days),
+    WITH days AS (
+        SELECT date_of_stop AS day, count(*) AS n, count(*) * 5 >= median(count(*)) OVER () AS sound,
+               coalesce(date_of_stop - lag(date_of_stop) OVER dated > 28, true) AS opens,
+               coalesce(lead(date_of_stop) OVER dated - date_of_stop > 28, true) AS closes
+        FROM violations WHERE date_of_stop IS NOT NULL GROUP BY 1 WINDOW dated AS (ORDER BY date_of_stop)),
+    calendar AS (
+        SELECT unnest(generate_series(
+            (SELECT max(day) FROM days WHERE opens AND day <= (SELECT min(day) FROM days WHERE sound)),
+            (SELECT min(day) FROM days WHERE closes AND day >= (SELECT max(day) FROM days WHERE sound)),
+            INTERVAL 1 DAY))::DATE AS day),
     compared AS (
-        SELECT day AS date_of_stop, coalesce(n, 0) AS total,
-               least(coalesce(sum(n) OVER (weekday ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING), 0),
-                     coalesce(sum(n) OVER (weekday ROWS BETWEEN 1 FOLLOWING AND 4 FOLLOWING), 0)) / 4 AS usual
-        FROM calendar LEFT JOIN days USING (day) WINDOW weekday AS (PARTITION BY dayname(day) ORDER BY day))
-    SELECT * FROM compared WHERE usual >= 5 AND total * 5 < usual"""
+        SELECT c.day AS date_of_stop, coalesce(any_value(own.n), 0) AS total,
+               list_sort((list(s.n ORDER BY s.day DESC) FILTER (s.day < c.day))[:4]) AS earlier,
+               list_sort((list(s.n ORDER BY s.day) FILTER (s.day > c.day))[:4]) AS later
+        FROM calendar c LEFT JOIN days own USING (day) JOIN days s ON s.sound AND dayname(s.day) = dayname(c.day)
+        GROUP BY c.day)
+    SELECT date_of_stop, total, least(earlier[(len(earlier) + 1) // 2], later[(len(later) + 1) // 2]) AS usual
+    FROM compared WHERE usual >= 5 AND total * 5 < usual"""

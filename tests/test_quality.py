@@ -5,6 +5,7 @@ from datetime import date, timedelta
 import pytest
 
 from stoplake.analysis import quality
+from stoplake.operators.frames import local_frame
 from tests.support import sorted_tuples, tuples, warehouse_rows
 
 
@@ -39,6 +40,20 @@ def test_lost_days_are_thin_but_the_edges_and_days_near_a_campaign_are_not(spark
     start, weekly = date(2024, 1, 1), [8, 8, 8, 0, 8, 8, 200, 8, 1, 8, 8, 8]
     rows = [{"date_of_stop": start + timedelta(weeks=week)} for week, total in enumerate(weekly) for _ in range(total)]
     assert sorted_tuples(quality.thin_days(warehouse_rows(spark, rows))) == [
-        (start + timedelta(weeks=3), 0, 6),
-        (start + timedelta(weeks=8), 1, 6),
+        (start + timedelta(weeks=3), 0, 8),
+        (start + timedelta(weeks=8), 1, 8),
     ]
+
+
+def test_long_outages_and_a_thin_last_week_are_found_whole(spark):
+    start = date(2024, 1, 1)
+    thin = dict.fromkeys(range(193, 200), 1) | dict.fromkeys([*range(30, 65), *range(100, 156), 197], 0)
+    days = [start + timedelta(day) for day in range(200) for _ in range(thin.get(day, 50))]
+    rows = local_frame(spark, zip([date(1970, 1, 1), *days, date(2099, 1, 1), None]), "date_of_stop date")
+    assert sorted_tuples(quality.thin_days(rows)) == [(start + timedelta(day), thin[day], 50) for day in sorted(thin)]
+
+
+def test_a_row_without_a_time_is_judged_by_its_stored_hour(spark):
+    rows = [{"stop_hour": hour, "time_of_day": "Morning"} for hour in (7, None, 23)]
+    findings = quality.integrity_checks(warehouse_rows(spark, rows))
+    assert tuples(findings.where("failing_rows > 0")) == [("wrong_time_of_day", 1, 3)]
