@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from stoplake.session import set_defaults
+from stoplake.sources import files
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -29,8 +30,8 @@ def replay(table: DataFrame, folder: str, schema: str, batches: int = 3) -> Data
     rows = table.select(*StructType.fromDDL(schema).names)
     rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
     spark = table.sparkSession
-    written = spark.read.schema(schema).parquet(folder).inputFiles()
-    return read_arrivals(spark, folder, schema, ceil(len(written) / batches))
+    written = files.listing(spark, folder).count()
+    return read_arrivals(spark, folder, schema, ceil(written / batches))
 
 
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None = None) -> StreamingQuery:

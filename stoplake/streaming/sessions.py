@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stoplake.concurrency import run_concurrently
 from stoplake.functions.measures import sums
-from stoplake.functions.times import moment
-from stoplake.operators.frames import not_null, union_all
+from stoplake.functions.times import moment, month_number
+from stoplake.operators.frames import local_frame, not_null, union_all
 from stoplake.schema import warehouse_columns
+from stoplake.sources import files
 from stoplake.sources.datasets import read_if_there, store
 from stoplake.streaming.runner import start
 
@@ -22,8 +24,10 @@ SESSION_SCHEMA = warehouse_columns("seq_id", "location", "date_of_stop", "time_o
 PAUSE_MINUTES = 30
 
 _SPAN = "location string, first_at timestamp_ntz, last_at timestamp_ntz, total bigint"
-_VISIT_SCHEMA = f"{_SPAN}, slot bigint, seq_id string, batch_id bigint"
-_VERSION_SCHEMA = f"{_SPAN}, stops bigint, absorbed boolean, batch_id bigint"
+_SCHEMAS = {
+    "visits": f"{_SPAN}, slot bigint, seq_id string, month int, batch_id bigint",
+    "sessions": f"{_SPAN}, stops bigint, absorbed boolean, month int, batch_id bigint",
+}
 
 
 def follow_patrol_sessions(
@@ -43,7 +47,8 @@ class SessionStore:
 
     Sessions are nearly as many as rows, and late rows touch every year, so rewriting partitions would cost each batch
     the whole table. A batch instead writes only what it replaces: new versions of the sessions that grew, and a mark
-    for each session that an earlier one ``absorbed``.
+    for each session that an earlier one ``absorbed``. Both tables are partitioned by month, and a session is filed
+    under every month that it reaches, so a batch reads only the months of its own rows and of the sessions they change.
     """
 
     spark: SparkSession
@@ -51,37 +56,63 @@ class SessionStore:
 
     def read(self) -> DataFrame:
         """One row per current session: its location, first and last moments, rows and distinct stops."""
-        return _latest(self._versions())
+        return _latest(read_if_there(self.spark, f"{self.path}/sessions", _SCHEMAS["sessions"]))
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Take in the next batch and replace the sessions that it changes. Adding it again changes nothing."""
-        arrived = store(_visits(rows), f"{self.path}/visits/batch_id={batch_id}")
-        new_slots = arrived.groupBy("location", "slot").agg(*_bounds()).withColumn("is_new", F.lit(True))
-        earlier = self._versions().where(F.col("batch_id") < batch_id)
-        nearby = _latest(earlier.join(arrived.select("location").distinct(), "location", "left_semi"))
-
-        spans = _changed_sessions(union_all([new_slots, nearby.withColumn("is_new", F.lit(False))])).persist()
+        scratch = files.OwnFolder(self.spark, self.path, "batch")
         try:
-            absorbed = spans.where(~F.col("is_new") & (F.col("first_at") != F.col("session_start")))
-            marks = absorbed.select("location", "first_at", F.lit(True).alias("absorbed"))
-            store(union_all([self._recount(spans), marks]), f"{self.path}/sessions/batch_id={batch_id}")
+            arrived = store(_visits(rows), f"{scratch.path}/visits")
+            new_slots = arrived.groupBy("location", "slot").agg(*_bounds()).withColumn("is_new", F.lit(True))
+            nearby, _ = run_concurrently(
+                self.spark,
+                lambda: store(self._sessions_near(arrived, batch_id), f"{scratch.path}/nearby"),
+                lambda: self._append("visits", arrived, batch_id),
+            )
+            joined = _sessions_of(union_all([new_slots, nearby.withColumn("is_new", F.lit(False))]))
+            changed = store(joined.where("is_new"), f"{scratch.path}/changed")
+            self._append("sessions", self._new_versions(changed, nearby), batch_id)
         finally:
-            spans.unpersist()
-
-    def _recount(self, spans: DataFrame) -> DataFrame:
-        """Count the changed sessions from their visits. Joining by slot spreads a busy location over many tasks."""
-        slots = F.explode(F.sequence(_slot("first_at"), _slot("last_at")))
-        sessions = spans.groupBy("location", "session_start").agg(*_bounds())
-        return (
-            read_if_there(self.spark, f"{self.path}/visits", _VISIT_SCHEMA)
-            .join(sessions.select("location", "session_start", slots.alias("slot")), ["location", "slot"])
+            scratch.remove()
+
+    def _sessions_near(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The sessions before this batch that have a day in common with the half hours around an arrived visit."""
+        pause = F.make_dt_interval(mins=F.lit(PAUSE_MINUTES))
+        reach = arrived.withColumns({"first_at": F.col("first_at") - pause, "last_at": F.col("last_at") + pause})
+        days = _by_day(reach).select("location", "day").distinct()
+        versions = self._in_months_of("sessions", reach).where(F.col("batch_id") < batch_id)
+        current = _latest(versions.join(days, "location", "left_semi"))
+        return _by_day(current).join(days, ["location", "day"], "left_semi").drop("day").distinct()
+
+    def _new_versions(self, changed: DataFrame, nearby: DataFrame) -> DataFrame:
+        """The changed sessions, counted from their visits, and a mark for each old one that they absorbed.
+
+        Joining by slot spreads a busy location over many tasks.
+        """
+        slot = F.explode(F.sequence(_slot("first_at"), _slot("last_at"))).alias("slot")
+        slots = changed.select("location", F.col("first_at").alias("session_start"), slot)
+        recounted = (
+            self._in_months_of("visits", changed)
+            .join(slots, ["location", "slot"])
             .groupBy("location", "session_start")
             .agg(*_bounds(), *sums("total"), F.count_distinct("seq_id").alias("stops"))
-            .drop("session_start")
         )
+        within = nearby.withColumn("slot", _slot("first_at")).join(slots, ["location", "slot"])
+        absorbed = within.where(F.col("first_at") != F.col("session_start")).withColumn("absorbed", F.lit(True))
+        return union_all([recounted, absorbed]).drop("session_start", "slot")
+
+    def _in_months_of(self, table: str, spans: DataFrame) -> DataFrame:
+        """The rows of a table that are filed under the months which ``spans`` reach. No other folder is listed."""
+        root, months = f"{self.path}/{table}", _by_month(spans).select("month").distinct().collect()
+        folders = [folder for (month,) in months if files.exists(self.spark, folder := f"{root}/month={month}")]
+        if not folders:
+            return local_frame(self.spark, [], _SCHEMAS[table])
+        return self.spark.read.schema(_SCHEMAS[table]).option("basePath", root).parquet(*folders)
 
-    def _versions(self) -> DataFrame:
-        return read_if_there(self.spark, f"{self.path}/sessions", _VERSION_SCHEMA)
+    def _append(self, table: str, spans: DataFrame, batch_id: int) -> None:
+        filed = _by_month(spans).hint("rebalance", "month").withColumn("batch_id", F.lit(batch_id))
+        writer = filed.write.partitionBy("month", "batch_id").option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(f"{self.path}/{table}")
 
 
 def _visits(rows: DataFrame) -> DataFrame:
@@ -99,21 +130,46 @@ def _latest(versions: DataFrame) -> DataFrame:
     return versions.groupBy("location", "first_at").agg(*figures).where(F.isnull("absorbed")).drop("absorbed")
 
 
-def _changed_sessions(spans: DataFrame) -> DataFrame:
-    """Give overlapping or close spans their common ``session_start``; keep the sessions that hold a new span."""
-    in_order = Window.partitionBy("location").orderBy("first_at", "last_at", "is_new")
+def _sessions_of(spans: DataFrame) -> DataFrame:
+    """Join overlapping or close spans into sessions, and tell which hold a span that ``is_new``.
+
+    Spans are joined day by day. Only the two runs of a day that can reach midnight are then joined across days.
+    """
+    day_start = F.col("day").cast("timestamp_ntz")
+    day_end = day_start + F.make_dt_interval(days=F.lit(1), secs=F.lit(-1))
+    clipped = {"first_at": F.greatest("first_at", day_start), "last_at": F.least("last_at", day_end)}
+    runs = _joined(_by_day(spans).withColumns(clipped), "location", "day")
+    slots_per_day = 24 * 60 // PAUSE_MINUTES
+    first_slot, last_slot = (F.pmod(_slot(end), slots_per_day) for end in ("first_at", "last_at"))
+    near_midnight = (first_slot == 0) | (last_slot == slots_per_day - 1)
+    return runs.where(~near_midnight).union(_joined(runs.where(near_midnight), "location"))
+
+
+def _joined(spans: DataFrame, *by: str) -> DataFrame:
+    in_order = Window.partitionBy(*by).orderBy("first_at", "last_at")
     reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens_session = F.isnull("reached") | (F.timestamp_diff("MINUTE", "reached", "first_at") >= PAUSE_MINUTES)
+    opens_run = F.isnull("reached") | (F.timestamp_diff("MINUTE", "reached", "first_at") >= PAUSE_MINUTES)
     return (
-        spans.select("location", "first_at", "last_at", "is_new")
-        .withColumn("reached", reached)
-        .withColumn("session_start", F.max(F.when(opens_session, F.col("first_at"))).over(in_order))
-        .withColumn("changed", F.max("is_new").over(Window.partitionBy("location", "session_start")))
-        .where("changed")
-        .drop("reached", "changed")
+        spans.withColumn("reached", reached)
+        .withColumn("run", F.count_if(opens_run).over(in_order))
+        .groupBy(*by, "run")
+        .agg(*_bounds(), F.max("is_new").alias("is_new"))
+        .select("location", "first_at", "last_at", "is_new")
     )
 
 
+def _days() -> Column:
+    return F.sequence(F.to_date("first_at"), F.to_date("last_at"))
+
+
+def _by_day(spans: DataFrame) -> DataFrame:
+    return spans.withColumn("day", F.explode(_days()))
+
+
+def _by_month(spans: DataFrame) -> DataFrame:
+    return spans.withColumn("month", F.explode(F.array_distinct(F.transform(_days(), month_number))))
+
+
 def _bounds() -> list[Column]:
     return [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
 

@@ -16,7 +16,7 @@ from stoplake.reports.daily import DAILY_INPUTS, running_daily_summary
 from stoplake.reports.exploratory import HEADLINE_FLAGS, headline_counts, headline_figures
 from stoplake.schema import warehouse_columns
 from stoplake.sources import files
-from stoplake.sources.datasets import store
+from stoplake.sources.datasets import swap_in
 from stoplake.sources.stored_table import StoredTable
 from stoplake.streaming.runner import start
 
@@ -50,7 +50,7 @@ def follow_headline_figures(
     counts = headline_counts(for_all_filters(rows, saved_filters, matching_rows), ["filter_id"])
 
     def publish(totals: DataFrame, _batch_id: int | None = None) -> None:
-        store(headline_figures(union_all([totals, saved_filters.select("filter_id")]), ["filter_id"]), output)
+        swap_in(headline_figures(union_all([totals, saved_filters.select("filter_id")]), ["filter_id"]), output)
 
     if not files.exists(spark, output):
         publish(local_frame(spark, [], counts.schema.toDDL()))

@@ -1,6 +1,6 @@
 """Streams resume after a stop without losing or repeating rows, and late rows still count."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -90,6 +90,29 @@ def test_a_late_row_joins_two_sessions_across_new_year(spark, tmp_path):
     ]
 
 
+def test_a_batch_reads_only_the_months_that_its_sessions_reach(spark, tmp_path):
+    sessions_store = sessions.SessionStore(spark, str(tmp_path))
+    start_of_patrol = datetime(2025, 1, 31, 23)
+    patrol = [start_of_patrol + timedelta(minutes=25 * step) for step in range(1_700)]
+    rows = [at(f"{moment:%T}", f"{moment:%F}", location="X") for moment in [*patrol, datetime(2025, 6, 1)]]
+    sessions_store.add(warehouse_rows(spark, rows), 0)
+
+    unrelated = {path: path.read_bytes() for path in tmp_path.rglob("month=202506/*/*.parquet")}
+    for path in unrelated:
+        path.write_text("deliberately corrupted for the test")
+    sessions_store.add(warehouse_rows(spark, [at("22:45:00", "2025-01-31", location="X", seq_id="a")]), 1)
+    late = patrol[-1] + timedelta(minutes=29)
+    sessions_store.add(warehouse_rows(spark, [at(f"{late:%T}", f"{late:%F}", location="X", seq_id="a")]), 2)
+    for path, content in unrelated.items():
+        path.write_bytes(content)
+
+    assert len(unrelated) == 2
+    assert sorted_tuples(sessions_store.read()) == [
+        ("X", datetime(2025, 1, 31, 22, 45), late, 1_702, 1),
+        ("X", datetime(2025, 6, 1), datetime(2025, 6, 1), 1, 0),
+    ]
+
+
 @pytest.mark.parametrize("batches", [2, 3])
 def test_replay_sends_every_row_once_in_several_batches(spark, tmp_path, small_dir, batches):
     table, sizes = tables.violations(spark, small_dir), []
