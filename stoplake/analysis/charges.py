@@ -22,7 +22,8 @@ def co_charged_pairs(rows: DataFrame) -> DataFrame:
     singles = members.groupBy("charge_a").agg(F.sum("stops").alias("stops_a"))
 
     later_charges = F.slice("charges", F.col("index") + 2, F.size("charges"))
-    pairs = members.withColumn("charge_b", F.explode(later_charges))
+    # The members of one very large combination are dealt out, so that no single task lists all its pairs.
+    pairs = members.hint("rebalance", "charges", "index").withColumn("charge_b", F.explode(later_charges))
     counted = (
         pairs.groupBy("charge_a", "charge_b")
         .agg(F.sum("stops").alias("together"))

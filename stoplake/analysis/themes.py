@@ -1,7 +1,8 @@
 """Offence themes in free-text descriptions, found without a list of offences or a chosen number of themes.
 
-Officers start from a stock phrase and then shorten it, mistype it or add to it. So a frequent wording founds a theme
-unless it is a variant of a more frequent one, and every other wording joins the theme that it overlaps most.
+Officers start from a stock phrase and then shorten it, mistype it or add to it. So a wording founds a theme unless it
+is a variant of one that is used more, and every other wording joins the theme that it overlaps most. The rule compares
+wordings only with each other: a rare offence is one theme however many other rows there are.
 """
 
 from pyspark.sql import DataFrame
@@ -9,34 +10,43 @@ from pyspark.sql import functions as F
 
 from stoplake.functions.measures import commonest, sums
 from stoplake.functions.text import consonant_outline
-from stoplake.operators.counting import count_by, largest_first, with_group_value, with_share
-from stoplake.operators.similarity import trigram_overlaps
+from stoplake.operators.components import with_components
+from stoplake.operators.counting import count_by, largest_first, with_share
+from stoplake.operators.similarity import trigram_overlaps, with_ranked_trigrams
 from stoplake.workspace import materialize
 
-# A wording is frequent if it has one row in this many, so there are at most this many frequent wordings.
-FREQUENT_ONE_IN = 2000
+# The overlap that makes a wording a variant of an equally frequent one. The rarer it is beside the other, the more
+# likely it is a slip: each halving takes a step off, down to the overlap that a member needs with its theme.
 VARIANT_OVERLAP = 0.8
-MEMBER_OVERLAP = 0.6
+OVERLAP_STEP = 0.05
+MEMBER_OVERLAP = 0.5
 
 # Overlaps are taken out of at least this many trigrams, since very short texts would match anything by chance.
 _MIN_TRIGRAMS = 6
 
 
-def description_themes(rows: DataFrame) -> DataFrame:
+def description_themes(rows: DataFrame, tried_first: int = 100) -> DataFrame:
     """Every distinct description with its ``total`` and its ``theme``, which is named by its commonest description.
 
-    A wording that resembles no theme is a theme of its own, so no row is left out.
+    A wording that resembles no other is a theme of its own, so no row is left out. Most wordings prove to be variants
+    of one of the ``tried_first`` commonest, and only the rest are compared with all; the founders are the same for
+    any such number.
     """
     descriptions = count_by(rows, "description").withColumn("outline", consonant_outline(F.col("description")))
     descriptions = materialize(descriptions.withColumn("wording", F.md5("outline")), "descriptions")
-    wordings = materialize(descriptions.groupBy("wording", "outline").agg(*sums("total")), "wordings")
-
-    nearest = (
-        _overlapping(wordings, _founders(wordings), MEMBER_OVERLAP)
-        .groupBy("wording")
-        .agg(F.max_by("prototype", F.struct("overlap", "shared", "prototype")).alias("founder"))
-    )
-    members = descriptions.join(nearest, "wording", "left").withColumn("founder", F.coalesce("founder", "wording"))
+    rank = F.struct(F.negative("total").alias("rarity"), F.length("outline").alias("length"), "wording")
+    wordings = descriptions.groupBy("wording", "outline").agg(*sums("total")).withColumn("rank", rank)
+    wordings = materialize(with_ranked_trigrams(wordings, "wording", "outline"), "wordings")
+
+    sources = _sources(wordings, materialize(wordings.orderBy("rank").limit(tried_first), "commonest-wordings"))
+    undecided = materialize(wordings.join(sources, "wording", "left_anti"), "undecided-wordings")
+    sources = sources.union(_sources(undecided, wordings))
+    founders = materialize(undecided.join(sources, "wording", "left_anti"), "founders")
+
+    # A variant that is close to no founder goes wherever the wording goes of which it is a variant.
+    nearest = _closest(_overlapping(wordings, founders), "founder")
+    links = sources.join(nearest, "wording", "left").select("wording", F.coalesce("founder", "source"))
+    members = with_components(descriptions, "wording", links).withColumnRenamed("component", "founder")
     members = materialize(members.select("description", "total", "founder"), "theme-members")
     names = materialize(members.groupBy("founder").agg(commonest("description").alias("theme")), "theme-names")
     return members.join(names, "founder").drop("founder")
@@ -49,21 +59,19 @@ def theme_ranking(rows: DataFrame) -> DataFrame:
     return with_share(themes).orderBy(*largest_first("total", "theme"))
 
 
-def _founders(wordings: DataFrame) -> DataFrame:
-    """The frequent wordings that are not variants of one that ranks before them."""
-    counted = with_group_value(wordings, [], "all_rows", F.sum("total"))
-    frequent = counted.where(F.col("total") * FREQUENT_ONE_IN >= F.col("all_rows"))
-    rank = F.struct(F.negative("total").alias("rarity"), F.length("outline").alias("length"), "wording")
-    frequent = materialize(frequent.withColumn("rank", rank), "frequent-wordings")
+def _sources(wordings: DataFrame, others: DataFrame) -> DataFrame:
+    """Each wording that is a variant of one of the ``others`` that rank before it, with the closest such ``source``."""
+    ranked = ("wording", "total", "rank")
+    pairs = _overlapping(wordings, others).join(wordings.select(*ranked), "wording")
+    pairs = pairs.join(others.select(*ranked).toDF("other", "other_total", "other_rank"), "other")
+    needed = VARIANT_OVERLAP - OVERLAP_STEP * F.log2(F.col("other_total") / F.col("total"))
+    variants = pairs.where((F.col("other_rank") < F.col("rank")) & (F.col("overlap") >= needed))
+    return materialize(_closest(variants, "source"), "variants")
+
 
-    ranked = frequent.select(F.col("rank").alias("wording"), "outline")
-    variants = _overlapping(ranked, ranked, VARIANT_OVERLAP).where(F.col("prototype") < F.col("wording"))
-    return materialize(frequent.join(variants.select(F.col("wording").alias("rank")), "rank", "left_anti"), "founders")
+def _overlapping(wordings: DataFrame, others: DataFrame) -> DataFrame:
+    return trigram_overlaps(wordings, others, "wording", MEMBER_OVERLAP, _MIN_TRIGRAMS)
 
 
-def _overlapping(wordings: DataFrame, prototypes: DataFrame, least: float) -> DataFrame:
-    """Pairs whose ``overlap``, the share of the shorter text's trigrams that the other has too, reaches ``least``."""
-    out_of = F.greatest(F.least("size", "prototype_size"), F.lit(_MIN_TRIGRAMS))
-    overlap = F.when(F.col("wording") == F.col("prototype"), 1).otherwise(F.col("shared") / out_of)
-    pairs = trigram_overlaps(wordings, prototypes, "wording", "outline")
-    return pairs.withColumn("overlap", overlap).where(F.col("overlap") >= least)
+def _closest(pairs: DataFrame, name: str) -> DataFrame:
+    return pairs.groupBy("wording").agg(F.max(F.struct("overlap", "shared", "other"))["other"].alias(name))

@@ -1,32 +1,29 @@
 """The charge code that an officer's free text stands for.
 
 A text that training saw gets the charge that it most often had. Any other text goes to a naive Bayes classifier on the
-trigrams of its consonant outline, which shortening and typing slips leave mostly intact.
+trigrams of its consonant outline, which shortening and typing slips leave mostly intact. The classifier is two
+tables and scores by joins, so it knows every charge, however many there are.
 """
 
 import logging
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stoplake.functions.measures import commonest
+from stoplake.functions.measures import commonest, sums
 from stoplake.functions.text import consonant_outline, trigrams
 from stoplake.functions.times import day
 from stoplake.models import DEFAULT_CUTOFF
-from stoplake.operators.counting import count_by, largest_first
-from stoplake.operators.frames import local_frame, not_null
+from stoplake.operators.counting import count_by
+from stoplake.operators.frames import not_null
 from stoplake.sources.datasets import store
 from stoplake.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# These two bound the classifier's size. Rarer charges are still predicted for the texts that they were seen with.
-HASH_BUCKETS = 1 << 12
-CLASSIFIER_CHARGES = 2000
+# What is added to the count of every trigram under every charge.
+SMOOTHING = 0.01
 
 
 def train(rows: DataFrame, model_path: str) -> None:
@@ -35,17 +32,12 @@ def train(rows: DataFrame, model_path: str) -> None:
     examples = materialize(count_by(coded, "text", "charge", total="weight", keep_nulls=True), "charge-examples")
     store(examples.groupBy("text").agg(commonest("charge", "weight").alias("predicted_charge")), f"{model_path}/seen")
 
-    totals = examples.groupBy("charge").agg(F.sum("weight").alias("total")).orderBy(*largest_first("total", "charge"))
-    charges = [row.charge for row in totals.limit(CLASSIFIER_CHARGES).collect()]
-    if charges:
-        labels = F.broadcast(local_frame(rows.sparkSession, enumerate(charges), "label int, charge string"))
-        stages = [
-            HashingTF(inputCol="grams", outputCol="features", numFeatures=HASH_BUCKETS, binary=True),
-            NaiveBayes(weightCol="weight", smoothing=0.01),
-            IndexToString(inputCol="prediction", outputCol="predicted_charge", labels=charges),
-        ]
-        classifier = Pipeline(stages=stages).fit(_with_grams(examples.join(labels, "charge")))
-        classifier.write().overwrite().save(f"{model_path}/classifier")
+    counts = _grams(examples, "charge", "weight").groupBy("charge", "gram").agg(*sums("weight"))
+    counts = store(counts, f"{model_path}/trigrams")
+    vocabulary = counts.agg(F.count_distinct("gram")).scalar()
+    masses = counts.groupBy("charge").agg(F.sum("weight").alias("mass"))
+    charges = examples.groupBy("charge").agg(F.sum("weight").alias("total")).join(masses, "charge", "left")
+    store(charges.withColumn("mass", F.col("mass") + SMOOTHING * vocabulary), f"{model_path}/charges")
 
 
 def predict(rows: DataFrame, model_path: str) -> DataFrame:
@@ -58,10 +50,9 @@ def predict(rows: DataFrame, model_path: str) -> DataFrame:
     if seen.isEmpty():
         return described.select("id", "charge", F.lit(None).cast("string").alias("predicted_charge"))
 
-    texts = described.select("text").distinct()
-    unseen = _with_grams(texts.join(seen, "text", "left_anti"))
-    classified = PipelineModel.load(f"{model_path}/classifier").transform(unseen).select(*seen.columns)
-    answers = materialize(texts.join(seen, "text").union(classified), "predicted-charges")
+    texts = materialize(described.select("text").distinct().join(seen, "text", "left"), "charge-texts")
+    classified = _classify(texts.where(F.isnull("predicted_charge")).select("text"), model_path)
+    answers = materialize(not_null(texts, "predicted_charge").union(classified), "predicted-charges")
     return described.join(answers, "text").select("id", "charge", "predicted_charge")
 
 
@@ -93,5 +84,20 @@ def _with_text(rows: DataFrame) -> DataFrame:
     return not_null(rows, "description").withColumn("text", F.lower(F.upper("description")))
 
 
-def _with_grams(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("grams", trigrams(consonant_outline(F.col("text"))))
+def _grams(texts: DataFrame, *kept: str) -> DataFrame:
+    return texts.select(*kept, F.explode(trigrams(consonant_outline(F.col("text")))).alias("gram"))
+
+
+def _classify(texts: DataFrame, model_path: str) -> DataFrame:
+    """The likeliest of the charges that share a trigram with each text, or else the commonest charge."""
+    counts, charges = (texts.sparkSession.read.parquet(f"{model_path}/{name}") for name in ("trigrams", "charges"))
+    keyed = texts.withColumn("key", F.unhex(F.sha2("text", 256)))
+    grams = materialize(_grams(keyed, "key").join(counts, "gram", "left_semi"), "known-trigrams")
+    # A trigram that a charge never had costs the same as any other such, so only those that it had need a row.
+    evidence = F.sum(F.log1p(F.col("weight") / SMOOTHING)).alias("evidence")
+    shared = grams.join(counts, "gram").groupBy("key", "charge").agg(evidence)
+    score = F.ln("total") + F.col("grams") * F.ln(SMOOTHING / F.col("mass")) + F.col("evidence")
+    scored = shared.join(count_by(grams, "key", total="grams"), "key").join(charges, "charge")
+    best = scored.withColumn("score", F.round(score, 6)).groupBy("key").agg(commonest("charge", "score").alias("best"))
+    prediction = F.coalesce("best", charges.agg(commonest("charge")).scalar())
+    return keyed.join(best, "key", "left").select("text", prediction.alias("predicted_charge"))

@@ -40,10 +40,12 @@ def learn_centres(points: DataFrame, k: int, seed: int) -> list[Position]:
     if len(centres) > k:
         vectors = positions.withColumn("features", array_to_vector(F.array("latitude", "longitude")))
         learner = KMeans(k=k, weightCol="weight", seed=seed, initSteps=3, maxIter=50, tol=1e-7)
-        # Seeding samples far points first, so a few very far ones can leave it short of centres; more steps cure that.
-        while len(centres := learner.fit(vectors).clusterCenters()) < k:
-            learner.setInitSteps(2 * learner.getInitSteps())
-    return sorted((float(latitude), float(longitude)) for latitude, longitude in centres)
+        centres = [tuple(map(float, centre)) for centre in learner.fit(vectors).clusterCenters()]
+        # Seeding samples far points first, so a few very far ones can leave it short of centres.
+        while len(centres) < k:
+            farthest = positions.orderBy(_nearest(centres)["distance"].desc(), "latitude", "longitude").first()
+            centres.append((farthest.latitude, farthest.longitude))
+    return sorted(centres)
 
 
 def _nearest(centres: list[Position]) -> Column:

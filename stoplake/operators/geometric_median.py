@@ -2,7 +2,8 @@
 
 Small groups are solved inside tasks, thousands at a time. A crowded group is never gathered: its points are reduced to
 the centroids of a polar grid around a guess, and those are solved. Centroids can only understate mean distances, so
-their optimum is a lower bound, which tells whether the guess was already good enough.
+their optimum is a lower bound, which tells whether the guess was already good enough. One test accepts a position from
+either source, and a group that fails it goes round again.
 """
 
 import numpy as np
@@ -15,14 +16,16 @@ from stoplake.operators.counting import count_by
 from stoplake.operators.frames import union_all
 from stoplake.workspace import materialize
 
-# The mean distance returned exceeds the least possible by at most this share.
+# The mean distance returned exceeds the least possible by at most this share, or by a rounding error.
 TOLERANCE = 9e-4
+_ROUNDING = 1e-12
 # The most distinct positions of one group that a task takes.
 TASK_POINT_LIMIT = 50_000
 
 _FIRST_CELL_ANGLE = 0.04
 _SOLVER_TOLERANCE = 1e-5
 _SOLVER_STEPS = 300
+_FINEST_CELL_ANGLE = 1e-3
 
 
 def geometric_medians(
@@ -34,13 +37,17 @@ def geometric_medians(
     groups = weighted.groupBy(key).agg(
         F.count("*").alias("positions"), _weighted_mean("x").alias("guess_x"), _weighted_mean("y").alias("guess_y")
     )
-    guesses = materialize(groups.where(F.col("positions") > task_point_limit).drop("positions"), "crowded-groups")
+    crowded = materialize(groups.where(F.col("positions") > task_point_limit).drop("positions"), "crowded-groups")
 
-    small_groups = _solve(weighted.join(guesses, key, "left_anti"), [key])
-    solved = [small_groups.select(key, "points", "best.x", "best.y", "best.mean_distance")]
-    is_proven = F.col("mean_distance") <= F.col("best.bound") * (1 + TOLERANCE)
+    small_groups = _solve(weighted.join(crowded, key, "left_anti"), [key]).select("*", "best.mean_distance")
+    small_groups = materialize(small_groups, "medians")
+    is_proven = F.col("mean_distance") <= F.col("best.bound") * (1 + TOLERANCE) + _ROUNDING
+    solved = [small_groups.where(is_proven).select(key, "points", "best.x", "best.y", "mean_distance")]
+    guesses = crowded.union(small_groups.where(~is_proven).select(key, "best.x", "best.y"))
     cell_angle = _FIRST_CELL_ANGLE
     while not guesses.isEmpty():
+        if cell_angle < _FINEST_CELL_ANGLE:
+            raise ArithmeticError(f"No position could be proven to be the median of {guesses.first()[key]!r}.")
         cells = _polar_cells(weighted.join(guesses, key), key, cell_angle)
         step = _solve(cells, [key, "guess_x", "guess_y"], _weighted_mean("radius").alias("mean_distance"))
         step = materialize(step, "medians")

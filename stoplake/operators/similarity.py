@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stoplake.functions.text import trigrams
 from stoplake.operators.counting import count_by
+from stoplake.workspace import materialize
 
 
 def one_edit_links(texts: DataFrame, key: str, text: str, within: Sequence[str] = ()) -> DataFrame:
@@ -29,16 +30,35 @@ def one_edit_links(texts: DataFrame, key: str, text: str, within: Sequence[str]
     return shortened.select(node, F.coalesce(shorter, replaced).alias("b")).where(node != F.col("b"))
 
 
-def trigram_overlaps(texts: DataFrame, prototypes: DataFrame, key: str, text: str) -> DataFrame:
-    """For each text and each prototype with a trigram in common: ``shared``, ``size`` and ``prototype_size``.
+def with_ranked_trigrams(texts: DataFrame, key: str, text: str) -> DataFrame:
+    """Add ``grams``: the trigrams of each ``text``, those that the fewest texts have first. ``key`` is unique."""
+    postings = texts.select(key, F.explode(trigrams(F.col(text))).alias("gram"))
+    counted = postings.join(materialize(count_by(postings, "gram"), "trigram-counts"), "gram")
+    grams = F.sort_array(F.collect_list(F.struct("total", "gram")))["gram"]
+    return texts.join(counted.groupBy(key).agg(grams.alias("grams")), key, "left")
 
-    Both frames have a short ``key`` and a ``text``; the prototype's key is returned as ``prototype``. The work per
-    text grows with the number of prototypes, which the caller must keep bounded.
+
+def trigram_overlaps(texts: DataFrame, others: DataFrame, key: str, least: float, min_size: int = 1) -> DataFrame:
+    """Every text and ``other`` text whose ``overlap`` reaches ``least``, with the number of trigrams ``shared``.
+
+    Both frames have a ``key`` and the ``grams`` of ``with_ranked_trigrams``. The overlap is the share of the shorter
+    text's trigrams, counted as ``min_size`` at least, that the longer has too. If it may lack m of them, it must have
+    one of the m + 1 rarest. So only those are joined on, no pair is lost, and common trigrams bring no candidates.
     """
 
-    def postings(frame: DataFrame, name: str, size: str) -> DataFrame:
-        grams = frame.select(F.col(key).alias(name), trigrams(F.col(text)).alias("grams"))
-        return grams.withColumn(size, F.size("grams")).select(name, size, F.explode_outer("grams").alias("gram"))
+    def postings(frame: DataFrame, name: str, only_rarest: bool) -> DataFrame:
+        size = F.size("grams")
+        needed = F.ceil(least * F.greatest(size, F.lit(min_size)) - 1e-9).cast("int")
+        grams = F.slice("grams", 1, F.greatest(size - needed + 1, F.lit(0))) if only_rarest else F.col("grams")
+        return frame.select(F.col(key).alias(name), size.alias(f"{name}_size"), F.explode(grams).alias("gram"))
+
+    is_shorter = F.col(f"{key}_size") <= F.col("other_size")
+    shorter = postings(texts, key, True).join(postings(others, "other", False), "gram").where(is_shorter)
+    longer = postings(texts, key, False).join(postings(others, "other", True), "gram").where(~is_shorter)
+    candidates = shorter.union(longer).select(key, "other").where(F.col(key) != F.col("other")).distinct()
 
-    hits = postings(texts, key, "size").join(postings(prototypes, "prototype", "prototype_size"), "gram")
-    return count_by(hits, key, "size", "prototype", "prototype_size", total="shared", keep_nulls=True)
+    pairs = candidates.join(texts.select(key, "grams"), key)
+    pairs = pairs.join(others.select(key, "grams").toDF("other", "other_grams"), "other")
+    shared = F.size(F.array_intersect("grams", "other_grams"))
+    overlap = shared / F.greatest(F.least(F.size("grams"), F.size("other_grams")), F.lit(min_size))
+    return pairs.select(key, "other", shared.alias("shared"), overlap.alias("overlap")).where(F.col("overlap") >= least)

@@ -1,11 +1,13 @@
 """Analyses whose results are estimates or are judged by their purpose."""
 
 from bisect import bisect_left, bisect_right
+from functools import partial
 
 import pytest
 
-from stoplake.analysis import charges, places, sketches, themes, trends
-from stoplake.plans import analysis
+from stoplake.analysis import charges, places, sketches, spellings, themes, trends
+from stoplake.operators.frames import local_frame
+from stoplake.plans import analysis, analysis_sql
 from stoplake.plans.shared_sql import PLACED
 from stoplake.sources import tables
 from tests.support import assert_equals_sql, duckdb_over, sorted_tuples, tuples, warehouse_rows
@@ -137,6 +139,21 @@ def test_variant_wordings_share_a_theme(spark):
     ]
 
 
+@pytest.mark.parametrize(("other_rows", "tried_first"), [(1_000, 100), (100_000, 1)])
+def test_variants_of_a_rare_offence_are_one_theme_beside_any_number_of_rows(spark, other_rows, tried_first):
+    # A made-up offence, deliberately shortened and extended.
+    rare = ["Livestock Loose On Trailer", "Livestock Loose On Trai", "Livestock Loose On Trailer At Night"]
+    rows = spark.range(other_rows).selectExpr("'Rear Lamp Dark' AS description")
+    found = themes.description_themes(rows.union(local_frame(spark, zip(rare), "description string")), tried_first)
+    assert sorted(tuples(found.groupBy("theme").sum("total").drop("theme"))) == [(3,), (other_rows,)]
+
+
+def test_make_groups_are_the_same_from_the_distributed_loop(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(spellings, "with_components", partial(spellings.with_components, task_edge_limit=0))
+    groups = analysis.make_spelling_groups(spark, small_dir)
+    assert_equals_sql(groups, duckdb_over(small_dir), analysis_sql.MAKE_SPELLING_GROUPS)
+
+
 def test_themes_recover_the_charge_sections_that_they_never_saw(spark, sample_dir):
     database = duckdb_over(sample_dir)
     database.register("themes", themes.description_themes(tables.violations(spark, sample_dir)).toArrow())

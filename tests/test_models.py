@@ -1,11 +1,13 @@
 """Held-out quality of the models, and that held-out answers never reach them."""
 
+import random
 from datetime import date, timedelta
 
 import numpy as np
 import pytest
 
 from stoplake.models import charge_codes, forecast, outcomes, zone_centers
+from stoplake.operators.frames import local_frame
 from stoplake.plans import models
 from tests.support import assert_equals_sql, duckdb_over, sample_folder, sorted_tuples, tuples, warehouse_rows
 
@@ -19,13 +21,16 @@ def roc_auc(scores):
 
 
 @pytest.mark.parametrize(
-    ("plan", "label", "least_auc"),
+    ("plan", "label", "scale", "least_auc"),
     [
-        (models.accident_risk_model, "accident", 0.70),
-        (models.citation_outcome_model, "violation_type = 'Citation'", 0.68),
+        (models.accident_risk_model, "accident", "sf0.01", 0.70),
+        (models.accident_risk_model, "accident", "sf0.1", 0.72),
+        (models.citation_outcome_model, "violation_type = 'Citation'", "sf0.01", 0.68),
+        (models.citation_outcome_model, "violation_type = 'Citation'", "sf0.1", 0.70),
     ],
 )
-def test_outcome_models_rank_and_are_calibrated(spark, sample_dir, plan, label, least_auc):
+def test_outcome_models_rank_and_are_calibrated(spark, plan, label, scale, least_auc):
+    sample_dir = sample_folder(scale)
     scored = plan(spark, sample_dir)
     held_out = (
         f"SELECT id, ({label})::INT AS label FROM violations WHERE date_of_stop >= '{LATE}' AND label IS NOT NULL"
@@ -77,6 +82,17 @@ def test_unseen_texts_get_a_trained_charge(spark, tmp_path):
     assert tuples(untrained) == [(1, "held out", None)]
 
 
+def test_the_rarest_of_thousands_of_charges_can_be_predicted(spark, tmp_path):
+    # Made-up offences of random letters; the last is asked for with a deliberate slip.
+    rng = random.Random(1)
+    texts = [" ".join("".join(rng.choices("bcdfghklmnprstvz", k=6)) for _ in range(3)) for _ in range(2_500)]
+    rows = [(number, text, f"c{number}") for number, text in enumerate(texts)]
+    schema = "id long, description string, charge string"
+    charge_codes.train(local_frame(spark, rows + rows[:-1], schema), str(tmp_path))
+    asked = local_frame(spark, [(1, texts[-1][:9] + texts[-1][10:], None)], schema)
+    assert tuples(charge_codes.predict(asked, str(tmp_path))) == [(1, None, "c2499")]
+
+
 def test_forecast_beats_last_week(spark):
     backtest = models.daily_volume_forecast(spark, sample_folder("sf0.1"))
     errors = backtest.selectExpr("sum(pow(forecast - actual, 2))", "sum(pow(naive - actual, 2))", "min(forecast)")

@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 from decimal import Decimal
-from itertools import combinations
+from itertools import combinations, permutations
 from statistics import median_low
 
 import numpy as np
@@ -12,13 +12,15 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from stoplake.operators import paging, row_ids
+from stoplake.operators import geometric_median
 from stoplake.operators.components import TASK_EDGE_LIMIT, with_components
 from stoplake.operators.duplicates import distinct_rows, with_copy_counts
 from stoplake.operators.frames import local_frame
 from stoplake.operators.geometric_median import TASK_POINT_LIMIT, geometric_medians
 from stoplake.operators.medians import median_positions
 from stoplake.operators.sampling import sample, sample_per_group
-from stoplake.operators.similarity import one_edit_links
+from stoplake.operators.similarity import one_edit_links, trigram_overlaps, with_ranked_trigrams
+from stoplake.workspace import materialize
 from tests.support import settings, sorted_tuples, tuples
 
 
@@ -162,3 +164,24 @@ def test_geometric_medians_are_within_tolerance(spark, task_point_limit):
     for name, _, x, y, mean_distance in found:
         assert mean_distance == pytest.approx(np.hypot(*(groups[name] - (x, y)).T).mean(), abs=1e-12)
         assert mean_distance <= 1.001 * least_mean_distance(groups[name]), name
+
+
+def test_an_unproven_median_is_never_returned(spark, monkeypatch):
+    monkeypatch.setattr(geometric_median, "_SOLVER_STEPS", 1)
+    monkeypatch.setattr(geometric_median, "_FINEST_CELL_ANGLE", 0.03)
+    rows = local_frame(spark, [("k", 0, 0), ("k", 0, 0), ("k", 0, 1), ("k", 9, 9)], "k string, a double, b double")
+    with pytest.raises(ArithmeticError, match="'k'"):
+        geometric_medians(rows, "k", "a", "b")
+
+
+def test_rare_trigrams_find_every_pair_that_overlaps(spark):
+    rng = random.Random(5)
+    texts = {"".join(rng.choices("abcd", k=rng.randrange(25))) for _ in range(150)}
+    grams = {text: {f" {text} "[at : at + 3] for at in range(len(text))} for text in texts}
+    expected = [
+        (a, b)
+        for a, b in permutations(sorted(texts), 2)
+        if len(grams[a] & grams[b]) / max(min(len(grams[a]), len(grams[b])), 4) >= 0.6
+    ]
+    ranked = materialize(with_ranked_trigrams(local_frame(spark, zip(texts), "t string"), "t", "t"))
+    assert expected and sorted_tuples(trigram_overlaps(ranked, ranked, "t", 0.6, 4).select("t", "other")) == expected
