@@ -22,7 +22,6 @@ PATTERNS = {
     "hex": (r"([0-9a-f]{32,})", 32),
 }
 LITERAL = "literal"
-KINDS = (*PATTERNS, LITERAL)
 
 # How strongly the last words of a name, in snake case, suggest that it holds a secret.
 SENSITIVE_NAMES = {
@@ -51,9 +50,9 @@ def with_secrets(
 ) -> DataFrame:
     """Add ``secrets``: the findings (kind, start, end, name, score) in each whole text, by start and then by kind.
 
-    Positions are code points, end exclusive, and cover the secret without its name or quotes. Pattern matches are
-    leftmost and non-overlapping within their kind, have no name and score 1. A ``literal`` is constant text that
-    reaches a sensitive name, directly or through other constants, and scores at least ``min_score``.
+    Positions are code points, end exclusive. A pattern's finding covers its whole match, has no name and scores 1;
+    matches are leftmost and non-overlapping within their kind. A ``literal`` is constant text, without its quotes,
+    that reaches a sensitive name, directly or through other constants, and scores at least ``min_score``.
 
     Null and empty texts have no findings. Every row is scanned by itself, so repeated rows and null ids stay as they
     are and an empty table stays empty. Other columns are kept; one named ``secrets`` is replaced.
@@ -67,7 +66,7 @@ def with_secrets(
 
     def candidates(text: str) -> list[dict]:
         found = [
-            {"kind": kind, "start": match.start(1), "end": match.end(1)}
+            {"kind": kind, "start": match.start(), "end": match.end()}
             for kind, (pattern, least) in patterns.items()
             for match in pattern.finditer(text)
             if len(match[1]) >= least

@@ -38,7 +38,7 @@ SNIPPETS = {
 
 def pattern_matches(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [(m.start(2), 0, "assign", m.end(2)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 8]
+    found = [(m.start(), 0, "assign", m.end()) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 8]
     found += [(m.start(), 1, "access", m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     found += [(m.start(), 2, "hex", m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
     return [f"{kind}:{start}:{end}" for start, _, kind, end in sorted(found)]
