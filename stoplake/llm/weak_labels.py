@@ -18,7 +18,7 @@ _FEWEST_WORDS = 8
 # What is expected beforehand: a labeller rarely calls a good text junk, and knows only some kinds of junk. That belief
 # weighs as much as a fixed share of the documents, so the model is the same for a corpus and for many copies of it.
 _PRIOR_JUNK_RATES = np.array([[0.01], [0.5]])
-_PRIOR_SHARES = np.array([[0.02], [0.05]])
+_PRIOR_SHARE = 0.02
 
 
 def default_labellers() -> dict[str, Column]:
@@ -84,14 +84,14 @@ def fit_label_model(patterns: np.ndarray, counts: np.ndarray, max_steps: int = 5
     good, shares = 0.25 ** (patterns == JUNK).sum(axis=1), counts / max(counts.sum(), 1)
     for _ in range(max_steps):
         mass = np.stack([good, 1 - good]) * shares
-        junk_votes = mass @ (patterns == JUNK) + _PRIOR_SHARES * _PRIOR_JUNK_RATES
-        all_votes = mass @ (patterns != ABSTAIN) + _PRIOR_SHARES
+        junk_votes = mass @ (patterns == JUNK) + _PRIOR_SHARE * _PRIOR_JUNK_RATES
+        all_votes = mass @ (patterns != ABSTAIN) + _PRIOR_SHARE
         rates = junk_votes / all_votes
         # A labeller may be useless, but its junk vote must never speak for a text: the classes would swap meanings.
         rates[1] = rates.max(axis=0)
-        right = all_votes[0] - junk_votes[0] + junk_votes[1]
+        right = mass[0] @ (patterns == GOOD) + mass[1] @ (patterns == JUNK)
         good_share = float(np.clip(1 - mass[1].sum(), 0.001, 0.999))
-        model = LabelModel(good_share, rates, right / all_votes.sum(axis=0))
+        model = LabelModel(good_share, rates, right / np.maximum(shares @ (patterns != ABSTAIN), 1e-12))
         before, good = good, model.posterior(patterns)
         if np.allclose(before, good, rtol=0, atol=1e-9):
             break
