@@ -39,7 +39,7 @@ class LeakRules:
     ``item_words``: items with fewer words occur everywhere by chance, and match nothing.
     """
 
-    candidate_share: float = 0.4
+    candidate_share: float = 0.35
     overlap: float = 0.65
     overlap_with_answer: float = 0.45
     common_words: int = 8

@@ -47,7 +47,7 @@ class LatentSpace:
 
 
 def fit_latent_space(
-    corpus: DataFrame, benchmark: DataFrame, rank: int = 128, passes: int = 1, seed: int = 0
+    corpus: DataFrame, benchmark: DataFrame, rank: int = 128, passes: int = 2, seed: int = 0
 ) -> LatentSpace:
     """The leading ``rank`` right singular vectors, or as many as there are, of all passages of both tables.
 
