@@ -10,9 +10,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from stoplake.llm.arrays import scramble, starts_run
+from stoplake.llm.arrays import counting_within, scramble, starts_run
 
 SKETCH_SCHEMA = "part long, shard long, probes binary"
 
@@ -41,20 +42,15 @@ class PartSketch:
         """The sketch as rows of ``SKETCH_SCHEMA``, one for each shard that it touches."""
         shards = (self._keys >> 32).astype(np.int64)
         firsts = np.flatnonzero(starts_run(shards))
-        offsets = (4 * np.append(firsts, len(shards))).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self._keys.astype("<u4"))]
-        probes = pa.Array.from_buffers(pa.binary(), len(firsts), buffers)
+        probes = _cut(self._keys.astype("<u4"), 4 * np.diff(firsts, append=len(shards)))
         return pa.table({"part": np.full(len(firsts), part), "shard": shards[firsts], "probes": probes})
 
     def estimated_repeated(self, answers: pa.Table) -> np.ndarray:
         """For each hash, whether the merged sketch counts it twice or more, given this part's rows of ``merged``."""
-        bits = [
-            np.unpackbits(np.frombuffer(answer["repeated"], np.uint8), count=answer["probes"])
-            for answer in answers.sort_by("shard").to_pylist()
-        ]
-        repeated = np.zeros(len(self._order), bool)
-        if bits:
-            repeated[self._order] = np.concatenate(bits)[np.cumsum(self._counted) - 1]
+        answers = answers.sort_by("shard")
+        bits = np.unpackbits(_joined(answers["repeated"]))[_bit_places(answers["probes"].to_numpy())]
+        repeated = np.empty(len(self._order), bool)
+        repeated[self._order] = bits[np.cumsum(self._counted) - 1]
         return repeated
 
 
@@ -62,14 +58,35 @@ def merged(sketches: DataFrame, shape: SketchShape) -> DataFrame:
     """Merge the parts' sketches, and tell every ``part`` which of its probes have an estimate of two or more."""
 
     def merge_shard(rows: pa.Table) -> pa.Table:
-        by_part = [np.frombuffer(probes.as_buffer(), "<u4") for probes in rows["probes"]]
-        probes, sizes = np.concatenate(by_part).astype(np.uint64), np.array([len(part) for part in by_part])
+        probes = _joined(rows["probes"]).view("<u4").astype(np.uint64)
         width = np.uint64(max(len(probes) * shape.counters_per_item, 1))
         repeated = np.ones(len(probes), bool)
         for row in range(shape.depth):
             cells = ((scramble(probes + np.uint64(row << 32)) >> 32) * width >> 32).view(np.int64)
             repeated &= (np.bincount(cells) >= 2)[cells]
-        answers = [np.packbits(bits).tobytes() for bits in np.split(repeated, np.cumsum(sizes)[:-1])]
+
+        sizes = pc.binary_length(rows["probes"]).to_numpy().astype(np.int64) // 4
+        bits = np.zeros(len(probes) + 8 * len(sizes), bool)
+        bits[_bit_places(sizes)] = repeated
+        answers = _cut(np.packbits(bits), (sizes + 7) // 8)
         return pa.table({"part": rows["part"], "shard": rows["shard"], "probes": sizes, "repeated": answers})
 
     return sketches.groupBy("shard").applyInArrow(merge_shard, "part long, shard long, probes long, repeated binary")
+
+
+def _bit_places(sizes: np.ndarray) -> np.ndarray:
+    """Where the bits of answers with these sizes stand, if each answer starts a new byte."""
+    padded = (sizes + 7) // 8 * 8
+    return np.repeat(np.cumsum(padded) - padded, sizes) + counting_within(sizes)
+
+
+def _cut(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The bytes of ``data`` as binary values of the given lengths."""
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _joined(values: pa.ChunkedArray) -> np.ndarray:
+    """The bytes of all the binary values, one after the other."""
+    one_list = pa.ListArray.from_arrays([0, len(values)], values.cast(pa.binary()).combine_chunks())
+    return np.frombuffer(pc.binary_join(one_list, b"")[0].as_py(), np.uint8)
