@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stoplake.llm.documents import WORD, identity, repeated, text_or_empty
 from stoplake.llm.offsets import hash_section, with_offset, with_sorted_offset
+from stoplake.llm.salting import salted_lookup, with_salt
 from stoplake.workspace import materialize
 
 # Points find their source by an equi-join on cells of 2 ** _CELL_BITS points.
@@ -59,17 +60,17 @@ def mix_sources(
     """
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size")
     row = F.monotonically_increasing_id().alias("row")
-    sizes = materialize(docs.select(row, identity("source"), F.col("source").cast("string"), size), "sizes")
+    sizes = docs.select(row, identity("source"), F.col("source").cast("string"), size)
+    sizes = with_salt(materialize(sizes, "sizes"), "row")
 
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    shares = materialize(sizes.groupBy("source", "salt").agg(F.sum("size").alias("size")), "source-shares")
+    totals = shares.groupBy("source").agg(F.sum("size").alias("source_size"))
     ranked = with_sorted_offset(totals, "source_rank", F.lit(1), F.asc_nulls_last("source"))
     weighted = materialize(ranked.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0))), "weights")
     sources = _with_blocks(_with_targets(weighted, budget, max_epochs), block_words)
 
-    named = sources.withColumnRenamed("source", "name")
-    documents = sizes.join(named, F.col("source").eqNullSafe(F.col("name"))).select(
-        "row", "identity", "identity.doc_id", "source", "source_rank", "size", "source_size", "target", "quota"
-    )
+    facts = sources.select("source", "source_rank", "source_size", "target", "quota")
+    documents = salted_lookup(sizes, "source", shares, facts).withColumn("doc_id", F.col("identity.doc_id"))
     documents = materialize(documents, "documents")
     pieces = _pieces(documents, block_words, seed).join(_schedule(sources), ["source_rank", "block"])
     return Mix(documents, pieces.drop("source_rank"))

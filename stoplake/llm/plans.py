@@ -10,6 +10,7 @@ from stoplake.llm.exact_dedup import exact_duplicates
 from stoplake.llm.license_scan import LICENSE_NAMES, with_licenses
 from stoplake.llm.mixing import Mix, mix_sources
 from stoplake.llm.quality import fit_quality_model
+from stoplake.llm.salting import salted_lookup, with_salt
 from stoplake.llm.secret_scan import LITERAL, PATTERNS, with_secrets
 from stoplake.llm.simhash import near_duplicates
 from stoplake.llm.substring_dedup import remove_repeated_passages
@@ -58,7 +59,8 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     is_revisit = F.col("record_type") == "revisit"
     responses = records.where(~is_revisit).select("record_id", F.col("page_id").alias("holder"), *digests).distinct()
     pages = records.select("page_id", "record_type", F.coalesce("refers_to_record", "record_id").alias("record_id"))
-    resolved = pages.join(materialize(responses, "responses"), "record_id", "left")
+    pages = with_salt(pages, "page_id")
+    resolved = salted_lookup(pages, "record_id", pages.select("record_id", "salt").distinct(), responses)
     return resolved.select("page_id", *digests, "record_type", F.when(is_revisit, F.col("holder")).alias("refers_to"))
 
 
@@ -133,3 +135,20 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's score from a classifier trained on the corpus's own weak labels, and whether to keep it."""
     docs = tables.documents(spark, data_dir)
     return fit_quality_model(docs).with_quality(docs).select("doc_id", "quality_score", "keep")
+
+
+PLANS = {
+    plan.__name__: plan
+    for plan in (
+        secret_scan,
+        exact_dedup,
+        warc_round_trip,
+        source_mix,
+        slot_sharding,
+        substring_dedup,
+        license_scan,
+        simhash_dedup,
+        decontamination,
+        quality_classifier,
+    )
+}

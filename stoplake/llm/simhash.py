@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stoplake.llm.documents import WORD, identity, repeated, text_or_empty
+from stoplake.llm.salting import salted_lookup, with_salt
 from stoplake.operators.components import with_components
 from stoplake.operators.frames import local_frame, union_all
 from stoplake.workspace import materialize
@@ -43,15 +44,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     Null and empty texts have fingerprint zero and link like any other; long texts count whole. Rows equal in id and
     text are one document and give one row. An empty table gives no rows, and other columns are ignored.
     """
-    prints = materialize(fingerprints(docs, shingle_words), "fingerprints")
+    prints = with_salt(materialize(fingerprints(docs, shingle_words), "fingerprints"), "identity")
     precedence = F.struct(F.isnull("identity.doc_id").alias("unnamed"), "identity")
-    nodes = materialize(prints.groupBy("fingerprint").agg(F.min(precedence).alias("first")), "nodes")
+    shares = prints.groupBy("fingerprint", "salt").agg(F.min(precedence).alias("first"))
+    nodes = materialize(shares.groupBy("fingerprint").agg(F.min("first").alias("first")), "nodes")
     links = close_pairs(nodes.select("fingerprint"), max_distance)
 
     linked = materialize(with_components(nodes, "fingerprint", links, task_edge_limit=0), "linked-nodes")
-    keepers = materialize(linked.groupBy("component").agg(F.min("first")["identity"].alias("keeper")), "keepers")
-    labelled = prints.join(linked.join(keepers, "component"), "fingerprint")
-    return labelled.select(
+    linked = with_salt(linked, "fingerprint")
+    keepers = linked.groupBy("component").agg(F.min("first")["identity"].alias("keeper"))
+    labels = salted_lookup(linked, "component", linked.select("component", "salt").distinct(), keepers)
+    return salted_lookup(prints, "fingerprint", shares, labels.select("fingerprint", "keeper")).select(
         "identity.doc_id",
         "fingerprint",
         F.col("keeper.doc_id").alias("component_id"),

@@ -27,7 +27,12 @@ def write_file(uri: str, write: Callable[[pa.NativeFile], Any]) -> Any:
     draft = posixpath.join(posixpath.dirname(path), f".{uuid4().hex}.draft")
     with system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as sink:
         result = write(sink)
-    system.move(draft, path)
+    try:
+        system.move(draft, path)
+    except OSError:
+        # HDFS does not rename over the file of a task's earlier attempt.
+        system.copy_file(draft, path)
+        system.delete_file(draft)
     return result
 
 

@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stoplake.llm.documents import text_or_empty
+from stoplake.llm.salting import salted_lookup, with_salt
 from stoplake.llm.storage import open_file, write_file
 from stoplake.llm.tasks import portions
 from stoplake.llm.warc_format import BLANK_LINE, header_fields, page_record, parse_record, read_header
@@ -126,12 +127,13 @@ def _with_originals(pages: DataFrame, revisit_bytes: int) -> DataFrame:
     payload = text_or_empty("html").cast("binary").alias("payload")
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload)
     # Payloads with the same SHA-1 can be made at will, so equality is decided by SHA-256.
-    rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
-    groups = rows.where(F.length("payload") >= revisit_bytes).groupBy("content")
-    groups = groups.agg(F.max("page_id").alias("last_id"), F.count("*").alias("pages"))
-    shared = materialize(groups.where(F.col("pages") > 1).drop("pages"), "shared-payloads")
+    rows = with_salt(rows.withColumn("content", F.unhex(F.sha2("payload", 256))), "page_id")
+    shares = rows.where(F.length("payload") >= revisit_bytes).groupBy("content", "salt")
+    shares = materialize(shares.agg(F.max("page_id").alias("last_id"), F.count("*").alias("pages")), "payloads")
+    groups = shares.groupBy("content").agg(F.max("last_id").alias("last_id"), F.sum("pages").alias("pages"))
+    matched = salted_lookup(rows, "content", shares, groups.where(F.col("pages") > 1))
     original_id = F.when(~F.col("page_id").eqNullSafe(F.col("last_id")), F.col("last_id"))
-    return rows.join(shared, "content", "left").select("page_id", "url", "payload", original_id.alias("original_id"))
+    return matched.select("page_id", "url", "payload", original_id.alias("original_id"))
 
 
 def _normalize_archive(source: str, target: str, name: str) -> int:

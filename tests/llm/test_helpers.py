@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from stoplake.llm.arrays import sequence_hashes, sliding
 from stoplake.llm.offsets import with_offset, with_sorted_offset
+from stoplake.llm.salting import salted_lookup, with_salt
 from stoplake.llm.tasks import portions, sum_over_texts
 from stoplake.llm.words import split_at_whitespace, split_into_terms
+from stoplake.operators.frames import local_frame
+from tests import support
 from tests.llm.corpus import texts_frame, words_of
 from tests.support import sorted_tuples
 
@@ -69,3 +72,13 @@ def test_offsets_are_running_totals_without_a_window_over_whole_groups(spark, ca
 
     ranked = with_sorted_offset(rows, "rank", F.lit(1), F.desc("id"))
     assert sorted_tuples(ranked.select("id", "rank")) == [(n, 199 - n) for n in range(200)]
+
+
+def test_a_hot_key_is_spread_over_tasks_without_adaptive_execution(spark):
+    rows = with_salt(spark.range(4_000).withColumn("key", F.when(F.col("id") < 2, F.col("id"))), "id")
+    facts = local_frame(spark, [(None, "hot"), (1, "cold"), (7, "unused")], "key long, fact string")
+    with support.settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = salted_lookup(rows, "key", rows.select("key", "salt").distinct(), facts)
+        placed = found.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row.fact for row in placed) == {"hot": 3_998, "cold": 1, None: 1}
+    assert max(Counter(row.task for row in placed).values()) < 1_000

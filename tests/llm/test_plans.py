@@ -5,6 +5,7 @@ import zlib
 import pytest
 
 from stoplake.llm import plans, plans_sql
+from stoplake.llm.__main__ import main
 from tests.llm.corpus import ODD_ROWS, corpus_database, prose, write_corpus
 from tests.support import assert_equals_sql, tuples
 
@@ -31,3 +32,8 @@ def test_shards_are_read_back_with_every_text_unchanged(spark, data_dir):
     texts = corpus_database(data_dir).sql("SELECT doc_id, encode(coalesce(text, '')) FROM documents").fetchall()
     found = tuples(plans.slot_sharding(spark, data_dir).select("doc_id", "size", "text_crc32"))
     assert sorted(found, key=str) == sorted(((n, len(text) + 1, zlib.crc32(text)) for n, text in texts), key=str)
+
+
+def test_a_plan_runs_from_the_command_line(spark, small_dir, tmp_path):
+    main(["license_scan", small_dir, str(tmp_path / "licenses")])
+    assert not spark.read.parquet(str(tmp_path / "licenses")).where("base_labels = 'mit'").isEmpty()
