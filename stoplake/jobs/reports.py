@@ -1,6 +1,6 @@
 """The two report jobs: the standard warehouse reports, and the exploratory report on a delivery."""
 
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,16 +16,19 @@ from stoplake.reports.daily import DAILY_INPUTS, register_views
 from stoplake.sources.datasets import Format, store_all
 from stoplake.sources.handoff import read_cleaned
 
-# The columns that are tallied together. Every set costs each row one more visit, so columns with few values share one.
-_STANDARD_SETS = (
-    ("year_of_stop", "month", "accident", "fatal", "personal_injury", "property_damage", "alcohol", "hazmat"),
-    ("stop_hour", "time_of_day", "day_of_week", "alcohol"),
-    ("race", "gender", "violation_type", "accident"),
-    ("search_conducted", "search_outcome", "arrest_type"),
-    ("vehicle_type", "vehicle_year"),
-    ("make", "accident"),
-    ("location", "accident"),
-    DAILY_INPUTS,
+# The sets of columns that each scan tallies. A scan visits every row once per set, with all its sets' columns, so
+# columns with few values share a set, and sets with next to no column in common go to different scans.
+_STANDARD_SCANS = (
+    (
+        ("year_of_stop", "month", "accident", "fatal", "personal_injury", "property_damage", "alcohol", "hazmat"),
+        DAILY_INPUTS,
+    ),
+    (("location", "accident"), ("make", "accident"), ("vehicle_type", "vehicle_year")),
+    (
+        ("stop_hour", "time_of_day", "day_of_week", "alcohol"),
+        ("race", "gender", "violation_type", "accident"),
+        ("search_conducted", "search_outcome", "arrest_type"),
+    ),
 )
 _SUMMARY_COLUMNS = (*exploratory.SUMMARY_MODES.values(), *exploratory.SUMMARY_FLAGS.values())
 _EXPLORATORY_SETS = (
@@ -44,19 +47,21 @@ def write_standard_reports(
 ) -> dict[str, DataFrame]:
     """Register the SQL views, write each standard report in row order to ``folder/<name>``, and return them by name.
 
-    The stops are scanned three times: for the tallies behind 25 reports, for fatal rows and for accidents. With
-    ``fold_text``, texts that differ only in case, accents or trailing spaces count as one, in the daily view too.
+    The stops are scanned five times, side by side: thrice for the tallies behind 25 reports, once for fatal rows and
+    once for accidents. With ``fold_text``, texts that differ only in case, accents or trailing spaces count as one, in
+    the daily view too.
     """
     spark = stops.sparkSession
 
     def made_from(rows: DataFrame, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
         return as_written(report(collated(rows))) if fold_text else report(rows)
 
-    def write_tallied_reports() -> dict[str, DataFrame]:
-        tallies = Tallies.count(stops, _STANDARD_SETS)
+    def write_tallied_reports(sets: Sequence[Sequence[str]]) -> dict[str, DataFrame]:
+        tallies = Tallies.count(stops, sets)
         builders = {
             report.__name__: lambda report=report, columns=columns: made_from(tallies.of(columns), report)
             for report, columns in standard.TALLIED_REPORTS.items()
+            if _scan_for(columns) is sets
         }
         return store_all(spark, builders, folder, file_format)
 
@@ -66,9 +71,9 @@ def write_standard_reports(
         "recent_fatal_incidents": partial(standard.recent_fatal_incidents, stops),
         "high_risk_zones": partial(made_from, places, standard.high_risk_zones),
     }
-    write_row_reports = partial(store_all, spark, row_reports, folder, file_format)
-    tallied, others = run_concurrently(spark, write_tallied_reports, write_row_reports)
-    return tallied | others
+    writers = [partial(write_tallied_reports, sets) for sets in _STANDARD_SCANS]
+    written = run_concurrently(spark, *writers, partial(store_all, spark, row_reports, folder, file_format))
+    return {name: report for reports in written for name, report in reports.items()}
 
 
 def combine_count_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
@@ -154,6 +159,10 @@ def combine_bar_charts(report: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(bars)
 
 
+def _scan_for(columns: Collection[str]) -> Sequence[Sequence[str]]:
+    return next(sets for sets in _STANDARD_SCANS if any(set(columns) <= set(names) for names in sets))
+
+
 def _long_form(kind: str, name: str, counts: DataFrame) -> DataFrame:
     """A table of a label and a count, or of just a count, with ``name`` in a first column called ``kind``."""
     *labels, total = counts.columns

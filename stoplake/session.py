@@ -18,6 +18,8 @@ STARTUP_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # One run of the reports or the dashboard generates more classes than the default 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Ten years of monthly folders are listed sooner than a job to list them could start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording a Python call site for every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -63,10 +63,10 @@ def test_a_share_is_one_scan_and_a_window_over_its_counts(spark, small_dir, plan
     assert steps == ["Scan", "HashAggregate", "HashAggregate", "Window"]
 
 
-def test_the_standard_reports_share_three_scans(spark, small_dir, tmp_path):
+def test_the_standard_reports_share_five_scans(spark, small_dir, tmp_path):
     stops, scans = counting_scans(tables.violations(spark, small_dir))
     report_jobs.write_standard_reports(stops, str(tmp_path))
-    assert scans.value == 3
+    assert scans.value == 5
 
 
 def test_the_exploratory_report_reads_the_rows_once(spark, small_dir, tmp_path, monkeypatch):
