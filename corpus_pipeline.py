@@ -5,12 +5,15 @@ the stage before it kept. All but the last return the columns that they were giv
 column may hold nulls, texts are never cut, and an empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stoplake.llm import plans, sharding, tables
 from stoplake.llm.decontamination import drop_contaminated, find_leaks
 from stoplake.llm.quality import fit_quality_model
 from stoplake.llm.simhash import drop_near_duplicates
+from stoplake.session import open_session
 from stoplake.workspace import materialize, scratch_path
 
 
@@ -54,3 +57,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and write one Parquet subfolder per shard."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    arguments = parser.parse_args()
+    run(open_session("corpus-pipeline"), arguments.data_dir).write.partitionBy("shard").parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
