@@ -84,7 +84,7 @@ def fit_quality_model(
     if not len(tally):
         return QualityModel(tuple(labellers), label_model, np.zeros(FEATURES), 0.0)
 
-    sample = voted.distinct().orderBy("content").limit(max_training_rows).toArrow()
+    sample = _lowest_hashes(voted, max_training_rows).toArrow()
     good = label_model.posterior(_patterns(sample, len(labellers))).clip(1e-4, 1 - 1e-4)
     labels = docs.sparkSession.createDataFrame(pa.table({"content": sample["content"], "good": good}))
     texts = docs.select(text_or_empty().alias("text")).withColumn("content", F.xxhash64("text"))
@@ -117,6 +117,13 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return entry_rows, entries & FEATURES - 1, np.sqrt(counts / words.counts[entry_rows])
 
 
+def _lowest_hashes(voted: DataFrame, count: int) -> DataFrame:
+    """Hashes are uniform, so all but about twice ``count`` are ruled out before any task's rows meet another's."""
+    (texts,) = voted.agg(F.approx_count_distinct("content")).first()
+    highest = min(2**64 * (2 * count + 100) // texts, 2**64 - 1) - 2**63
+    return voted.where(F.col("content") <= highest).distinct().orderBy("content").limit(count)
+
+
 def _patterns(rows: pa.Table, labellers: int) -> np.ndarray:
     return rows["votes"].combine_chunks().flatten().to_numpy().reshape(-1, labellers)
 
