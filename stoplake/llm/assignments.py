@@ -30,7 +30,7 @@ _STRING = re.compile(
     re.VERBOSE | re.DOTALL,
 )
 _NAME = re.compile(r"\$?([A-Za-z_][\w.]*+)(?![^\s+,;)\]}])", re.ASCII)
-_BARE = re.compile(r"""(?:\$\{[\w.]++\}|[^\s"'`,;&()\[\]{}<>])++(?![(\[{])""")
+_BARE = re.compile(r"""(?:\$\{[\w.]++\}|[^\s"'`,;&()\[\]{}<>])++(?P<call>[(\[{])?""")
 _JOINER = re.compile(r"""[ \t]*+(?:\+|\|\||\.\.?(?=[ \t]*+["'$]))\s*+|[ \t]++(?=["'])""")
 _DOLLAR_FIELD = re.compile(r"\$\{([\w.]+)\}|\$(\w+)")
 _BRACE_FIELD = re.compile(r"\{([\w.]+)\}")
@@ -110,7 +110,8 @@ def _value(text: str, position: int, end: int, bound: dict[str, int]) -> tuple[l
         elif (token := _NAME.match(text, position, end)) and token[1] in bound:
             parts.append(bound[token[1]])
         elif not parts and (token := _BARE.match(text, position, end)):
-            return _interpolated(text, Literal(*token.span(), False), _DOLLAR_FIELD, bound), token.end()
+            word = Literal(*token.span(), quoted=False)
+            return None if token["call"] else _interpolated(text, word, _DOLLAR_FIELD, bound), token.end()
         else:
             return None, position
         if not (joiner := _JOINER.match(text, token.end(), end)):

@@ -66,7 +66,7 @@ def test_pattern_matches_equal_brute_force_and_stay_among_the_spans(spark, tmp_p
 
 @pytest.mark.parametrize("line", ["a = a + a\n", "b=b=", "b = (((", "b = 'x\n"])
 def test_long_chains_take_linear_work(line):
-    text = f'a = "m4de!up#Value"\n{line * 50_000}\npassword = a'
+    text = f'a = "m4de!up#Value"\n{line * 50_000}call()\npassword = a'
     (found,) = assigned_literals(text, lambda name: name == "password")
     assert (found["start"], found["end"], found["name"]) == (5, 18, "password")
 
