@@ -4,6 +4,7 @@ import gzip
 import random
 
 import pytest
+from pyspark import TaskContext
 
 from stoplake.llm import warc
 from stoplake.operators.frames import local_frame
@@ -67,3 +68,17 @@ def test_large_equal_payloads_are_stored_once(spark, tmp_path):
     assert read[0].refers_to_record == read[2].record_id and {row.date for row in read} == {DATE}
     with pytest.raises(FileExistsError):
         warc.write_archives(pages, whole, DATE)
+
+
+def test_tasks_that_die_after_their_last_page_leave_each_record_once(spark, tmp_path):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    pages = spark.range(20, numPartitions=2).selectExpr("id AS page_id", "'u' AS url", "string(id) AS html")
+    whole, split = f"{tmp_path}/whole", f"{tmp_path}/split"
+    warc.write_archives(pages.mapInArrow(die_once, pages.schema), whole, DATE)
+    warc.normalize_archives(spark, whole, split)
+    read = warc.read_records(warc.read_index(spark, split), split).select("page_id", "payload")
+    assert sorted_tuples(read) == [(number, b"%d" % number) for number in range(20)]
