@@ -92,6 +92,8 @@ def test_no_export_vanishes_without_a_report(spark, tmp_path, whole_file_limit):
         ("open.csv", "unclosed_quote"),
     ]
     with pytest.raises(ValueError, match="never closed in .*open.csv"):
+        csv_records.read_cells(spark, str(source / "open.csv"), whole_file_limit)
+    with pytest.raises(ValueError, match="cannot open _b.csv"):
         csv_records.read_cells(spark, str(source), whole_file_limit)
 
 
