@@ -25,8 +25,8 @@ PAUSE_MINUTES = 30
 
 _SPAN = "location string, first_at timestamp_ntz, last_at timestamp_ntz, total bigint"
 _SCHEMAS = {
-    "visits": f"{_SPAN}, slot bigint, seq_id string, month int, batch_id bigint",
-    "sessions": f"{_SPAN}, stops bigint, absorbed boolean, month int, batch_id bigint",
+    "visits": f"{_SPAN}, slot bigint, seq_id string, batch_id bigint, month int",
+    "sessions": f"{_SPAN}, stops bigint, absorbed boolean, batch_id bigint, month int",
 }
 
 
@@ -63,15 +63,11 @@ class SessionStore:
         scratch = files.OwnFolder(self.spark, self.path, "batch")
         try:
             arrived = store(_visits(rows), f"{scratch.path}/visits")
-            new_slots = arrived.groupBy("location", "slot").agg(*_bounds()).withColumn("is_new", F.lit(True))
-            nearby, _ = run_concurrently(
+            run_concurrently(
                 self.spark,
-                lambda: store(self._sessions_near(arrived, batch_id), f"{scratch.path}/nearby"),
+                lambda: self._append("sessions", self._new_versions(arrived, batch_id, scratch.path), batch_id),
                 lambda: self._append("visits", arrived, batch_id),
             )
-            joined = _sessions_of(union_all([new_slots, nearby.withColumn("is_new", F.lit(False))]))
-            changed = store(joined.where("is_new"), f"{scratch.path}/changed")
-            self._append("sessions", self._new_versions(changed, nearby), batch_id)
         finally:
             scratch.remove()
 
@@ -80,20 +76,27 @@ class SessionStore:
         pause = F.make_dt_interval(mins=F.lit(PAUSE_MINUTES))
         reach = arrived.withColumns({"first_at": F.col("first_at") - pause, "last_at": F.col("last_at") + pause})
         days = _by_day(reach).select("location", "day").distinct()
-        versions = self._in_months_of("sessions", reach).where(F.col("batch_id") < batch_id)
+        versions = self._earlier("sessions", reach, batch_id)
         current = _latest(versions.join(days, "location", "left_semi"))
         return _by_day(current).join(days, ["location", "day"], "left_semi").drop("day").distinct()
 
-    def _new_versions(self, changed: DataFrame, nearby: DataFrame) -> DataFrame:
+    def _new_versions(self, arrived: DataFrame, batch_id: int, scratch: str) -> DataFrame:
         """The changed sessions, counted from their visits, and a mark for each old one that they absorbed.
 
         Joining by slot spreads a busy location over many tasks.
         """
+        nearby = store(self._sessions_near(arrived, batch_id), f"{scratch}/nearby")
+        new_slots = arrived.groupBy("location", "slot").agg(*_bounds()).withColumn("is_new", F.lit(True))
+        joined = _sessions_of(union_all([new_slots, nearby.withColumn("is_new", F.lit(False))]))
+        changed = store(joined.where("is_new"), f"{scratch}/changed")
+
         slot = F.explode(F.sequence(_slot("first_at"), _slot("last_at"))).alias("slot")
         slots = changed.select("location", F.col("first_at").alias("session_start"), slot)
         recounted = (
-            self._in_months_of("visits", changed)
+            union_all([self._earlier("visits", changed, batch_id), arrived])
             .join(slots, ["location", "slot"])
+            # A batch that was added twice has stored its visits twice.
+            .distinct()
             .groupBy("location", "session_start")
             .agg(*_bounds(), *sums("total"), F.count_distinct("seq_id").alias("stops"))
         )
@@ -101,18 +104,18 @@ class SessionStore:
         absorbed = within.where(F.col("first_at") != F.col("session_start")).withColumn("absorbed", F.lit(True))
         return union_all([recounted, absorbed]).drop("session_start", "slot")
 
-    def _in_months_of(self, table: str, spans: DataFrame) -> DataFrame:
-        """The rows of a table that are filed under the months which ``spans`` reach. No other folder is listed."""
+    def _earlier(self, table: str, spans: DataFrame, batch_id: int) -> DataFrame:
+        """What earlier batches have filed under the months that ``spans`` reach. No other folder is listed."""
         root, months = f"{self.path}/{table}", _by_month(spans).select("month").distinct().collect()
         folders = [folder for (month,) in months if files.exists(self.spark, folder := f"{root}/month={month}")]
         if not folders:
             return local_frame(self.spark, [], _SCHEMAS[table])
-        return self.spark.read.schema(_SCHEMAS[table]).option("basePath", root).parquet(*folders)
+        stored = self.spark.read.schema(_SCHEMAS[table]).option("basePath", root).parquet(*folders)
+        return stored.where(F.col("batch_id") < batch_id)
 
     def _append(self, table: str, spans: DataFrame, batch_id: int) -> None:
         filed = _by_month(spans).hint("rebalance", "month").withColumn("batch_id", F.lit(batch_id))
-        writer = filed.write.partitionBy("month", "batch_id").option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(f"{self.path}/{table}")
+        filed.write.mode("append").partitionBy("month").parquet(f"{self.path}/{table}")
 
 
 def _visits(rows: DataFrame) -> DataFrame:

@@ -97,7 +97,7 @@ def test_a_batch_reads_only_the_months_that_its_sessions_reach(spark, tmp_path):
     rows = [at(f"{moment:%T}", f"{moment:%F}", location="X") for moment in [*patrol, datetime(2025, 6, 1)]]
     sessions_store.add(warehouse_rows(spark, rows), 0)
 
-    unrelated = {path: path.read_bytes() for path in tmp_path.rglob("month=202506/*/*.parquet")}
+    unrelated = {path: path.read_bytes() for path in tmp_path.rglob("month=202506/*.parquet")}
     for path in unrelated:
         path.write_text("deliberately corrupted for the test")
     sessions_store.add(warehouse_rows(spark, [at("22:45:00", "2025-01-31", location="X", seq_id="a")]), 1)
