@@ -23,6 +23,8 @@ from stoplake.verification import LoadReceipt, expect_rows
 
 STORED_TYPES = {**WAREHOUSE_TYPES, "load_id": "string"}
 
+_PIECE_KEY = f"concat_ws('/', batch, {MONTH_PARTITION})"
+
 
 def new_load_id() -> str:
     """A load name that no other load has, and that sorts by time."""
@@ -38,12 +40,14 @@ def checked_load_id(load_id: str) -> str:
 
 def piece_key() -> Column:
     """The ``Piece.key`` of a stored row."""
-    return F.concat_ws("/", "batch", MONTH_PARTITION)
+    return F.expr(_PIECE_KEY)
 
 
 def in_pieces(pieces: Collection[Piece]) -> Column:
     """Whether a stored row is in one of the pieces. Spark opens no other folder for such a test."""
-    return piece_key().isin([piece.key for piece in pieces])
+    # As SQL text, thousands of keys cost one call into the JVM instead of several each.
+    keys = ", ".join(literal(piece.key) for piece in pieces)
+    return F.expr(f"{_PIECE_KEY} IN ({keys})") if keys else F.lit(False)
 
 
 @dataclass(frozen=True)
@@ -100,10 +104,11 @@ class Warehouse:
             return local_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(f"{self._root}/summaries/{name}")
 
-    def write_load(self, rows: DataFrame, load_id: str) -> LoadReceipt:
+    def write_load(self, rows: DataFrame, load_id: str, expected_rows: int | None = None) -> LoadReceipt:
         """Store rows that have the warehouse columns as the load ``load_id``, in place of any earlier load so named.
 
-        Rows without an ``id`` column get new ids, which are above all others but not consecutive.
+        Rows without an ``id`` column get new ids, which are above all others but not consecutive. The load is
+        published only if its files hold ``expected_rows`` rows; without that number, ``rows`` is read again for it.
         """
         pieces = self.pieces()
         others = [piece for piece in pieces if piece.loads != (checked_load_id(load_id),)]
@@ -112,7 +117,8 @@ class Warehouse:
             staying = self.rows().where(in_pieces(shared) & (F.col("load_id") != load_id))
             new, bystanders = new.unionByName(staying, allowMissingColumns=True), staying.count()
 
-        staged, rows_loaded = run_concurrently(self.spark, lambda: self.stage(new, id_after(others)), rows.count)
+        count = rows.count if expected_rows is None else lambda: expected_rows
+        staged, rows_loaded = run_concurrently(self.spark, lambda: self.stage(new, id_after(others)), count)
         expect_rows(f"Load {load_id} of {self.name}", row_count(staged) - bystanders, rows_loaded)
         replaced = [piece for piece in pieces if load_id in piece.loads]
         rows_after = row_count(self.publish(staged, replaced).pieces)
@@ -124,14 +130,10 @@ class Warehouse:
         Absent or null ids are filled from ``first_id`` on. Rows are dealt to tasks by month, a large month to many,
         unless the caller has dealt them already. Within a file they are in date order.
         """
-        batch, given = new_load_id(), dict(rows.dtypes)
-        casts = {
-            name: (rows[name] if name in given else F.lit(None)).cast(kind)
-            for name, kind in STORED_TYPES.items()
-            if given.get(name) != kind
-        }
-        month = month_number(F.col("date_of_stop")).alias(MONTH_PARTITION)
-        dated = rows.withColumns(casts).select(*STORED_TYPES, month)
+        batch, given = new_load_id(), set(rows.columns)
+        values = {name: identifier(name) if name in given else "NULL" for name in STORED_TYPES}
+        typed = (f"CAST({values[name]} AS {kind}) AS {identifier(name)}" for name, kind in STORED_TYPES.items())
+        dated = rows.selectExpr(*typed).withColumn(MONTH_PARTITION, month_number(F.col("date_of_stop")))
         dealt = dated.hint("rebalance", MONTH_PARTITION) if rebalance else dated
         row_id = F.coalesce("id", first_id + F.monotonically_increasing_id())
         ordered = dealt.sortWithinPartitions(MONTH_PARTITION, "date_of_stop").withColumn("id", row_id)

@@ -68,6 +68,26 @@ def test_line_ends_and_quotes_mean_the_same_at_every_size(spark, tmp_path, whole
     assert sorted_tuples(csv_records.read_cells(spark, str(tmp_path), whole_file_limit)) == expected
 
 
+def test_records_are_counted_as_they_are_read(spark, tmp_path, whole_file_limit):
+    contents = ['a,b\r\n1,"x\ny"\n\n3,4', "a,b\n", "", "\na,b\n,\n5,6\r\n\r\n"]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+    cells, records = csv_records.read_counted_cells(spark, str(tmp_path), whole_file_limit)
+    assert records == len(tuples(cells)) == 4
+
+
+def test_the_records_of_one_modest_file_are_shared_among_tasks(spark, tmp_path):
+    if spark.sparkContext.defaultParallelism < 3:
+        pytest.skip("Sharing pays only from three cores on.")
+    rows = [(str(number), f"line\n{number % 7}") for number in range(9_000)]
+    with open(tmp_path / "cells.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("a", "b"), *rows])
+    cells, records = csv_records.read_counted_cells(spark, str(tmp_path))
+    found = tuples(cells.select("a", "b", F.spark_partition_id()))
+    assert records == len(rows) and sorted(row[:2] for row in found) == sorted(rows)
+    assert len({task for *_, task in found}) >= 3
+
+
 def test_an_overlong_record_is_never_cut(spark, tmp_path, whole_file_limit):
     source, rejected = tmp_path / "cells.csv", str(tmp_path / "rejected")
     source.write_text('a,b\n1,2,3\n"4,5",6\n')
