@@ -6,15 +6,20 @@ again, until every bucket is small; that must end, since a bucket with n free bi
 """
 
 from collections.abc import Iterator
-from itertools import combinations
-from string import ascii_lowercase, ascii_uppercase
+from itertools import combinations, repeat
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from stoplake.llm.documents import WORD, identity, repeated, text_or_empty
+from stoplake.llm.arrays import counting_within
+from stoplake.llm.documents import identity, repeated, text_or_empty
 from stoplake.llm.salting import salted_lookup, with_salt
+from stoplake.llm.tasks import map_texts
+from stoplake.llm.words import split_at_whitespace
 from stoplake.operators.components import with_components
 from stoplake.operators.frames import local_frame, union_all
 from stoplake.workspace import materialize
@@ -22,6 +27,9 @@ from stoplake.workspace import materialize
 _SHARED_BLOCKS = 3
 # The value of each bit of a long; the last is the sign.
 _BITS = (*(1 << bit for bit in range(63)), -(1 << 63))
+# The seed of Spark's own xxhash64, so that SQL can reproduce a shingle's hash.
+_SEED = 42
+_BITS_OF_BYTES = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
 
 class _Choice(NamedTuple):
@@ -35,16 +43,17 @@ class _Choice(NamedTuple):
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """Each document's ``doc_id``, ``fingerprint``, ``component_id``, whether it is ``kept``, and its ``identity``.
+    """Each row's ``doc_id``, ``fingerprint``, ``component_id``, whether it is ``kept``, and its ``identity``.
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits. A component is all that links
     reach; it is named by its smallest id, null last, and that document is kept. Equal fingerprints are one node, so
     copies are never paired.
 
     Null and empty texts have fingerprint zero and link like any other; long texts count whole. Rows equal in id and
-    text are one document and give one row. An empty table gives no rows, and other columns are ignored.
+    text are one document: each gets a row, and they are kept or not alike. An empty table gives no rows, and other
+    columns are ignored.
     """
-    prints = with_salt(materialize(fingerprints(docs, shingle_words), "fingerprints"), "identity")
+    prints = materialize(with_salt(fingerprints(docs, shingle_words), F.monotonically_increasing_id()), "fingerprints")
     precedence = F.struct(F.isnull("identity.doc_id").alias("unnamed"), "identity")
     shares = prints.groupBy("fingerprint", "salt").agg(F.min(precedence).alias("first"))
     nodes = materialize(shares.groupBy("fingerprint").agg(F.min("first").alias("first")), "nodes")
@@ -65,28 +74,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Exactly one row of ``docs`` for each component of ``near_duplicates``, with all its columns."""
-    kept = near_duplicates(docs, shingle_words, max_distance).where("kept")
-    return repeated(docs, identity(), kept.select("identity", F.lit(1).alias("copies")))
+    kept = near_duplicates(docs, shingle_words, max_distance).where("kept").select("identity").distinct()
+    return repeated(docs, identity(), kept.withColumn("copies", F.lit(1)))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """Each document's ``identity`` and ``fingerprint``: the bits that are set in over half of its shingles' XXH64.
+    """Each row's ``identity`` and ``fingerprint``: the bits that are set in over half of its shingles' XXH64.
 
     Shingles are runs of ``shingle_words`` words with A to Z in lower case, repeats included. A shorter text is one.
+    Every row is hashed in the task that reads it, so nothing is shuffled.
     """
-    lowered = F.translate(text_or_empty(), ascii_uppercase, ascii_lowercase)
-    split = docs.select(identity(), F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - shingle_words + 1, F.lit(1)))
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.array_join(F.slice("words", start, shingle_words), " ")))
-    shingles = split.select("identity", F.explode_outer(F.when(F.size("words") > 0, hashes)).alias("hash"))
-
-    # A document's shingles are counted in the task that reads it, so one row per document is shuffled.
-    votes = ", ".join(f"sum(shiftright(hash, {bit}) & 1)" for bit in reversed(range(64)))
-    counted = shingles.groupBy("identity").agg(F.expr(f"array({votes})").alias("votes"), F.count("hash").alias("n"))
-    fingerprint = F.aggregate(
-        "votes", F.lit(0).cast("long"), lambda bits, ones: F.shiftleft(bits, 1) + (2 * ones > F.col("n")).cast("long")
-    )
-    return counted.select("identity", F.coalesce(fingerprint, F.lit(0)).alias("fingerprint"))
+    if shingle_words < 1:
+        raise ValueError(f"A shingle needs at least one word, not {shingle_words}.")
+
+    def fingerprint(texts: pa.Array) -> np.ndarray:
+        return _majority_bits(*_shingle_hashes(texts, shingle_words))
+
+    return docs.select(identity(), map_texts(text_or_empty(), fingerprint, "long").alias("fingerprint"))
 
 
 def close_pairs(prints: DataFrame, max_distance: int, bucket_limit: int = 256) -> DataFrame:
@@ -115,6 +119,28 @@ def close_pairs(prints: DataFrame, max_distance: int, bucket_limit: int = 256) -
     return union_all(pairs)
 
 
+def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all shingles, text after text, and how many of them each text has."""
+    words = split_at_whitespace(texts)
+    spaced, offsets = words.spaced(np.ones(len(words.starts), bool))
+    per_text = np.maximum(words.counts - shingle_words + 1, words.counts > 0)
+    firsts = np.repeat(words.bounds[:-1], per_text) + counting_within(per_text)
+    ends = firsts + np.repeat(np.minimum(words.counts, shingle_words), per_text)
+    spans = map(slice, offsets[firsts].data, (offsets[ends] - 1).data)
+    shingles = map(spaced.tobytes().lower().__getitem__, spans)
+    return np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), "<u8", len(firsts)), per_text
+
+
+def _majority_bits(hashes: np.ndarray, per_text: np.ndarray) -> np.ndarray:
+    """For each text, the bits set in over half of its hashes. One tally of a byte's values counts eight bits."""
+    tallies = np.repeat(np.arange(len(per_text)) * 256, per_text)
+    ones = [
+        np.bincount(tallies + byte, minlength=256 * len(per_text)).reshape(-1, 256) @ _BITS_OF_BYTES
+        for byte in hashes.view(np.uint8).reshape(-1, 8).T
+    ]
+    return np.packbits(2 * np.hstack(ones) > per_text[:, None], bitorder="little").view("<i8")
+
+
 def _finer(choice: _Choice, max_distance: int) -> Iterator[_Choice]:
     """Cut the bits that ``choice`` leaves free into blocks, and choose all but ``max_distance`` in every way."""
     free = [bit for bit in _BITS if not choice.mask & bit]

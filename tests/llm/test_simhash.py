@@ -1,6 +1,7 @@
 """SimHash fingerprints, links and groups, against plain Python."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -8,15 +9,15 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from stoplake.llm import plans
-from stoplake.llm.simhash import close_pairs, drop_near_duplicates
+from stoplake.llm.simhash import close_pairs, drop_near_duplicates, fingerprints
 from stoplake.operators.frames import local_frame
 from tests.llm.corpus import ODD_ROWS, prose, rows_frame, words_of, write_corpus
 from tests.support import sorted_tuples, tuples
 
 
-def fingerprint(text):
+def fingerprint(text, width=3):
     words = [word.encode().lower() for word in words_of(text)]
-    shingles = [b" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, bool(words)))]
+    shingles = [b" ".join(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))]
     hashes = np.array([xxh64_intdigest(shingle, seed=42) for shingle in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * int((hashes >> bit & 1).sum()) > len(hashes))
 
@@ -24,15 +25,29 @@ def fingerprint(text):
 def test_fingerprints_and_components_equal_brute_force(spark, tmp_path):
     near_copies = [(100 + n, f"{prose(n % 3, 400)} {prose(n, n % 9)}", None) for n in range(90)]
     rows = [*ODD_ROWS, *near_copies, (7, "Two WÖRDS", None), (8, "two\nwÖrds", None), (9, "two wörds", None)]
-    prints = [(number, fingerprint(text)) for number, text in {(row[0], row[1] or "") for row in rows}]
+    prints = [(number, fingerprint(text)) for number, text, _ in rows]
     names = [(number is None, number) for number, _ in prints]
     links = [(a, b) for a, b in combinations(range(len(prints)), 2) if (prints[a][1] ^ prints[b][1]).bit_count() <= 2]
     for a, b in links * 10:
         names[a] = names[b] = min(names[a], names[b])
 
     found = tuples(plans.simhash_dedup(spark, write_corpus(spark, tmp_path, rows)))
-    assert set(found) == {(n, f"{value:016x}", name) for (n, value), (_, name) in zip(prints, names, strict=True)}
-    assert len(found) == len(prints) and len(set(names)) < len({value for _, value in prints})
+    expected = [(n, f"{value:016x}", name) for (n, value), (_, name) in zip(prints, names, strict=True)]
+    assert Counter(found) == Counter(expected)
+    assert len(set(names)) < len({value for _, value in prints})
+
+
+@pytest.mark.parametrize("width", [1, 2, 5])
+def test_every_row_gets_the_fingerprint_of_its_shingles(spark, width):
+    rows = [*ODD_ROWS, *((10 + size, prose(size, size), None) for size in range(8))]
+    found = tuples(fingerprints(rows_frame(spark, rows), width).select("identity.doc_id", "fingerprint"))
+    expected = Counter((number, fingerprint(text, width)) for number, text, _ in rows)
+    assert Counter((number, value % 2**64) for number, value in found) == expected
+
+
+def test_a_table_without_any_word_has_fingerprint_zero(spark):
+    found = fingerprints(rows_frame(spark, [(1, None, None), (2, " ", None)]))
+    assert tuples(found.select("fingerprint")) == [(0,), (0,)]
 
 
 @pytest.mark.parametrize(("max_distance", "bucket_limit"), [(2, 256), (2, 1), (3, 40), (0, 256)])
