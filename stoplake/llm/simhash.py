@@ -5,6 +5,7 @@ them all. A crowded bucket is never joined with itself. The bits that its member
 again, until every bucket is small; that must end, since a bucket with n free bits has at most 2 ** n members.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import combinations, repeat
 from typing import NamedTuple
@@ -99,20 +100,26 @@ def close_pairs(prints: DataFrame, max_distance: int, bucket_limit: int = 256) -
     Buckets of more than ``bucket_limit`` members are split further; the limit never changes the result.
     """
     members, choices, pairs = prints.select("fingerprint", F.lit(0).alias("parent")), {0: _Choice()}, []
+    branches = F.sequence(F.lit(0), F.lit(math.comb(max_distance + _SHARED_BLOCKS, _SHARED_BLOCKS) - 1))
     while choices:
-        finer = [(parent, child) for parent, choice in choices.items() for child in _finer(choice, max_distance)]
+        finer = [
+            (parent, branch, child)
+            for parent, choice in choices.items()
+            for branch, child in enumerate(_finer(choice, max_distance))
+        ]
         table = local_frame(
             prints.sparkSession,
-            [(number, parent, *child) for number, (parent, child) in enumerate(finer)],
-            "choice int, parent int, mask long, passed_over array<long>",
+            [(number, parent, branch, *child) for number, (parent, branch, child) in enumerate(finer)],
+            "choice int, parent int, branch int, mask long, passed_over array<long>",
         )
         key = F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key")
-        entries = members.join(F.broadcast(table), "parent").select("choice", key, "fingerprint")
+        branched = members.withColumn("branch", F.explode(branches))
+        entries = branched.join(F.broadcast(table), ["parent", "branch"]).select("choice", key, "fingerprint")
         sizes = entries.groupBy("choice", "key").count()
         crowded = materialize(sizes.where(F.col("count") > max(bucket_limit, 1 << max_distance)), "crowded-buckets")
         pairs.append(_verified_pairs(entries.join(crowded, ["choice", "key"], "left_anti"), table, max_distance))
 
-        choices = {number: finer[number][1] for (number,) in crowded.select("choice").distinct().collect()}
+        choices = {number: finer[number][-1] for (number,) in crowded.select("choice").distinct().collect()}
         members = entries.join(crowded, ["choice", "key"], "left_semi")
         members = members.select("fingerprint", F.col("choice").alias("parent"))
         members = materialize(members, "crowded-members") if choices else members

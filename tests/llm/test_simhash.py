@@ -1,6 +1,7 @@
 """SimHash fingerprints, links and groups, against plain Python."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -62,6 +63,11 @@ def test_each_close_pair_is_found_once_however_crowded_the_buckets(spark, max_di
     assert sorted_tuples(found) == expected
 
 
+def test_close_pairs_need_only_joins_on_equal_keys(spark, capsys):
+    close_pairs(spark.range(50).toDF("fingerprint"), max_distance=2).explain()
+    assert not re.search("Cartesian|NestedLoop", capsys.readouterr().out)
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(rows_frame(spark, ODD_ROWS))
     expected = [ODD_ROWS[place] for place in (0, 3, 5, 6, 7, 9, 10, 11)]
