@@ -55,8 +55,9 @@ def mix_sources(
     size; the excess is shared again until none is above. A source without a positive weight gives nothing.
 
     A null source is a source of its own. Null and empty texts have no words and are never taken, and a long text runs
-    over as many blocks as it needs. Repeated rows and rows with null ids are documents like any other. The result
-    depends on the rows and ``seed``, not on their partitioning. No rows give an empty mix; other columns are ignored.
+    over as many blocks as it needs. Repeated rows and rows with null ids are documents like any other, each shuffled
+    by itself. The result depends on the rows and ``seed``, not on their partitioning. No rows give an empty mix; other
+    columns are ignored.
     """
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size")
     row = F.monotonically_increasing_id().alias("row")
@@ -70,7 +71,9 @@ def mix_sources(
     sources = _with_blocks(_with_targets(weighted, budget, max_epochs), block_words)
 
     facts = sources.select("source", "source_rank", "source_size", "target", "quota")
-    documents = salted_lookup(sizes, "source", shares, facts).withColumn("doc_id", F.col("identity.doc_id"))
+    # Equal rows would draw the same place, and so stand side by side in the mix and meet in one task.
+    numbered = with_offset(sizes, "copy", F.lit(1), ["identity"], F.col("salt"), ["row"])
+    documents = salted_lookup(numbered, "source", shares, facts).withColumn("doc_id", F.col("identity.doc_id"))
     documents = materialize(documents, "documents")
     pieces = _pieces(documents, block_words, seed).join(_schedule(sources), ["source_rank", "block"])
     return Mix(documents, pieces.drop("source_rank"))
@@ -119,9 +122,9 @@ def _pieces(documents: DataFrame, block_words: int, seed: int) -> DataFrame:
     last_epoch = _divided(F.col("quota") - 1, F.col("source_size"))
     drawn = documents.where((F.col("size") > 0) & (F.col("quota") > 0))
     drawn = drawn.withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
-    drawn = drawn.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "identity"))
+    drawn = drawn.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "identity", "copy"))
     laid = with_offset(
-        drawn, "offset", F.col("size"), ["source_rank", "epoch"], hash_section("draw"), ["draw", "identity", "row"]
+        drawn, "offset", F.col("size"), ["source_rank", "epoch"], hash_section("draw"), ["draw", "identity", "copy"]
     )
 
     start = F.col("epoch") * F.col("source_size") + F.col("offset")

@@ -76,6 +76,17 @@ def test_the_schedule_is_even_from_its_start_and_the_same_in_any_layout(spark, c
         assert pieces(docs.repartition(5)) == schedule
 
 
+def test_equal_rows_are_shuffled_apart_and_alike_in_any_layout(spark):
+    def order(docs):
+        pieces = mix_sources(docs, F.lit(1), block_words=1_000).pieces
+        return [number for _, number in sorted_tuples(pieces.select("position", "doc_id"))]
+
+    docs = rows_frame(spark, [(number if number % 3 else None, "word", "a") for number in range(900)])
+    ids = order(docs)
+    assert len(ids) == 900 and all(70 < ids[start : start + 300].count(None) < 130 for start in (0, 300, 600))
+    assert order(docs.repartition(5)) == ids
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, " ", "a")]], ids=["no rows", "no words"])
 def test_nothing_is_taken_from_nothing(spark, rows):
     usage = plans.standard_mix(rows_frame(spark, rows)).usage()
