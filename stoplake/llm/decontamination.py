@@ -1,8 +1,8 @@
 """Find documents that hold benchmark items, word for word or reworded.
 
-Every overlapping passage of every document is compared with the benchmark's passages by cosine in a latent semantic
-space. A candidate then has to share a long subsequence of words with its benchmark passage, or a shorter one together
-with the item's answer.
+Documents and items are cut into overlapping passages, which are compared by cosine in a latent semantic space. A
+candidate then has to share a long subsequence of words with a passage of the item, or a shorter one together with the
+item's answer. That passage may start at any word, so it does not matter where the item was cut.
 """
 
 from collections.abc import Iterator, Sequence
@@ -22,6 +22,8 @@ from stoplake.workspace import materialize
 
 _MATCHES = "array<struct<item_id: long, overlap: double, cosine: double, answer_found: boolean, word: long>>"
 _STRIDE = PASSAGE_WORDS // 2
+# A quotation of up to three quarters of a passage then lies whole in one of its item's passages.
+_ITEM_STRIDE = PASSAGE_WORDS // 4
 # An item without an answer is taken as a cloze task: so many of its last words are what a model must supply.
 _CLOZE_WORDS = 4
 _SCORES_AT_ONCE = 1 << 18
@@ -110,7 +112,7 @@ def _blocks(items: DataFrame, block_characters: int) -> Iterator[list[Row]]:
 
 def _matches(docs: DataFrame, block: list[Row], space: LatentSpace, rules: LeakRules) -> DataFrame:
     """Every passage of ``docs`` that leaks an item of one block."""
-    items = cut_passages(pa.array([item.text for item in block], pa.string()))
+    items = cut_passages(pa.array([item.text for item in block], pa.string()), _ITEM_STRIDE)
     answers = cut_passages(pa.array([item.answer for item in block], pa.string()))
     shared = docs.sparkSession.sparkContext.broadcast(
         (vars(space), [item.item_id for item in block], tuple(items), tuple(answers), space.embed(items))
@@ -160,12 +162,17 @@ def _candidates(
 def _check(
     document: np.ndarray, word: int, item: np.ndarray, item_word: int, answer: np.ndarray, rules: LeakRules
 ) -> tuple[float, bool] | None:
-    """The overlap and whether the answer is there, if the passage at ``word`` leaks that at ``item_word``."""
-    passage = item[item_word : item_word + PASSAGE_WORDS].tolist()
-    around = document[max(word - _STRIDE, 0) : word + PASSAGE_WORDS + _STRIDE].tolist()
-    common = common_subsequence_length(passage, around)
-    overlap = common / len(passage)
-    if common < max(min(rules.common_words, len(passage)), rules.item_words) or overlap < rules.overlap_with_answer:
+    """The best overlap and whether the answer is there, if the passage at ``word`` leaks one near ``item_word``."""
+    around, stretch = _around(document, word), _around(item, item_word)
+    width = min(len(item), PASSAGE_WORDS)
+    fewest = max(min(rules.common_words, width), rules.item_words)
+    common = common_subsequence_length(stretch, around)
+    # No passage has more in common than the whole stretch, which rules out most candidates in one comparison.
+    if len(stretch) > width and common / width >= rules.overlap_with_answer:
+        starts = range(len(stretch) - width + 1)
+        common = max(common_subsequence_length(stretch[at : at + width], around) for at in starts)
+    overlap = common / width
+    if common < fewest or overlap < rules.overlap_with_answer:
         return None
 
     answer = (answer if len(answer) else item[-_CLOZE_WORDS:]).tolist()
@@ -173,3 +180,8 @@ def _check(
     nearby = document[max(item_end - 2 * PASSAGE_WORDS, 0) : item_end + 2 * PASSAGE_WORDS + len(answer)].tolist()
     answer_found = any(nearby[at : at + len(answer)] == answer for at, first in enumerate(nearby) if first == answer[0])
     return (overlap, answer_found) if answer_found or overlap >= rules.overlap else None
+
+
+def _around(words: np.ndarray, start: int) -> list[int]:
+    """The passage at ``start`` with half a passage on either side."""
+    return words[max(start - _STRIDE, 0) : start + PASSAGE_WORDS + _STRIDE].tolist()

@@ -78,6 +78,38 @@ def test_a_loose_rewording_counts_only_beside_its_answer(spark):
     assert tuples(leaks.select("doc_id", "item_id", "overlap", "answer_found")) == [(0, 7, 0.6, True)]
 
 
+def test_a_quotation_counts_wherever_it_starts_in_a_long_item(spark):
+    items = [words_of(prose(2_000 + length, length)) for length in (50, 59, 64, 77, 100)]
+    quotes = [
+        (number, item[start : start + length])
+        for number, item in enumerate(items)
+        for length in (21, 35)
+        for start in range(len(item) - length + 1)
+    ]
+    texts = [f"{prose(n, n % 50)} {' '.join(quote)} {prose(5_000 + n, 50)}" for n, (_, quote) in enumerate(quotes)]
+    leaks = find_leaks(texts_frame(spark, texts), items_frame(spark, map(" ".join, items)))
+    found = {(doc, item): overlap for doc, item, overlap in tuples(leaks.select("doc_id", "item_id", "overlap"))}
+    quoted = {(n, item): min(len(quote) / 32, 1) for n, (item, quote) in enumerate(quotes)}
+    assert found.keys() == quoted.keys()
+    assert all(found[pair] >= share for pair, share in quoted.items())
+
+
+def test_every_passage_of_a_long_item_is_held_to_the_same_shares(spark):
+    item = [f"term{number}" for number in range(100)]
+    benchmark = local_frame(spark, [(7, " ".join(item), "Forty two")], "item_id long, text string, solution string")
+    cases = [(21, "", True), (20, "", False), (15, "forty two", True), (14, "forty two", False)]
+    texts, expected = [], []
+    for start in range(len(item) - 31):
+        for common, answer, leaks in cases:
+            # The first and the last word are kept, so no other passage of the item has all the common words.
+            kept = {start + place * 31 // (common - 1) for place in range(common)}
+            if leaks:
+                expected.append((len(texts), common / 32, bool(answer)))
+            texts.append(" ".join([*(item[at] if at in kept else "other" for at in range(start, start + 32)), answer]))
+    found = find_leaks(texts_frame(spark, texts), benchmark, answer_column="solution")
+    assert sorted(tuples(found.select("doc_id", "overlap", "answer_found"))) == expected
+
+
 def test_odd_rows_and_odd_items(spark):
     docs, tail = rows_frame(spark, ODD_ROWS), ODD_ROWS[-1][1][-200:]
     items = [(1, None), (2, ""), (3, "one"), (None, ODD_ROWS[7][1]), (5, ODD_ROWS[5][1]), (6, tail), (6, tail)]
