@@ -9,7 +9,7 @@ from stoplake.functions.geo import grid_cell, is_placed
 from stoplake.functions.measures import commonest, count_set, sums
 from stoplake.operators.components import with_components
 from stoplake.operators.counting import count_by
-from stoplake.operators.frames import not_null
+from stoplake.operators.frames import not_null, shuffled
 from stoplake.operators.medians import median_positions
 from stoplake.operators.proximity import within_reach
 from stoplake.operators.similarity import one_edit_links
@@ -33,6 +33,8 @@ SHORT_FORMS = {
 SAME_PLACE_METRES = 100
 # Wordings that are a slip apart are one place if they lie in the same or in touching cells, about 100 metres wide.
 _SLIP_CELLS_PER_DEGREE = 1000
+# The search for slips makes a row of every character after its last shuffle, so Spark cannot size these tasks itself.
+_WORDINGS_PER_TASK = 10_000
 
 
 def intersection_counts(rows: DataFrame) -> DataFrame:
@@ -60,11 +62,12 @@ def resolve_locations(rows: DataFrame) -> DataFrame:
     commonest spelling.
     """
     spellings = materialize(_with_wording(_location_counts(rows)), "spellings")
-    points = rows.where(is_placed()).join(spellings.select("location", "wording"), "location")
+    points = rows.where(is_placed()).join(shuffled(spellings.select("location", "wording")), "location")
     located = materialize(median_positions(points, "wording"), "located-wordings")
 
     links = _slip_links(located).union(_bare_road_links(located))
-    members = materialize(with_components(spellings.join(located, "wording", "left"), "wording", links), "places")
+    positioned = spellings.join(shuffled(located), "wording", "left")
+    members = materialize(with_components(positioned, "wording", links), "places")
     places = members.groupBy("component").agg(
         commonest("location").alias("place"),
         F.count("*").alias("place_spellings"),
@@ -72,7 +75,7 @@ def resolve_locations(rows: DataFrame) -> DataFrame:
         F.sum("accidents").alias("place_accidents"),
         F.max_by(F.struct("latitude", "longitude"), F.struct("points", "wording")).alias("position"),
     )
-    return members.join(places, "component").select(
+    return members.join(shuffled(places), "component").select(
         "location", "total", "place", "place_spellings", "place_total", "place_accidents", "position.*"
     )
 
@@ -103,9 +106,11 @@ def _slip_links(located: DataFrame) -> DataFrame:
     north, east = (grid_cell(axis, _SLIP_CELLS_PER_DEGREE) for axis in ("latitude", "longitude"))
     blocks = (F.xxhash64(north + up, east + right, "numbers") for up in (0, 1) for right in (0, 1))
     numbered = located.withColumn("numbers", text.matches(F.col("wording"), r"\w*\d\w*"))
-    entered = numbered.select("wording", F.explode(F.array(*blocks)).alias("block"))
+    tasks = max(located.sparkSession.sparkContext.defaultParallelism, located.count() // _WORDINGS_PER_TASK)
+    entered = numbered.select("wording", F.explode(F.array(*blocks)).alias("block")).repartition(tasks, "block")
     shared_blocks = count_by(entered, "block").where(F.col("total") > 1)
-    return one_edit_links(entered.join(shared_blocks, "block", "left_semi"), "wording", "wording", within=["block"])
+    neighbours = entered.join(shuffled(shared_blocks), "block", "left_semi")
+    return one_edit_links(neighbours, "wording", "wording", within=["block"])
 
 
 def _bare_road_links(located: DataFrame) -> DataFrame:
@@ -114,6 +119,8 @@ def _bare_road_links(located: DataFrame) -> DataFrame:
     is_exact = F.col("wording").rlike(f"/|{house_number}")
     roads = F.split(F.regexp_replace("wording", house_number, ""), "/")
     exact = located.where(is_exact).select("wording", "latitude", "longitude", F.explode(roads))
-    exact = exact.toDF("target", "center_lat", "center_lon", "wording")
-    on_the_road = within_reach(located.where(~is_exact), exact, SAME_PLACE_METRES, "wording")
+    exact = exact.toDF("target", "latitude", "longitude", "wording")
+    # Centres are copied to nine cells, and a road has one bare wording but many junctions and addresses.
+    bare = located.where(~is_exact).withColumnsRenamed({"latitude": "center_lat", "longitude": "center_lon"})
+    on_the_road = within_reach(exact, bare, SAME_PLACE_METRES, "wording")
     return on_the_road.groupBy("wording").agg(F.min_by("target", F.struct("distance", "target")))

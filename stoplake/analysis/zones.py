@@ -93,7 +93,7 @@ def risk_zone_surroundings(rows: DataFrame, n: int = 20, radius_metres: float =
         "nearby_accidents": count_set("accident"),
         "nearby_locations": F.count_distinct("location"),
     }
-    nearby = within_reach(points, zones, radius_metres)
+    nearby = within_reach(points, zones, radius_metres, few_centres=True)
     counts = nearby.groupBy("zone").agg(*(figure.alias(name) for name, figure in figures.items()))
     return zones.join(counts, "zone", "left").fillna(0, list(figures)).withColumnRenamed("zone", "location")
 

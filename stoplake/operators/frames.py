@@ -33,6 +33,15 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def shuffled(frame: DataFrame) -> DataFrame:
+    """``frame`` as a side of a join in which both sides grow with the data, so that neither is broadcast.
+
+    Spark judges a side by its compressed files and overlooks what ``explode`` adds. It would thus gather in one place
+    tables that are dozens of times its broadcast threshold. A merge join spills, and its hot keys can be split.
+    """
+    return frame.hint("merge")
+
+
 def matching(frame: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``frame`` whose keys occur in ``wanted``. Null is a key like any other."""
     return _filter_by_keys(frame, wanted, keys, "left_semi")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stoplake.functions.geo import grid_cell
 from stoplake.functions.measures import quotient, sums
 from stoplake.operators.counting import count_by
+from stoplake.operators.frames import shuffled
 from stoplake.schema import COORDINATE_TYPE
 from stoplake.workspace import materialize
 
@@ -32,7 +33,7 @@ def median_positions(points: DataFrame, key: str) -> DataFrame:
         .withColumn("rank", quotient(F.col("points") + 1, 2))
     )
     middle_strips = _holding_rank(strips, key, "strip").drop("total")
-    middle_values = _holding_rank(counts.join(middle_strips, [key, "axis", "strip"]), key, "value")
+    middle_values = _holding_rank(counts.join(shuffled(middle_strips), [key, "axis", "strip"]), key, "value")
     medians = (F.max(F.when(F.col("axis") == axis, F.col("value"))).alias(name) for axis, name in enumerate(_AXES))
     return middle_values.groupBy(key).agg(F.max("points").alias("points"), *medians)
 

@@ -6,15 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stoplake.functions.geo import EARTH_RADIUS_METRES, degrees, distance_metres, grid_cell, map_cell
+from stoplake.operators.frames import shuffled
 from stoplake.schema import LATITUDE_RANGE
 
 
-def within_reach(points: DataFrame, centres: DataFrame, metres: float, *same: str) -> DataFrame:
+def within_reach(
+    points: DataFrame, centres: DataFrame, metres: float, *same: str, few_centres: bool = False
+) -> DataFrame:
     """Join points to the centres that are at most ``metres`` away and agree with them on the ``same`` columns.
 
     Points have a ``latitude`` and a ``longitude``, centres a ``center_lat`` and a ``center_lon``. The result has the
     columns of both, and the ``distance``. Cells are wider than the reach at every plausible latitude, so a centre
-    need only meet the points of its own and the eight surrounding cells.
+    need only meet the points of its own and the eight surrounding cells. Both sides are shuffled, unless the caller
+    knows that there are ``few_centres``, which are then sent to the points.
     """
     widest_reach = math.degrees(metres / EARTH_RADIUS_METRES) / math.cos(math.radians(max(LATITUDE_RANGE) + 1))
     cells_per_degree = math.floor(1 / widest_reach)
@@ -29,7 +33,7 @@ def within_reach(points: DataFrame, centres: DataFrame, metres: float, *same: st
     reach = reach.withColumn("lon_cell", cells_around("center_lon"))
     return (
         points.select("*", *map_cell(cells_per_degree))
-        .join(reach, [*same, "lat_cell", "lon_cell"])
+        .join(F.broadcast(reach) if few_centres else shuffled(reach), [*same, "lat_cell", "lon_cell"])
         .withColumn("distance", distance_metres(*map(degrees, ("latitude", "longitude", "center_lat", "center_lon"))))
         .where(F.col("distance") <= metres)
         .drop("lat_cell", "lon_cell")

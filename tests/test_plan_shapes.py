@@ -5,17 +5,19 @@ from datetime import date
 
 import pytest
 
+from stoplake.analysis import places
 from stoplake.cleaning.delivery import restore_types
 from stoplake.cleaning.raw import clean
 from stoplake.dashboard.filters import FilterSet, FilterState, matching_rows
 from stoplake.jobs import reports as report_jobs
 from stoplake.jobs.dashboard import refresh_dashboard
+from stoplake.operators import components
 from stoplake.plans import analysis, dashboard, reports
 from stoplake.reports import standard
 from stoplake.session import RUNTIME_SETTINGS, set_defaults
 from stoplake.sources import tables
-from stoplake.workspace import scratch_path, shared_folder
-from tests.support import counting_scans
+from stoplake.workspace import materialize, scratch_path, shared_folder
+from tests.support import counting_scans, warehouse_rows
 
 SHARES = (standard.violation_type_share, standard.race_share, standard.gender_share)
 
@@ -119,6 +121,22 @@ def test_location_texts_are_taken_apart_after_they_are_counted(spark, small_dir,
     assert not [step for step in steps[:first_shuffle] if "split(" in step]
 
 
+def test_resolving_locations_broadcasts_no_points_or_wordings(spark, plan_of, monkeypatch):
+    broadcast = []
+
+    def note_and_store(frame, label):
+        broadcast.extend(re.findall(r"^\(\d+\) BroadcastExchange\nInput \S+ (.*)", plan_of(frame), re.MULTILINE))
+        return materialize(frame, label)
+
+    for module in (places, components):
+        monkeypatch.setattr(module, "materialize", note_and_store)
+    # Made-up places, one deliberately mistyped.
+    texts = ("Elm St / Oak Ave", "Elmm St / Oak Ave", "Oak Ave")
+    rows = warehouse_rows(spark, [{"location": text, "latitude": "41", "longitude": "-99"} for text in texts])
+    assert note_and_store(places.resolve_locations(rows), "resolved").select("place").distinct().count() == 1
+    assert [re.sub(r"#\w+", "", columns) for columns in broadcast] == ["[_old, _new]"]
+
+
 def test_default_settings_never_override_a_choice(spark):
     session, (chosen, other) = spark.newSession(), RUNTIME_SETTINGS
     session.conf.set(chosen, "false")
