@@ -3,6 +3,7 @@
 import logging
 from collections import defaultdict
 from dataclasses import dataclass, replace
+from itertools import batched
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +13,9 @@ from stoplake.cleaning.cells import null_missing
 from stoplake.cleaning.raw import DEFAULT_CONFIG, MISSING_WORDS, CleanConfig, clean_values
 from stoplake.concurrency import map_concurrently
 from stoplake.functions.text import plain_text
-from stoplake.operators.frames import local_frame
+from stoplake.operators.frames import local_frame, not_null, union_all
 from stoplake.schema import MONTH_PARTITION, STOP_TYPES, WAREHOUSE_TYPES
+from stoplake.session import RUNTIME_SETTINGS, SMALL_TASKS, temporary_defaults
 from stoplake.sources.datasets import store
 from stoplake.sources.warehouse import STORED_TYPES, Warehouse, in_pieces, piece_key
 from stoplake.sources.warehouse_versions import Piece, row_count
@@ -23,6 +25,9 @@ log = logging.getLogger(__name__)
 
 FILE_BYTES = 256 << 20
 
+# Parquet reads each column on its own, and the rules for a few columns fuse into a method that the JVM still compiles.
+_COLUMNS_PER_SCAN = 4
+
 
 @dataclass(frozen=True)
 class CompactionReceipt:
@@ -79,10 +84,16 @@ def reclean(warehouse: Warehouse, log_path: str, config: CleanConfig = DEFAULT_C
     change are rewritten. The log is complete before the table changes.
     """
     warehouse.open()
-    changes = store(_changes(warehouse.rows(), config), log_path)
-    changed = {key for (key,) in changes.select("piece").distinct().collect()}
-    if replaced := [piece for piece in warehouse.pieces() if piece.key in changed]:
-        staged = warehouse.stage(_recleaned(warehouse.rows().where(in_pieces(replaced)), config))
+    recleaned = _recleaned(warehouse.rows(), config)
+    changes = store(_changes(recleaned), log_path)
+    keys, columns = map(set, changes.agg(F.collect_set("piece"), F.collect_set("column_name")).first())
+    if replaced := [piece for piece in warehouse.pieces() if piece.key in keys]:
+        # A column that the log does not name came out of its rules as it went in, and need not pass them twice.
+        unchanged = {name: F.col(f"old_{name}") for name in STOP_TYPES if name not in columns}
+        corrected = recleaned.where(in_pieces(replaced)).withColumns(unchanged)
+        with temporary_defaults(warehouse.spark, RUNTIME_SETTINGS | SMALL_TASKS):
+            # The rows are filed by month already.
+            staged = warehouse.stage(corrected, rebalance=False)
         expect_rows(f"Recleaned pieces of {warehouse.name}", row_count(staged), row_count(replaced))
         warehouse.publish(staged, replaced)
     return changes.drop("piece")
@@ -113,23 +124,30 @@ def _checksums(rows: DataFrame) -> set[tuple]:
     return set(map(tuple, rows.groupBy(MONTH_PARTITION).agg(F.count("*"), F.sum(row_hash)).collect()))
 
 
-def _as_text(rows: DataFrame) -> dict[str, Column]:
-    return {name: plain_text(F.col(name), rows.schema[name].dataType) for name in STOP_TYPES}
+def _as_text(rows: DataFrame, name: str) -> Column:
+    return plain_text(F.col(name), rows.schema[name].dataType)
 
 
 def _recleaned(rows: DataFrame, config: CleanConfig) -> DataFrame:
-    cells = _as_text(rows)
+    """The rows with their values cleaned again, and each stored value beside them as ``old_<name>``."""
+    cells = {name: _as_text(rows, name) for name in STOP_TYPES}
     cells |= {name: F.nullif(cells[name], F.lit(word)) for name, word in MISSING_WORDS.items()}
-    cleaned = clean_values(null_missing(rows.withColumns(cells), STOP_TYPES), config)
+    stored = rows.withColumns({f"old_{name}": F.col(name) for name in STOP_TYPES})
+    texts = [name for name, kind in STOP_TYPES.items() if kind == "string"]
+    cleaned = clean_values(null_missing(stored.withColumns(cells), texts), config)
     return cleaned.withColumns({name: F.col(name).cast(WAREHOUSE_TYPES[name]) for name in STOP_TYPES})
 
 
-def _changes(rows: DataFrame, config: CleanConfig) -> DataFrame:
-    values = F.array(*_as_text(rows).values())
-    both = _recleaned(rows.withColumn("old_value", values), config).select(
-        "id", piece_key().alias("piece"), "old_value", values.alias("new_value")
+def _changes(recleaned: DataFrame) -> DataFrame:
+    """Values are compared in their own types, so only those that differ are written as text."""
+
+    def change(name: str) -> Column:
+        old, new = _as_text(recleaned, f"old_{name}"), _as_text(recleaned, name)
+        entry = F.struct(F.lit(name).alias("column_name"), old.alias("old_value"), new.alias("new_value"))
+        return F.when(~F.col(name).eqNullSafe(F.col(f"old_{name}")), entry)
+
+    scans = (
+        recleaned.select("id", F.explode(F.array(*map(change, names))).alias("change"), piece_key().alias("piece"))
+        for names in batched(STOP_TYPES, _COLUMNS_PER_SCAN)
     )
-    named = both.withColumn("column_name", F.lit(list(STOP_TYPES)))
-    cells = F.arrays_zip("column_name", "old_value", "new_value")
-    differing = F.filter(cells, lambda cell: ~cell["old_value"].eqNullSafe(cell["new_value"]))
-    return named.select("id", F.inline(differing), "piece")
+    return not_null(union_all(scans), "change").select("id", "change.*", "piece")

@@ -1,6 +1,7 @@
 """The cleaning rules, on made-up and deliberately corrupt values whose results were worked out by hand."""
 
 from datetime import date
+from uuid import uuid4
 
 import pytest
 from hypothesis import given, settings
@@ -11,7 +12,8 @@ from stoplake.cleaning.cells import canonical_name, normalize_names, null_missin
 from stoplake.cleaning.raw import CleanConfig, clean, clean_values
 from stoplake.functions import text
 from stoplake.functions.quoting import literal
-from stoplake.jobs.clean import clean_table
+from stoplake.jobs.clean import clean_exports, clean_table
+from stoplake.session import SMALL_TASKS
 from tests.support import sorted_tuples, text_rows, tuples
 
 REQUIRED = {"date_of_stop": "1/6/2020", "time_of_stop": "07:05:00", "latitude": "41", "longitude": "-99"}
@@ -75,6 +77,14 @@ def test_title_case_agrees_with_python(spark, texts):
     assert tuples(titled) == [(given, given.strip().title()) for given in texts]
 
 
+def test_nearly_titled_text_is_still_corrected(spark):
+    latin = [chr(code) for code in range(256)]
+    texts = [form.format(c) for c in latin if c != "ß" for form in ("{}", "{}a", "{}Ab", "Ab{}", "Ab{}c", "Ab{}Cd")]
+    texts.append("Elm St, " * 20_000 + "End")
+    titled = text_rows(spark, [{"given": given} for given in texts]).select("given", text.title(F.col("given")))
+    assert tuples(titled) == [(given, given.strip(text.WHITE_SPACE).title()) for given in texts]
+
+
 def test_literals_survive_any_text(spark):
     texts = ["it's", "back\\slash\\", "${env:HOME}", "\\u0041", "two\nlines", "-- ;", "100\\%"]
     assert tuples(spark.range(1).selectExpr(*map(literal, texts))) == [tuple(texts)]
@@ -130,3 +140,17 @@ def test_cleaned_dataset_replaces_the_earlier_one(spark, tmp_path):
     clean_table(text_rows(spark, [{**REQUIRED, "make": "a"}, {**REQUIRED, "make": "b"}]), str(tmp_path))
     clean_table(text_rows(spark, [{**REQUIRED, "make": "c"}]), str(tmp_path))
     assert tuples(spark.read.parquet(str(tmp_path)).select("make", "date_of_stop")) == [("C", date(2020, 1, 6))]
+
+
+def test_more_records_make_more_tasks_not_larger_ones(spark, tmp_path, monkeypatch):
+    # Scaled down: a few hundred kilobytes stand for an input that keeps every core busy already.
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    for key in SMALL_TASKS:
+        monkeypatch.setitem(SMALL_TASKS, key, "64k")
+    records = "".join(f"\n{uuid4()}" for _ in range(8_000))
+    (tmp_path / "a.csv").write_text(",".join(["seqid", *REQUIRED]) + records)
+    stops = clean_exports(session, f"{tmp_path}/a.csv", f"{tmp_path}/cleaned", f"{tmp_path}/reports").stops
+    per_task = [total for _, total in tuples(stops.groupBy(F.input_file_name()).count())]
+    assert sum(per_task) == 8_000 and max(per_task) < 3_000

@@ -162,6 +162,18 @@ def test_exports_read_the_same_whole_in_splits_or_mixed(spark, tmp_path, awkward
     assert len(whole[0]) > 1200 and read(2000) == whole
 
 
+def test_the_largest_exports_do_not_all_go_to_one_task(spark, tmp_path):
+    for number in range(408):
+        (tmp_path / f"{number}.csv").write_text(HEADER + "\n1/6/2020,07:05:00,41,-99" * (20_000 if number < 8 else 1))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", 8)
+    before = session.conf.getAll
+    stored = RawExports.read(session, str(tmp_path)).csv.whole
+    per_task = [total for _, total in tuples(stored.groupBy("_metadata.file_name").agg(F.sum(F.size("records"))))]
+    assert sum(per_task) == 160_400 and max(per_task) < 50_000
+    assert session.conf.getAll == before
+
+
 def test_cleaning_job_accounts_for_everything(spark, tmp_path):
     record = "1/6/2020,7.05.00,41,-99"
     endings = [",x,1", ",x,1", ",x,2", "", ",NA,", ",m,1,"]

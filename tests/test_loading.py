@@ -10,6 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
 from stoplake.dashboard.filters import FilterState
+from stoplake.functions.text import plain_text
 from stoplake.jobs import load, maintenance, merge, raw_to_warehouse, repair
 from stoplake.operators.frames import local_frame
 from stoplake.plans import loading, loading_sql
@@ -165,6 +166,38 @@ def test_recleaning_corrects_the_table_and_is_then_done(spark, tmp_path, warehou
     assert maintenance.reclean(warehouse, str(tmp_path / "again")).isEmpty()
 
 
+def test_recleaning_rewrites_without_a_shuffle_or_rules_that_changed_nothing(
+    spark, tmp_path, warehouse, monkeypatch, capsys
+):
+    seed(warehouse, warehouse_rows(spark, [{"make": "toyt", "location": "Elm St", "latitude": "41.5"}]))
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path, **options):
+        if "/violations/data/" in path:
+            writer._df.explain("formatted")
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    before = spark.conf.getAll
+    maintenance.reclean(warehouse, str(tmp_path / "log"))
+    plan = capsys.readouterr().out
+    assert "TOYOTA" in plan and not re.search("initcap|Exchange", plan)
+    assert tuples(warehouse.rows().select("make", "location", "latitude")) == [("TOYOTA", "Elm St", 41.5)]
+    assert spark.conf.getAll == before
+
+
+def test_the_recleaned_table_differs_by_exactly_its_log(spark, tmp_path, warehouse, awkward_dir):
+    def cells():
+        rows = warehouse.rows()
+        texts = tuples(rows.select("id", *(plain_text(rows[name], rows.schema[name].dataType) for name in STOP_TYPES)))
+        return {(key, name): value for key, *row in texts for name, value in zip(STOP_TYPES, row, strict=True)}
+
+    seed(warehouse, tables.violations(spark, awkward_dir))
+    before = cells()
+    changes = tuples(maintenance.reclean(warehouse, str(tmp_path / "log")))
+    assert changes and cells() == before | {(key, name): new for key, name, _, new in changes}
+
+
 def test_publishing_holds_back_whole_stops_and_can_be_repeated(spark, tmp_path, warehouse):
     seed(warehouse, warehouse_rows(spark, [{"seq_id": key, "date_of_stop": f"2024-01-0{key}"} for key in "12"]))
     source, quarantine = tmp_path / "delivery.csv", str(tmp_path / "quarantine")
