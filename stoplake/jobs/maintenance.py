@@ -14,7 +14,7 @@ from stoplake.cleaning.raw import DEFAULT_CONFIG, MISSING_WORDS, CleanConfig, cl
 from stoplake.concurrency import map_concurrently
 from stoplake.functions.text import plain_text
 from stoplake.operators.frames import local_frame, not_null, union_all
-from stoplake.schema import MONTH_PARTITION, STOP_TYPES, WAREHOUSE_TYPES
+from stoplake.schema import DERIVED_TYPES, MONTH_PARTITION, STOP_TYPES, WAREHOUSE_TYPES
 from stoplake.session import RUNTIME_SETTINGS, SMALL_TASKS, temporary_defaults
 from stoplake.sources.datasets import store
 from stoplake.sources.warehouse import STORED_TYPES, Warehouse, in_pieces, piece_key
@@ -27,6 +27,11 @@ FILE_BYTES = 256 << 20
 
 # Parquet reads each column on its own, and the rules for a few columns fuse into a method that the JVM still compiles.
 _COLUMNS_PER_SCAN = 4
+# Derived columns share a scan with their source, which is then parsed once.
+_DATE_AND_TIME = ("date_of_stop", "day_of_week", "month", "year_of_stop", "time_of_stop", "stop_hour", "time_of_day")
+
+# A column's distinct changes go into the plan only up to this size. With more, its rules are applied again.
+_LOOKUP_BYTES = 16 << 10
 
 
 @dataclass(frozen=True)
@@ -86,11 +91,9 @@ def reclean(warehouse: Warehouse, log_path: str, config: CleanConfig = DEFAULT_C
     warehouse.open()
     recleaned = _recleaned(warehouse.rows(), config)
     changes = store(_changes(recleaned), log_path)
-    keys, columns = map(set, changes.agg(F.collect_set("piece"), F.collect_set("column_name")).first())
+    keys = set(changes.agg(F.collect_set("piece")).first()[0])
     if replaced := [piece for piece in warehouse.pieces() if piece.key in keys]:
-        # A column that the log does not name came out of its rules as it went in, and need not pass them twice.
-        unchanged = {name: F.col(f"old_{name}") for name in STOP_TYPES if name not in columns}
-        corrected = recleaned.where(in_pieces(replaced)).withColumns(unchanged)
+        corrected = recleaned.where(in_pieces(replaced)).withColumns(_known_from_log(changes))
         with temporary_defaults(warehouse.spark, RUNTIME_SETTINGS | SMALL_TASKS):
             # The rows are filed by month already.
             staged = warehouse.stage(corrected, rebalance=False)
@@ -148,6 +151,39 @@ def _changes(recleaned: DataFrame) -> DataFrame:
 
     scans = (
         recleaned.select("id", F.explode(F.array(*map(change, names))).alias("change"), piece_key().alias("piece"))
-        for names in batched(STOP_TYPES, _COLUMNS_PER_SCAN)
+        for names in batched(dict.fromkeys((*_DATE_AND_TIME, *STOP_TYPES)), _COLUMNS_PER_SCAN)
     )
     return not_null(union_all(scans), "change").select("id", "change.*", "piece")
+
+
+def _known_from_log(changes: DataFrame) -> dict[str, Column]:
+    """The final values of the columns with few distinct changes or none, which need not pass their rules twice.
+
+    Equal values are cleaned alike, except in derived columns, whose new value does not follow from the old.
+    """
+    distinct = changes.select("column_name", "old_value", "new_value").distinct()
+    size = F.sum(F.octet_length(F.concat_ws(",", *distinct.columns)))
+    sizes = dict(distinct.groupBy("column_name").agg(size).collect())
+    lookups = {name: {} for name in sizes if sizes[name] <= _LOOKUP_BYTES and name not in DERIVED_TYPES}
+    few = distinct.where(F.col("column_name").isin(list(lookups)))
+    # As hex digits, text that is not valid UTF-8 also gets into the plan unchanged.
+    for name, old, new in few.select("column_name", F.hex("old_value"), F.hex("new_value")).collect():
+        lookups[name][old] = new
+    unchanged = {name: F.col(f"old_{name}") for name in STOP_TYPES if name not in sizes}
+    return unchanged | {name: _looked_up(name, new_by_old) for name, new_by_old in lookups.items()}
+
+
+def _looked_up(name: str, new_by_old: dict[str | None, str | None]) -> Column:
+    """A stored column with some values replaced. Each is given as the hex digits of its text, or as None for null."""
+
+    def constant(digits: str | None) -> str:
+        text = "NULL" if digits is None else f"CAST(unhex('{digits}') AS string)"
+        return f"CAST({text} AS {WAREHOUSE_TYPES[name]})"
+
+    stored = F.col(f"old_{name}")
+    corrected = F.when(stored.isNull(), F.expr(constant(new_by_old.get(None))))
+    if entries := {constant(old): constant(new) for old, new in new_by_old.items() if old is not None}:
+        olds, news = ", ".join(entries), ", ".join(entries.values())
+        replacement = F.expr(f"map_from_arrays(array({olds}), array({news}))")[stored]
+        corrected = corrected.when(F.expr(f"old_{name} IN ({olds})"), replacement)
+    return corrected.otherwise(stored)

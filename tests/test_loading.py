@@ -186,6 +186,33 @@ def test_recleaning_rewrites_without_a_shuffle_or_rules_that_changed_nothing(
     assert spark.conf.getAll == before
 
 
+@pytest.mark.parametrize("untidy_places", [2, 2_000])
+def test_recleaning_looks_up_few_changes_and_applies_the_rules_for_many(
+    spark, tmp_path, warehouse, monkeypatch, capsys, untidy_places
+):
+    # Made up for the test: the model is deliberately corrupted, with a last byte that is not valid UTF-8.
+    rows = spark.range(untidy_places + 2).selectExpr(
+        "id DIV 2 AS id",
+        "CASE id WHEN 0 THEN 'Nan' WHEN 1 THEN 'Oak St' ELSE concat('ELM ST ', id) END AS location",
+        "IF(id = 0, 0, 41.5) AS latitude",
+        "IF(id = 0, NULL, 'F') AS gender",
+        "IF(id = 0, '', CAST(X'2061FF' AS string)) AS model",
+    )
+    seed(warehouse, rows)
+    stage = Warehouse.stage
+
+    def explain_and_stage(self, corrected, **options):
+        corrected.explain("formatted")
+        return stage(self, corrected, **options)
+
+    monkeypatch.setattr(Warehouse, "stage", explain_and_stage)
+    maintenance.reclean(warehouse, str(tmp_path / "log"))
+    assert ("initcap" in capsys.readouterr().out) == (untidy_places == 2_000)
+    places = sorted(["Oak St", *(f"Elm St {number + 2}" for number in range(untidy_places))])
+    found = warehouse.rows().selectExpr("location", "latitude", "gender", "left(model, 1)")
+    assert sorted_tuples(found) == [*((place, 41.5, "F", "A") for place in places), (None, None, "Unknown", None)]
+
+
 def test_the_recleaned_table_differs_by_exactly_its_log(spark, tmp_path, warehouse, awkward_dir):
     def cells():
         rows = warehouse.rows()
