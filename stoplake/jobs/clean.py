@@ -19,6 +19,10 @@ from stoplake.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+# Spark packs stored files by their compressed size, which says little about the memory that their records need. At this
+# cost no two share a task, so a task that drops repeats holds no more text than one task read from the exports.
+_ONE_FILE_PER_TASK = {"spark.sql.files.openCostInBytes": "1g"}
+
 
 @dataclass(frozen=True)
 class CleaningResult:
@@ -42,7 +46,7 @@ def clean_exports(
     ``rejected_records``. A bad file or record never stops the job.
     """
     exports = RawExports.read(spark, source)
-    with temporary_defaults(spark, SMALL_TASKS):
+    with temporary_defaults(spark, SMALL_TASKS | _ONE_FILE_PER_TASK):
         cleaned = materialize(clean_file_rows(exports.rows(), config), "cleaned")
     reports = {
         "row_counts": lambda: _row_counts(exports, cleaned),

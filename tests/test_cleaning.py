@@ -9,11 +9,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stoplake.cleaning.cells import canonical_name, normalize_names, null_missing
-from stoplake.cleaning.raw import CleanConfig, clean, clean_values
+from stoplake.cleaning.raw import CleanConfig, clean, clean_file_rows, clean_values
 from stoplake.functions import text
 from stoplake.functions.quoting import literal
 from stoplake.jobs.clean import clean_exports, clean_table
 from stoplake.session import SMALL_TASKS
+from stoplake.sources import raw_exports
 from tests.support import sorted_tuples, text_rows, tuples
 
 REQUIRED = {"date_of_stop": "1/6/2020", "time_of_stop": "07:05:00", "latitude": "41", "longitude": "-99"}
@@ -154,3 +155,25 @@ def test_more_records_make_more_tasks_not_larger_ones(spark, tmp_path, monkeypat
     stops = clean_exports(session, f"{tmp_path}/a.csv", f"{tmp_path}/cleaned", f"{tmp_path}/reports").stops
     per_task = [total for _, total in tuples(stops.groupBy(F.input_file_name()).count())]
     assert sum(per_task) == 8_000 and max(per_task) < 3_000
+
+
+def test_records_that_compress_well_do_not_pile_up_in_one_task(spark, tmp_path, monkeypatch):
+    # Scaled down: each export fills one reading task, and no core is left idle.
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    monkeypatch.setitem(raw_exports._PACKED_BY_SIZE, "spark.sql.files.maxPartitionBytes", "64k")
+    (tmp_path / "exports").mkdir()
+    records = "".join(f"\n{number},1/6/2020,07:05:00,41,-99" for number in range(2_000))
+    for number in range(8):
+        (tmp_path / "exports" / f"{number}.csv").write_text(",".join(["seqid", *REQUIRED]) + records)
+    per_task = []
+
+    def count_and_clean(rows, config):
+        per_task.extend(total for _, total in tuples(rows.groupBy(F.spark_partition_id()).count()))
+        return clean_file_rows(rows, config)
+
+    monkeypatch.setattr("stoplake.jobs.clean.clean_file_rows", count_and_clean)
+    before = session.conf.getAll
+    stops = clean_exports(session, f"{tmp_path}/exports", f"{tmp_path}/cleaned", f"{tmp_path}/reports").stops
+    assert per_task == [2_000] * 8 and stops.count() == 16_000
+    assert session.conf.getAll == before
